@@ -82,7 +82,8 @@ def shift_reports(responses: DataFrame) -> DataFrame:
 
 def shift_facts(headers: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per shift report header, even if none of its fields was answered."""
-    return headers.select(*_FACT_HEADER).join(shift_reports(responses), "submission_id", "left")
+    reports = headers.select(*_FACT_HEADER).join(shift_reports(responses), "submission_id", "left")
+    return reports.fillna(0, list(SHIFT_REPORT_AMOUNTS))
 
 
 def daily_shift_totals(reports: DataFrame) -> DataFrame:
