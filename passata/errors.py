@@ -18,4 +18,4 @@ class NoLogFileError(JobError):
 
 
 class ConcurrentWriteError(JobError):
-    """Another job changed the output folder while this one was running."""
+    """Another job changed a table that this one was about to change."""

@@ -1,6 +1,8 @@
 """Small-file operations on whatever file system Spark can reach: local, HDFS or an object store."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -54,10 +56,21 @@ class FileSystem:
         system, location = self._locate(target)
         return not system.exists(location) and system.rename(self._path(source), location)
 
-    def create_transient_folder(self, folder: str) -> None:
-        """Create a new folder that disappears when the application exits."""
+    def folder_until_exit(self, parent: str) -> str:
+        """Create a folder of a new name that disappears when the application exits."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
         system, location = self._locate(folder)
-        if system.exists(location):
-            raise FileExistsError(folder)
         system.mkdirs(location)
         system.deleteOnExit(location)
+        return folder
+
+    @contextmanager
+    def folder_for_block(self, parent: str) -> Iterator[str]:
+        """Create a folder of a new name that disappears when the block ends."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)

@@ -1,6 +1,7 @@
 """Number styles, cell texts and alert classes of the manager's report."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,13 +71,23 @@ def format_fraction(numerator: Column, denominator: Column, style: Column) -> Co
     """
     is_currency = style == CURRENCY
     scaled = F.when(is_currency, F.abs(numerator)).otherwise(F.abs(numerator) * 100)
-    remainder = scaled % denominator
-    below = ((scaled - remainder) / denominator).cast("decimal(32,0)")
-    twice = remainder * 2
-    nearest = below + ((twice > denominator) | ((twice == denominator) & (below % 2 == 1))).cast("int")
-    units = F.when(is_currency, nearest).otherwise(F.floor(nearest / 100))
     sign = F.when(numerator < 0, "-").otherwise("")
-    return F.when(denominator > 0, _compose(is_currency, sign, F.format_number(units, 0), nearest % 100))
+
+    def nearest(remainder: Column) -> Column:
+        # The remainder is taken of two denominators, so the quotient below it is always even.
+        even = ((scaled - remainder) / denominator).cast("decimal(30,0)")
+        return even + (remainder * 2 > denominator).cast("int") + (remainder * 2 >= denominator * 3).cast("int")
+
+    def text(count: Column) -> Column:
+        units = F.when(is_currency, count).otherwise(F.floor(count / 100))
+        return _compose(is_currency, sign, F.format_number(units, 0), count % 100)
+
+    return F.when(denominator > 0, _given(_given(scaled % (denominator * 2), nearest), text))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` without repeating the value's expression at every mention."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _compose(is_currency: Column, sign: Column, units: Column, cents: Column) -> Column:

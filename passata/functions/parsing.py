@@ -27,17 +27,13 @@ def _whole(pattern: str) -> str:
     return rf"^{SPACE}*+{pattern}{SPACE}*+\z"
 
 
-_DATE_FIELDS = {
-    "Y": r"(?<Y>(?!0000)\d{4})",
-    "m": r"(?<m>1[0-2]|0?[1-9])",
-    "d": r"(?<d>3[01]|[12]\d|0?[1-9])",
-}
-_DATE_LIKE = _whole(r"\d{1,4}\D\d{1,2}\D\d{1,4}")
+_DATE_FIELDS = {"Y": r"(?!0000)\d{4}", "m": r"(?:1[0-2]|0?[1-9])", "d": r"(?:3[01]|[12]\d|0?[1-9])"}
+_DATE_LIKE = _whole(r"(\d{1,4})\D(\d{1,2})\D(\d{1,4})")
 _NUMBER = _whole(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
-_CLOCK_24 = _whole(r"([01]?\d|2[0-3]):([0-5]?\d)(?::([0-5]?\d))?")
-_CLOCK_12 = _whole(rf"(1[0-2]|0?[1-9]):([0-5]?\d){SPACE}++[AaPp][Mm]")
+_CLOCK_24 = _whole(r"(?:[01]?\d|2[0-3])(?::[0-5]?\d){1,2}")
+_CLOCK_12 = _whole(rf"((?:1[0-2]|0?[1-9]):[0-5]?\d){SPACE}++([AaPp][Mm])")
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_ISO_DAY_AND_TIME = rf"{_ISO_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
+_DAY_AND_TIME = _whole(rf"({_ISO_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d++)?)(?:Z|[+-]\d\d:\d\d)?")
 
 
 def without_commas(text: Column) -> Column:
@@ -54,9 +50,10 @@ def parse_double(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A number as ``decimal(18,6)``, halves away from zero; null if it does not fit."""
     digits = trim(text)
-    # Rescaling a value such as 1e-99999999 digit by digit would stall the task.
-    negligible = F.abs(digits.try_cast("double")) < 1e-7
-    return F.when(text.rlike(_NUMBER), F.when(negligible, "0").otherwise(digits).try_cast(DECIMAL))
+    size = F.abs(digits.try_cast("double"))
+    # Converting a value such as 1e-99999999, or one of a million digits, exactly would stall the task.
+    manageable = F.when(size < 1e-7, "0").when(size < 1e13, digits)
+    return F.when(text.rlike(_NUMBER), manageable.try_cast(DECIMAL))
 
 
 def looks_like_date(text: Column) -> Column:
@@ -66,34 +63,33 @@ def looks_like_date(text: Column) -> Column:
 
 def parse_date(text: Column, patterns: Sequence[str]) -> Column:
     """The date by the first pattern, such as ``d/m/Y``, under which the text is an existing day."""
-    readings = []
+    templates = []
     for pattern in patterns:
         shape = _whole("".join(_DATE_FIELDS.get(symbol, re.escape(symbol)) for symbol in pattern))
-        iso = F.regexp_replace(text, shape, "${Y}-${m}-${d}")
-        readings.append(F.when(text.rlike(shape), iso.try_cast("date")))
-    return F.when(looks_like_date(text), F.coalesce(*readings))
+        to_iso = "-".join(f"${pattern[::2].index(field) + 1}" for field in "Ymd")
+        templates.append(F.when(text.rlike(shape), to_iso))
+    # One cast is enough: a day that its month lacks is above 28, so no other pattern reads it as a month.
+    iso = F.regexp_replace(text, _DATE_LIKE, F.coalesce(*templates))
+    return F.when(looks_like_date(text), iso.try_cast("date"))
 
 
 def parse_time(text: Column, am_pm: bool = True) -> Column:
     """``H:M``, ``H:M:S`` or, with ``am_pm``, ``h:M AM`` as the text ``HH:mm:ss``."""
-
-    def clock(*fields: Column) -> Column:
-        return F.concat_ws(":", *(F.lpad(field, 2, "0") for field in fields))
-
-    fields = (F.regexp_extract(text, _CLOCK_24, group) for group in (1, 2, 3))
-    reading = F.when(text.rlike(_CLOCK_24), clock(*fields))
-    if not am_pm:
-        return reading
-    hour, minute = (F.regexp_extract(text, _CLOCK_12, group) for group in (1, 2))
-    hour = hour.try_cast("int") % 12 + F.when(text.rlike("[Pp]"), 12).otherwise(0)
-    return reading.when(text.rlike(_CLOCK_12), clock(hour.cast("string"), minute, F.lit("0")))
+    moment = F.when(text.rlike(_CLOCK_24), F.to_timestamp_ntz(trim(text), F.lit("H:m[:s]")))
+    if am_pm:
+        spaced = F.regexp_replace(text, _CLOCK_12, "$1 $2")
+        moment = moment.when(text.rlike(_CLOCK_12), F.to_timestamp_ntz(spaced, F.lit("h:m a")))
+    return F.substring_index(moment.cast("string"), " ", -1)
 
 
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 day or day and time. Without a zone it is UTC, whatever the session's zone."""
-    missing_part = (
-        F.when(text.rlike(_whole(rf"{_ISO_DAY_AND_TIME}(?:Z|[+-]\d\d:\d\d)")), "")
-        .when(text.rlike(_whole(_ISO_DAY_AND_TIME)), "Z")
-        .when(text.rlike(_whole(_ISO_DAY)), "T00:00:00Z")
+    as_if_utc = F.when(text.rlike(_DAY_AND_TIME), F.regexp_replace(text, _DAY_AND_TIME, "$1Z")).when(
+        text.rlike(_whole(_ISO_DAY)), F.concat(trim(text), F.lit("T00:00:00Z"))
     )
-    return F.concat(trim(text), missing_part).try_cast("timestamp")
+    # The offset is applied apart from the cast, which refuses any beyond 18 hours.
+    zone = F.right(trim(text), F.lit(6))
+    minutes = zone.substr(2, 2).try_cast("int") * 60 + zone.substr(5, 2).try_cast("int")
+    east = F.when(minutes < 24 * 60, minutes * F.when(zone.startswith("-"), -1).otherwise(1))
+    offset = F.when(zone.rlike(r"^[+-]\d\d:"), east).otherwise(0)
+    return as_if_utc.try_cast("timestamp") - F.make_dt_interval(mins=offset)

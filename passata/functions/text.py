@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 SPACE = r"\p{IsWhite_Space}"
 
-_VISIBLE = r"\P{IsWhite_Space}"
-_FIRST_TO_LAST_VISIBLE = rf"(?s){_VISIBLE}(?:.*{_VISIBLE})?"
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
+)
 
 
 def trim(text: Column | str) -> Column:
     """Remove white space, including tabs, line ends and no-break spaces, from both ends."""
-    return F.regexp_extract(text, _FIRST_TO_LAST_VISIBLE, 0)
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def trim_to_null(text: Column | str) -> Column:
     """Trimmed text, null where it is blank."""
-    return F.regexp_substr(text, F.lit(_FIRST_TO_LAST_VISIBLE))
+    return empty_to_null(trim(text))
 
 
 def trim_to_empty(text: Column | str) -> Column:
@@ -28,11 +31,15 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def empty_to_null(text: Column | str) -> Column:
+    return F.nullif(text, F.lit(""))
+
+
 def is_blank(text: Column | str) -> Column:
     """Whether text is null or holds only white space. Never null."""
-    return ~or_empty(text).rlike(_VISIBLE)
+    return trim_to_empty(text) == ""
 
 
 def shorten(text: Column | str, length: int) -> Column:
     """The first ``length`` code points of a message, null where it is empty."""
-    return F.nullif(F.substring(text, 1, length), F.lit(""))
+    return empty_to_null(F.substring(text, 1, length))

@@ -45,8 +45,8 @@ class LoadValueModel:
 
     def prediction(self) -> Column:
         """The estimated value: finite, not negative and never null."""
-        terms = (feature * weight for feature, weight in zip(_features(self.medians).values(), self.weights, strict=True))
-        return F.greatest(sum(terms, F.lit(self.intercept)), F.lit(0.0))
+        weighted = zip(_features(self.medians).values(), self.weights, strict=True)
+        return F.greatest(sum(feature * weight for feature, weight in weighted) + self.intercept, F.lit(0.0))
 
 
 def _plausible(name: str, value: Column | None = None) -> Column:

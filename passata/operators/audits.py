@@ -1,6 +1,8 @@
 """Checks on landed and staged data that explain why rows would be lost, cut or doubled."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +16,16 @@ from passata.sources.details import FETCH_ORDER
 INTAKE_LIMITS = {"field_type": 100, "label": 500, "export_label": 500, "multi_key": 200}
 SHIFT_LIMITS = {"field_type": 255, "label": 1000, "export_label": 1000, "multi_key": 500}
 
+_RESPONSE_KEY = ("submission_id", "response_ordinal", "response_id")
+
 
 def overlong_fields(responses: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """One row per response and field that is longer than its limit."""
-    measures = (
-        F.struct(F.lit(name).alias("field_name"), F.length(name).alias("field_length"), F.lit(limit).alias("length_limit"))
-        for name, limit in limits.items()
-    )
+    lengths = responses.select(*_RESPONSE_KEY, *(F.length(name).alias(name) for name in limits))
     return (
-        responses.select("submission_id", "response_ordinal", "response_id", F.inline(F.array(*measures)))
+        lengths.where(reduce(or_, (F.col(name) > limit for name, limit in limits.items())))
+        .unpivot(_RESPONSE_KEY, list(limits), "field_name", "field_length")
+        .withColumn("length_limit", _limit_of_field(limits))
         .where(F.col("field_length") > F.col("length_limit"))
         .select("submission_id", "response_ordinal", "field_name", "response_id", "field_length", "length_limit")
     )
@@ -30,8 +33,11 @@ def overlong_fields(responses: DataFrame, limits: Mapping[str, int]) -> DataFram
 
 def exceeds(limits: Mapping[str, int]) -> Column:
     """Whether a row of :func:`overlong_fields` is too long under other ``limits`` as well."""
-    limit = F.coalesce(*(F.when(F.col("field_name") == name, limit) for name, limit in limits.items()))
-    return F.col("field_length") > limit
+    return F.col("field_length") > _limit_of_field(limits)
+
+
+def _limit_of_field(limits: Mapping[str, int]) -> Column:
+    return F.coalesce(*(F.when(F.col("field_name") == name, limit) for name, limit in limits.items()))
 
 
 def key_checks(sightings: DataFrame, responses: DataFrame) -> DataFrame:

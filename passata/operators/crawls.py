@@ -41,24 +41,26 @@ def page_positions(links: DataFrame, start_url: str = START_URL, short_crawl: in
 
 
 def _walk_short(links: DataFrame, start_url: str) -> DataFrame:
-    urls, targets = F.col("pages.url"), F.col("targets")
-
-    def step(path: Column, _: Column) -> Column:
-        following = F.element_at(targets, F.element_at(path, -1))
-        return F.when((following > 0) & ~F.array_contains(path, following), F.array_append(path, following)).otherwise(path)
+    """Gather each crawl's urls in an array and follow the links as indexes into it."""
 
     def index_of(url: Column) -> Column:
-        return F.array_position("urls", url).cast("int")
+        return F.nullifzero(F.array_position("urls", url)).cast("int")
+
+    def step(visited: Column, _: Column) -> Column:
+        following = F.element_at("targets", F.element_at(visited, -1))
+        is_new = following.isNotNull() & ~F.array_contains(visited, following)
+        return F.when(is_new, F.array_append(visited, following)).otherwise(visited)
 
-    start = F.array(F.col("start")).cast("array<int>")
+    walk = F.aggregate("urls", F.array("start"), step)
+    path = F.transform(walk, lambda index: F.element_at("urls", index))
     return (
         links.groupBy("crawl_id")
         .agg(F.collect_list(F.struct("url", "next_url")).alias("pages"))
-        .withColumn("urls", urls)
+        .withColumn("urls", F.col("pages.url"))
         .withColumns({"start": index_of(F.lit(start_url)), "targets": F.transform("pages.next_url", index_of)})
-        .where(F.col("start") > 0)
-        .select("crawl_id", "urls", F.posexplode(F.aggregate("urls", start, step)).alias("steps", "page"))
-        .select("crawl_id", F.element_at("urls", F.col("page")).alias("url"), (F.col("steps") + 1).alias("page_position"))
+        .where(F.col("start").isNotNull())
+        .select("crawl_id", F.posexplode(path).alias("steps", "url"))
+        .select(*PAGE_KEY, (F.col("steps") + 1).alias("page_position"))
     )
 
 
@@ -129,8 +131,7 @@ def keywords_in(name: Column | str, keywords: Sequence[str] = KEYWORDS) -> Colum
 
 def with_keywords(forms: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """The forms whose name holds a keyword, with those found as ``keywords``."""
-    found = with_column_once(forms.withColumn("keywords", keywords_in("name", keywords)), "keywords", F.col("keywords"))
-    return found.where(F.size("keywords") > 0)
+    return with_column_once(forms, "keywords", keywords_in("name", keywords)).where(F.size("keywords") > 0)
 
 
 def coverage(forms: DataFrame, registry: DataFrame, staged: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
@@ -141,7 +142,9 @@ def coverage(forms: DataFrame, registry: DataFrame, staged: DataFrame, keywords:
 
     latest = keep_greatest(identified(forms), ["form_id"], ["fetched_at_utc", *PAGE_KEY, "entry_position"])
     listed = latest.select("form_id", "name", F.col("status").alias("catalog_status"), F.lit(True).alias("in_catalog"))
-    registered = registry.groupBy("form_id").agg(F.lit(True).alias("registered"), F.bool_or("is_active").alias("active"))
+    registered = registry.groupBy("form_id").agg(
+        F.lit(True).alias("registered"), F.bool_or("is_active").alias("active")
+    )
     used = identified(staged).groupBy("form_id").agg(F.count("*").alias("staged_count"))
     return (
         listed.join(registered, "form_id", "full")

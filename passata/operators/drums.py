@@ -58,7 +58,7 @@ def group_rows(responses: DataFrame) -> DataFrame:
 
 def groups_with_header(headers: DataFrame, responses: DataFrame) -> DataFrame:
     """The rows of :func:`group_rows` that belong to one of the headers."""
-    groups = having_key(group_rows(responses), headers, *_HEADER_KEY)
+    groups = having_key(group_rows(responses), headers, *_HEADER_KEY, unique=True)
     return groups.select(*DRUM_KEY, *pivot.columns_of(DRUM_FIELDS))
 
 

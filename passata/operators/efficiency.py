@@ -50,5 +50,9 @@ def crew_days(drums: DataFrame) -> DataFrame:
         .groupBy(F.col("start_date").alias("day"), "submission_id")
         .agg(F.max(crew).alias("fillers"), F.count("*").alias("drums"), F.sum("content_weight").alias("paste"))
         .groupBy("day")
-        .agg(F.sum("fillers").alias("fillers"), F.sum("drums").alias("crewed_drums"), F.sum("paste").alias("crewed_paste"))
+        .agg(
+            F.sum("fillers").alias("fillers"),
+            F.sum("drums").alias("crewed_drums"),
+            F.sum("paste").alias("crewed_paste"),
+        )
     )

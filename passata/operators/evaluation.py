@@ -8,6 +8,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later filters read the column instead of recomputing it.
 
     Catalyst pushes a filter below a projection by pasting in the column's expression, which would
-    parse a JSON body again for every condition. It cannot do that through a generator.
+    parse a JSON body again for every condition. It cannot do that through a generator. A generator
+    also starts a new method in the generated code, and the JVM compiles none above 8000 bytes.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -10,6 +10,7 @@ from passata.operators.dedupe import greatest_row
 from passata.operators.joins import lookup
 from passata.operators.pivot import Field, pivot_fields
 from passata.operators.responses import TYPED_COLUMNS
+from passata.scratch import materialize
 
 # The labels on the intake forms and the columns they fill.
 INTAKE_FIELDS = (
@@ -41,7 +42,12 @@ SHIFT_REPORT_AMOUNTS = {
     "broken_bins": "Broken Bins",
     "downtime_minutes": "Downtime Minutes",
 }
+STOP_REASON = "Stop Reason"
 
+_STOP_FIELDS = (
+    Field("stop_reason", STOP_REASON, pivot.text),
+    Field("minutes", SHIFT_REPORT_AMOUNTS["downtime_minutes"], pivot.amount),
+)
 _ANSWER_ORDER = ("response_id", "value_text")
 _FACT_HEADER = ("submission_id", "form_id", "submission_number", "submission_name", "created_at_utc")
 _MINUTES_PER_DAY = 1440
@@ -59,22 +65,17 @@ def shift_reports(responses: DataFrame) -> DataFrame:
     Unreadable amounts count as 0. ``shift_minutes`` runs from start to end, past midnight if need be.
     """
     label, answer = F.col("label"), F.col("answer")
-    known = label.isin(*(field.label for field in SHIFT_REPORT_FIELDS), *SHIFT_REPORT_AMOUNTS.values())
-    amount = parsing.parse_decimal(parsing.without_commas(answer["value_text"]))
+    totals = (
+        F.zeroifnull(F.sum(F.when(label == wanted, F.col("amount")))).cast("double").alias(name)
+        for name, wanted in SHIFT_REPORT_AMOUNTS.items()
+    )
     reports = (
         _latest_answers(responses)
-        .where(known)
-        .withColumns({"amount": amount, "header_answer": F.when(F.col("multi_key") == "", answer)})
+        .where(label.isin(*pivot.labels_of(SHIFT_REPORT_FIELDS), *SHIFT_REPORT_AMOUNTS.values()))
+        .withColumns({"amount": pivot.amount(answer), "answer": F.when(F.col("multi_key") == "", answer)})
         .groupBy("submission_id")
-        .agg(
-            *(F.max(F.when(label == field.label, F.col("header_answer"))).alias(field.column) for field in SHIFT_REPORT_FIELDS),
-            *(F.sum(F.when(label == wanted, F.col("amount"))).alias(name) for name, wanted in SHIFT_REPORT_AMOUNTS.items()),
-        )
-        .select(
-            "submission_id",
-            *(field.read(F.col(field.column)).alias(field.column) for field in SHIFT_REPORT_FIELDS),
-            *(F.zeroifnull(name).cast("double").alias(name) for name in SHIFT_REPORT_AMOUNTS),
-        )
+        .agg(*pivot.winning_answers(SHIFT_REPORT_FIELDS), *totals)
+        .select("submission_id", *pivot.readings(SHIFT_REPORT_FIELDS), *SHIFT_REPORT_AMOUNTS)
     )
     length = _minute_of_day("end_time") - _minute_of_day("start_time")
     return reports.withColumn("shift_minutes", F.pmod(length, F.lit(_MINUTES_PER_DAY)))
@@ -94,6 +95,28 @@ def daily_shift_totals(reports: DataFrame) -> DataFrame:
     )
 
 
+def monthly_downtime(responses: DataFrame) -> DataFrame:
+    """Per month and lower-cased reason, the stops of dated shift reports and their share of its downtime.
+
+    A stop is a repeat group, or a report's ungrouped fields, with a positive number of minutes.
+    """
+    keyed = responses.withColumn("multi_key", trim_to_empty("multi_key"))
+    stops = pivot_fields(keyed, ["submission_id", "multi_key"], _STOP_FIELDS, _ANSWER_ORDER)
+    dates = shift_reports(responses).select("submission_id", F.trunc("report_date", "month").alias("report_month"))
+    reasons = materialize(
+        lookup(stops.where(F.col("minutes") > 0), dates.dropna(), ["submission_id"], "inner")
+        .groupBy("report_month", F.coalesce(F.lower("stop_reason"), F.lit("unknown")).alias("stop_reason"))
+        .agg(
+            F.count("*").alias("stops"),
+            F.sum("minutes").cast("double").alias("downtime_minutes"),
+            F.max("minutes").cast("double").alias("longest_stop_minutes"),
+        )
+    )
+    months = reasons.groupBy("report_month").agg(F.sum("downtime_minutes").alias("total"))
+    share = (F.col("downtime_minutes") / F.col("total")).alias("share")
+    return lookup(reasons, months, ["report_month"]).select(*reasons.columns, share)
+
+
 def field_facts(headers: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per submission, repeat group and label, for forms that have no layout of their own."""
     answers = _latest_answers(responses, "field_type", *TYPED_COLUMNS)

@@ -1,5 +1,7 @@
 """The measures of the daily intake report, over any grouping of the delivered loads."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ PRICE = "price_per_kg"
 HIGH_ROTTEN_PCT = 10
 LOW_BRIX = 12
 
-SUMMARY = ("total_loads_received", "total_net_weight_kg", "total_value_usd", "avg_price_per_kg", "avg_brix", "avg_ph")
+TOTALS = ("total_loads_received", "total_net_weight_kg", "total_value_usd")
+SUMMARY = (*TOTALS, "avg_price_per_kg", "avg_brix", "avg_ph")
 QUALITY = ("acceptable_weight_kg", ROTTEN, "total_weight_kg", "acceptable_pct", ROTTEN_PCT, "total_value_usd")
 EXCEPTION_COUNTS = ("high_rotten_loads", "low_brix_loads", "missing_net_weight", "missing_total_value")
 EXCEPTION_COLUMNS = (
@@ -61,8 +64,13 @@ def dated(loads: DataFrame) -> DataFrame:
 
 def measures(*names: str) -> list[Column]:
     """The named aggregates. Sums read null as 0, means skip it; without loads only counts are 0."""
+    return [_aggregates()[name].alias(name) for name in names]
+
+
+@cache
+def _aggregates() -> dict[str, Column]:
     net, rotten = F.sum(F.zeroifnull(NET)), F.sum(F.zeroifnull(ROTTEN))
-    known = {
+    return {
         "total_loads_received": F.count("*"),
         "total_net_weight_kg": net,
         "total_weight_kg": net,
@@ -77,7 +85,6 @@ def measures(*names: str) -> list[Column]:
         **{name: F.sum(F.when(applies, 1).otherwise(0)) for name, _, applies in _exception_rules()},
         "exception_loads": F.count(exception_reason()),
     }
-    return [known[name].alias(name) for name in names]
 
 
 def daily_measures(loads: DataFrame, *names: str) -> DataFrame:
@@ -106,7 +113,7 @@ def grower_scorecard(loads: DataFrame) -> DataFrame:
     months = (
         dated(loads)
         .groupBy("intake_month", F.lower(trim_to_empty("grower_name")).alias("grower"))
-        .agg(*measures("total_loads_received", "total_net_weight_kg", "total_value_usd", "acceptable_pct", "avg_brix", "exception_loads"))
+        .agg(*measures(*TOTALS, "acceptable_pct", "avg_brix", "exception_loads"))
         .withColumnsRenamed({"total_loads_received": "load_count", "total_net_weight_kg": "net_weight_kg"})
     )
     # The window runs over a month's distinct counts; n loads allow only about sqrt(2n) of them.

@@ -1,4 +1,4 @@
-"""A join for the case that one key holds a large share of the rows."""
+"""Joins for large tables in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -10,24 +10,43 @@ def lookup(rows: DataFrame, by_key: DataFrame, keys: Sequence[str], how: str = "
     """Join ``rows`` to a side with few rows per key, such that a hot key of ``rows`` can be split.
 
     Spark broadcasts ``by_key`` if it measures below the session's threshold. Above it, adaptive
-    execution spreads a hot key over many tasks, but only if both sides come straight from a
-    shuffle. A side that was just grouped on the keys does not, so its keys are passed through an
-    expression that hides how it is partitioned.
+    execution spreads a hot key over many tasks, but only if both sides come straight from a shuffle
+    and the next operator does not count on the join's partitioning. So the keys pass through an
+    expression that hides how they are partitioned, on the way in and on the way out.
     """
     opaque_keys = {key: F.greatest(key, key) for key in keys}
-    return rows.join(by_key.withColumns(opaque_keys), list(keys), how)
+    return rows.join(by_key.withColumns(opaque_keys), list(keys), how).withColumns(opaque_keys)
 
 
-def having_key(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key occurs in ``others``."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+def having_key(rows: DataFrame, others: DataFrame, *keys: str, unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``others``. Saying that its keys are ``unique`` saves a shuffle."""
+    return lookup(rows, _keys_of(others, keys, unique), keys, "left_semi")
 
 
-def lacking_key(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+def lacking_key(rows: DataFrame, others: DataFrame, *keys: str, unique: bool = False) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+    return lookup(rows, _keys_of(others, keys, unique), keys, "left_anti")
 
 
 def absent_from(batch: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """:func:`lacking_key` for a small batch and a large table, which is filtered instead of shuffled."""
-    return lacking_key(batch, having_key(table, batch, *keys), *keys).select(batch.columns)
+    """:func:`lacking_key` for a small batch and a large table, each with one row per key.
+
+    The table is filtered by the batch's keys first, so that it need not be shuffled.
+    """
+    known = having_key(table, batch, *keys, unique=True)
+    return lacking_key(batch, known, *keys, unique=True).select(batch.columns)
+
+
+def within_id_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table to the span of a batch's ids, as a predicate that reaches the scan.
+
+    Ids grow with time and batches are recent, so Parquet's statistics skip most of the history.
+    The placeholder id 0 would stretch the span over all of it and is let through apart.
+    """
+    column = F.col(key)
+    low, high = batch.where(column != 0).agg(F.min(column), F.max(column)).first()
+    return table.where((column == 0) | column.between(F.lit(low), F.lit(high)))
+
+
+def _keys_of(rows: DataFrame, keys: Sequence[str], unique: bool) -> DataFrame:
+    return rows.select(*keys) if unique else rows.select(*keys).distinct()

@@ -164,7 +164,7 @@ def _per_period(column: str, suffix: str) -> list[Column]:
 
 
 def _with_periods(days: DataFrame, starts: dict[str, Column]) -> DataFrame:
-    periods = (F.struct(F.lit(name).alias("period_name"), start.alias("period_start")) for name, start in starts.items())
+    periods = (F.struct(F.lit(name).alias("period_name"), day.alias("period_start")) for name, day in starts.items())
     return days.select("*", F.inline(F.array(*periods)))
 
 

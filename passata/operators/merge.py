@@ -22,15 +22,14 @@ def upsert(target: DataFrame, source: DataFrame, scope: DataFrame) -> DataFrame:
     """
     keys = scope.columns
     preserved = [name for name in target.columns if name not in source.columns]
-    matched = having_key(target.select(*keys, *preserved), scope, *keys).dropDuplicates(keys)
+    matched = having_key(target.select(*keys, *preserved), scope, *keys, unique=True).dropDuplicates(keys)
     changed = source.join(matched.withColumn(ACTION, F.lit(UPDATE)), keys, "left")
-    return _combine(target, lacking_key(target, scope, *keys), changed.fillna({ACTION: INSERT}))
+    return _combine(target, scope, changed.fillna({ACTION: INSERT}))
 
 
 def reload(target: DataFrame, source: DataFrame, scope: DataFrame) -> DataFrame:
-    """The target with all rows of the keys in ``scope`` replaced by the source, even by nothing."""
-    kept = lacking_key(target, scope, *scope.columns)
-    return _combine(target, kept, source.withColumn(ACTION, F.lit(INSERT)))
+    """The target with all rows of the distinct keys in ``scope`` replaced by the source, even by nothing."""
+    return _combine(target, scope, source.withColumn(ACTION, F.lit(INSERT)))
 
 
 def with_load_time(rows: DataFrame) -> DataFrame:
@@ -38,6 +37,7 @@ def with_load_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("loaded_at_utc", F.current_timestamp())
 
 
-def _combine(target: DataFrame, kept: DataFrame, changed: DataFrame) -> DataFrame:
+def _combine(target: DataFrame, scope: DataFrame, changed: DataFrame) -> DataFrame:
     columns = [*target.columns, ACTION]
-    return kept.withColumn(ACTION, F.lit(KEPT)).select(columns).unionByName(changed.select(columns))
+    kept = lacking_key(target, scope, *scope.columns, unique=True).withColumn(ACTION, F.lit(KEPT))
+    return kept.select(columns).unionByName(changed.select(columns))

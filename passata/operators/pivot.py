@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,27 +21,43 @@ class Field:
     column: str
     label: str
     read: Reader
-    aliases: Sequence[str] = ()
+    aliases: tuple[str, ...] = ()
 
 
-def pivot_fields(responses: DataFrame, keys: Sequence[str], fields: Sequence[Field], order: Sequence[str]) -> DataFrame:
+Fields = tuple[Field, ...]
+
+
+def pivot_fields(responses: DataFrame, keys: Sequence[str], fields: Fields, order: Sequence[str]) -> DataFrame:
     """One row per key. Of several answers to a field the greatest ``order`` wins, even a null one.
 
     Readers see the ``order`` columns. This is a single aggregation that combines before the
     shuffle, and only the winners are parsed.
     """
+    answers = responses.select(*keys, trim("label").alias("label"), F.struct(*order).alias("answer"))
+    return answers.groupBy(*keys).agg(*winning_answers(fields)).select(*keys, *readings(fields))
+
+
+@cache
+def winning_answers(fields: Fields) -> tuple[Column, ...]:
+    """Aggregates over ``label`` and ``answer`` that put each field's greatest answer in its column."""
     label, answer = F.col("label"), F.col("answer")
-    answers = responses.select(*keys, trim(label).alias("label"), F.struct(*order).alias("answer"))
-    winners = answers.groupBy(*keys).agg(
-        *(F.max(F.when(label.isin(field.label, *field.aliases), answer)).alias(field.column) for field in fields)
-    )
-    return winners.select(*keys, *(field.read(F.col(field.column)).alias(field.column) for field in fields))
+    return tuple(F.max(F.when(label.isin(labels_of([field])), answer)).alias(field.column) for field in fields)
+
+
+@cache
+def readings(fields: Fields) -> tuple[Column, ...]:
+    """The typed values of the columns that :func:`winning_answers` fills."""
+    return tuple(field.read(F.col(field.column)).alias(field.column) for field in fields)
 
 
 def columns_of(fields: Sequence[Field]) -> list[str]:
     return [field.column for field in fields]
 
 
+def labels_of(fields: Sequence[Field]) -> list[str]:
+    return [label for field in fields for label in (field.label, *field.aliases)]
+
+
 def text(answer: Column) -> Column:
     return trim_to_null(answer["value_text"])
 
@@ -58,6 +75,11 @@ def number(answer: Column) -> Column:
     return parsing.parse_double(parsing.without_commas(answer["value_text"]))
 
 
+def amount(answer: Column) -> Column:
+    """Like :func:`number`, but as a decimal, which adds up exactly."""
+    return parsing.parse_decimal(parsing.without_commas(answer["value_text"]))
+
+
 def staged_number(answer: Column) -> Column:
     """The number that the loader stored, else the text as a number."""
     return F.coalesce(answer["value_numeric"].cast("double"), parsing.parse_double(answer["value_text"]))

@@ -1,28 +1,58 @@
 """Select forms through the registry, whose rows may repeat or contradict each other."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from passata.operators.joins import having_key
+
 INTAKE_AREA, DRUM_AREA, SHIFT_AREA = "Intake", "DrumFill", "ShiftReport"
 INTAKE_PROCESS, DRUM_PROCESS, SHIFT_PROCESS = "intake_etl", "drum_fill_etl", "shift_report_etl"
 
+MAX_LISTED_FORMS = 5000
+
+
+@dataclass(frozen=True)
+class FormSet:
+    """Some forms, as a filter for large tables.
+
+    A short list of ids becomes a predicate, which reaches the scan and skips row groups and
+    partitions. Beyond that the ids stay in the cluster and the filter is a semi join.
+    """
+
+    rows: DataFrame
+    ids: Sequence[int] | None
 
-def registered_forms(registry: DataFrame) -> DataFrame:
-    return registry.select("form_id").distinct()
+    @classmethod
+    def of(cls, rows: DataFrame, max_listed: int = MAX_LISTED_FORMS) -> Self:
+        found = rows.select("form_id").take(max_listed + 1)
+        return cls(rows, sorted({row.form_id for row in found}) if len(found) <= max_listed else None)
 
+    @property
+    def is_empty(self) -> bool:
+        return self.ids is not None and not self.ids
 
-def forms_in_area(registry: DataFrame, *areas: str) -> DataFrame:
-    """The forms with any row in one of the areas, active or not."""
-    return registered_forms(registry.where(F.col("process_area").isin(*areas)))
+    def filter(self, table: DataFrame, column: str = "form_id") -> DataFrame:
+        """The rows of ``table`` whose ``column`` is one of the forms."""
+        if self.ids is None:
+            return having_key(table, self.rows.select(F.col("form_id").alias(column)), column).select(table.columns)
+        return table.where(f"{column} IN ({', '.join(map(str, self.ids))})" if self.ids else "false")
+
+
+def in_area(registry: DataFrame, *areas: str) -> DataFrame:
+    """The registry rows of the areas, active or not."""
+    return registry.where(F.col("process_area").isin(*areas))
+
+
+def active_for(registry: DataFrame, process: str) -> DataFrame:
+    """The registry rows that activate a form for a process."""
+    return registry.where(F.col("is_active") & (F.col("etl_process_name") == process))
 
 
 def process_forms(registry: DataFrame) -> DataFrame:
     """Each ``process_name`` with each form that some row activates for it."""
     active = registry.where(F.col("is_active") & F.col("etl_process_name").isNotNull())
     return active.select(F.col("etl_process_name").alias("process_name"), "form_id").distinct()
-
-
-def active_forms(registry: DataFrame, process: str, area: str | None = None) -> DataFrame:
-    """The forms active for a process; with ``area``, only by a row of that area."""
-    rows = registry.where(F.col("is_active") & (F.col("etl_process_name") == process))
-    return forms_in_area(rows, area) if area else registered_forms(rows)

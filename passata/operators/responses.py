@@ -3,15 +3,18 @@
 The *lenient* rules accept the service's alternative key names and try every value as a number, a
 date and a time. The *strict* rules of the drum loader read a value only as its field type says.
 Both work row by row and keep the detail's own columns, so they serve batches and streams alike.
+Their expressions are large and a stream needs them for every batch, so they are built only once.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.functions import parsing, variants
+from passata.operators.dedupe import keep_greatest
+from passata.operators.evaluation import with_column_once
 from passata.sources.details import response_elements
 from passata.sources.payloads import explode_elements
 
@@ -51,7 +54,7 @@ _LENIENT_KEYS = f"""{_STRICT_KEYS},
 class LenientRules:
     """Where the lenient loaders differ from each other."""
 
-    dates: Sequence[str] = parsing.INTAKE_DATES
+    dates: tuple[str, ...] = parsing.INTAKE_DATES
     am_pm: bool = True
 
 
@@ -60,72 +63,92 @@ SHIFT_RULES = LenientRules(dates=parsing.SHIFT_DATES)
 PER_FORM_RULES = LenientRules(am_pm=False)
 
 
-def explode_responses(details: DataFrame, keys: str = "id: variant") -> DataFrame:
-    """One row per element of ``responses``, or one of nulls for a detail without any."""
-    exploded = explode_elements(details.drop("raw_json"), response_elements(), "response_ordinal", keys)
-    return exploded.withColumn("response_id", variants.as_id(F.col("item.id")))
-
-
-def with_real_id(responses: DataFrame) -> DataFrame:
-    return responses.where(variants.is_real("response_id"))
+def response_ids(details: DataFrame) -> DataFrame:
+    """One row per response object, with the ``element`` as landed and its ``response_id``."""
+    return _with_id(_elements(details, "id: variant").where(F.col("item").isNotNull()))
 
 
 def lenient_rows(details: DataFrame, rules: LenientRules = INTAKE_RULES) -> DataFrame:
     """Read every element leniently. Each detail keeps at least one row, with or without an id."""
-    item, raw, text = F.col("item"), F.col("raw_value"), F.col("value_text")
-    texts = {
+    raw_value = variants.first_present(F.col("item.value_text"), F.col("item.value"))
+    rows = _elements(details, _LENIENT_KEYS).withColumn("raw_value", raw_value).withColumns(_lenient_texts())
+    return _with_id(rows).withColumns(_lenient_readings(rules)).drop("item", "element", "raw_value")
+
+
+def lenient_responses(details: DataFrame, rules: LenientRules = INTAKE_RULES) -> DataFrame:
+    """The responses with a real id, read leniently. ``form_id`` is null unless the body's is real."""
+    return lenient_rows(details, rules).where(variants.is_real("response_id"))
+
+
+def strict_responses(sound: DataFrame) -> DataFrame:
+    """The responses of sound details, typed by field type, each with its whole JSON."""
+    rows = _elements(sound, _STRICT_KEYS).where(F.col("item").isNotNull()).withColumns(_strict_texts())
+    return _with_id(rows).withColumns(_strict_readings()).drop("item", "element")
+
+
+def winning_responses(responses: DataFrame) -> DataFrame:
+    """Of responses that share an id, the last one of the greatest submission."""
+    return keep_greatest(responses, ["response_id"], ["submission_id", "response_ordinal"])
+
+
+def _elements(details: DataFrame, keys: str) -> DataFrame:
+    return explode_elements(details.drop("raw_json"), response_elements(), "response_ordinal", keys)
+
+
+def _with_id(rows: DataFrame) -> DataFrame:
+    """Add ``response_id``. Placed between texts and typed readings, it keeps both small enough to compile."""
+    return with_column_once(rows, "response_id", variants.as_id(F.col("item.id")))
+
+
+def _common_texts(item: Column) -> dict[str, Column]:
+    return {"entry_id": variants.as_id(item["entry_id"]), "label": item["label"], "export_label": item["export_label"]}
+
+
+@cache
+def _lenient_texts() -> dict[str, Column]:
+    item, own_type = F.col("item"), F.col("item.field_type")
+    return {
+        **_common_texts(item),
         "form_id": variants.real_or_null("form_id"),
-        "entry_id": variants.as_id(item["entry_id"]),
-        "field_type": F.when(variants.is_truthy(item["field_type"]), item["field_type"].try_cast("string")).otherwise(
-            item["type"]
-        ),
-        "label": item["label"],
-        "export_label": item["export_label"],
+        "field_type": F.when(variants.is_truthy(own_type), own_type.try_cast("string")).otherwise(item["type"]),
         "displayed": variants.as_flag(item["displayed"]),
-        "value_text": variants.as_text(raw),
+        "value_text": variants.as_text(F.col("raw_value")),
         "multi_key": F.coalesce("item.multi_key", "item.key", "item.field_key"),
     }
-    # A typed value that the service sent wins over the text, even if it cannot be read.
-    given_date = item["value_date"]
-    readings = {
+
+
+@cache
+def _lenient_readings(rules: LenientRules) -> dict[str, Column]:
+    """A typed value that the service sent wins over the text, even if it cannot be read."""
+    item, text, given_date = F.col("item"), F.col("value_text"), F.col("item.value_date")
+    return {
         "value_numeric": parsing.parse_decimal(F.coalesce(item["value_numeric"], parsing.without_commas(text))),
         "value_date": F.when(given_date.isNull(), parsing.parse_date(text, rules.dates)).otherwise(
             parsing.parse_date(given_date, parsing.ISO_DATES)
         ),
         "value_time": parsing.parse_time(F.coalesce(item["value_time"], text), rules.am_pm),
-        "value_json": F.when(variants.is_container(raw), text),
+        "value_json": F.when(variants.is_container(F.col("raw_value")), text),
     }
-    return (
-        explode_responses(details, _LENIENT_KEYS)
-        .withColumn("raw_value", variants.first_present(item["value_text"], item["value"]))
-        .withColumns(texts)
-        .withColumns(readings)
-        .drop("item", "element", "raw_value")
-    )
 
 
-def lenient_responses(details: DataFrame, rules: LenientRules = INTAKE_RULES) -> DataFrame:
-    """The responses with a real id, read leniently. ``form_id`` is null unless the body's is real."""
-    return with_real_id(lenient_rows(details, rules))
-
-
-def strict_responses(sound: DataFrame) -> DataFrame:
-    """The responses of sound details, typed by field type, each with its whole JSON."""
-    item, kind, text = F.col("item"), F.col("field_type"), F.col("value_text")
-    texts = {
-        "entry_id": variants.as_id(item["entry_id"]),
+@cache
+def _strict_texts() -> dict[str, Column]:
+    item = F.col("item")
+    return {
+        **_common_texts(item),
         "field_type": item["type"],
-        "label": item["label"],
-        "export_label": item["export_label"],
         "displayed": variants.is_truthy(item["displayed"]),
         "value_text": variants.as_text(item["value"]),
         "value_json": F.col("element").try_cast("string"),
         "multi_key": item["multi_key"],
     }
-    readings = {
+
+
+@cache
+def _strict_readings() -> dict[str, Column]:
+    kind, text = F.col("field_type"), F.col("value_text")
+    return {
         "value_numeric": F.when(kind.isin(*NUMBER_TYPES), parsing.parse_decimal(text)),
         "value_date": F.when(kind == DATE_TYPE, parsing.parse_date(text, parsing.DRUM_DATES)),
         "value_time": F.when(kind == TIME_TYPE, parsing.parse_time(text)),
     }
-    responses = explode_responses(sound, _STRICT_KEYS).where(item.isNotNull())
-    return responses.withColumns(texts).withColumns(readings).drop("item", "element")

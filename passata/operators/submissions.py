@@ -9,6 +9,7 @@ from passata.functions.variants import is_real
 from passata.operators import paging
 from passata.operators.dedupe import greatest_row, keep_greatest, top_per_key
 from passata.operators.joins import having_key
+from passata.operators.registry import FormSet
 from passata.operators.sequences import OrderedGroups
 from passata.scratch import materialize
 from passata.sources.pages import SIGHTING_ORDER, delivered_once, page_entries
@@ -19,21 +20,20 @@ DEFAULT_STATUS = "completed"
 _HEADER_VALUES = HEADER_COLUMNS[1:]
 
 
-def requested_sightings(pages: DataFrame, forms: DataFrame, rule: paging.PagingRule) -> DataFrame:
+def requested_sightings(pages: DataFrame, forms: FormSet, rule: paging.PagingRule) -> DataFrame:
     """The sightings on the pages that ask for one of ``forms``, up to the end of each listing.
 
     Listings of other forms are dropped before any body is parsed. The rest are parsed once: the
     narrow entries are written, and both the cutoff and the sightings come from that copy.
     """
-    requested = forms.select(F.col("form_id").alias("requested_form_id"))
-    listings = having_key(pages, having_key(pages, requested, "requested_form_id"), "listing_id")
+    listings = having_key(pages, forms.filter(pages, "requested_form_id"), "listing_id")
     entries = materialize(
         page_entries(delivered_once(listings), rule.fallback_envelopes).select(
             *SIGHTING_ORDER, *HEADER_COLUMNS, "requested_form_id", "failed", "is_sighting", "is_matching", "has_status"
         )
     )
     reached = paging.with_cutoff(entries.where("is_sighting"), paging.listing_ends(paging.page_sizes(entries), rule))
-    return having_key(reached.where("kept"), requested, "requested_form_id")
+    return forms.filter(reached.where("kept"), "requested_form_id")
 
 
 def with_id(rows: DataFrame) -> DataFrame:

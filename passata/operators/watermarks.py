@@ -4,6 +4,8 @@ A process's *watermark* is the latest creation time it has loaded. The next load
 earlier, because submissions reach the service late; upserts make reading them twice harmless.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from passata.functions.utc import instant_literal, seconds_between, step_back, u
 from passata.operators import submissions
 from passata.operators.dedupe import greatest_row
 from passata.operators.joins import lacking_key, lookup
-from passata.operators.registry import process_forms, registered_forms
+from passata.operators.registry import process_forms
 from passata.sources.pages import SIGHTING_ORDER
 
 DEFAULT_START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -25,6 +27,20 @@ CONTROL_MESSAGE_LENGTH = 1000
 WATERMARK = "last_created_after_utc"
 
 
+@dataclass(frozen=True)
+class Increment:
+    """How far back an incremental load looks, and how far it moves the watermark."""
+
+    overlap: timedelta = OVERLAP
+    # Ignore listings that began before this, so that a nightly load need not parse years of pages.
+    listed_since: datetime | None = None
+    # Keep the watermark at the oldest submission whose detail failed, so the next load tries it again.
+    hold_for_retries: bool = False
+
+
+DEFAULT_INCREMENT = Increment()
+
+
 def load_start(watermark: Column | str, overlap: timedelta) -> Column:
     """Loads take what was created strictly after this."""
     return F.coalesce(step_back(watermark, overlap), instant_literal(DEFAULT_START))
@@ -75,7 +91,7 @@ def process_starts(control: DataFrame, registry: DataFrame, overlap: timedelta)
 
 def form_starts(staged: DataFrame, forms: DataFrame, lookback: timedelta) -> DataFrame:
     """Each staged or given form's latest staged creation time and start; null means a full load."""
-    rows = staged.unionByName(registered_forms(forms), allowMissingColumns=True)
+    rows = staged.unionByName(forms.select("form_id"), allowMissingColumns=True)
     return (
         rows.groupBy("form_id")
         .agg(F.count("submission_id").alias("submission_count"), F.max("created_at_utc").alias("high_water_mark"))
@@ -125,6 +141,32 @@ def late_submissions(matching: DataFrame, starts: DataFrame, staged: DataFrame)
     )
 
 
+def overlap_outcomes(matching: DataFrame, starts: DataFrame, staged: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """Per process and candidate overlap, the listed submissions that the next load would take or miss."""
+    sighted = submissions.with_creation_time(submissions.with_real_id(matching))
+    listed = (
+        lookup(sighted, starts, ["form_id"], "inner")
+        .groupBy("submission_id", "process_name", "watermark")
+        .agg(F.max("created_at_utc").alias("latest"))
+        .join(staged.select("submission_id", F.lit(True).alias("is_staged")), "submission_id", "left")
+    )
+
+    def candidate(length: int) -> Column:
+        is_taken = F.col("latest") > load_start("watermark", timedelta(hours=length))
+        return F.struct(F.lit(length).alias("overlap_hours"), is_taken.alias("is_taken"))
+
+    taken, new = F.col("is_taken"), F.col("is_staged").isNull()
+    return (
+        listed.select("*", F.inline(F.array(*map(candidate, sorted(set(hours))))))
+        .groupBy("process_name", "overlap_hours")
+        .agg(
+            F.count_if(new & taken).alias("new_taken"),
+            F.count_if(new & ~taken).alias("new_missed"),
+            F.count_if(~new & taken).alias("staged_read_again"),
+        )
+    )
+
+
 def daily_sightings(entries: DataFrame, starts: DataFrame) -> DataFrame:
     """Per process, fetch date and submission the latest creation time that was listed.
 

@@ -72,7 +72,8 @@ def form_keyword_filter(
 ) -> DataFrame:
     """The catalog entries whose name suggests that they are the factory's forms."""
     forms = catalog_forms(Warehouse(spark, input_dir, output_dir).read("catalog_pages"))
-    return crawls.with_keywords(forms, keywords).select(*PAGE_KEY, "entry_position", "form_id", "name", "status", "keywords")
+    matches = crawls.with_keywords(forms, keywords)
+    return matches.select(*PAGE_KEY, "entry_position", "form_id", "name", "status", "keywords")
 
 
 def registry_catalog_coverage(

@@ -1,5 +1,6 @@
 """Jobs on the control table: where loads start, how watermarks move and what they skip."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from passata.functions.utc import utc_text
 from passata.operators import watermarks
-from passata.operators.joins import having_key
+from passata.operators.registry import FormSet
 from passata.operators.run_events import FAILED, SUCCESS
 from passata.operators.watermarks import DAY_OVERLAP, OVERLAP, WATERMARK
 from passata.scratch import materialize
@@ -58,7 +59,8 @@ def watermark_advance(
     maxima = watermarks.batch_maxima(
         pages.matching_sightings(requested), details.current_details(tables.read("submission_details")), starts
     )
-    latest, size, has_forms = F.greatest("list_max", "detail_max"), F.zeroifnull("batch_size"), F.col("active_forms") > 0
+    latest, size = F.greatest("list_max", "detail_max"), F.zeroifnull("batch_size")
+    has_forms = F.col("active_forms") > 0
     outcomes = materialize(
         watermarks.with_missing_processes(control, tables.read("form_registry"))
         .join(maxima, "process_name", "left")
@@ -86,6 +88,20 @@ def late_submission_gaps(
     return watermarks.late_submissions(pages.matching_sightings(requested), starts, tables.read("staged_submissions"))
 
 
+def overlap_coverage(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    candidate_hours: Sequence[int] = (0, 1, 6, 24, 72, 168),
+) -> DataFrame:
+    """What each length of overlap would gain in late submissions and cost in repeated ones, per process."""
+    tables = Warehouse(spark, input_dir, output_dir)
+    starts, requested = _starts_and_pages(tables, OVERLAP)
+    staged = tables.read("staged_submissions")
+    return watermarks.overlap_outcomes(pages.matching_sightings(requested), starts, staged, candidate_hours)
+
+
 def daily_catch_up_runs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, overlap: timedelta = OVERLAP
 ) -> DataFrame:
@@ -107,6 +123,6 @@ def daily_catch_up_runs(
 
 def _starts_and_pages(tables: Warehouse, overlap: timedelta) -> tuple[DataFrame, DataFrame]:
     """The start of each process and active form, and the pages that ask for such a form."""
-    starts = watermarks.process_starts(tables.read("process_control"), tables.read("form_registry"), overlap)
-    requested = starts.withColumnRenamed("form_id", "requested_form_id")
-    return starts, having_key(tables.read("submission_pages"), requested, "requested_form_id")
+    registry = tables.read("form_registry")
+    requested = FormSet.of(registry.where("is_active")).filter(tables.read("submission_pages"), "requested_form_id")
+    return watermarks.process_starts(tables.read("process_control"), registry, overlap), requested

@@ -15,17 +15,18 @@ from passata.concurrency import concurrently
 from passata.functions.utc import collected_instant, instant_literal
 from passata.functions.variants import parse_document
 from passata.operators import paging, submissions
-from passata.operators.joins import having_key
 from passata.operators.merge import ACTION, INSERT, UPDATE, with_load_time
-from passata.operators.registry import DRUM_AREA, DRUM_PROCESS
+from passata.operators.registry import DRUM_AREA, DRUM_PROCESS, FormSet
 from passata.operators.responses import TYPED_COLUMNS, strict_responses
 from passata.operators.run_events import FAILED
-from passata.operators.watermarks import DAY_OVERLAP, DEFAULT_START, OVERLAP
+from passata.operators.watermarks import DAY_OVERLAP, DEFAULT_INCREMENT, DEFAULT_START, OVERLAP, Increment
+from passata.plans.fact_tables import PostLoad
 from passata.plans.forms import require_active_forms
 from passata.scratch import materialize
 from passata.sinks.bookkeeping import Process, single_row, tracked_process
 from passata.sinks.upserts import Merged, reload_into, unchanged, upsert_into
-from passata.sources.details import current_details, response_elements, with_fault
+from passata.sources.details import current_details_of, response_elements, with_fault
+from passata.sources.pages import fetched_since
 from passata.sources.schemas import WIDE_HEADER_COLUMNS
 from passata.sources.warehouse import Warehouse
 
@@ -36,7 +37,7 @@ log = logging.getLogger(__name__)
 class Reload:
     """What a drum loader wrote."""
 
-    forms: DataFrame
+    forms: FormSet
     # One row per submission: ``list_form_id``, ``response_count`` and the ``reason`` if it failed.
     batch: DataFrame
     headers: Merged
@@ -46,49 +47,68 @@ class Reload:
     errors: int
     # The latest creation time in the sightings and details, failed submissions included.
     latest_created_at: datetime | None
+    earliest_failed_at: datetime | None
 
 
-def reload_window(
-    tables: Warehouse, created_after: datetime, created_until: datetime | None = None, limit_per_form: int | None = None
-) -> Reload:
-    """Replace header and responses, together, of the drum submissions created in a time window."""
+@dataclass(frozen=True)
+class ReloadSettings:
+    """Optional limits on a drum batch, and what follows it."""
+
+    created_until: datetime | None = None
+    # Load only the first so many sightings of each form, as a trial.
+    limit_per_form: int | None = None
+    post_load: PostLoad | None = None
+
+
+def reload_window(tables: Warehouse, pages: DataFrame, created_after: datetime, settings: ReloadSettings) -> Reload:
+    """Replace header and responses, together, of the listed drum submissions created in a time window."""
     forms = require_active_forms(tables, DRUM_PROCESS, DRUM_AREA)
-    sightings = submissions.requested_sightings(tables.read("submission_pages"), forms, paging.UNTIL_SHORT_PAGE)
+    sightings = submissions.requested_sightings(pages, forms, paging.UNTIL_SHORT_PAGE)
     created = F.col("created_at_utc")
     taken = submissions.with_real_id(sightings).where(F.col("is_matching") & (created > instant_literal(created_after)))
-    if created_until is not None:
-        taken = taken.where(created <= instant_literal(created_until))
-    if limit_per_form is not None:
-        taken = submissions.first_of_each_form(taken, limit_per_form)
+    if settings.created_until is not None:
+        taken = taken.where(created <= instant_literal(settings.created_until))
+    if settings.limit_per_form is not None:
+        taken = submissions.first_of_each_form(taken, settings.limit_per_form)
 
     batch = materialize(_with_details(materialize(submissions.last_seen(taken)), tables.read("submission_details")))
-    sighted, size, errors, latest = batch.agg(
-        F.sum("sighting_count"), F.count("*"), F.count("reason"), F.max(F.greatest("latest_created_at", created))
+    sighted, size, errors, *times = batch.agg(
+        F.zeroifnull(F.sum("sighting_count")),
+        F.count("*"),
+        F.count("reason"),
+        F.max(F.greatest("latest_created_at", created)),
+        F.min(F.when(F.col("reason").isNotNull(), F.col("latest_created_at"))),
     ).first()
     if size:
         headers, responses = _write(tables, batch)
+        if settings.post_load:
+            settings.post_load(tables, headers.changes.select("submission_id"))
     else:
         headers, responses = unchanged(tables, "staged_submissions"), unchanged(tables, "staged_responses")
     log.info("reloaded %d drum submissions and set %d aside", size - errors, errors)
-    return Reload(forms, batch, headers, responses, sighted or 0, size, errors, collected_instant(latest))
+    return Reload(forms, batch, headers, responses, sighted, size, errors, *map(collected_instant, times))
 
 
 def reload_from_watermark(
-    tables: Warehouse, overlap: timedelta = OVERLAP, created_until: datetime | None = None, limit_per_form: int | None = None
+    tables: Warehouse, settings: ReloadSettings, increment: Increment = DEFAULT_INCREMENT
 ) -> tuple[Reload, Process]:
     """Reload what was created since the drum watermark, then move it, unless this is a trial."""
-    with tracked_process(tables, DRUM_PROCESS, overlap) as state:
-        load = reload_window(tables, state.start, created_until, limit_per_form)
-        state.message = f"{load.size} submissions, {load.errors} of them set aside"
-        if limit_per_form is None:
-            state.advance_to = load.latest_created_at or state.watermark
+    with tracked_process(tables, DRUM_PROCESS, increment.overlap) as state:
+        pages = fetched_since(tables.read("submission_pages"), increment.listed_since)
+        load = reload_window(tables, pages, state.start, settings)
+        state.finish(
+            f"{load.size} submissions, {load.errors} of them set aside",
+            (load.latest_created_at or state.watermark) if settings.limit_per_form is None else None,
+            load.earliest_failed_at if increment.hold_for_retries else None,
+        )
     return load, state
 
 
 def reload_responses(tables: Warehouse, sound: DataFrame) -> Merged:
     """Replace the staged responses of written, sound details by those in their ``raw_json``."""
     parsed = sound.select("submission_id", "form_id", parse_document(F.col("raw_json")).alias("document"))
-    return reload_into(tables, "staged_responses", with_load_time(strict_responses(parsed)), sound.select("submission_id"))
+    responses = with_load_time(strict_responses(parsed))
+    return reload_into(tables, "staged_responses", responses, sound.select("submission_id"))
 
 
 def upsert_wide_headers(tables: Warehouse, sound: DataFrame) -> Merged:
@@ -102,11 +122,16 @@ def drum_fill_incremental_load(
     output_dir: str | None = None,
     *,
     overlap: timedelta = OVERLAP,
+    listed_since: datetime | None = None,
+    hold_for_retries: bool = False,
     created_until: datetime | None = None,
     limit_per_form: int | None = None,
+    post_load: PostLoad | None = None,
 ) -> DataFrame:
     """Reload new drum submissions; return each with what was done to it and the new watermark."""
-    load, _ = reload_from_watermark(Warehouse(spark, input_dir, output_dir), overlap, created_until, limit_per_form)
+    settings = ReloadSettings(created_until, limit_per_form, post_load)
+    increment = Increment(overlap, listed_since, hold_for_retries)
+    load, _ = reload_from_watermark(Warehouse(spark, input_dir, output_dir), settings, increment)
     return (
         load.batch.join(load.headers.changes.select("submission_id", ACTION), "submission_id", "left")
         .join(load.responses.replaced.groupBy("submission_id").count(), "submission_id", "left")
@@ -123,7 +148,8 @@ def drum_fill_incremental_load(
 
 def drum_fill_day_overlap_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The drum load for unattended runs: a whole day of overlap, and one summary row as its result."""
-    load, state = reload_from_watermark(Warehouse(spark, input_dir, output_dir), DAY_OVERLAP)
+    tables = Warehouse(spark, input_dir, output_dir)
+    load, state = reload_from_watermark(tables, ReloadSettings(), Increment(DAY_OVERLAP))
     counts = {
         "submissions_fetched": load.sightings,
         "submissions_after_filter": load.size,
@@ -154,8 +180,9 @@ def drum_fill_full_reload(
     created_until: datetime | None = None,
 ) -> DataFrame:
     """Reload all drum submissions of a time window, ignoring the watermark; return their forms' responses."""
-    load = reload_window(Warehouse(spark, input_dir, output_dir), created_after, created_until)
-    return having_key(load.responses.table, load.forms, "form_id").select(
+    tables = Warehouse(spark, input_dir, output_dir)
+    load = reload_window(tables, tables.read("submission_pages"), created_after, ReloadSettings(created_until))
+    return load.forms.filter(load.responses.table).select(
         *("response_id", "submission_id", "form_id", "field_type", "label", "value_text", *TYPED_COLUMNS),
         *("multi_key", "response_ordinal", (F.col(ACTION) == INSERT).alias("reloaded")),
     )
@@ -163,7 +190,7 @@ def drum_fill_full_reload(
 
 def _with_details(listed: DataFrame, details: DataFrame) -> DataFrame:
     responses = F.when(F.col("reason").isNull(), F.array_size(response_elements()))
-    checked = with_fault(current_details(having_key(details, listed, "submission_id"))).select(
+    checked = with_fault(current_details_of(details, listed)).select(
         *WIDE_HEADER_COLUMNS, "fetch_id", "reason", responses.cast("bigint").alias("response_count")
     )
     return (

@@ -51,8 +51,8 @@ def field_type_inference(
     estimates = tables.replace(
         "field_type_estimates", inferred.select("response_id", "submission_id", "label", kind, "predicted_type")
     )
-    is_right = (kind == F.col("predicted_type")).cast("int")
-    _report(tables, "field_type_accuracy", estimates.agg(F.count(kind).alias("held_out_rows"), F.avg(is_right).alias("accuracy")))
+    accuracy = F.avg((kind == F.col("predicted_type")).cast("int")).alias("accuracy")
+    _report(tables, "field_type_accuracy", estimates.agg(F.count(kind).alias("held_out_rows"), accuracy))
     return estimates
 
 

@@ -1,85 +1,26 @@
 """Jobs that shape staged responses into the drum and fact tables which the reports read."""
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passata.concurrency import concurrently
-from passata.operators import drums, facts, pivot, registry
-from passata.operators.joins import having_key, lacking_key
-from passata.operators.merge import ACTION, INSERT, UPDATE, with_load_time
-from passata.operators.registry import DRUM_AREA, INTAKE_AREA, SHIFT_AREA
+from passata.operators import drums, facts, pivot
+from passata.operators.merge import ACTION, INSERT, UPDATE
+from passata.operators.registry import DRUM_AREA, SHIFT_AREA
 from passata.operators.responses import strict_responses
+from passata.plans.fact_tables import refresh_all_facts, refresh_drums, refresh_intake_facts, staged_rows
 from passata.plans.forms import chosen_forms
 from passata.scratch import materialize
-from passata.sinks.upserts import Merged, reload_into, upsert_into
 from passata.sources.details import sound_details
 from passata.sources.schemas import HEADER_COLUMNS
 from passata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A step that a loader runs on the tables it has just written.
-PostLoad = Callable[[Warehouse], object]
-
-
-def staged_rows(tables: Warehouse, table: str, area: str, form_ids: Sequence[int] | None = None) -> DataFrame:
-    """The staged headers or responses of an area's forms, or of the given ones."""
-    rows = tables.read(table)
-    if form_ids is not None:
-        return rows.where(F.col("form_id").isin(*form_ids))
-    return having_key(rows, chosen_forms(tables, None, area), "form_id")
-
-
-def refresh_intake_facts(tables: Warehouse) -> Merged:
-    """Upsert one fact per staged intake submission, from its responses under whatever form."""
-    headers = staged_rows(tables, "staged_submissions", INTAKE_AREA)
-    built = materialize(facts.intake_facts(headers, tables.read("staged_responses")))
-    return upsert_into(tables, "intake_facts", built, ["submission_id"])
-
-
-def refresh_drums(tables: Warehouse, form_ids: Sequence[int] | None = None) -> Merged:
-    """Upsert one row per staged drum. A drum whose repeat group has gone stays."""
-    headers = staged_rows(tables, "staged_submissions", DRUM_AREA, form_ids)
-    responses = staged_rows(tables, "staged_responses", DRUM_AREA, form_ids)
-    built = materialize(drums.drum_rows(headers, responses))
-    return upsert_into(tables, "staged_drums", with_load_time(built), drums.DRUM_KEY)
-
-
-def refresh_shift_facts(tables: Warehouse) -> Merged:
-    """Upsert one fact per staged shift or manager's report."""
-    headers = staged_rows(tables, "staged_submissions", SHIFT_AREA)
-    built = materialize(facts.shift_facts(headers, staged_rows(tables, "staged_responses", SHIFT_AREA)))
-    return upsert_into(tables, "shift_facts", built, ["submission_id"])
-
-
-def refresh_field_facts(tables: Warehouse) -> Merged:
-    """Reload the latest answers of registered forms that have no fact table of their own."""
-    forms = tables.read("form_registry")
-    others = lacking_key(forms, registry.forms_in_area(forms, INTAKE_AREA, DRUM_AREA, SHIFT_AREA), "form_id")
-    headers = having_key(tables.read("staged_submissions"), others, "form_id")
-    responses = having_key(tables.read("staged_responses"), headers, "submission_id")
-    return reload_into(tables, "field_facts", facts.field_facts(headers, responses), headers.select("submission_id"))
-
-
-def refresh_all_facts(tables: Warehouse) -> list[Merged]:
-    """Refresh every fact table, so that readers see all of them change at once."""
-    steps = (refresh_intake_facts, refresh_drums, refresh_shift_facts, refresh_field_facts)
-    with tables.atomically():
-        return concurrently(tables.spark, *(partial(step, tables) for step in steps))
-
-
-POST_LOAD_STEPS: dict[str, PostLoad | None] = {
-    "none": None,
-    "intake_facts": refresh_intake_facts,
-    "drums": refresh_drums,
-    "shift_facts": refresh_shift_facts,
-    "all_facts": refresh_all_facts,
-}
-
 
 def intake_fact_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert one fact row per staged delivery into ``intake_facts`` and return the built rows."""
@@ -88,8 +29,9 @@ def intake_fact_load(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def stage_to_fact_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the intake, drum, shift and field facts; return the rows written per table and form."""
+    shared = ("form_id", "submission_id", "created_at_utc", ACTION)
     changes = (
-        merged.changes.select(F.lit(merged.name).alias("fact_table"), "form_id", "submission_id", "created_at_utc", ACTION)
+        merged.changes.select(F.lit(merged.name).alias("fact_table"), *shared)
         for merged in refresh_all_facts(Warehouse(spark, input_dir, output_dir))
     )
     return (
@@ -109,11 +51,10 @@ def drum_table_build(
 ) -> DataFrame:
     """Upsert one wide row per staged drum into ``staged_drums`` and return the whole table."""
     tables = Warehouse(spark, input_dir, output_dir)
-    merged, headers, responses = concurrently(
+    merged, (headers, responses) = concurrently(
         spark,
-        lambda: refresh_drums(tables, form_ids).report(),
-        staged_rows(tables, "staged_submissions", DRUM_AREA, form_ids).count,
-        staged_rows(tables, "staged_responses", DRUM_AREA, form_ids).count,
+        lambda: refresh_drums(tables, form_ids=form_ids).report(),
+        lambda: [rows.count() for rows in staged_rows(tables, chosen_forms(tables, DRUM_AREA, form_ids))],
     )
     log.info("built %d drums from %d headers and %d responses", merged.counts.total(), headers, responses)
     return merged.table.drop("loaded_at_utc")
@@ -122,25 +63,20 @@ def drum_table_build(
 def drum_header_pivot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The seven shift fields of every staged drum submission, as typed columns."""
     tables = Warehouse(spark, input_dir, output_dir)
-    shifts = drums.shift_rows(
-        staged_rows(tables, "staged_submissions", DRUM_AREA), staged_rows(tables, "staged_responses", DRUM_AREA)
-    )
+    shifts = drums.shift_rows(*staged_rows(tables, chosen_forms(tables, DRUM_AREA)))
     return shifts.select("submission_id", "form_id", *pivot.columns_of(drums.SHIFT_FIELDS))
 
 
 def drum_group_pivot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The eleven drum fields of every repeat group of the staged drum submissions."""
     tables = Warehouse(spark, input_dir, output_dir)
-    return drums.groups_with_header(
-        staged_rows(tables, "staged_submissions", DRUM_AREA), staged_rows(tables, "staged_responses", DRUM_AREA)
-    )
+    return drums.groups_with_header(*staged_rows(tables, chosen_forms(tables, DRUM_AREA)))
 
 
 def landed_drum_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``landed_drums``, one wide row per drum, straight from landed details without staging."""
     tables = Warehouse(spark, input_dir, output_dir)
-    sound = sound_details(tables.read("submission_details"))
-    details = having_key(sound, chosen_forms(tables, None, DRUM_AREA), "form_id")
+    details = chosen_forms(tables, DRUM_AREA).filter(sound_details(tables.read("submission_details")))
     answers = ("response_id", "label", "multi_key", "value_text", "value_numeric")
     responses = materialize(strict_responses(details).select(*HEADER_COLUMNS, *answers))
     return tables.replace("landed_drums", drums.drum_rows(responses.select(*HEADER_COLUMNS).distinct(), responses))
@@ -153,5 +89,12 @@ def drum_shift_production(spark: SparkSession, input_dir: str, output_dir: str |
 
 def shift_report_totals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fruit processed, paste produced, broken bins and downtime per day, from staged shift reports."""
-    responses = staged_rows(Warehouse(spark, input_dir, output_dir), "staged_responses", SHIFT_AREA)
+    tables = Warehouse(spark, input_dir, output_dir)
+    responses = chosen_forms(tables, SHIFT_AREA).filter(tables.read("staged_responses"))
     return facts.daily_shift_totals(facts.shift_reports(responses))
+
+
+def downtime_by_reason(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What the shift reports' downtime was spent on: stops, minutes and share per month and reason."""
+    tables = Warehouse(spark, input_dir, output_dir)
+    return facts.monthly_downtime(chosen_forms(tables, SHIFT_AREA).filter(tables.read("staged_responses")))

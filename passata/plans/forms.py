@@ -2,26 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passata.errors import NoActiveFormsError
 from passata.operators import registry
+from passata.operators.registry import FormSet
 from passata.sources.warehouse import Warehouse
 
 
-def chosen_forms(tables: Warehouse, form_ids: Sequence[int] | None, area: str | None = None) -> DataFrame:
+def chosen_forms(tables: Warehouse, area: str | None = None, form_ids: Sequence[int] | None = None) -> FormSet:
     """The given forms; without any, those in ``area`` or all registered ones."""
     if form_ids is not None:
-        ids = F.lit(sorted(set(form_ids))).cast("array<bigint>")
-        return tables.spark.range(1, numPartitions=1).select(F.explode(ids).alias("form_id"))
+        ids = sorted(set(map(int, form_ids)))
+        listed = F.explode(F.lit(ids).cast("array<bigint>")).alias("form_id")
+        return FormSet(tables.spark.range(1, numPartitions=1).select(listed), ids)
     rows = tables.read("form_registry")
-    return registry.forms_in_area(rows, area) if area else registry.registered_forms(rows)
+    return FormSet.of(registry.in_area(rows, area) if area else rows)
 
 
-def require_active_forms(tables: Warehouse, process: str, area: str | None = None) -> DataFrame:
+def require_active_forms(tables: Warehouse, process: str, area: str | None = None) -> FormSet:
     """A process's active forms. Having none is a mistake in the registry, not an empty batch."""
-    forms = registry.active_forms(tables.read("form_registry"), process, area)
-    if forms.isEmpty():
+    rows = registry.active_for(tables.read("form_registry"), process)
+    forms = FormSet.of(registry.in_area(rows, area) if area else rows)
+    if forms.is_empty:
         raise NoActiveFormsError(f"the registry has no active form for {process}")
     return forms

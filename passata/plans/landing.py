@@ -115,9 +115,9 @@ def null_key_check(
 ) -> DataFrame:
     """Count the landed rows that lack a key. Run with ``strict`` ahead of a load, any such row stops it."""
     tables = Warehouse(spark, input_dir, output_dir)
-    elements = responses.explode_responses(details.current_details(tables.read("submission_details")))
     checks = audits.key_checks(
-        pages.sightings(pages.delivered_once(tables.read("submission_pages"))), elements.where(F.col("item").isNotNull())
+        pages.sightings(pages.delivered_once(tables.read("submission_pages"))),
+        responses.response_ids(details.current_details(tables.read("submission_details"))),
     )
     if strict:
         checks = materialize(checks)
@@ -130,6 +130,7 @@ def null_key_check(
 def detail_retry_queue(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``detail_retry_queue`` for the collector: the listed submissions that have no usable detail."""
     tables = Warehouse(spark, input_dir, output_dir)
-    listed = submissions.last_sightings(submissions.with_real_id(pages.matching_sightings(tables.read("submission_pages"))))
+    matching = pages.matching_sightings(tables.read("submission_pages"))
+    listed = submissions.last_sightings(submissions.with_real_id(matching))
     missing = materialize(audits.missing_details(listed, details.parse_fetches(tables.read("submission_details"))))
     return tables.replace("detail_retry_queue", audits.with_watermark_hold(missing))

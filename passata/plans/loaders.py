@@ -17,12 +17,13 @@ from passata.operators.joins import lookup
 from passata.operators.merge import ACTION, INSERT, UPDATE
 from passata.operators.registry import INTAKE_PROCESS, SHIFT_PROCESS
 from passata.operators.responses import PER_FORM_RULES, SHIFT_RULES
-from passata.operators.watermarks import DAY_OVERLAP, DEFAULT_START, OVERLAP
-from passata.plans.facts import PostLoad, refresh_all_facts, refresh_intake_facts
+from passata.operators.watermarks import DAY_OVERLAP, DEFAULT_INCREMENT, DEFAULT_START, OVERLAP, Increment
+from passata.plans.fact_tables import PostLoad, rebuild_intake_facts, refresh_all_facts
 from passata.plans.forms import chosen_forms, require_active_forms
 from passata.plans.merge_batch import Load, MergeSettings, merge_batch
 from passata.scratch import materialize
 from passata.sinks.bookkeeping import logged_run, tracked_process
+from passata.sources.pages import fetched_since
 from passata.sources.schemas import HEADER_COLUMNS, RUN_COUNTERS
 from passata.sources.warehouse import Warehouse
 
@@ -32,19 +33,24 @@ INTAKE_SETTINGS = MergeSettings()
 SHIFT_SETTINGS = MergeSettings(SHIFT_RULES, audits.SHIFT_LIMITS)
 
 
-def load_from_watermark(tables: Warehouse, process: str, settings: MergeSettings, overlap: timedelta = OVERLAP) -> Load:
+def load_from_watermark(
+    tables: Warehouse, process: str, settings: MergeSettings, increment: Increment = DEFAULT_INCREMENT
+) -> Load:
     """Load what a process's active forms got since its watermark, then move the watermark.
 
     A trial with a limit leaves the watermark alone, or the submissions it skipped would be lost.
     """
-    with logged_run(tables, process) as run, tracked_process(tables, process, overlap) as state:
+    with logged_run(tables, process) as run, tracked_process(tables, process, increment.overlap) as state:
         forms = require_active_forms(tables, process)
-        sightings = submissions.requested_sightings(tables.read("submission_pages"), forms, paging.UNTIL_NO_MATCH)
+        pages = fetched_since(tables.read("submission_pages"), increment.listed_since)
+        sightings = submissions.requested_sightings(pages, forms, paging.UNTIL_NO_MATCH)
         taken = sightings.where(F.col("is_matching") & (F.col("created_at_utc") > instant_literal(state.start)))
         load = merge_batch(tables, run, taken, settings)
-        state.message = "{submissions_after_filter} submissions, {responses_fetched} responses".format(**run.counters)
-        if settings.limit is None:
-            state.advance_to = load.latest_created_at
+        state.finish(
+            "{submissions_after_filter} submissions, {responses_fetched} responses".format(**run.counters),
+            load.latest_created_at if settings.limit is None else None,
+            load.earliest_without_detail() if increment.hold_for_retries else None,
+        )
     return load
 
 
@@ -55,12 +61,15 @@ def intake_incremental_load(
     *,
     process: str = INTAKE_PROCESS,
     overlap: timedelta = OVERLAP,
+    listed_since: datetime | None = None,
+    hold_for_retries: bool = False,
     limit: int | None = None,
     post_load: PostLoad | None = None,
 ) -> DataFrame:
     """Load new intake submissions; return each with what was done to it and the new watermark."""
     settings = replace(INTAKE_SETTINGS, limit=limit, post_load=post_load)
-    load = load_from_watermark(Warehouse(spark, input_dir, output_dir), process, settings, overlap)
+    increment = Increment(overlap, listed_since, hold_for_retries)
+    load = load_from_watermark(Warehouse(spark, input_dir, output_dir), process, settings, increment)
     counts = load.responses.changes.groupBy("submission_id").agg(
         F.count_if(F.col(ACTION) == INSERT).alias("responses_inserted"),
         F.count_if(F.col(ACTION) == UPDATE).alias("responses_updated"),
@@ -80,12 +89,15 @@ def shift_report_incremental_load(
     *,
     process: str = SHIFT_PROCESS,
     overlap: timedelta = OVERLAP,
+    listed_since: datetime | None = None,
+    hold_for_retries: bool = False,
     limit: int | None = None,
     post_load: PostLoad | None = None,
 ) -> DataFrame:
     """Load new shift reports, whose dates put the month first; return the responses as written."""
     settings = replace(SHIFT_SETTINGS, limit=limit, post_load=post_load)
-    load = load_from_watermark(Warehouse(spark, input_dir, output_dir), process, settings, overlap)
+    increment = Increment(overlap, listed_since, hold_for_retries)
+    load = load_from_watermark(Warehouse(spark, input_dir, output_dir), process, settings, increment)
     return load.responses.changes.drop("loaded_at_utc", "response_ordinal")
 
 
@@ -101,7 +113,7 @@ class Stopped(BaseException):
     """Ends a load the way a kill does: no error handler gets to record it."""
 
 
-def stop(_: Warehouse) -> None:
+def stop() -> None:
     raise Stopped
 
 
@@ -130,7 +142,7 @@ def global_watermark_load(
     lookback: timedelta = DAY_OVERLAP,
     limit: int | None = None,
     skip_formless: bool = True,
-    post_load: PostLoad | None = refresh_intake_facts,
+    post_load: PostLoad | None = rebuild_intake_facts,
 ) -> DataFrame:
     """Load all forms from one high-water mark, the latest creation time in staging."""
     tables = Warehouse(spark, input_dir, output_dir)
@@ -155,7 +167,7 @@ def window_backfill_load(
     form_ids: Sequence[int] | None = None,
     created_from: datetime = DEFAULT_START,
     created_until: datetime = BACKFILL_END,
-    post_load: PostLoad | None = refresh_intake_facts,
+    post_load: PostLoad | None = rebuild_intake_facts,
 ) -> DataFrame:
     """Load a closed time window without touching any watermark; return staging within the window."""
     in_window = F.col("created_at_utc").between(instant_literal(created_from), instant_literal(created_until))
@@ -177,10 +189,11 @@ def per_form_watermark_load(
     """Load each form from its own high-water mark, so that a busy form cannot hide a quiet one."""
     tables = Warehouse(spark, input_dir, output_dir)
     with logged_run(tables, "per_form_watermark_load") as run:
-        forms = chosen_forms(tables, form_ids)
-        starts = watermarks.form_starts(tables.read("staged_submissions"), forms, lookback)
+        forms = chosen_forms(tables, form_ids=form_ids)
+        starts = watermarks.form_starts(forms.filter(tables.read("staged_submissions")), forms.rows, lookback)
         starts = materialize(starts.select("form_id", "created_after"))
-        sightings = submissions.requested_sightings(tables.read("submission_pages"), forms, paging.DATA_UNTIL_FEW_MATCHES)
+        pages = tables.read("submission_pages")
+        sightings = submissions.requested_sightings(pages, forms, paging.DATA_UNTIL_FEW_MATCHES)
         dated = lookup(submissions.with_creation_time(sightings.where("is_matching")), starts, ["form_id"])
         taken = dated.where(F.col("created_after").isNull() | (F.col("created_at_utc") > F.col("created_after")))
         load = merge_batch(tables, run, taken, MergeSettings(PER_FORM_RULES, limit=limit, post_load=post_load))
@@ -196,7 +209,7 @@ def _load_all_listed(
     """Load whatever the forms' pages list, other forms included, and trust the list's form first."""
     with logged_run(tables, process) as run:
         sightings = submissions.requested_sightings(
-            tables.read("submission_pages"), chosen_forms(tables, form_ids), paging.DATA_UNTIL_SHORT_PAGE
+            tables.read("submission_pages"), chosen_forms(tables, form_ids=form_ids), paging.DATA_UNTIL_SHORT_PAGE
         )
         settings = replace(settings, choose_form=audits.list_form_first)
         return merge_batch(tables, run, submissions.with_defaults(sightings), settings, wanted)

@@ -9,12 +9,17 @@ from passata.concurrency import concurrently
 from passata.operators import efficiency, facts, kpis, report_rows
 from passata.operators.kpis import FACTORY_METRICS
 from passata.operators.registry import SHIFT_AREA
-from passata.plans.facts import staged_rows
+from passata.plans.forms import chosen_forms
 from passata.plans.intake_reports import PINNED_REPORT_DATE, resolve_report_date
 from passata.sinks.bookkeeping import single_row
 from passata.sources.warehouse import Warehouse
 
-_HEADER_DATES = {"Day": "report_date", "WTD": "week_start_date", "MTD": "month_start_date", "YTD": "production_year_start_date"}
+_HEADER_DATES = {
+    "Day": "report_date",
+    "WTD": "week_start_date",
+    "MTD": "month_start_date",
+    "YTD": "production_year_start_date",
+}
 
 
 def write_factory_report(tables: Warehouse, report_date: date | None = None, year_start_month: int = 1) -> DataFrame:
@@ -72,8 +77,9 @@ def plant_efficiency_kpis(
 ) -> DataFrame:
     """Throughput, efficiency and labour productivity from shift reports, drums and deliveries."""
     tables = Warehouse(spark, input_dir, output_dir)
+    shift_responses = chosen_forms(tables, SHIFT_AREA).filter(tables.read("staged_responses"))
     days = kpis.combine_days(
-        efficiency.shift_days(facts.shift_reports(staged_rows(tables, "staged_responses", SHIFT_AREA))),
+        efficiency.shift_days(facts.shift_reports(shift_responses)),
         efficiency.crew_days(tables.read("staged_drums")),
         kpis.intake_days(tables.read("intake_facts")),
     )

@@ -13,15 +13,14 @@ from passata.errors import MissingKeyError
 from passata.functions.utc import collected_instant
 from passata.functions.variants import is_real
 from passata.operators import audits, submissions
-from passata.operators.dedupe import keep_greatest
-from passata.operators.joins import having_key
+from passata.operators.joins import lacking_key
 from passata.operators.merge import INSERT, UPDATE, with_load_time
-from passata.operators.responses import INTAKE_RULES, RESPONSE_COLUMNS, LenientRules, lenient_rows
-from passata.plans.facts import PostLoad
+from passata.operators.responses import INTAKE_RULES, RESPONSE_COLUMNS, LenientRules, lenient_rows, winning_responses
+from passata.plans.fact_tables import PostLoad
 from passata.scratch import materialize
 from passata.sinks.bookkeeping import Run
 from passata.sinks.upserts import Merged, unchanged, upsert_into
-from passata.sources.details import current_details
+from passata.sources.details import current_details_of
 from passata.sources.schemas import HEADER_COLUMNS
 from passata.sources.warehouse import Warehouse
 
@@ -40,7 +39,7 @@ class MergeSettings:
     skip_formless: bool = True
     # Load only so many submissions, those sighted first, as a trial.
     limit: int | None = None
-    after_headers: PostLoad | None = None
+    after_headers: Callable[[], object] | None = None
     post_load: PostLoad | None = None
 
 
@@ -56,6 +55,10 @@ class Load:
     # The latest creation time in the sightings and the batch's details; None for an empty batch.
     latest_created_at: datetime | None
 
+    def earliest_without_detail(self) -> datetime | None:
+        waiting = lacking_key(self.headers.changes, self.landed, "submission_id")
+        return collected_instant(submissions.with_real_id(waiting).agg(F.min("created_at_utc")).first()[0])
+
 
 def merge_batch(
     tables: Warehouse, run: Run, sightings: DataFrame, settings: MergeSettings, wanted: Column | None = None
@@ -64,12 +67,13 @@ def merge_batch(
 
     Every step overwrites by key, so repeating the batch after a stop at any point is safe.
     """
+    spark = tables.spark
     seen = materialize(submissions.last_seen(sightings))
     batch = submissions.with_id(seen if wanted is None else seen.where(wanted))
     if settings.limit is not None:
         batch = materialize(batch.orderBy("first_sighting").limit(settings.limit))
-    (fetched, latest_listed), size, landed = concurrently(
-        tables.spark,
+    (fetched, latest_listed), size, flattened = concurrently(
+        spark,
         seen.agg(F.sum("sighting_count"), F.max("latest_created_at")).first,
         batch.count,
         lambda: _landed_rows(tables.read("submission_details"), batch, settings),
@@ -77,38 +81,40 @@ def merge_batch(
     run.counters.update(submissions_fetched=fetched or 0, submissions_after_filter=size)
     if not size:
         log.info("no new submissions")
-        return Load(run, unchanged(tables, "staged_submissions"), unchanged(tables, "staged_responses"), landed.limit(0), None)
+        headers, responses = unchanged(tables, "staged_submissions"), unchanged(tables, "staged_responses")
+        return Load(run, headers, responses, flattened.limit(0), latest_created_at=None)
 
-    headers, landed = concurrently(tables.spark, lambda: _merge_headers(tables, run, batch), lambda: materialize(landed))
+    headers, landed = concurrently(spark, lambda: _merge_headers(tables, run, batch), lambda: materialize(flattened))
     if settings.after_headers:
-        settings.after_headers(tables)
+        settings.after_headers()
 
     latest_detailed = _check_responses(run, landed)
     loaded = landed.where("is_loaded").select(*RESPONSE_COLUMNS)
     responses, _ = concurrently(
-        tables.spark,
+        spark,
         lambda: _merge_responses(tables, run, loaded),
         lambda: _report_overlong(tables, run, loaded, settings.length_limits),
     )
     if settings.post_load:
-        settings.post_load(tables)
+        # A response that moved to another submission has changed its former one too.
+        changed = batch.select("submission_id").union(responses.replaced.select("submission_id"))
+        settings.post_load(tables, changed.distinct())
     times = [collected_instant(moment) for moment in (latest_listed, latest_detailed) if moment]
     return Load(run, headers, responses, landed, max(times, default=None))
 
 
-def winning_responses(responses: DataFrame) -> DataFrame:
-    """Of responses that share an id, the last one of the greatest submission."""
-    return keep_greatest(responses, ["response_id"], ["submission_id", "response_ordinal"])
-
-
 def _landed_rows(details: DataFrame, batch: DataFrame, settings: MergeSettings) -> DataFrame:
-    current = current_details(having_key(details, batch, "submission_id")).withColumn("detail_form_id", F.col("form_id"))
     listed = batch.select("submission_id", F.col("form_id").alias("list_form_id"))
+    current = (
+        current_details_of(details, batch)
+        .withColumn("detail_form_id", F.col("form_id"))
+        .join(listed, "submission_id")
+    )
     is_loaded = is_real("response_id")
     if settings.skip_formless:
         is_loaded &= F.col("form_id").isNotNull()
     return (
-        lenient_rows(current.join(listed, "submission_id"), settings.rules)
+        lenient_rows(current, settings.rules)
         .withColumn("form_id", settings.choose_form("list_form_id", "detail_form_id"))
         .select(*RESPONSE_COLUMNS, "detail_form_id", "created_at_utc", is_loaded.alias("is_loaded"))
     )
@@ -145,4 +151,4 @@ def _report_overlong(tables: Warehouse, run: Run, responses: DataFrame, limits:
     """List the fields that a narrower database would cut. They are staged whole."""
     findings = audits.overlong_fields(responses, limits).withColumn("run_id", F.lit(run.run_id).cast("bigint"))
     if count := tables.append("overlong_fields", findings).count():
-        log.warning("%d fields are over their length limits; see run %d in overlong_fields", count, run.run_id)
+        log.warning("fields over their length limits: %d; see run %d in overlong_fields", count, run.run_id)

@@ -2,9 +2,9 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,13 @@ from passata.operators import run_logs
 from passata.operators.registry import DRUM_PROCESS, INTAKE_PROCESS, SHIFT_PROCESS
 from passata.operators.run_events import FAILED, SUCCESS
 from passata.operators.run_logs import NOT_RUN
-from passata.operators.watermarks import WATERMARK
-from passata.plans.drum_loaders import reload_from_watermark
-from passata.plans.facts import refresh_all_facts
+from passata.operators.watermarks import WATERMARK, Increment
+from passata.plans.drum_loaders import ReloadSettings, reload_from_watermark
+from passata.plans.fact_tables import PostLoad, refresh_all_facts
 from passata.plans.intake_reports import PINNED_REPORT_DATE
 from passata.plans.loaders import INTAKE_SETTINGS, SHIFT_SETTINGS, load_from_watermark
 from passata.plans.manager_reports import write_factory_report
+from passata.plans.merge_batch import MergeSettings
 from passata.plans.monitoring import STATUS_TABLE
 from passata.sinks.bookkeeping import describe, single_row
 from passata.sources.files import read_log_folder
@@ -41,6 +42,8 @@ def daily_factory_run(
     output_dir: str | None = None,
     *,
     report_date: date | None = PINNED_REPORT_DATE,
+    listed_since: datetime | None = None,
+    hold_for_retries: bool = False,
     refresh_facts: bool = False,
     raise_on_failure: bool = False,
 ) -> DataFrame:
@@ -49,28 +52,19 @@ def daily_factory_run(
     Returns each step's status with the size of staging and the watermark after it. The log and its
     status row are written whatever happens. Unexpected errors are then raised again; with
     ``raise_on_failure`` so are expected ones, such as a loader without forms. With
-    ``refresh_facts`` the report step first rebuilds the fact tables from the new staging rows.
+    ``refresh_facts`` each loader also rebuilds the facts of its submissions, so the report shows them.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-
-    def report() -> None:
-        if refresh_facts:
-            refresh_all_facts(tables)
-        write_factory_report(tables, report_date)
-
-    steps = (
-        _Step("intake", lambda: load_from_watermark(tables, INTAKE_PROCESS, INTAKE_SETTINGS), INTAKE_PROCESS),
-        _Step("drum_fill", lambda: reload_from_watermark(tables), DRUM_PROCESS),
-        _Step("shift_report", lambda: load_from_watermark(tables, SHIFT_PROCESS, SHIFT_SETTINGS), SHIFT_PROCESS),
-        _Step("report", report),
-    )
+    increment = Increment(listed_since=listed_since, hold_for_retries=hold_for_retries)
+    steps = _steps(tables, increment, refresh_all_facts if refresh_facts else None, report_date)
     lines, outcomes, failure = [_time_line(run_logs.START_TIME_MARKER)], [], None
     for number, (step, markers) in enumerate(zip(steps, run_logs.STEPS, strict=True), start=1):
         status = NOT_RUN
         if failure is None:
             failure = _attempt(step)
             status = FAILED if failure else SUCCESS
-            lines += [markers.start_marker, describe(failure) if failure else markers.success_marker]
+            verdict = describe(failure) if failure else f"{step.name} is written [marker: {markers.success_marker}]"
+            lines += [markers.start_marker, verdict]
         outcomes.append(_outcome(tables, number, step, status))
     lines += [run_logs.FAILED_MARKER if failure else run_logs.COMPLETED_MARKER, _time_line(run_logs.END_TIME_MARKER)]
 
@@ -80,6 +74,22 @@ def daily_factory_run(
     return reduce(DataFrame.unionByName, outcomes)
 
 
+def _steps(
+    tables: Warehouse, increment: Increment, post_load: PostLoad | None, report_date: date | None
+) -> list[_Step]:
+    def merging(name: str, process: str, settings: MergeSettings) -> _Step:
+        settings = replace(settings, post_load=post_load)
+        return _Step(name, partial(load_from_watermark, tables, process, settings, increment), process)
+
+    reload_drums = partial(reload_from_watermark, tables, ReloadSettings(post_load=post_load), increment)
+    return [
+        merging("intake", INTAKE_PROCESS, INTAKE_SETTINGS),
+        _Step("drum_fill", reload_drums, DRUM_PROCESS),
+        merging("shift_report", SHIFT_PROCESS, SHIFT_SETTINGS),
+        _Step("report", partial(write_factory_report, tables, report_date)),
+    ]
+
+
 def _attempt(step: _Step) -> Exception | None:
     try:
         step.run()

@@ -12,7 +12,6 @@ from passata.operators.joins import having_key, lookup
 from passata.operators.merge import ACTION, INSERT, with_load_time
 from passata.operators.responses import RESPONSE_COLUMNS, TYPED_COLUMNS
 from passata.plans.drum_loaders import reload_responses, upsert_wide_headers
-from passata.plans.merge_batch import winning_responses
 from passata.scratch import materialize
 from passata.sinks.upserts import upsert_into
 from passata.sources import details, pages
@@ -44,7 +43,7 @@ def response_merge(spark: SparkSession, input_dir: str, output_dir: str | None =
     tables = Warehouse(spark, input_dir, output_dir)
     landed = responses.lenient_responses(details.current_details(tables.read("submission_details")))
     landed = materialize(landed.where(F.col("form_id").isNotNull()).select(*RESPONSE_COLUMNS))
-    source = with_load_time(winning_responses(landed))
+    source = with_load_time(responses.winning_responses(landed))
     merged = upsert_into(tables, "staged_responses", source, ["response_id"], source_keys=landed).report()
     return merged.table.drop("value_json", "loaded_at_utc", "response_ordinal")
 
@@ -86,7 +85,8 @@ def active_form_submissions(spark: SparkSession, input_dir: str, output_dir: str
     """The staged submissions that each process is responsible for."""
     tables = Warehouse(spark, input_dir, output_dir)
     processes = registry.process_forms(tables.read("form_registry"))
-    return lookup(tables.read("staged_submissions"), processes, ["form_id"], "inner").select("process_name", *HEADER_COLUMNS)
+    assigned = lookup(tables.read("staged_submissions"), processes, ["form_id"], "inner")
+    return assigned.select("process_name", *HEADER_COLUMNS)
 
 
 def staging_integrity_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,12 +4,17 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from passata.errors import JobError
 from passata.filesystem import FileSystem
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -24,10 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    FileSystem(spark).create_transient_folder(folder)
-    return folder
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    return FileSystem(spark).folder_until_exit(parent)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free what the block materializes when it ends, not only when the application does."""
+    with FileSystem(spark).folder_for_block(shared_folder(spark)) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -37,6 +51,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     only its own columns, and tells the optimizer the true size when it weighs a broadcast.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = _block_folder.get() or _application_folder(spark, shared_folder(spark))
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

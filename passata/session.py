@@ -1,20 +1,30 @@
 """The Spark session of the command line.
 
-Jobs give the same results in any session; these settings only make them faster.
+Jobs run in any session. These are defaults, and settings given to ``spark-submit`` win over them.
 """
 
+import os
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Read a JSON object that repeats a key by its last value instead of as invalid.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a small key set be hashed, so that the wide side of a merge need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # JSON compresses about tenfold, so a megabyte of shuffled bodies is seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A load generates more classes than the default 100, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,7 +32,12 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("passata").config(map={**SETTINGS, **(settings or {})})
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # spark-submit has started the JVM already; its settings are visible once Python is attached.
+        SparkContext._ensure_initialized()
+    submitted = SparkConf()
+    defaults = {name: value for name, value in SETTINGS.items() if not submitted.contains(name)}
+    builder = SparkSession.builder.appName("passata").config(map={**defaults, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

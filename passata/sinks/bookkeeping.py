@@ -29,13 +29,18 @@ class Run:
 
 @dataclass
 class Process:
-    """Where a process stands. The loader sets ``advance_to`` and ``message`` when its data is written."""
+    """Where a process stands. The loader calls :meth:`finish` once its data is written."""
 
     watermark: datetime | None
     start: datetime
     advance_to: datetime | None = None
     message: str | None = None
 
+    def finish(self, message: str, loaded_until: datetime | None, hold_at: datetime | None = None) -> None:
+        """Have the watermark moved to ``loaded_until``, but not past ``hold_at``."""
+        self.message = message
+        self.advance_to = min(loaded_until, hold_at) if loaded_until and hold_at else loaded_until
+
 
 def single_row(spark: SparkSession, **columns: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in columns.items()))

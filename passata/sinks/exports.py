@@ -1,4 +1,4 @@
-"""JSON and CSV copies of results for people and tools that do not read Parquet."""
+"""Copies of results in plain folders, for people and for tools that know nothing of snapshots."""
 
 import logging
 
@@ -17,17 +17,23 @@ CSV_OPTIONS = {
 }
 
 
+def export_parquet(tables: Warehouse, name: str, rows: DataFrame) -> str:
+    """Write Parquet files to a new folder and return it."""
+    return _export(tables, name, rows, "parquet")
+
+
 def export_json(tables: Warehouse, name: str, rows: DataFrame) -> str:
     """Write UTF-8 JSON lines, nulls included, to a new folder and return it."""
-    folder = tables.new_path(f"exports/{name}_json")
-    rows.write.json(folder, ignoreNullFields=False)
-    log.info("saved %s", folder)
-    return folder
+    return _export(tables, name, rows, "json", ignoreNullFields=False)
 
 
 def export_csv(tables: Warehouse, name: str, rows: DataFrame) -> str:
     """Write CSV files, each with a header, to a new folder and return it."""
-    folder = tables.new_path(f"exports/{name}_csv")
-    rows.write.options(**CSV_OPTIONS).csv(folder)
+    return _export(tables, name, rows, "csv", **CSV_OPTIONS)
+
+
+def _export(tables: Warehouse, name: str, rows: DataFrame, file_format: str, **options: str | bool) -> str:
+    folder = tables.new_path(f"exports/{name}_{file_format}")
+    rows.write.save(folder, file_format, **options)
     log.info("saved %s", folder)
     return folder

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from passata.errors import JobError
 from passata.filesystem import decode_uri
 from passata.operators import merge
-from passata.operators.joins import absent_from, having_key
+from passata.operators.joins import absent_from, having_key, within_id_range
 from passata.operators.merge import ACTION, INSERT, KEPT, UPDATE
 from passata.sources.warehouse import Warehouse
 
@@ -68,7 +68,7 @@ def upsert_into(
 
     Given ``source_keys``, cheaper rows that hold just the same keys, the source is read only once.
     """
-    scope = (source if source_keys is None else source_keys).select(*keys)
+    scope = source.select(*keys) if source_keys is None else source_keys.select(*keys).distinct()
     return _rewrite(tables, table, source, scope, lambda old: merge.upsert(old, source, scope))
 
 
@@ -88,7 +88,11 @@ def _rewrite(
     touched, untouched = _split_files(tables.read(table, like=source), scope)
     old = tables.scan(table, touched, like=source)
     rewritten = tables.write(table, change(old), keep=untouched, like=old)
-    return Merged(table, rewritten, tables.scan(table, untouched, like=source), having_key(old, scope, *scope.columns))
+    return Merged(table, rewritten, tables.scan(table, untouched, like=source), _in_scope(old, scope))
+
+
+def _in_scope(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    return having_key(rows, scope, *scope.columns, unique=True)
 
 
 def _split_files(target: DataFrame, scope: DataFrame) -> tuple[list[str], list[str]]:
@@ -96,8 +100,11 @@ def _split_files(target: DataFrame, scope: DataFrame) -> tuple[list[str], list[s
     files = {decode_uri(uri) for uri in target.inputFiles()}
     if len(files) <= _REWRITE_WHOLE_UP_TO_FILES:
         return sorted(files), []
+    leading_key, key_type = scope.dtypes[0]
+    if key_type == "bigint":
+        target = within_id_range(target, scope, leading_key)
     located = target.select(*scope.columns, F.input_file_name().alias("file"))
-    hits = having_key(located, scope, *scope.columns).select("file").distinct()
+    hits = _in_scope(located, scope).select("file").distinct()
     touched = {decode_uri(hit.file) for hit in hits.collect()}
     if not touched <= files:
         raise JobError(f"rows came from {min(touched - files)}, which is not among the table's files")

@@ -5,6 +5,8 @@ also names a real form and every response is an object with a real id. A submiss
 detail* is its latest usable fetch.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from passata.functions import variants
 from passata.functions.parsing import parse_instant
 from passata.operators.dedupe import keep_greatest
 from passata.operators.evaluation import with_column_once
+from passata.operators.joins import having_key, within_id_range
 from passata.sources.payloads import HEADER_KEYS, HTTP_OK, header_columns, with_document
 
 FETCH_ORDER = ("fetched_at_utc", "fetch_id")
@@ -38,24 +41,7 @@ def response_count() -> Column:
 def parse_fetches(details: DataFrame) -> DataFrame:
     """Add the parsed ``document``, the wide header and ``is_usable`` to every fetch."""
     header = variants.extract("document", "", f"struct<{_WIDE_HEADER_KEYS}>")
-    item = F.col("item")
-    return (
-        with_column_once(with_document(details), "item", header)
-        .withColumns(
-            {
-                "is_object": item.isNotNull(),
-                "is_usable": variants.is_real(variants.as_id(item["id"])),
-                **header_columns(item),
-                "revision": variants.is_truthy(item["revision"]),
-                "client_guid": item["client_guid"],
-                "revised_at_utc": parse_instant(item["revised_at"]),
-                "department_id": variants.as_id(item["department_id"]),
-                "user_id": variants.as_id(item["user_id"]),
-                "raw_json": F.col("body"),
-            }
-        )
-        .drop("item")
-    )
+    return with_column_once(with_document(details), "item", header).withColumns(_wide_header()).drop("item")
 
 
 def usable_fetches(details: DataFrame) -> DataFrame:
@@ -67,8 +53,14 @@ def current_details(details: DataFrame) -> DataFrame:
     return keep_greatest(usable_fetches(details), ["submission_id"], FETCH_ORDER)
 
 
-def with_fault(fetches: DataFrame) -> DataFrame:
-    """Add ``reason`` to parsed fetches: the first thing wrong with each, null if it is sound."""
+def current_details_of(details: DataFrame, batch: DataFrame) -> DataFrame:
+    """The current details of a written batch of distinct submissions. No other body is parsed."""
+    candidates = within_id_range(details, batch, "submission_id")
+    return current_details(having_key(candidates, batch, "submission_id", unique=True))
+
+
+def with_fault(fetches: DataFrame, check_responses: bool = True) -> DataFrame:
+    """Add ``reason`` to parsed fetches: the first thing wrong with each, null if there is none."""
 
     def lacks_id(element: Column) -> Column:
         return ~variants.is_real(variants.as_id(variants.as_object(element, "struct<id: variant>")["id"]))
@@ -79,11 +71,28 @@ def with_fault(fetches: DataFrame) -> DataFrame:
         .when(~F.col("is_object"), "not_object")
         .when(~F.col("is_usable"), "missing_id")
         .when(~variants.is_real("form_id"), "missing_form")
-        .when(F.exists(response_elements(), lacks_id), "bad_response")
     )
+    if check_responses:
+        reason = reason.when(F.exists(response_elements(), lacks_id), "bad_response")
     return with_column_once(fetches, "reason", reason)
 
 
 def sound_details(details: DataFrame) -> DataFrame:
     """The current details that are sound. An earlier sound fetch does not stand in for a bad one."""
     return with_fault(current_details(details)).where(F.col("reason").isNull()).drop("reason")
+
+
+@cache
+def _wide_header() -> dict[str, Column]:
+    item = F.col("item")
+    return {
+        "is_object": item.isNotNull(),
+        "is_usable": variants.is_real(variants.as_id(item["id"])),
+        **header_columns(),
+        "revision": variants.is_truthy(item["revision"]),
+        "client_guid": item["client_guid"],
+        "revised_at_utc": parse_instant(item["revised_at"]),
+        "department_id": variants.as_id(item["department_id"]),
+        "user_id": variants.as_id(item["user_id"]),
+        "raw_json": F.col("body"),
+    }

@@ -1,17 +1,51 @@
 """Read loose files, as a scheduler or a collector leaves them, in the shape of the landed tables.
 
-Spark does not list files of zero bytes, so those give no row.
+Bytes that are not UTF-8 are replaced. Spark does not list files of zero bytes, so those give no row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from passata.functions.text import empty_to_null
+from passata.sources.payloads import HTTP_OK
+from passata.sources.schemas import SOURCE_TABLES
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.log`` files anywhere under a folder as ``run_log_files``; bytes that are not UTF-8 are replaced."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.[lL][oO][gG]")
+    """The ``.log`` files anywhere under a folder, as ``run_log_files``."""
+    return _read_texts(spark, folder, "*.[lL][oO][gG]").toDF("file_path", "modified_at_utc", "log_text")
+
+
+def read_answer_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The ``.json`` files under a folder, each the body of one answer, as a landed table.
+
+    A file's path gives the other columns, as in ``listing_id=7/requested_form_id=3/page_no=1.json``,
+    with a ``url`` percent-encoded. The status is 200 unless the path names an ``http_status``, and
+    the time of the fetch is that of the file.
+    """
+
+    def from_path(name: str):
+        # The path is reported as a URI, so a percent-encoded value has been encoded twice.
+        value = F.regexp_extract("path", rf"/{name}=([^/]*?)(?:/|\.json\z)", 1)
+        return F.try_url_decode(F.try_url_decode(empty_to_null(value)))
+
+    special = {
+        "fetched_at_utc": F.col("modified"),
+        "http_status": F.coalesce(from_path("http_status"), F.lit(str(HTTP_OK))),
+        "body": F.col("text"),
+    }
+    columns = (
+        special.get(field.name, from_path(field.name)).try_cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(SOURCE_TABLES[table])
+    )
+    return _read_texts(spark, folder, "*.json").select(*columns)
+
+
+def _read_texts(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     return files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("modified_at_utc"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("log_text"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("modificationTime").alias("modified"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )

@@ -4,11 +4,13 @@ Apart from :func:`delivered_once`, the readers work row by row, so they serve st
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.functions import variants
+from passata.functions.utc import instant_literal
 from passata.sources.payloads import HEADER_KEYS, HTTP_OK, explode_elements, header_columns, with_document
 
 PAGE_KEY = ("listing_id", "page_no")
@@ -23,13 +25,18 @@ def delivered_once(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(list(PAGE_KEY))
 
 
+def fetched_since(pages: DataFrame, moment: datetime | None) -> DataFrame:
+    """Skip older pages in the scan. A listing that began earlier loses its page 1, and so all of it."""
+    return pages if moment is None else pages.where(F.col("fetched_at_utc") >= instant_literal(moment))
+
+
 def page_entries(pages: DataFrame, fallback_envelopes: Sequence[str] = FALLBACK_ENVELOPES) -> DataFrame:
     """One row per entry of a page, with its header; a page without entries gives one row of nulls."""
 
-    def array_at(path):
+    def array_at(path: str) -> Column:
         return variants.extract("document", path, "array<variant>")
 
-    def has(path):
+    def has(path: str) -> Column:
         return variants.extract("document", path, "variant").isNotNull()
 
     failed = F.col("document").isNull()
@@ -48,7 +55,7 @@ def page_entries(pages: DataFrame, fallback_envelopes: Sequence[str] = FALLBACK_
             {
                 "is_sighting": item.isNotNull(),
                 "submission_id": variants.as_id(item["id"]),
-                **header_columns(item),
+                **header_columns(),
                 "has_status": item["status"].isNotNull(),
             }
         )

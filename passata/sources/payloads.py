@@ -1,5 +1,7 @@
 """What list pages, details and catalog pages have in common: an HTTP answer with a JSON body."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,10 @@ def explode_elements(rows: DataFrame, elements: Column, position: str, keys: str
     return with_column_once(numbered, "item", variants.as_object(F.col("element"), f"struct<{keys}>"))
 
 
-def header_columns(item: Column) -> dict[str, Column]:
-    """The typed header of a submission object that was read with ``HEADER_KEYS``, without its id."""
+@cache
+def header_columns() -> dict[str, Column]:
+    """The typed header, without its id, of a submission read into ``item`` with ``HEADER_KEYS``."""
+    item = F.col("item")
     return {
         "form_id": variants.as_id(item["form_id"]),
         "submission_number": item["submission_number"],

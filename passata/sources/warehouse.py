@@ -4,7 +4,7 @@ Parquet has no transactions, so jobs write beside the old files and then publish
 snapshot that lists each table's current files. Nothing is overwritten or deleted. A job that
 dies leaves the last snapshot in force, and a DataFrame keeps reading the files it started with.
 
-    input_dir/<table>.parquet             file or folder; never changed
+    input_dir/<table>.parquet             file or folder; only ever added to
     output_dir/<table>/<time>-<id>/       Parquet files of one write
     output_dir/_snapshots/<number>.json   the highest number is current
 """
@@ -27,8 +27,9 @@ from passata.sources.schemas import MAINTAINED_TABLES, SOURCE_TABLES, TABLES
 
 
 class Warehouse:
-    """Reads and publishes tables by name. One job at a time may write to an output folder.
+    """Reads and publishes tables by name, as they were when the job began plus its own changes.
 
+    Jobs may share an output folder; of two that change the same table at once, the later one fails.
     Without ``output_dir`` a job is a trial: it writes to a new folder under ``spark.checkpoint.dir``.
     """
 
@@ -41,9 +42,8 @@ class Warehouse:
         self.output_dir = self.files.absolute(
             str(output_dir or f"{shared_folder(spark)}/trial-{uuid.uuid4().hex}")
         )
-        names = self.files.names_in(f"{self.output_dir}/_snapshots")
-        self._version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        self._published = json.loads(self.files.read_text(self._snapshot())) if self._version else {}
+        self._version, self._latest = self._read_latest_snapshot()
+        self._published = dict(self._latest)
         self._pending: dict[str, dict] | None = None
         self._lock = threading.Lock()
 
@@ -68,13 +68,12 @@ class Warehouse:
         if not paths:
             return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
         home = self.input_path(table)
-        groups = (
-            ([path for path in paths if path == home], {}),
-            # Single files of a partitioned input keep their partition columns through basePath.
-            ([path for path in paths if path.startswith(f"{home}/")], {"basePath": home}),
-            ([path for path in paths if not f"{path}/".startswith(f"{home}/")], {}),
-        )
-        scans = (self.spark.read.schema(schema).options(**options).parquet(*group) for group, options in groups if group)
+        whole = [path for path in paths if path == home]
+        given = [path for path in paths if path.startswith(f"{home}/")]
+        written = [path for path in paths if not f"{path}/".startswith(f"{home}/")]
+        # Single files of a partitioned input keep their partition columns through basePath.
+        groups = ((whole, {}), (given, {"basePath": home}), (written, {}))
+        scans = (self.spark.read.schema(schema).options(**extra).parquet(*group) for group, extra in groups if group)
         return reduce(DataFrame.unionByName, scans)
 
     def new_path(self, name: str) -> str:
@@ -117,23 +116,35 @@ class Warehouse:
             raise JobError(f"no job has written the table {table} to {self.output_dir}")
         return _ddl(like)
 
-    def _snapshot(self, ahead: int = 0) -> str:
-        return f"{self.output_dir}/_snapshots/{self._version + ahead:010d}.json"
+    def _snapshot_path(self, version: int) -> str:
+        return f"{self.output_dir}/_snapshots/{version:010d}.json"
+
+    def _read_latest_snapshot(self) -> tuple[int, dict[str, dict]]:
+        names = self.files.names_in(f"{self.output_dir}/_snapshots")
+        version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        return version, json.loads(self.files.read_text(self._snapshot_path(version))) if version else {}
 
     def _publish(self, changes: dict[str, dict]) -> None:
         with self._lock:
-            if self._pending is not None:
-                if repeated := self._pending.keys() & changes.keys():
-                    raise ValueError(f"{sorted(repeated)} written twice in one atomic block")
+            if self._pending is None:
+                self._write_snapshot(changes)
+            elif repeated := self._pending.keys() & changes.keys():
+                raise ValueError(f"{sorted(repeated)} written twice in one atomic block")
+            else:
                 self._pending.update(changes)
-                return
-            snapshot = {**self._published, **changes}
+
+    def _write_snapshot(self, changes: dict[str, dict]) -> None:
+        while True:
+            if clashes := [table for table in changes if self._latest.get(table) != self._published.get(table)]:
+                raise ConcurrentWriteError(f"another job has changed {', '.join(clashes)}; run this one again")
+            snapshot = {**self._latest, **changes}
             draft = f"{self.output_dir}/_snapshots/{uuid.uuid4().hex}.draft"
             self.files.create_text(draft, json.dumps(snapshot, indent=1))
-            if not self.files.rename_if_absent(draft, self._snapshot(ahead=1)):
-                raise ConcurrentWriteError(f"another job has written to {self.output_dir}; run this one again")
-            self._published = snapshot
-            self._version += 1
+            if self.files.rename_if_absent(draft, self._snapshot_path(self._version + 1)):
+                self._version, self._latest = self._version + 1, snapshot
+                self._published.update(changes)
+                return
+            self._version, self._latest = self._read_latest_snapshot()
 
 
 def _ddl(rows: DataFrame) -> str:

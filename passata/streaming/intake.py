@@ -7,7 +7,14 @@ from passata.sinks.upserts import upsert_into
 from passata.sources.warehouse import Warehouse
 from passata.streaming.runner import FILES_PER_BATCH, drain, read_stream, settle
 
-_TOTALS = ("total_loads_received", "total_net_weight_kg", intake.ROTTEN, "total_value_usd", "avg_brix", "exception_loads")
+_TOTALS = (
+    "total_loads_received",
+    "total_net_weight_kg",
+    "rotten_damaged_weight_kg",
+    "total_value_usd",
+    "avg_brix",
+    "exception_loads",
+)
 
 
 def stream_daily_intake_totals(

@@ -1,12 +1,16 @@
-"""Streams over run logs and run events."""
+"""Streams that watch the nightly run, the loaders and the collector."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passata.concurrency import concurrently
 from passata.operators import run_events, run_logs
 from passata.operators.joins import having_key
 from passata.plans.monitoring import STATUS_TABLE
 from passata.sinks.upserts import insert_missing, upsert_into
+from passata.sources import details
 from passata.sources.warehouse import Warehouse
 from passata.streaming.runner import FILES_PER_BATCH, drain, read_stream, settle
 
@@ -56,3 +60,36 @@ def stream_open_runs(
 
     drain(tables, "open_runs", events, apply)
     return run_events.open_runs(progress(), successes())
+
+
+def stream_fetch_failures(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_lateness: timedelta | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep ``hourly_fetch_failures`` current, so an outage shows before the overlap has passed over it.
+
+    Every delivered detail counts in the hour of its fetch. With ``max_lateness`` an hour is closed,
+    and its state freed, once details that much newer have landed; without it no hour ever closes.
+    """
+    tables = Warehouse(spark, input_dir, output_dir)
+    fetches = details.with_fault(details.parse_fetches(read_stream(tables, "submission_details", files_per_batch)))
+    if max_lateness is not None:
+        fetches = fetches.withWatermark("fetched_at_utc", f"{int(max_lateness.total_seconds())} seconds")
+    reason = F.col("reason")
+    counts = fetches.groupBy(F.window("fetched_at_utc", "1 hour")).agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(reason == "http_error").alias("http_errors"),
+        F.count_if((reason != "http_error") & ~F.col("is_usable")).alias("unusable_bodies"),
+        F.count_if(reason.isNotNull() & F.col("is_usable")).alias("unsound_details"),
+    )
+    hours = counts.select(F.col("window.start").alias("hour_start"), *counts.columns[1:])
+
+    def apply(changed_hours: DataFrame) -> None:
+        upsert_into(tables, "hourly_fetch_failures", settle(tables, changed_hours), ["hour_start"])
+
+    drain(tables, "fetch_failures", hours, apply, output_mode="update")
+    return tables.read("hourly_fetch_failures", like=hours)

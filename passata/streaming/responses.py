@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passata.concurrency import concurrently
-from passata.functions.variants import parse_document
+from passata.functions.variants import is_real
 from passata.operators.dedupe import keep_greatest
 from passata.operators.joins import lookup
-from passata.operators.responses import TYPED_COLUMNS, lenient_responses
+from passata.operators.responses import TYPED_COLUMNS, lenient_rows
 from passata.plans.drum_loaders import reload_responses
 from passata.scratch import materialize
 from passata.sinks.upserts import insert_missing, upsert_into
@@ -17,7 +17,9 @@ from passata.sources.warehouse import Warehouse
 from passata.streaming.runner import FILES_PER_BATCH, drain, newer_than, read_stream, settle
 
 _RESPONSE_VERSION = (*FETCH_ORDER, "response_ordinal")
-_LIVE_COLUMNS = ("response_id", "submission_id", "fetch_id", "form_id", "label", "value_text", *TYPED_COLUMNS, "multi_key")
+_ANSWER_COLUMNS = ("label", "value_text", *TYPED_COLUMNS, "multi_key")
+_LIVE_COLUMNS = ("response_id", "submission_id", "fetch_id", "form_id", *_ANSWER_COLUMNS)
+_STORED_COLUMNS = (*_LIVE_COLUMNS, "fetched_at_utc", "response_ordinal")
 
 
 def stream_response_merge(
@@ -28,25 +30,30 @@ def stream_response_merge(
     Fetches that are unusable or name no form go to ``skipped_fetches``. A bad response costs only itself.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    stream = _checked_fetches(tables, files_per_batch)
-    is_skipped = F.coalesce(F.col("reason") != "bad_response", F.lit(False))
+    checked = details.with_fault(_parsed_fetches(tables, files_per_batch), check_responses=False)
+    is_skipped = F.col("reason").isNotNull()
+    # A skipped fetch passes through the flattening as one row with its body, so one parse serves both tables.
+    routed = checked.withColumns(
+        {"document": F.when(~is_skipped, F.col("document")), "skipped_body": F.when(is_skipped, F.col("body"))}
+    )
+    stream = lenient_rows(routed).select(*_STORED_COLUMNS, "http_status", F.col("skipped_body").alias("body"), "reason")
 
-    def flatten(fetches: DataFrame) -> DataFrame:
-        parsed = fetches.where(~is_skipped).withColumn("document", parse_document(F.col("body")))
-        return lenient_responses(parsed).select(*_LIVE_COLUMNS, "fetched_at_utc", "response_ordinal")
+    def live() -> DataFrame:
+        return tables.read("live_responses", like=stream.select(*_STORED_COLUMNS))
 
-    def merge(fetches: DataFrame) -> None:
-        latest = materialize(keep_greatest(flatten(fetches), ["response_id"], _RESPONSE_VERSION))
-        newer = newer_than(latest, tables.read("live_responses", like=latest), "response_id", _RESPONSE_VERSION)
+    def merge(rows: DataFrame) -> None:
+        responses = rows.where(is_real("response_id")).select(*_STORED_COLUMNS)
+        latest = keep_greatest(responses, ["response_id"], _RESPONSE_VERSION)
+        newer = newer_than(latest, live(), "response_id", _RESPONSE_VERSION)
         upsert_into(tables, "live_responses", newer, ["response_id"])
 
     def apply(batch: DataFrame) -> None:
-        fetches = settle(tables, batch)
+        rows = settle(tables, batch)
         with tables.atomically():
-            concurrently(spark, lambda: merge(fetches), lambda: _set_aside(tables, "skipped_fetches", fetches.where(is_skipped)))
+            concurrently(spark, lambda: merge(rows), lambda: _set_aside(tables, "skipped_fetches", rows))
 
     drain(tables, "response_merge", stream, apply)
-    return tables.read("live_responses", like=flatten(stream)).select(*_LIVE_COLUMNS)
+    return live().select(*_LIVE_COLUMNS)
 
 
 def stream_response_reload(
@@ -58,22 +65,22 @@ def stream_response_reload(
     fetch cannot bring back removed answers. Fetches that are not sound go to ``quarantined_fetches``.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    stream = _checked_fetches(tables, files_per_batch)
-    version, is_sound = ["submission_id", *FETCH_ORDER], F.col("reason").isNull()
+    stream = details.with_fault(_parsed_fetches(tables, files_per_batch)).select(*FETCH_COLUMNS, "form_id", "reason")
+    version = ["submission_id", *FETCH_ORDER]
 
     def applied() -> DataFrame:
         return tables.read("applied_fetches", like=stream.select(version))
 
     def apply(batch: DataFrame) -> None:
         fetches = settle(tables, batch)
-        latest = keep_greatest(fetches.where(is_sound), ["submission_id"], FETCH_ORDER)
+        latest = keep_greatest(fetches.where(F.col("reason").isNull()), ["submission_id"], FETCH_ORDER)
         newer = newer_than(latest.withColumnRenamed("body", "raw_json"), applied(), "submission_id", FETCH_ORDER)
         with tables.atomically():
             concurrently(
                 spark,
                 lambda: reload_responses(tables, newer),
                 lambda: upsert_into(tables, "applied_fetches", newer.select(version), ["submission_id"]),
-                lambda: _set_aside(tables, "quarantined_fetches", fetches.where(~is_sound)),
+                lambda: _set_aside(tables, "quarantined_fetches", fetches),
             )
 
     drain(tables, "response_reload", stream, apply)
@@ -83,10 +90,10 @@ def stream_response_reload(
     )
 
 
-def _checked_fetches(tables: Warehouse, files_per_batch: int) -> DataFrame:
-    fetches = details.parse_fetches(read_stream(tables, "submission_details", files_per_batch))
-    return details.with_fault(fetches).select(*FETCH_COLUMNS, "form_id", "reason")
+def _parsed_fetches(tables: Warehouse, files_per_batch: int) -> DataFrame:
+    return details.parse_fetches(read_stream(tables, "submission_details", files_per_batch))
 
 
-def _set_aside(tables: Warehouse, table: str, fetches: DataFrame) -> None:
-    insert_missing(tables, table, details.delivered_once(fetches.select(*FETCH_COLUMNS, "reason")), ["fetch_id"])
+def _set_aside(tables: Warehouse, table: str, rows: DataFrame) -> None:
+    faulty = rows.where(F.col("reason").isNotNull()).select(*FETCH_COLUMNS, "reason")
+    insert_missing(tables, table, details.delivered_once(faulty), ["fetch_id"])

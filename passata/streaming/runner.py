@@ -11,8 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from passata.errors import JobError
 from passata.operators.joins import having_key
-from passata.scratch import materialize
+from passata.scratch import materialize, short_lived_scratch
 from passata.sources.schemas import TABLES
 from passata.sources.warehouse import Warehouse
 
@@ -22,6 +23,8 @@ FILES_PER_BATCH = 1000
 
 def read_stream(tables: Warehouse, table: str, files_per_batch: int) -> DataFrame:
     """The files that land in an input table, in its declared schema."""
+    if not tables.files.exists(tables.input_path(table)):
+        raise JobError(f"{tables.input_path(table)} does not exist")
     reader = tables.spark.readStream.schema(TABLES[table])
     # A stream needs a folder or a pattern; the braces make a pattern that fits a single file too.
     # By default Spark would skip files a week older than the newest one.
@@ -34,10 +37,15 @@ def drain(
     tables: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame], object], output_mode: str = "append"
 ) -> None:
     """Apply all that has landed since the stream of this name last ran, then stop."""
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        with short_lived_scratch(tables.spark):
+            apply(batch)
+
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{tables.output_dir}/_checkpoints/{name}")
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(apply_batch)
         .trigger(availableNow=True)
         .start()
     )
@@ -54,6 +62,6 @@ def settle(tables: Warehouse, batch: DataFrame) -> DataFrame:
 
 def newer_than(rows: DataFrame, applied: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The rows, one per key, that come later in ``order`` than what was applied for their key."""
-    versions = having_key(applied, rows, key).select(key, F.struct(*order).alias("applied"))
+    versions = having_key(applied, rows, key, unique=True).select(key, F.struct(*order).alias("applied"))
     is_newer = F.col("applied").isNull() | (F.struct(*order) > F.col("applied"))
     return materialize(rows.join(versions, key, "left").where(is_newer).select(rows.columns))

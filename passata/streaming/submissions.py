@@ -36,7 +36,8 @@ def stream_submission_upsert(
         return tables.read("applied_sightings", like=stream.select(version))
 
     def apply(batch: DataFrame) -> None:
-        newer = newer_than(settle(tables, submissions.last_sightings(batch)), applied(), "submission_id", SIGHTING_ORDER)
+        last = settle(tables, submissions.last_sightings(batch))
+        newer = newer_than(last, applied(), "submission_id", SIGHTING_ORDER)
         headers = with_load_time(newer.select(*HEADER_COLUMNS))
         with tables.atomically():
             concurrently(
@@ -92,12 +93,13 @@ def stream_list_detail_match(
 
     def apply(batch: DataFrame) -> None:
         rows, is_fetch = settle(tables, batch.distinct()), F.col("fetch_id").isNotNull()
+        list_rows, fetches = rows.where(~is_fetch).select(listed.columns), rows.where(is_fetch).select(fetched.columns)
         old_listed, old_fetched = tables.read("seen_list_rows", like=listed), tables.read("seen_fetches", like=fetched)
         with tables.atomically():
             new_listed, new_fetched = concurrently(
                 spark,
-                lambda: insert_missing(tables, "seen_list_rows", rows.where(~is_fetch).select(listed.columns), [*PAGE_KEY, "submission_id"]),
-                lambda: insert_missing(tables, "seen_fetches", rows.where(is_fetch).select(fetched.columns), ["fetch_id"]),
+                lambda: insert_missing(tables, "seen_list_rows", list_rows, [*PAGE_KEY, "submission_id"]),
+                lambda: insert_missing(tables, "seen_fetches", fetches, ["fetch_id"]),
             )
             pairs = _pairs(new_listed, old_fetched.unionByName(new_fetched), max_delay)
             tables.append("list_detail_pairs", pairs.unionByName(_pairs(old_listed, new_fetched, max_delay)))
