@@ -30,13 +30,16 @@ REGISTRY = [
     (8, "Lab", "retired_etl", False),
 ]
 FORMS = [1, 1, 2, 3, 3, 4, 5, 5, 6, 7]
+# Submissions that hold many of the staged responses.
+BUSY = [3, 10, 13, 16, 24]
 LABELS = {
     "intake": "Intake Date|Intake Time|Load Number|Grower Name|Farm Name|Net Weight|Rotten Weight|Rotten Percent|Brix"
     "|pH|Total Value|Unit Price",
     "drum": "Series Number|Seies Number|Start Date|Shift Time|Shift Start Time|Shift Supervisor|Quality Assistant"
     "|Drum Fillers|Drum Number|Barcode|Drum Type|Foil Bag Batch Number|Product Batch Number|Filling Time"
     "|Lid Seal Good/Bad|Packaging weight|Content Weight|Gross Weight|Comment",
-    "shift": "Report Date|Report Date|Fruit Processed|Paste Produced|Broken Bins|Downtime Minutes|Start Time|End Time",
+    "shift": "Report Date|Report Date|Fruit Processed|Paste Produced|Broken Bins|Downtime Minutes|Stop Reason"
+    "|Start Time|End Time",
 }
 NUMBERS = (
     "12| 7.25\t|+7|.5|-3.|1e3|1,234.5|12,5|0.0000005|-0.0000005|999999999999.9999995"
@@ -74,7 +77,7 @@ class _Maker(random.Random):
                 {"process_name": name, "last_created_after_utc": mark, "updated_at_utc": WATERMARK}
                 for name, mark in watermarks.items()
             ],
-            "staged_submissions": [self.staged_header(number) for number in self.sample(range(150), 80)],
+            "staged_submissions": [self.staged_header(number) for number in {*self.sample(range(150), 80), *BUSY}],
             "staged_responses": self.repeated(self.staged_response() for _ in range(2500)),
             "staged_drums": [self.drum(number, key) for number in range(0, 150, 3) for key in ("1", "9")],
             "intake_facts": self.repeated(self.load() for _ in range(200)),
@@ -198,7 +201,7 @@ class _Maker(random.Random):
     def catalog_form(self):
         return self.json_object(
             id=self.mostly(self.randrange(1, 30), BAD_IDS),
-            name=self.pick("DRUM refill", 'Tomato, "red"', " a\\b ", "two\r\nlines", "cr\ronly", "Intake 🍅", "", None),
+            name=self.pick("DRUM refill", 'Tomato, "red"', " a\\b ", "two\r\nlines", "a\rb", "Intake 🍅", "", None),
             status=self.pick("published", None, ABSENT),
             updated_at=self.pick("2026-03-01", "2026-03-01", "2025", "", None, "\uffff", "🍅"),
         )
@@ -216,7 +219,7 @@ class _Maker(random.Random):
         }
 
     def staged_response(self):
-        number = self.mostly(self.randrange(100), [3, 13, 24, 10, 16], 0.4)
+        number = self.mostly(self.randrange(100), BUSY, 0.4)
         label, text = self.field(FORMS[number % 10])
         keys = ["1", "2", "10", "02", "9" * 40] if number % 3 else ["1", " 1", "b", "", " ", "2\n"]
         return {
@@ -246,7 +249,9 @@ class _Maker(random.Random):
             "drum_fillers": self.pick("Ana, Bo", "Cy", " , ", None),
             "lid_seal_status": self.choice(TEXTS),
             "content_weight": self.pick(None, 230.125, 0.0, 241.5),
+            "packaging_weight": self.pick(None, 8.0, 19.875),
             "gross_weight": self.pick(None, 250.0),
+            "barcode": self.pick(None, " ", f"dr{number}", f" DR{number}", f"DR{number}-{key}"),
         }
 
     def load(self):

@@ -92,3 +92,22 @@ def test_daily_catch_up_runs(spark, data, output):
     assert_rows(jobs.daily_catch_up_runs(spark, data.folder, output), expected)
     final = {run["process_name"]: run["watermark_after"] for run in expected}
     assert written_watermarks(spark, data, output).items() >= final.items()
+
+
+def test_overlap_coverage(spark, data):
+    staged, matching = {row["submission_id"] for row in data["staged_submissions"]}, payloads.matching(data)
+    expected = []
+    for process, forms in loads.active_processes(data).items():
+        seen = loadable(matching, forms)
+        for hours in (0, 1, 6, 24, 72, 168) if seen else ():
+            taken = payloads.last_of_each(loads.after(seen, loads.start(data, process, hours))).keys()
+            expected.append(
+                {
+                    "process_name": process,
+                    "overlap_hours": hours,
+                    "new_taken": len(taken - staged),
+                    "new_missed": len(payloads.last_of_each(seen).keys() - taken - staged),
+                    "staged_read_again": len(taken & staged),
+                }
+            )
+    assert_rows(jobs.overlap_coverage(spark, data.folder), expected)

@@ -90,3 +90,28 @@ def test_stage_to_fact_refresh(spark, data, output):
     tables = Warehouse(spark, data.folder, output)
     assert_rows(tables.read("shift_facts").select("submission_id", *unanswered), shifts)
     assert_rows(tables.read("field_facts").select("submission_id", "multi_key", "label", "value_text"), fields)
+
+
+def test_downtime_by_reason(spark, data):
+    own, stops = v.groups(pivots.in_area(data, "staged_responses", "ShiftReport"), "submission_id"), []
+    for report in pivots.shift_reports(data):
+        answers = pivots.latest_answers(own[report["submission_id"]])
+        for (key, label), text in answers.items():
+            minutes = v.decimal(v.no_commas(text)) or 0
+            if report["report_date"] and label == "Downtime Minutes" and minutes > 0:
+                reason = v.trim(answers.get((key, "Stop Reason"))).lower() or "unknown"
+                stops.append({"month": report["report_date"].replace(day=1), "reason": reason, "minutes": minutes})
+    totals = {month: sum(stop["minutes"] for stop in rows) for month, rows in v.groups(stops, "month").items()}
+    lengths = {key: [stop["minutes"] for stop in rows] for key, rows in v.groups(stops, "month", "reason").items()}
+    expected = [
+        {
+            "report_month": month,
+            "stop_reason": reason,
+            "stops": len(minutes),
+            "downtime_minutes": sum(minutes),
+            "longest_stop_minutes": max(minutes),
+            "share": sum(minutes) / totals[month],
+        }
+        for (month, reason), minutes in lengths.items()
+    ]
+    assert_rows(jobs.downtime_by_reason(spark, data.folder), expected)
