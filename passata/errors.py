@@ -19,3 +19,8 @@ class NoLogFileError(JobError):
 
 class ConcurrentWriteError(JobError):
     """Another job changed a table that this one was about to change."""
+
+
+def describe(error: Exception) -> str:
+    """An error as the run log and the nightly log show it."""
+    return f"{type(error).__name__}: {error}"

@@ -67,7 +67,7 @@ def format_double(value: Column, style: Column) -> Column:
 def format_fraction(numerator: Column, denominator: Column, style: Column) -> Column:
     """The exact quotient of two decimals, halves to even; null unless the denominator is positive.
 
-    Decimal division would already round once, so the quotient comes from the remainder instead.
+    Decimal division is not exact, so the quotient comes from the remainder instead.
     """
     is_currency = style == CURRENCY
     scaled = F.when(is_currency, F.abs(numerator)).otherwise(F.abs(numerator) * 100)

@@ -1,6 +1,6 @@
-"""Keep an expensive column from being computed more than once."""
+"""Small helpers for evaluating columns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     also starts a new method in the generated code, and the JVM compiles none above 8000 bytes.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def single_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A row of expressions. Unlike ``createDataFrame`` this starts no Python worker."""
+    return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in columns.items()))

@@ -1,10 +1,9 @@
 """The measures of the daily intake report, over any grouping of the delivered loads."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from passata.functions.reuse import built_once
 from passata.functions.text import trim_to_empty
 from passata.operators.joins import lookup
 from passata.operators.sequences import OrderedGroups
@@ -67,7 +66,7 @@ def measures(*names: str) -> list[Column]:
     return [_aggregates()[name].alias(name) for name in names]
 
 
-@cache
+@built_once
 def _aggregates() -> dict[str, Column]:
     net, rotten = F.sum(F.zeroifnull(NET)), F.sum(F.zeroifnull(ROTTEN))
     return {

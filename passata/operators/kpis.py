@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from passata.functions.formatting import alert_class, format_fraction, number_style
 from passata.functions.text import or_empty
+from passata.operators.evaluation import single_row
 from passata.operators.intake import BRIX, NET, ROTTEN, VALUE
 
 # Each period and its column in a report's result set.
@@ -91,7 +92,7 @@ def period_totals(days: DataFrame, report_date: date, year_start_month: int = 1)
     starts = period_starts(end, year_start_month)
     # These constant bounds reach the scans of the fact tables.
     recent = days.where(F.col("day").between(F.least(*starts.values()), end))
-    anchor = days.sparkSession.range(1, numPartitions=1).select(end.alias("day"))
+    anchor = single_row(days.sparkSession, day=end)
     return (
         _with_periods(recent.unionByName(anchor, allowMissingColumns=True), starts)
         .where(F.col("day") >= F.col("period_start"))
@@ -151,7 +152,7 @@ def report_lines(cells: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     for section, numbered in groupby(enumerate(metrics, start=1), key=lambda entry: entry[1].section):
         layout += [("heading", section, None), *(("metric", metric.name, number) for number, metric in numbered)]
     lines = F.array(*(F.struct(*map(F.lit, (line_no, *line))) for line_no, line in enumerate(layout, start=1)))
-    frame = cells.sparkSession.range(1, numPartitions=1).select(F.inline(lines))
+    frame = single_row(cells.sparkSession, lines=lines).select(F.inline("lines"))
     figures = cells.groupBy("row_no").agg(*_per_period("cell_text", "text"), *_per_period("alert_class", "alert"))
     return frame.toDF("line_no", "line_type", "line_text", "row_no").join(figures, "row_no", "left").orderBy("line_no")
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.functions import parsing
+from passata.functions.reuse import built_once
 from passata.functions.text import trim, trim_to_null
 
 # Reads a column's value from the winning response, given as a struct.
@@ -37,14 +37,14 @@ def pivot_fields(responses: DataFrame, keys: Sequence[str], fields: Fields, orde
     return answers.groupBy(*keys).agg(*winning_answers(fields)).select(*keys, *readings(fields))
 
 
-@cache
+@built_once
 def winning_answers(fields: Fields) -> tuple[Column, ...]:
     """Aggregates over ``label`` and ``answer`` that put each field's greatest answer in its column."""
     label, answer = F.col("label"), F.col("answer")
     return tuple(F.max(F.when(label.isin(labels_of([field])), answer)).alias(field.column) for field in fields)
 
 
-@cache
+@built_once
 def readings(fields: Fields) -> tuple[Column, ...]:
     """The typed values of the columns that :func:`winning_answers` fills."""
     return tuple(field.read(F.col(field.column)).alias(field.column) for field in fields)

@@ -35,19 +35,23 @@ def payload_structure(details: DataFrame) -> DataFrame:
     def key_names(members: Column) -> Column:
         return F.coalesce(F.sort_array(F.map_keys(members)), F.array())
 
-    members = "map<string, string>"
-    objects = F.array_compact(F.transform(response_elements(), lambda element: variants.as_object(element, members)))
-    responses = F.col("responses")
-    keyed = F.exists(responses, lambda response: response["multi_key"].isNotNull())
-    return with_column_once(details, "responses", F.coalesce(objects, F.array())).select(
+    def is_grouped(element: Column) -> Column:
+        """Whether an element has a group key; null if it is no object."""
+        response = variants.as_object(element, "struct<multi_key: string>")
+        return response != F.struct(F.lit(None).cast("string").alias("multi_key"))
+
+    members, grouped = "map<string, variant>", F.col("grouped")
+    first_index = F.array_position(F.transform(grouped, F.isnotnull), True).cast("int") - 1
+    elements = with_column_once(details, "elements", F.coalesce(response_elements(), F.array()))
+    return with_column_once(elements, "grouped", F.transform("elements", is_grouped)).select(
         "submission_id",
         "form_id",
         variants.extract("document", ".responses", "variant").isNotNull().alias("has_responses"),
         variants.extract("document", ".repeatable_sections", "variant").isNotNull().alias("has_sections"),
-        F.size(responses).cast("bigint").alias("response_count"),
+        F.size(F.array_compact(grouped)).cast("bigint").alias("response_count"),
         length(".repeatable_sections").alias("section_count"),
-        keyed.alias("any_multi_key"),
-        key_names(F.get(responses, 0)).alias("response_keys"),
+        F.array_contains(F.array_compact(grouped), True).alias("any_multi_key"),
+        key_names(variants.as_object(F.get("elements", first_index), members)).alias("response_keys"),
         key_names(variants.extract("document", ".repeatable_sections[0]", members)).alias("section_keys"),
         length(".repeatable_sections[0].responses").alias("first_section_responses"),
     )

@@ -7,12 +7,12 @@ Their expressions are large and a stream needs them for every batch, so they are
 """
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.functions import parsing, variants
+from passata.functions.reuse import built_once
 from passata.operators.dedupe import keep_greatest
 from passata.operators.evaluation import with_column_once
 from passata.sources.details import response_elements
@@ -104,7 +104,7 @@ def _common_texts(item: Column) -> dict[str, Column]:
     return {"entry_id": variants.as_id(item["entry_id"]), "label": item["label"], "export_label": item["export_label"]}
 
 
-@cache
+@built_once
 def _lenient_texts() -> dict[str, Column]:
     item, own_type = F.col("item"), F.col("item.field_type")
     return {
@@ -117,7 +117,7 @@ def _lenient_texts() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _lenient_readings(rules: LenientRules) -> dict[str, Column]:
     """A typed value that the service sent wins over the text, even if it cannot be read."""
     item, text, given_date = F.col("item"), F.col("value_text"), F.col("item.value_date")
@@ -131,7 +131,7 @@ def _lenient_readings(rules: LenientRules) -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _strict_texts() -> dict[str, Column]:
     item = F.col("item")
     return {
@@ -144,7 +144,7 @@ def _strict_texts() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _strict_readings() -> dict[str, Column]:
     kind, text = F.col("field_type"), F.col("value_text")
     return {

@@ -52,7 +52,7 @@ def step_sections(files: DataFrame) -> DataFrame:
     text = F.col("log_text")
     any_start = "|".join(rf"\Q{step.start_marker}\E" for step in STEPS)
 
-    def judge(step: Step) -> Column:
+    def statuses_of(step: Step) -> Column:
         rest = F.substr(text, F.instr(text, step.start_marker) + len(step.start_marker))
         return F.struct(
             F.lit(step.name).alias("step_name"),
@@ -60,7 +60,7 @@ def step_sections(files: DataFrame) -> DataFrame:
             _step_status(step, text).alias("file_status"),
         )
 
-    steps = log_files(files).select("file_path", F.inline(F.array(*map(judge, STEPS))))
+    steps = log_files(files).select("file_path", F.inline(F.array(*map(statuses_of, STEPS))))
     return steps.withColumn("masked", (F.col("file_status") == SUCCESS) & (F.col("section_status") == FAILED))
 
 

@@ -11,10 +11,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passata.concurrency import concurrently
 from passata.functions.utc import collected_instant, instant_literal
 from passata.functions.variants import parse_document
 from passata.operators import paging, submissions
+from passata.operators.evaluation import single_row
 from passata.operators.merge import ACTION, INSERT, UPDATE, with_load_time
 from passata.operators.registry import DRUM_AREA, DRUM_PROCESS, FormSet
 from passata.operators.responses import TYPED_COLUMNS, strict_responses
@@ -23,7 +23,7 @@ from passata.operators.watermarks import DAY_OVERLAP, DEFAULT_INCREMENT, DEFAULT
 from passata.plans.fact_tables import PostLoad
 from passata.plans.forms import require_active_forms
 from passata.scratch import materialize
-from passata.sinks.bookkeeping import Process, single_row, tracked_process
+from passata.sinks.bookkeeping import Process, recording
 from passata.sinks.upserts import Merged, reload_into, unchanged, upsert_into
 from passata.sources.details import current_details_of, response_elements, with_fault
 from passata.sources.pages import fetched_since
@@ -93,7 +93,8 @@ def reload_from_watermark(
     tables: Warehouse, settings: ReloadSettings, increment: Increment = DEFAULT_INCREMENT
 ) -> tuple[Reload, Process]:
     """Reload what was created since the drum watermark, then move it, unless this is a trial."""
-    with tracked_process(tables, DRUM_PROCESS, increment.overlap) as state:
+    state = Process(tables, DRUM_PROCESS, increment.overlap)
+    with recording(tables, state):
         pages = fetched_since(tables.read("submission_pages"), increment.listed_since)
         load = reload_window(tables, pages, state.start, settings)
         state.finish(
@@ -206,12 +207,10 @@ def _write(tables: Warehouse, batch: DataFrame) -> tuple[Merged, Merged]:
     failed = batch.where(F.col("reason").isNotNull()).select(
         "submission_id", F.col("list_form_id").alias("form_id"), "fetch_id", "reason", "raw_json"
     )
-    with tables.atomically():
-        headers, responses, _ = concurrently(
-            tables.spark,
-            lambda: upsert_wide_headers(tables, sound),
-            lambda: reload_responses(tables, sound),
-            # The scope is the whole batch, so a submission that has recovered leaves the quarantine.
-            lambda: reload_into(tables, "quarantined_submissions", failed, batch.select("submission_id")),
-        )
+    headers, responses, _ = tables.publish_together(
+        lambda: upsert_wide_headers(tables, sound),
+        lambda: reload_responses(tables, sound),
+        # The scope is the whole batch, so a submission that has recovered leaves the quarantine.
+        lambda: reload_into(tables, "quarantined_submissions", failed, batch.select("submission_id")),
+    )
     return headers, responses

@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from passata.concurrency import concurrently
 from passata.operators import drums, facts, registry
 from passata.operators.joins import having_key, lacking_key
 from passata.operators.merge import with_load_time
@@ -61,8 +60,7 @@ def refresh_all_facts(tables: Warehouse, only: DataFrame | None = None) -> list[
     """Refresh every fact table, so that readers see all of them change at once."""
     steps = (refresh_intake_facts, refresh_drums, refresh_shift_facts, refresh_field_facts)
     only = None if only is None else materialize(only)
-    with tables.atomically():
-        return concurrently(tables.spark, *(partial(step, tables, only) for step in steps))
+    return tables.publish_together(*(partial(step, tables, only) for step in steps))
 
 
 def rebuild_intake_facts(tables: Warehouse, _changed: DataFrame) -> Merged:

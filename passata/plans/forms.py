@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from passata.errors import NoActiveFormsError
 from passata.operators import registry
+from passata.operators.evaluation import single_row
 from passata.operators.registry import FormSet
 from passata.sources.warehouse import Warehouse
 
@@ -14,8 +15,7 @@ def chosen_forms(tables: Warehouse, area: str | None = None, form_ids: Sequence[
     """The given forms; without any, those in ``area`` or all registered ones."""
     if form_ids is not None:
         ids = sorted(set(map(int, form_ids)))
-        listed = F.explode(F.lit(ids).cast("array<bigint>")).alias("form_id")
-        return FormSet(tables.spark.range(1, numPartitions=1).select(listed), ids)
+        return FormSet(single_row(tables.spark, form_id=F.explode(F.lit(ids).cast("array<bigint>"))), ids)
     rows = tables.read("form_registry")
     return FormSet.of(registry.in_area(rows, area) if area else rows)
 

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passata.concurrency import concurrently
 from passata.operators import intake
 from passata.scratch import materialize
 from passata.sources.warehouse import Warehouse
@@ -39,8 +38,7 @@ def daily_intake_report(
         "intake_report_exception_counts": figures.select("report_date", *intake.EXCEPTION_COUNTS),
         "intake_report_exceptions": intake.exceptions(loads).orderBy("submission_number", "submission_id"),
     }
-    with tables.atomically():
-        concurrently(spark, *(partial(tables.replace, name, rows) for name, rows in results.items()))
+    tables.publish_together(*(partial(tables.replace, name, rows) for name, rows in results.items()))
     return figures.drop("total_weight_kg")
 
 

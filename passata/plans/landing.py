@@ -23,8 +23,14 @@ def _current_responses(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def list_page_sightings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every submission on every list page as a typed header, whatever the page's envelope."""
-    return pages.sightings(_distinct_pages(spark, input_dir, output_dir)).select(
+    """Every submission on every list page as a typed header, whatever the page's envelope.
+
+    Pages that cannot be read are set aside in ``failed_pages``.
+    """
+    tables = Warehouse(spark, input_dir, output_dir)
+    landed = tables.read("submission_pages")
+    tables.replace("failed_pages", pages.delivered_once(pages.failed_pages(landed)))
+    return pages.sightings(pages.delivered_once(landed)).select(
         *pages.PAGE_KEY, "entry_position", "requested_form_id", "fetched_at_utc", *HEADER_COLUMNS, "is_matching"
     )
 

@@ -22,7 +22,7 @@ from passata.plans.fact_tables import PostLoad, rebuild_intake_facts, refresh_al
 from passata.plans.forms import chosen_forms, require_active_forms
 from passata.plans.merge_batch import Load, MergeSettings, merge_batch
 from passata.scratch import materialize
-from passata.sinks.bookkeeping import logged_run, tracked_process
+from passata.sinks.bookkeeping import Process, Run, recording
 from passata.sources.pages import fetched_since
 from passata.sources.schemas import HEADER_COLUMNS, RUN_COUNTERS
 from passata.sources.warehouse import Warehouse
@@ -40,7 +40,8 @@ def load_from_watermark(
 
     A trial with a limit leaves the watermark alone, or the submissions it skipped would be lost.
     """
-    with logged_run(tables, process) as run, tracked_process(tables, process, increment.overlap) as state:
+    run, state = Run(tables, process), Process(tables, process, increment.overlap)
+    with recording(tables, run, state):
         forms = require_active_forms(tables, process)
         pages = fetched_since(tables.read("submission_pages"), increment.listed_since)
         sightings = submissions.requested_sightings(pages, forms, paging.UNTIL_NO_MATCH)
@@ -188,7 +189,8 @@ def per_form_watermark_load(
 ) -> DataFrame:
     """Load each form from its own high-water mark, so that a busy form cannot hide a quiet one."""
     tables = Warehouse(spark, input_dir, output_dir)
-    with logged_run(tables, "per_form_watermark_load") as run:
+    run = Run(tables, "per_form_watermark_load")
+    with recording(tables, run):
         forms = chosen_forms(tables, form_ids=form_ids)
         starts = watermarks.form_starts(forms.filter(tables.read("staged_submissions")), forms.rows, lookback)
         starts = materialize(starts.select("form_id", "created_after"))
@@ -207,7 +209,8 @@ def _load_all_listed(
     tables: Warehouse, process: str, form_ids: Sequence[int] | None, wanted: Column, settings: MergeSettings
 ) -> Load:
     """Load whatever the forms' pages list, other forms included, and trust the list's form first."""
-    with logged_run(tables, process) as run:
+    run = Run(tables, process)
+    with recording(tables, run):
         sightings = submissions.requested_sightings(
             tables.read("submission_pages"), chosen_forms(tables, form_ids=form_ids), paging.DATA_UNTIL_SHORT_PAGE
         )

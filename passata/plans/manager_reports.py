@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from passata.concurrency import concurrently
 from passata.operators import efficiency, facts, kpis, report_rows
+from passata.operators.evaluation import single_row
 from passata.operators.kpis import FACTORY_METRICS
 from passata.operators.registry import SHIFT_AREA
 from passata.plans.forms import chosen_forms
 from passata.plans.intake_reports import PINNED_REPORT_DATE, resolve_report_date
-from passata.sinks.bookkeeping import single_row
 from passata.sources.warehouse import Warehouse
 
 _HEADER_DATES = {

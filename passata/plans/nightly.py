@@ -9,8 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passata.errors import JobError
+from passata.errors import JobError, describe
 from passata.operators import run_logs
+from passata.operators.evaluation import single_row
 from passata.operators.registry import DRUM_PROCESS, INTAKE_PROCESS, SHIFT_PROCESS
 from passata.operators.run_events import FAILED, SUCCESS
 from passata.operators.run_logs import NOT_RUN
@@ -22,7 +23,6 @@ from passata.plans.loaders import INTAKE_SETTINGS, SHIFT_SETTINGS, load_from_wat
 from passata.plans.manager_reports import write_factory_report
 from passata.plans.merge_batch import MergeSettings
 from passata.plans.monitoring import STATUS_TABLE
-from passata.sinks.bookkeeping import describe, single_row
 from passata.sources.files import read_log_folder
 from passata.sources.warehouse import Warehouse
 

@@ -55,7 +55,7 @@ def approx_load_delay_quantiles(spark: SparkSession, input_dir: str, output_dir:
 
 
 def approx_intake_quantiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimated monthly spread of weight, rot, brix and pH, to judge the exception limits."""
+    """Estimated monthly spread of weight, rot, brix and pH, to tune the exception limits."""
     return profiles.intake_spread(Warehouse(spark, input_dir, output_dir).read("intake_facts"))
 
 

@@ -1,8 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import functools
-import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,19 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from passata.errors import JobError
 from passata.filesystem import FileSystem
 
+_choosing_folder = threading.Lock()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise JobError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="passata-"))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if configured:
+            return configured.rstrip("/")
+        if not context.master.startswith("local"):
+            raise JobError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="passata-"))
+        return context.getCheckpointDir()
 
 
 @functools.cache

@@ -21,7 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small key set be hashed, so that the wide side of a merge need not be sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # JSON compresses about tenfold, so a megabyte of shuffled bodies is seconds of work.
+    # JSON compresses about tenfold, so a megabyte of bodies is seconds of work and worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A load generates more classes than the default 100, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,104 +1,103 @@
 """Record loads in the run log and the control table.
 
-Both context managers write RUNNING on entry and the outcome on exit, so the outcome always follows
-the data. A process that is killed leaves RUNNING and its old watermark, and can simply be run again.
+RUNNING is written before a load and the outcome after it, so the outcome always follows the data.
+A process that is killed leaves RUNNING and its old watermark, and can simply be run again.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passata.errors import describe
+from passata.functions.text import shorten
 from passata.functions.utc import collected_instant, instant_literal
+from passata.operators.evaluation import single_row
 from passata.operators.run_events import ERROR_MESSAGE_LENGTH, FAILED, RUNNING, SUCCESS
 from passata.operators.watermarks import WATERMARK, load_start, record_outcomes
 from passata.sources.schemas import RUN_COUNTERS
 from passata.sources.warehouse import Warehouse
 
 
-@dataclass
 class Run:
-    """A run in progress. The loader fills in the counters as it goes."""
+    """A load's two events in the run log, under a new run id. The loader fills in the counters."""
 
-    run_id: int
-    counters: dict[str, int] = field(default_factory=lambda: dict.fromkeys(RUN_COUNTERS, 0))
+    def __init__(self, tables: Warehouse, process: str):
+        self._tables, self._process = tables, process
+        highest = (F.zeroifnull(F.max(name)) for name in ("run_id", "event_id"))
+        last_run, self._last_event = tables.read("run_events").agg(*highest).first()
+        self.run_id: int = last_run + 1
+        self.counters = dict.fromkeys(RUN_COUNTERS, 0)
 
+    def record_start(self) -> None:
+        self._append(RUNNING, {}, None)
 
-@dataclass
-class Process:
-    """Where a process stands. The loader calls :meth:`finish` once its data is written."""
-
-    watermark: datetime | None
-    start: datetime
-    advance_to: datetime | None = None
-    message: str | None = None
-
-    def finish(self, message: str, loaded_until: datetime | None, hold_at: datetime | None = None) -> None:
-        """Have the watermark moved to ``loaded_until``, but not past ``hold_at``."""
-        self.message = message
-        self.advance_to = min(loaded_until, hold_at) if loaded_until and hold_at else loaded_until
-
-
-def single_row(spark: SparkSession, **columns: Column) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in columns.items()))
+    def record_end(self, error: Exception | None) -> None:
+        self._append(FAILED if error else SUCCESS, self.counters, error and describe(error))
 
-
-@contextmanager
-def logged_run(tables: Warehouse, process: str) -> Iterator[Run]:
-    """Append a start and a finish event, under a new run id, around the block."""
-    last_run, last_event = tables.read("run_events").agg(F.max("run_id"), F.max("event_id")).first()
-    run, first_event = Run((last_run or 0) + 1), (last_event or 0) + 1
-
-    def append(event_id: int, status: str, counters: dict[str, int], message: str | None = None) -> None:
+    def _append(self, status: str, counters: dict[str, int], message: str | None) -> None:
+        self._last_event += 1
         event = single_row(
-            tables.spark,
-            event_id=F.lit(event_id).cast("bigint"),
-            run_id=F.lit(run.run_id).cast("bigint"),
-            process_name=F.lit(process),
+            self._tables.spark,
+            event_id=F.lit(self._last_event).cast("bigint"),
+            run_id=F.lit(self.run_id).cast("bigint"),
+            process_name=F.lit(self._process),
             event_at_utc=F.current_timestamp(),
             status=F.lit(status),
             **{name: F.lit(counters.get(name)).cast("bigint") for name in RUN_COUNTERS},
-            error_message=F.lit(message).cast("string"),
+            error_message=shorten(F.lit(message or ""), ERROR_MESSAGE_LENGTH),
         )
-        tables.append("run_events", event)
+        self._tables.append("run_events", event)
 
-    append(first_event, RUNNING, {})
-    try:
-        yield run
-    except Exception as error:
-        append(first_event + 1, FAILED, run.counters, describe(error)[:ERROR_MESSAGE_LENGTH])
-        raise
-    append(first_event + 1, SUCCESS, run.counters)
 
+class Process:
+    """A process's row in the control table, which is created if it is missing."""
 
-@contextmanager
-def tracked_process(tables: Warehouse, name: str, overlap: timedelta) -> Iterator[Process]:
-    """Keep a process's control row, which is created if it is missing, in step with the block."""
-    own_row = tables.read("process_control").where(F.col("process_name") == name)
-    watermark = F.max(WATERMARK)
-    process = Process(*map(collected_instant, own_row.agg(watermark, load_start(watermark, overlap)).first()))
+    def __init__(self, tables: Warehouse, name: str, overlap: timedelta):
+        self._tables, self._name = tables, name
+        own_row, stored = tables.read("process_control").where(F.col("process_name") == name), F.max(WATERMARK)
+        self.watermark, self.start = map(collected_instant, own_row.agg(stored, load_start(stored, overlap)).first())
+        self.advance_to: datetime | None = None
+        self._message = ""
+
+    def finish(self, message: str, loaded_until: datetime | None, hold_at: datetime | None = None) -> None:
+        """Have a successful end move the watermark to ``loaded_until``, but not past ``hold_at``."""
+        self._message = message
+        self.advance_to = min(loaded_until, hold_at) if loaded_until and hold_at else loaded_until
+
+    def record_start(self) -> None:
+        self._update(RUNNING, f"Loading what was created after {self.start:%Y-%m-%dT%H:%M:%SZ}")
+
+    def record_end(self, error: Exception | None) -> None:
+        if error:
+            self._update(FAILED, describe(error))
+        else:
+            self._update(SUCCESS, self._message, self.advance_to)
 
-    def record(status: str, message: str | None, advance_to: datetime | None = None) -> None:
+    def _update(self, status: str, message: str, advance_to: datetime | None = None) -> None:
         outcome = single_row(
-            tables.spark,
-            process_name=F.lit(name),
+            self._tables.spark,
+            process_name=F.lit(self._name),
             status=F.lit(status),
-            message=F.lit(message).cast("string"),
+            message=F.lit(message),
             advance_to=instant_literal(advance_to),
         )
-        tables.replace("process_control", record_outcomes(tables.read("process_control"), outcome))
+        self._tables.replace("process_control", record_outcomes(self._tables.read("process_control"), outcome))
 
-    record(RUNNING, f"Loading what was created after {process.start:%Y-%m-%dT%H:%M:%SZ}")
+
+@contextmanager
+def recording(tables: Warehouse, *records: Run | Process) -> Iterator[None]:
+    """Record the start and the end of the block. The run log and the control row change together."""
+
+    def end(error: Exception | None) -> None:
+        tables.publish_together(*(partial(record.record_end, error) for record in records))
+
+    tables.publish_together(*(record.record_start for record in records))
     try:
-        yield process
+        yield
     except Exception as error:
-        record(FAILED, describe(error))
+        end(error)
         raise
-    record(SUCCESS, process.message, process.advance_to)
-
-
-def describe(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}"
+    end(None)

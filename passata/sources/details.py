@@ -5,13 +5,12 @@ also names a real form and every response is an object with a real id. A submiss
 detail* is its latest usable fetch.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.functions import variants
 from passata.functions.parsing import parse_instant
+from passata.functions.reuse import built_once
 from passata.operators.dedupe import keep_greatest
 from passata.operators.evaluation import with_column_once
 from passata.operators.joins import having_key, within_id_range
@@ -61,20 +60,7 @@ def current_details_of(details: DataFrame, batch: DataFrame) -> DataFrame:
 
 def with_fault(fetches: DataFrame, check_responses: bool = True) -> DataFrame:
     """Add ``reason`` to parsed fetches: the first thing wrong with each, null if there is none."""
-
-    def lacks_id(element: Column) -> Column:
-        return ~variants.is_real(variants.as_id(variants.as_object(element, "struct<id: variant>")["id"]))
-
-    reason = (
-        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
-        .when(F.col("document").isNull(), "bad_json")
-        .when(~F.col("is_object"), "not_object")
-        .when(~F.col("is_usable"), "missing_id")
-        .when(~variants.is_real("form_id"), "missing_form")
-    )
-    if check_responses:
-        reason = reason.when(F.exists(response_elements(), lacks_id), "bad_response")
-    return with_column_once(fetches, "reason", reason)
+    return with_column_once(fetches, "reason", _first_fault(check_responses))
 
 
 def sound_details(details: DataFrame) -> DataFrame:
@@ -82,7 +68,7 @@ def sound_details(details: DataFrame) -> DataFrame:
     return with_fault(current_details(details)).where(F.col("reason").isNull()).drop("reason")
 
 
-@cache
+@built_once
 def _wide_header() -> dict[str, Column]:
     item = F.col("item")
     return {
@@ -96,3 +82,18 @@ def _wide_header() -> dict[str, Column]:
         "user_id": variants.as_id(item["user_id"]),
         "raw_json": F.col("body"),
     }
+
+
+@built_once
+def _first_fault(check_responses: bool) -> Column:
+    def lacks_id(element: Column) -> Column:
+        return ~variants.is_real(variants.as_id(variants.as_object(element, "struct<id: variant>")["id"]))
+
+    reason = (
+        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
+        .when(F.col("document").isNull(), "bad_json")
+        .when(~F.col("is_object"), "not_object")
+        .when(~F.col("is_usable"), "missing_id")
+        .when(~variants.is_real("form_id"), "missing_form")
+    )
+    return reason.when(F.exists(response_elements(), lacks_id), "bad_response") if check_responses else reason

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.functions import variants
+from passata.functions.reuse import built_once
 from passata.functions.utc import instant_literal
 from passata.sources.payloads import HEADER_KEYS, HTTP_OK, explode_elements, header_columns, with_document
 
@@ -30,24 +31,15 @@ def fetched_since(pages: DataFrame, moment: datetime | None) -> DataFrame:
     return pages if moment is None else pages.where(F.col("fetched_at_utc") >= instant_literal(moment))
 
 
-def page_entries(pages: DataFrame, fallback_envelopes: Sequence[str] = FALLBACK_ENVELOPES) -> DataFrame:
-    """One row per entry of a page, with its header; a page without entries gives one row of nulls."""
-
-    def array_at(path: str) -> Column:
-        return variants.extract("document", path, "array<variant>")
-
-    def has(path: str) -> Column:
-        return variants.extract("document", path, "variant").isNotNull()
+def failed_pages(pages: DataFrame) -> DataFrame:
+    """The pages, unchanged, that did not answer 200 with valid JSON."""
+    return with_document(pages).where(F.col("document").isNull()).drop("document")
 
-    failed = F.col("document").isNull()
-    envelope = F.when(failed, "failed").when(array_at("").isNotNull(), "array").when(has(".data"), "data")
-    fallback = F.when(has(".data"), None)
-    for key in fallback_envelopes:
-        envelope = envelope.when(has(f".{key}[0]"), key)
-        fallback = fallback.when(has(f".{key}[0]"), array_at(f".{key}"))
-    parsed = with_document(pages).withColumns({"failed": failed, "envelope": envelope.otherwise("none")})
-    entries = F.coalesce(array_at(""), array_at(".data"), fallback)
 
+def page_entries(pages: DataFrame, fallback_envelopes: Sequence[str] = FALLBACK_ENVELOPES) -> DataFrame:
+    """One row per entry of a page, with its header; a page without entries gives one row of nulls."""
+    envelope, entries = _envelope_and_entries(tuple(fallback_envelopes))
+    parsed = with_document(pages).withColumns({"failed": F.col("document").isNull(), "envelope": envelope})
     item = F.col("item")
     return (
         explode_elements(parsed, entries, "entry_position", HEADER_KEYS)
@@ -72,3 +64,21 @@ def sightings(pages: DataFrame) -> DataFrame:
 def matching_sightings(pages: DataFrame) -> DataFrame:
     """The sightings of the form that the page asked for; the service also returns others."""
     return sightings(pages).where("is_matching")
+
+
+@built_once
+def _envelope_and_entries(fallback_envelopes: tuple[str, ...]) -> tuple[Column, Column]:
+    """The name of a parsed page's envelope and the array in it. A "data" key decides even if it is null."""
+
+    def array_at(path: str) -> Column:
+        return variants.extract("document", path, "array<variant>")
+
+    def has(path: str) -> Column:
+        return variants.extract("document", path, "variant").isNotNull()
+
+    envelope = F.when(F.col("document").isNull(), "failed").when(array_at("").isNotNull(), "array")
+    envelope, enclosed = envelope.when(has(".data"), "data"), F.when(has(".data"), array_at(".data"))
+    for key in fallback_envelopes:
+        envelope = envelope.when(has(f".{key}[0]"), key)
+        enclosed = enclosed.when(has(f".{key}[0]"), array_at(f".{key}"))
+    return envelope.otherwise("none"), F.coalesce(array_at(""), array_at(".data"), enclosed)

@@ -1,12 +1,11 @@
 """What list pages, details and catalog pages have in common: an HTTP answer with a JSON body."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.functions import variants
 from passata.functions.parsing import parse_instant
+from passata.functions.reuse import built_once
 from passata.operators.evaluation import with_column_once
 
 HTTP_OK = 200
@@ -35,7 +34,7 @@ def explode_elements(rows: DataFrame, elements: Column, position: str, keys: str
     return with_column_once(numbered, "item", variants.as_object(F.col("element"), f"struct<{keys}>"))
 
 
-@cache
+@built_once
 def header_columns() -> dict[str, Column]:
     """The typed header, without its id, of a submission read into ``item`` with ``HEADER_KEYS``."""
     item = F.col("item")

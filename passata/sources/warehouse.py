@@ -12,14 +12,16 @@ dies leaves the last snapshot in force, and a DataFrame keeps reading the files
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import reduce
+from functools import cached_property, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passata.concurrency import concurrently
 from passata.errors import ConcurrentWriteError, JobError
 from passata.filesystem import FileSystem
 from passata.scratch import shared_folder
@@ -39,14 +41,17 @@ class Warehouse:
         self.input_dir = self.files.absolute(str(input_dir))
         if not self.files.exists(self.input_dir):
             raise JobError(f"the input folder {input_dir} does not exist")
-        self.output_dir = self.files.absolute(
-            str(output_dir or f"{shared_folder(spark)}/trial-{uuid.uuid4().hex}")
-        )
-        self._version, self._latest = self._read_latest_snapshot()
+        self._output_dir = output_dir
+        self._trial_name = f"trial-{uuid.uuid4().hex}"
+        self._version, self._latest = self._read_latest_snapshot() if output_dir else (0, {})
         self._published = dict(self._latest)
         self._pending: dict[str, dict] | None = None
         self._lock = threading.Lock()
 
+    @cached_property
+    def output_dir(self) -> str:
+        return self.files.absolute(str(self._output_dir or f"{shared_folder(self.spark)}/{self._trial_name}"))
+
     def input_path(self, table: str) -> str:
         return f"{self.input_dir}/{table}.parquet"
 
@@ -107,6 +112,11 @@ class Warehouse:
             self._pending = None
         self._publish(changes)
 
+    def publish_together(self, *writes: Callable[[], Any]) -> list[Any]:
+        """Run writes to different tables side by side and atomically, and return their results."""
+        with self.atomically():
+            return concurrently(self.spark, *writes)
+
     def _schema(self, table: str, like: DataFrame | None) -> str:
         if table in TABLES:
             return TABLES[table]

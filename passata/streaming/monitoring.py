@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passata.concurrency import concurrently
 from passata.operators import run_events, run_logs
 from passata.operators.joins import having_key
 from passata.plans.monitoring import STATUS_TABLE
@@ -51,12 +50,10 @@ def stream_open_runs(
         arrived = settle(tables, batch)
         runs = run_events.progress_of(arrived).unionByName(having_key(progress(), arrived, "run_id"))
         succeeded = run_events.successes_of(arrived).unionByName(successes())
-        with tables.atomically():
-            concurrently(
-                spark,
-                lambda: upsert_into(tables, "run_progress", run_events.combine_progress(runs), ["run_id"], arrived),
-                lambda: tables.replace("process_successes", run_events.latest_successes(succeeded)),
-            )
+        tables.publish_together(
+            lambda: upsert_into(tables, "run_progress", run_events.combine_progress(runs), ["run_id"], arrived),
+            lambda: tables.replace("process_successes", run_events.latest_successes(succeeded)),
+        )
 
     drain(tables, "open_runs", events, apply)
     return run_events.open_runs(progress(), successes())

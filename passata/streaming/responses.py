@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passata.concurrency import concurrently
 from passata.functions.variants import is_real
 from passata.operators.dedupe import keep_greatest
 from passata.operators.joins import lookup
 from passata.operators.responses import TYPED_COLUMNS, lenient_rows
 from passata.plans.drum_loaders import reload_responses
-from passata.scratch import materialize
 from passata.sinks.upserts import insert_missing, upsert_into
 from passata.sources import details
 from passata.sources.details import FETCH_COLUMNS, FETCH_ORDER
@@ -49,8 +47,7 @@ def stream_response_merge(
 
     def apply(batch: DataFrame) -> None:
         rows = settle(tables, batch)
-        with tables.atomically():
-            concurrently(spark, lambda: merge(rows), lambda: _set_aside(tables, "skipped_fetches", rows))
+        tables.publish_together(lambda: merge(rows), lambda: _set_aside(tables, "skipped_fetches", rows))
 
     drain(tables, "response_merge", stream, apply)
     return live().select(*_LIVE_COLUMNS)
@@ -75,13 +72,11 @@ def stream_response_reload(
         fetches = settle(tables, batch)
         latest = keep_greatest(fetches.where(F.col("reason").isNull()), ["submission_id"], FETCH_ORDER)
         newer = newer_than(latest.withColumnRenamed("body", "raw_json"), applied(), "submission_id", FETCH_ORDER)
-        with tables.atomically():
-            concurrently(
-                spark,
-                lambda: reload_responses(tables, newer),
-                lambda: upsert_into(tables, "applied_fetches", newer.select(version), ["submission_id"]),
-                lambda: _set_aside(tables, "quarantined_fetches", fetches),
-            )
+        tables.publish_together(
+            lambda: reload_responses(tables, newer),
+            lambda: upsert_into(tables, "applied_fetches", newer.select(version), ["submission_id"]),
+            lambda: _set_aside(tables, "quarantined_fetches", fetches),
+        )
 
     drain(tables, "response_reload", stream, apply)
     return lookup(tables.read("staged_responses"), applied(), ["submission_id"]).select(

@@ -39,12 +39,10 @@ def stream_submission_upsert(
         last = settle(tables, submissions.last_sightings(batch))
         newer = newer_than(last, applied(), "submission_id", SIGHTING_ORDER)
         headers = with_load_time(newer.select(*HEADER_COLUMNS))
-        with tables.atomically():
-            concurrently(
-                spark,
-                lambda: upsert_into(tables, "staged_submissions", headers, ["submission_id"]),
-                lambda: upsert_into(tables, "applied_sightings", newer.select(version), ["submission_id"]),
-            )
+        tables.publish_together(
+            lambda: upsert_into(tables, "staged_submissions", headers, ["submission_id"]),
+            lambda: upsert_into(tables, "applied_sightings", newer.select(version), ["submission_id"]),
+        )
 
     drain(tables, "submission_upsert", stream, apply)
     seen = applied().select("submission_id", F.col("fetched_at_utc").alias("last_seen_at"))

@@ -17,8 +17,11 @@ def sightings_by_id(data):
     return {number: seen for number, seen in by_id.items() if number is not None}
 
 
-def test_list_page_sightings(spark, data):
-    assert_rows(jobs.list_page_sightings(spark, data.folder), payloads.sightings(payloads.pages(data)))
+def test_list_page_sightings(spark, data, output):
+    pages = payloads.pages(data)
+    assert_rows(jobs.list_page_sightings(spark, data.folder, output), payloads.sightings(pages))
+    failed = [page for page in pages if page["envelope"] == "failed"]
+    assert_rows(Warehouse(spark, data.folder, output).read("failed_pages"), failed)
 
 
 def test_list_page_profile(spark, data):
