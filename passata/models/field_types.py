@@ -47,7 +47,7 @@ def infer_types(responses: DataFrame, is_training: Column) -> DataFrame:
         .groupBy("level", "match")
         .agg(F.min_by("vote", F.struct(-F.col("votes"), "vote")).alias("predicted_type"))
     )
-    predictions = (
+    predictions = materialize(
         lookup(candidates.where(F.col("vote").isNull()), winners, ["level", "match"], "inner")
         .groupBy(*_CONTEXT)
         .agg(F.min_by("predicted_type", "level").alias("predicted_type"))

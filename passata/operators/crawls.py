@@ -1,10 +1,12 @@
 """Follow the ``next`` links of catalog crawls, and pick out forms by name or age."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passata.concurrency import concurrently
 from passata.functions.text import or_empty
 from passata.operators.dedupe import keep_greatest, top_per_key
 from passata.operators.evaluation import with_column_once
@@ -70,23 +72,21 @@ def _walk_long(links: DataFrame, start_url: str) -> DataFrame:
     Before each pass ``reached`` has the first ``span`` urls of every chain, and ``jumps`` leads from
     each page to the url ``span`` links on. In a loop a url comes up again, and its first position stays.
     """
+    position = F.col("page_position")
     jumps = links.where(F.col("next_url").isNotNull())
     reached = links.where(F.col("url") == start_url).select(*PAGE_KEY, F.lit(1).alias("page_position"))
-    span = 1
-    while True:
+    unfinished, span = reached, 1
+    while not unfinished.isEmpty():
         further = reached.join(jumps, list(PAGE_KEY)).select(
-            "crawl_id", F.col("next_url").alias("url"), (F.col("page_position") + span).alias("page_position")
-        )
-        reached = materialize(
-            reached.unionByName(further).groupBy(*PAGE_KEY).agg(F.min("page_position").alias("page_position"))
+            "crawl_id", F.col("next_url").alias("url"), (position + span).alias("page_position")
         )
+        extended = reached.unionByName(further).groupBy(*PAGE_KEY).agg(F.min(position).alias("page_position"))
+        first_leg, second_leg = jumps.withColumnRenamed("next_url", "via"), jumps.withColumnRenamed("url", "via")
+        doubled = lookup(first_leg, second_leg, ["crawl_id", "via"], "inner").drop("via")
+        reached, jumps = concurrently(links.sparkSession, partial(materialize, extended), partial(materialize, doubled))
         span *= 2
-        unfinished = reached.where(F.col("page_position") == span)
-        if unfinished.isEmpty():
-            return having_key(reached, links, *PAGE_KEY)
-        first_leg = having_key(jumps, unfinished, "crawl_id").withColumnRenamed("next_url", "via")
-        second_leg = jumps.withColumnRenamed("url", "via")
-        jumps = materialize(lookup(first_leg, second_leg, ["crawl_id", "via"], "inner").drop("via"))
+        unfinished = reached.where(position == span)
+    return having_key(reached, links, *PAGE_KEY, unique=True)
 
 
 def walk_outcomes(links: DataFrame, positions: DataFrame) -> DataFrame:

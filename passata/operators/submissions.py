@@ -26,7 +26,7 @@ def requested_sightings(pages: DataFrame, forms: FormSet, rule: paging.PagingRul
     Listings of other forms are dropped before any body is parsed. The rest are parsed once: the
     narrow entries are written, and both the cutoff and the sightings come from that copy.
     """
-    listings = having_key(pages, forms.filter(pages, "requested_form_id"), "listing_id")
+    listings = _whole_listings(pages, forms)
     entries = materialize(
         page_entries(delivered_once(listings), rule.fallback_envelopes).select(
             *SIGHTING_ORDER, *HEADER_COLUMNS, "requested_form_id", "failed", "is_sighting", "is_matching", "has_status"
@@ -95,6 +95,18 @@ def first_of_each_form(sightings: DataFrame, count: int) -> DataFrame:
     return top_per_key(sightings, ["form_id"], SIGHTING_ORDER, count, "form_rank")
 
 
+def _whole_listings(pages: DataFrame, forms: FormSet) -> DataFrame:
+    """The pages that ask for the forms, and any others that the end of their listings depends on.
+
+    A listing asks for one form, so a filter in the scan normally does it. The join, which may
+    shuffle bodies, is only for listings whose pages disagree about that form.
+    """
+    requested = forms.filter(pages, "requested_form_id")
+    disagree = F.min("requested_form_id") < F.max("requested_form_id")
+    mixed = pages.groupBy("listing_id").agg(disagree.alias("disagree")).where("disagree")
+    return requested if mixed.isEmpty() else requested.unionByName(having_key(pages, mixed, "listing_id", unique=True))
+
+
 def _winning_headers(sightings: DataFrame, order: Sequence[str], *aggregates: Column) -> DataFrame:
     grouped = sightings.groupBy("submission_id").agg(
         greatest_row(order, _HEADER_VALUES).alias("winner"), F.count("*").alias("sighting_count"), *aggregates

@@ -1,6 +1,8 @@
 """Loaders that upsert landed headers and responses into staging.
 
 They differ only in how they pick their batch; :mod:`passata.plans.merge_batch` does the rest.
+Those that start from the latest staged header publish all their tables at once, because headers
+published alone would move that start past responses which were never loaded.
 """
 
 import contextlib
@@ -110,12 +112,12 @@ def intake_run_metrics(spark: SparkSession, input_dir: str, output_dir: str | No
     return state.select("run_id", "process_name", "status", *RUN_COUNTERS)
 
 
-class Stopped(BaseException):
+class _Stopped(BaseException):
     """Ends a load the way a kill does: no error handler gets to record it."""
 
 
-def stop() -> None:
-    raise Stopped
+def _stop() -> None:
+    raise _Stopped
 
 
 def intake_load_restart(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,8 +127,8 @@ def intake_load_restart(spark: SparkSession, input_dir: str, output_dir: str | N
     number of responses and what the second run did to it.
     """
     stopped = Warehouse(spark, input_dir, output_dir)
-    with contextlib.suppress(Stopped):
-        load_from_watermark(stopped, INTAKE_PROCESS, replace(INTAKE_SETTINGS, after_headers=stop))
+    with contextlib.suppress(_Stopped):
+        load_from_watermark(stopped, INTAKE_PROCESS, replace(INTAKE_SETTINGS, after_headers=_stop))
     load = load_from_watermark(Warehouse(spark, input_dir, stopped.output_dir), INTAKE_PROCESS, INTAKE_SETTINGS)
     sizes = load.responses.table.groupBy("submission_id").count()
     return load.headers.table.join(sizes, "submission_id", "left").select(
@@ -190,7 +192,7 @@ def per_form_watermark_load(
     """Load each form from its own high-water mark, so that a busy form cannot hide a quiet one."""
     tables = Warehouse(spark, input_dir, output_dir)
     run = Run(tables, "per_form_watermark_load")
-    with recording(tables, run):
+    with recording(tables, run), tables.atomically():
         forms = chosen_forms(tables, form_ids=form_ids)
         starts = watermarks.form_starts(forms.filter(tables.read("staged_submissions")), forms.rows, lookback)
         starts = materialize(starts.select("form_id", "created_after"))
@@ -210,7 +212,7 @@ def _load_all_listed(
 ) -> Load:
     """Load whatever the forms' pages list, other forms included, and trust the list's form first."""
     run = Run(tables, process)
-    with recording(tables, run):
+    with recording(tables, run), tables.atomically():
         sightings = submissions.requested_sightings(
             tables.read("submission_pages"), chosen_forms(tables, form_ids=form_ids), paging.DATA_UNTIL_SHORT_PAGE
         )

@@ -39,6 +39,7 @@ class MergeSettings:
     skip_formless: bool = True
     # Load only so many submissions, those sighted first, as a trial.
     limit: int | None = None
+    # Called once the headers are written and before any response is.
     after_headers: Callable[[], object] | None = None
     post_load: PostLoad | None = None
 
@@ -65,7 +66,9 @@ def merge_batch(
 ) -> Load:
     """Upsert the last sighting of each id, if it is ``wanted``, and then its detail's responses.
 
-    Every step overwrites by key, so repeating the batch after a stop at any point is safe.
+    Headers are published first; responses and the post-load step's tables follow together. Every
+    step overwrites by key, so repeating the batch after a stop is safe. A loader that picks its batch
+    by the staged headers would not repeat it, and has to call this within ``tables.atomically()``.
     """
     spark = tables.spark
     seen = materialize(submissions.last_seen(sightings))
@@ -90,15 +93,16 @@ def merge_batch(
 
     latest_detailed = _check_responses(run, landed)
     loaded = landed.where("is_loaded").select(*RESPONSE_COLUMNS)
-    responses, _ = concurrently(
-        spark,
-        lambda: _merge_responses(tables, run, loaded),
-        lambda: _report_overlong(tables, run, loaded, settings.length_limits),
-    )
-    if settings.post_load:
-        # A response that moved to another submission has changed its former one too.
-        changed = batch.select("submission_id").union(responses.replaced.select("submission_id"))
-        settings.post_load(tables, changed.distinct())
+    with tables.atomically():
+        responses, _ = concurrently(
+            spark,
+            lambda: _merge_responses(tables, run, loaded),
+            lambda: _report_overlong(tables, run, loaded, settings.length_limits),
+        )
+        if settings.post_load:
+            # A response that moved to another submission has changed its former one too.
+            changed = batch.select("submission_id").union(responses.replaced.select("submission_id"))
+            settings.post_load(tables, changed.distinct())
     times = [collected_instant(moment) for moment in (latest_listed, latest_detailed) if moment]
     return Load(run, headers, responses, landed, max(times, default=None))
 

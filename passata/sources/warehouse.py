@@ -45,7 +45,9 @@ class Warehouse:
         self._trial_name = f"trial-{uuid.uuid4().hex}"
         self._version, self._latest = self._read_latest_snapshot() if output_dir else (0, {})
         self._published = dict(self._latest)
-        self._pending: dict[str, dict] | None = None
+        # What this job sees: the published tables plus the writes of an atomic block in progress.
+        self._tables = dict(self._published)
+        self._in_block = False
         self._lock = threading.Lock()
 
     @cached_property
@@ -56,12 +58,12 @@ class Warehouse:
         return f"{self.input_dir}/{table}.parquet"
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """The table as last published. One that no job has written yet is empty, shaped ``like``."""
+        """The table as this job sees it. One that no job has written yet is empty, shaped ``like``."""
         return self.scan(table, self.paths(table), like)
 
     def paths(self, table: str) -> list[str]:
-        if table in self._published:
-            return self._published[table]["paths"]
+        if table in self._tables:
+            return self._tables[table]["paths"]
         given = self.input_path(table)
         if table in SOURCE_TABLES or (table in MAINTAINED_TABLES and self.files.exists(given)):
             return [given]
@@ -90,7 +92,8 @@ class Warehouse:
         folder = self.new_path(table)
         rows.write.parquet(folder)
         schema = TABLES.get(table) or _ddl(rows if like is None else like)
-        self._publish({table: {"schema": schema, "paths": [*keep, folder]}})
+        with self._lock, self.atomically():
+            self._tables[table] = {"schema": schema, "paths": [*keep, folder]}
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -101,16 +104,16 @@ class Warehouse:
 
     @contextmanager
     def atomically(self) -> Iterator[None]:
-        """Publish the block's writes, at most one per table, together; or none if it fails."""
-        if self._pending is not None:
+        """Publish the block's writes together when the outermost block ends; none if it fails."""
+        if self._in_block:
             yield
             return
-        changes = self._pending = {}
+        self._in_block = True
         try:
             yield
+            self._publish()
         finally:
-            self._pending = None
-        self._publish(changes)
+            self._in_block, self._tables = False, dict(self._published)
 
     def publish_together(self, *writes: Callable[[], Any]) -> list[Any]:
         """Run writes to different tables side by side and atomically, and return their results."""
@@ -120,8 +123,8 @@ class Warehouse:
     def _schema(self, table: str, like: DataFrame | None) -> str:
         if table in TABLES:
             return TABLES[table]
-        if table in self._published:
-            return self._published[table]["schema"]
+        if table in self._tables:
+            return self._tables[table]["schema"]
         if like is None:
             raise JobError(f"no job has written the table {table} to {self.output_dir}")
         return _ddl(like)
@@ -134,27 +137,20 @@ class Warehouse:
         version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
         return version, json.loads(self.files.read_text(self._snapshot_path(version))) if version else {}
 
-    def _publish(self, changes: dict[str, dict]) -> None:
-        with self._lock:
-            if self._pending is None:
-                self._write_snapshot(changes)
-            elif repeated := self._pending.keys() & changes.keys():
-                raise ValueError(f"{sorted(repeated)} written twice in one atomic block")
-            else:
-                self._pending.update(changes)
-
-    def _write_snapshot(self, changes: dict[str, dict]) -> None:
+    def _publish(self) -> None:
+        changes = {table: entry for table, entry in self._tables.items() if entry != self._published.get(table)}
         while True:
             if clashes := [table for table in changes if self._latest.get(table) != self._published.get(table)]:
                 raise ConcurrentWriteError(f"another job has changed {', '.join(clashes)}; run this one again")
-            snapshot = {**self._latest, **changes}
+            version, snapshot = self._version + 1, {**self._latest, **changes}
             draft = f"{self.output_dir}/_snapshots/{uuid.uuid4().hex}.draft"
             self.files.create_text(draft, json.dumps(snapshot, indent=1))
-            if self.files.rename_if_absent(draft, self._snapshot_path(self._version + 1)):
-                self._version, self._latest = self._version + 1, snapshot
-                self._published.update(changes)
+            if self.files.rename_if_absent(draft, self._snapshot_path(version)):
+                self._version, self._latest, self._published = version, snapshot, dict(self._tables)
                 return
             self._version, self._latest = self._read_latest_snapshot()
+            if self._version < version:
+                raise JobError(f"cannot rename {draft}")
 
 
 def _ddl(rows: DataFrame) -> str:

@@ -143,8 +143,8 @@ class _Maker(random.Random):
                 [{"items": entries}, {"items": [], "submissions": entries}, {"data": None, "items": entries}, {}],
             )
             if self.random() < 0.95:
-                page = {"listing_id": listing_id, "page_no": page_no, "requested_form_id": form}
-                yield {**page, **self.answer(payload, 0.04)}
+                page = {"listing_id": listing_id, "page_no": page_no}
+                yield {**page, "requested_form_id": self.mostly(form, FORMS, 0.05), **self.answer(payload, 0.04)}
 
     def submission_of(self, form, same):
         return self.choice([number for number in range(150) if (FORMS[number % 10] == form) == same])

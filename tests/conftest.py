@@ -11,7 +11,7 @@ from tests.support import Dataset
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="awkward-1,sf0.01",
+        default="awkward-1",
         help="folders under TEST_DATA_DIR to check the jobs on; awkward-N builds odd rows from seed N",
     )
 
@@ -51,6 +51,12 @@ def small():
     return Dataset(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def history():
+    """A given dataset with enough rows to learn from."""
+    return Dataset(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     """An empty input folder for a test to land its own rows in."""

@@ -1,11 +1,12 @@
 """Loaders on a new installation, on empty batches, after failures and when run again."""
 
 import json
+from unittest.mock import patch
 
 import pytest
 
 from passata.errors import MissingKeyError, NoActiveFormsError
-from passata.plans import drum_loaders, loaders
+from passata.plans import drum_loaders, loaders, merge_batch
 from passata.plans.fact_tables import refresh_all_facts
 from passata.plans.nightly import daily_factory_run
 from passata.sources.warehouse import Warehouse
@@ -127,6 +128,16 @@ def test_drum_headers_and_responses_change_together_or_not_at_all(spark, landing
     assert (table("staged_submissions"), table("staged_responses"), control()) == ([], [], [("FAILED", None)])
 
 
+@pytest.mark.parametrize("job", [loaders.global_watermark_load, loaders.per_form_watermark_load])
+def test_a_failure_does_not_move_a_high_water_mark_past_unloaded_responses(spark, landing, output, table, job):
+    land_three(landing, INTAKE_FORM)
+    with patch.object(merge_batch, "winning_responses", side_effect=OSError("disk full")), pytest.raises(OSError):
+        job(spark, landing.folder, output)
+    job(spark, landing.folder, output)
+    assert sorted(row["response_id"] for row in table("staged_responses")) == [10, 11, 30]
+    assert len(table("intake_facts")) == 3
+
+
 def test_a_response_that_moves_refreshes_the_facts_of_both_submissions(spark, landing, output, table):
     land_three(landing, INTAKE_FORM)
     loaders.intake_incremental_load(spark, landing.folder, output, post_load=refresh_all_facts)

@@ -8,7 +8,8 @@ from tests.support import assert_rows
 
 
 @pytest.mark.parametrize("name", sql_definitions())
-def test_job_matches_its_definition(spark, data, name):
-    result, expected = all_jobs()[name](spark, data.folder), data.query(sql_definitions()[name])
-    assert all(list(row) == result.columns for row in expected[:1])
-    assert_rows(result, expected)
+def test_job_matches_its_definition(spark, data, history, name):
+    for tables in (data, history):
+        result, expected = all_jobs()[name](spark, tables.folder), tables.query(sql_definitions()[name])
+        assert all(list(row) == result.columns for row in expected[:1])
+        assert_rows(result, expected)
