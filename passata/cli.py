@@ -67,6 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         spark = build_session(master)
+        if not output_dir:
+            log.warning("no --output: this is a trial, and no later job will see what it writes")
         result = all_jobs()[name](spark, input_dir, output_dir, **options)
         if table:
             result = Warehouse(spark, input_dir, output_dir).replace(f"results/{table}", result)

@@ -27,6 +27,7 @@ class FileSystem:
         return location.getFileSystem(self._conf), location
 
     def absolute(self, path: str) -> str:
+        """The path with its scheme and host, in the form that :func:`decode_uri` gives."""
         system, location = self._locate(path)
         return decode_uri(system.makeQualified(location).toUri().toString())
 
@@ -53,6 +54,7 @@ class FileSystem:
             stream.write(text.encode())
 
     def rename_if_absent(self, source: str, target: str) -> bool:
+        """Rename a file unless the target exists, and tell whether that happened."""
         system, location = self._locate(target)
         return not system.exists(location) and system.rename(self._path(source), location)
 

@@ -27,6 +27,7 @@ _ALERT_LIMITS = (
 
 
 def number_style(metric: Column | str) -> Column:
+    """The style in which a metric's figures are printed, by the words in its name."""
     name = F.lower(metric)
     styles = (F.when(name.rlike("|".join(map(re.escape, words))), style) for words, style in _STYLE_WORDS)
     return F.coalesce(*styles, F.lit(_DEFAULT_STYLE))

@@ -64,6 +64,7 @@ def is_string(value: Column | str) -> Column:
 
 
 def is_container(value: Column) -> Column:
+    """Whether a value is a JSON array or object."""
     return F.schema_of_variant(value).rlike("^(?:ARRAY|OBJECT)")
 
 

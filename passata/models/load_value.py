@@ -23,6 +23,8 @@ _MIN_REGRESSION_ROWS = 20
 
 @dataclass(frozen=True)
 class LoadValueModel:
+    """The training medians that stand in for missing inputs, and one weight per feature."""
+
     medians: dict[str, float]
     weights: tuple[float, ...]
     intercept: float

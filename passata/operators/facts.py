@@ -88,6 +88,7 @@ def shift_facts(headers: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def daily_shift_totals(reports: DataFrame) -> DataFrame:
+    """The number of dated shift reports and their amounts per day."""
     return (
         reports.where(F.col("report_date").isNotNull())
         .groupBy("report_date")

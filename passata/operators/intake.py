@@ -46,6 +46,7 @@ def exception_reason() -> Column:
 
 
 def percentage(part: Column, whole: Column) -> Column:
+    """Null unless the whole is positive."""
     return F.when(whole > 0, part * 100 / whole)
 
 
@@ -87,6 +88,7 @@ def _aggregates() -> dict[str, Column]:
 
 
 def daily_measures(loads: DataFrame, *names: str) -> DataFrame:
+    """The named :func:`measures` for every day that has a load."""
     return dated(loads).groupBy("report_date").agg(*measures(*names))
 
 

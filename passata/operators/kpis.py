@@ -66,6 +66,7 @@ def period_starts(day: Column, year_start_month: int = 1) -> dict[str, Column]:
 
 
 def intake_days(loads: DataFrame, amount_type: str = "double") -> DataFrame:
+    """Daily totals of delivered loads, summed as ``amount_type``."""
     amounts = {"net": NET, "rotten": ROTTEN, "value": VALUE, "brix": BRIX}
     return loads.groupBy(F.col("intake_date").alias("day")).agg(
         F.count("*").alias("loads"),
@@ -75,6 +76,7 @@ def intake_days(loads: DataFrame, amount_type: str = "double") -> DataFrame:
 
 
 def drum_days(drums: DataFrame, amount_type: str = "double") -> DataFrame:
+    """Daily totals of filled drums, summed as ``amount_type``."""
     return drums.groupBy(F.col("start_date").alias("day")).agg(
         F.count("*").alias("drums"), F.sum(F.col("content_weight").try_cast(amount_type)).alias("paste")
     )
@@ -154,7 +156,8 @@ def report_lines(cells: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     lines = F.array(*(F.struct(*map(F.lit, (line_no, *line))) for line_no, line in enumerate(layout, start=1)))
     frame = single_row(cells.sparkSession, lines=lines).select(F.inline("lines"))
     figures = cells.groupBy("row_no").agg(*_per_period("cell_text", "text"), *_per_period("alert_class", "alert"))
-    return frame.toDF("line_no", "line_type", "line_text", "row_no").join(figures, "row_no", "left").orderBy("line_no")
+    filled = frame.toDF("line_no", "line_type", "line_text", "row_no").join(figures, "row_no", "left")
+    return filled.drop("row_no").orderBy("line_no")
 
 
 def _per_period(column: str, suffix: str) -> list[Column]:

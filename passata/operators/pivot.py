@@ -59,14 +59,17 @@ def labels_of(fields: Sequence[Field]) -> list[str]:
 
 
 def text(answer: Column) -> Column:
+    """The trimmed text, null if blank."""
     return trim_to_null(answer["value_text"])
 
 
 def time(answer: Column) -> Column:
+    """The text as a time of day."""
     return parsing.parse_time(answer["value_text"])
 
 
 def date(patterns: Sequence[str]) -> Reader:
+    """A reader of the text as a date, by the first of the patterns that fits."""
     return lambda answer: parsing.parse_date(answer["value_text"], patterns)
 
 

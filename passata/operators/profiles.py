@@ -58,6 +58,7 @@ def payload_structure(details: DataFrame) -> DataFrame:
 
 
 def label_counts(responses: DataFrame) -> DataFrame:
+    """Rows, rows inside repeat groups and submissions per form and trimmed label."""
     return _by_field(responses).agg(
         F.count("*").alias("response_count"),
         F.count("multi_key").alias("grouped_count"),

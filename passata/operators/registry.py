@@ -28,6 +28,7 @@ class FormSet:
 
     @classmethod
     def of(cls, rows: DataFrame, max_listed: int = MAX_LISTED_FORMS) -> Self:
+        """The forms of some registry rows, listed if there are at most ``max_listed`` rows."""
         found = rows.select("form_id").take(max_listed + 1)
         return cls(rows, sorted({row.form_id for row in found}) if len(found) <= max_listed else None)
 

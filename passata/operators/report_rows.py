@@ -27,6 +27,7 @@ def cells(rows: DataFrame) -> DataFrame:
 
 
 def formatted_cells(rows: DataFrame) -> DataFrame:
+    """Every cell of every row that is no spacer, as text in its metric's number style."""
     styled = without_spacers(rows).withColumn("number_style", number_style("metric"))
     text = format_cell(F.col("cell"), F.col("metric_value"), F.col("number_style"))
     return cells(styled).select(*_CELL_KEY, "section_name", "metric", "number_style", text.alias("cell_text"))

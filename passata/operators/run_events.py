@@ -64,11 +64,13 @@ def combine_progress(progress: DataFrame) -> DataFrame:
 
 
 def successes_of(events: DataFrame) -> DataFrame:
+    """The process and time of each successful finish."""
     succeeded = events.where(F.col("status") == SUCCESS)
     return succeeded.select("process_name", F.col("event_at_utc").alias("succeeded_at_utc"))
 
 
 def latest_successes(successes: DataFrame) -> DataFrame:
+    """Each process's latest success among rows of :func:`successes_of`."""
     return successes.groupBy("process_name").agg(F.max("succeeded_at_utc").alias("succeeded_at_utc"))
 
 

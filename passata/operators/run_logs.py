@@ -35,6 +35,7 @@ _LOG_TIME = rf"^(\d+/\d+/\d+){SPACE}++((?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)(?:\
 
 
 def log_files(files: DataFrame) -> DataFrame:
+    """The files whose path ends in ``.log``, in any case."""
     return files.where(F.col("file_path").rlike(r"(?i)\.log\z"))
 
 

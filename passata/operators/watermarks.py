@@ -35,6 +35,7 @@ class Increment:
     # Ignore listings that began before this, so that a nightly load need not parse years of pages.
     listed_since: datetime | None = None
     # Keep the watermark at the oldest submission whose detail failed, so the next load tries it again.
+    # A detail that never arrives holds it for good; one load without this option moves on.
     hold_for_retries: bool = False
 
 
@@ -76,7 +77,10 @@ def record_outcomes(control: DataFrame, outcomes: DataFrame) -> DataFrame:
         "last_message": (reported, shorten("message", CONTROL_MESSAGE_LENGTH)),
         "updated_at_utc": (reported, now),
     }
-    return control.join(outcomes, "process_name", "full").select(
+    # A full join would do, but Spark plans it as a nested loop when the outcome's name is a literal.
+    stacked = control.unionByName(outcomes, allowMissingColumns=True)
+    paired = stacked.groupBy("process_name").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
+    return paired.select(
         "process_name",
         *(F.when(applies, value).otherwise(F.col(name)).alias(name) for name, (applies, value) in updates.items()),
     )

@@ -105,7 +105,11 @@ def overlap_coverage(
 def daily_catch_up_runs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, overlap: timedelta = OVERLAP
 ) -> DataFrame:
-    """Work through a backlog of pages as one run per day would, and write each final watermark."""
+    """Work through a backlog of pages as one run per day would, and write each final watermark.
+
+    Returns what each run takes and misses. Like ``watermark_advance`` this stages nothing itself, so
+    give it an output folder only once the backlog has been merged.
+    """
     tables = Warehouse(spark, input_dir, output_dir)
     starts, requested = _starts_and_pages(tables, overlap)
     daily = materialize(watermarks.daily_sightings(pages.page_entries(requested), starts))

@@ -113,6 +113,7 @@ def reload_responses(tables: Warehouse, sound: DataFrame) -> Merged:
 
 
 def upsert_wide_headers(tables: Warehouse, sound: DataFrame) -> Merged:
+    """Upsert every header column, and the raw payload, of written, sound details."""
     source = with_load_time(sound.select(*WIDE_HEADER_COLUMNS))
     return upsert_into(tables, "staged_submissions", source, ["submission_id"]).report()
 

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passata.concurrency import concurrently
 from passata.operators import efficiency, facts, kpis, report_rows
 from passata.operators.evaluation import single_row
 from passata.operators.kpis import FACTORY_METRICS
@@ -24,21 +23,21 @@ _HEADER_DATES = {
 
 def write_factory_report(tables: Warehouse, report_date: date | None = None, year_start_month: int = 1) -> DataFrame:
     """Write the header, the cells and the ordered lines of the report, by default yesterday's."""
-    day = resolve_report_date(report_date)
-    totals = kpis.period_totals(_factory_days(tables, kpis.EXACT), day, year_start_month)
-    cells = kpis.with_display(kpis.metric_cells(totals, FACTORY_METRICS)).select(
-        "row_no", "period_name", "section_name", "metric", "period_start", "metric_value", "cell_text", "alert_class"
-    )
-    starts = kpis.period_starts(F.lit(day), year_start_month)
-    header = single_row(tables.spark, **{_HEADER_DATES[name]: start.cast("string") for name, start in starts.items()})
+    header, cells = _header_and_cells(tables, resolve_report_date(report_date), year_start_month)
     with tables.atomically():
-        cells, _ = concurrently(
-            tables.spark,
-            lambda: tables.replace("factory_report_cells", cells),
+        _, written_cells = tables.publish_together(
             lambda: tables.replace("factory_report_header", header),
+            lambda: tables.replace("factory_report_cells", cells),
         )
-        tables.replace("factory_report_lines", kpis.report_lines(cells, FACTORY_METRICS))
-    return cells
+        tables.replace("factory_report_lines", kpis.report_lines(written_cells, FACTORY_METRICS))
+    return written_cells
+
+
+def read_factory_report(tables: Warehouse) -> dict[str, DataFrame]:
+    """The last report's ``header``, ``cells`` and ``lines``; empty, with their columns, before the first."""
+    header, cells = _header_and_cells(tables, resolve_report_date(None), year_start_month=1)
+    shapes = {"header": header, "cells": cells, "lines": kpis.report_lines(cells, FACTORY_METRICS)}
+    return {part: tables.read(f"factory_report_{part}", like=shape) for part, shape in shapes.items()}
 
 
 def factory_kpi_report(
@@ -113,6 +112,16 @@ def report_section_layout(spark: SparkSession, input_dir: str, output_dir: str |
     return lines.select("report_id", "line_no", "line_type", "line_text", "row_no")
 
 
+def _header_and_cells(tables: Warehouse, day: date, year_start_month: int) -> tuple[DataFrame, DataFrame]:
+    starts = kpis.period_starts(F.lit(day), year_start_month)
+    header = single_row(tables.spark, **{_HEADER_DATES[name]: start.cast("string") for name, start in starts.items()})
+    totals = kpis.period_totals(_factory_days(tables, kpis.EXACT), day, year_start_month)
+    cells = kpis.with_display(kpis.metric_cells(totals, FACTORY_METRICS)).select(
+        "row_no", "period_name", "section_name", "metric", "period_start", "metric_value", "cell_text", "alert_class"
+    )
+    return header, cells
+
+
 def _factory_days(tables: Warehouse, amount_type: str = "double") -> DataFrame:
     return kpis.combine_days(
         kpis.intake_days(tables.read("intake_facts"), amount_type),

@@ -57,6 +57,7 @@ class Load:
     latest_created_at: datetime | None
 
     def earliest_without_detail(self) -> datetime | None:
+        """The earliest creation time among the batch's submissions that had no usable detail."""
         waiting = lacking_key(self.headers.changes, self.landed, "submission_id")
         return collected_instant(submissions.with_real_id(waiting).agg(F.min("created_at_utc")).first()[0])
 

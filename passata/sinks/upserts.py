@@ -51,6 +51,7 @@ class Merged:
         return Counter(dict(self.changes.groupBy(ACTION).count().collect()))
 
     def report(self) -> "Merged":
+        """Log the counts of inserts and updates."""
         log.info("%s: inserted=%d, updated=%d", self.name, self.counts[INSERT], self.counts[UPDATE])
         return self
 

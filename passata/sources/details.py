@@ -23,6 +23,7 @@ _WIDE_HEADER_KEYS = f"{HEADER_KEYS}, client_guid: string, revised_at: string, de
 
 
 def delivered_once(fetches: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a fetch."""
     return fetches.dropDuplicates(["fetch_id"])
 
 
@@ -44,6 +45,7 @@ def parse_fetches(details: DataFrame) -> DataFrame:
 
 
 def usable_fetches(details: DataFrame) -> DataFrame:
+    """The usable fetches, parsed; repeated deliveries stay."""
     return parse_fetches(details.where(F.col("http_status") == HTTP_OK)).where("is_usable")
 
 

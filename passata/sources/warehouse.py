@@ -62,6 +62,7 @@ class Warehouse:
         return self.scan(table, self.paths(table), like)
 
     def paths(self, table: str) -> list[str]:
+        """The files and folders that a table consists of."""
         if table in self._tables:
             return self._tables[table]["paths"]
         given = self.input_path(table)

@@ -9,6 +9,7 @@ import pytest
 
 from passata.cli import build_parser, main
 from passata.errors import JobError
+from passata.jobs import all_jobs
 from passata.plans import maintenance
 from passata.plans.fact_tables import refresh_all_facts
 from passata.sources.warehouse import Warehouse
@@ -28,6 +29,11 @@ def test_options_take_the_types_of_the_job_parameters():
     assert options_of("daily_intake_report --report-date 2026-03-01")["report_date"] == date(2026, 3, 1)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_report_is_for_yesterday_by_default(spark, small, output):
     days = {datetime.now(UTC).date()}
     assert main(["daily_intake_report", "--input", small.folder, "--output", output, "--save-as", "day"]) == 0

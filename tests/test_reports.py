@@ -166,15 +166,20 @@ def test_kpi_period_matrix(spark, data, day, month):
 
 def test_factory_kpi_report(spark, data, output):
     assert_rows(manager_reports.factory_kpi_report(spark, data.folder, output), factory_cells(data, DAY))
-    tables = Warehouse(spark, data.folder, output)
-    (header,) = rows_of(tables.read("factory_report_header"))
+    report = manager_reports.read_factory_report(Warehouse(spark, data.folder, output))
+    (header,), lines = rows_of(report["header"]), rows_of(report["lines"])
     assert list(header.values()) == ["2026-03-14", "2026-03-09", "2026-03-01", "2026-01-01"]
-    lines = rows_of(tables.read("factory_report_lines"))
     assert [line["line_no"] for line in lines] == list(range(1, 13))
     headings = {line["line_no"]: line["line_text"] for line in lines if line["line_type"] == "heading"}
     assert headings == {1: "Intake", 7: "Production", 11: "Losses"}
 
 
+def test_a_report_that_was_never_written_reads_as_empty_results(spark, landing):
+    report = manager_reports.read_factory_report(Warehouse(spark, landing.folder))
+    shapes = {part: (rows.count(), len(rows.columns)) for part, rows in report.items()}
+    assert shapes == {"header": (0, 4), "cells": (0, 8), "lines": (0, 11)}
+
+
 def test_the_report_is_exact_at_halves_and_at_limits(spark, landing):
     load = {"submission_id": 1, "intake_date": DAY}
     landing.land(

@@ -14,7 +14,7 @@ from passata.operators.dedupe import keep_greatest
 from passata.operators.joins import having_key, lookup
 from passata.operators.registry import FormSet
 from passata.operators.sequences import OrderedGroups
-from passata.plans import facts, landing, manager_reports
+from passata.plans import facts, landing, manager_reports, nightly
 from passata.scratch import materialize
 from passata.sources import details
 from passata.sources.warehouse import Warehouse
@@ -127,6 +127,19 @@ def test_each_body_is_parsed_once(spark, small, job):
     assert len(re.findall(r"parseJson\(concat\(\[, (?:CASE WHEN \(http_status|body)", plan)) == 1
 
 
+def test_no_step_of_the_nightly_run_compares_all_pairs_or_calls_python(spark, small, monkeypatch):
+    plans, writer = [], type(spark.range(1)).write
+
+    def recording_writer(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return writer.fget(frame)
+
+    monkeypatch.setattr(type(spark.range(1)), "write", property(recording_writer))
+    plans.append(plan_of(nightly.daily_factory_run(spark, small.folder, refresh_facts=True)))
+    assert len(plans) > 30
+    assert re.findall(r"NestedLoopJoin|CartesianProduct|EvalPython", "".join(plans)) == []
+
+
 def test_flattening_stays_below_the_size_that_the_jvm_compiles(spark, small):
     current = details.current_details(Warehouse(spark, small.folder).read("submission_details"))
     flattened = responses.lenient_responses(current, responses.SHIFT_RULES).select(*responses.RESPONSE_COLUMNS)
