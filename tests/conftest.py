@@ -40,9 +40,14 @@ def spark(tmp_path_factory):
 def data(request, spark, tmp_path_factory):
     """Each dataset named by ``--datasets``."""
     kind, _, seed = request.param.partition("-")
-    if kind == "awkward":
-        return Dataset(tmp_path_factory.mktemp("awkward")).land(**awkward_tables(int(seed)))
-    return Dataset(Path(os.environ["TEST_DATA_DIR"], request.param))
+    if kind != "awkward":
+        return Dataset(Path(os.environ["TEST_DATA_DIR"], request.param))
+    dataset, tables = Dataset(tmp_path_factory.mktemp("awkward")), awkward_tables(int(seed))
+    # With a few rows in files of their own, a merge rewrites some files and must keep the others.
+    for name in ("staged_submissions", "staged_responses", "staged_drums", "intake_facts"):
+        for _ in range(9):
+            dataset.land(**{name: [tables[name].pop()]})
+    return dataset.land(**tables)
 
 
 @pytest.fixture(scope="session")
