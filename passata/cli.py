@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime, timedelta
 from types import NoneType, UnionType
 
@@ -13,6 +13,7 @@ from passata.jobs import all_jobs
 from passata.plans.fact_tables import POST_LOAD_STEPS, PostLoad
 from passata.session import build_session
 from passata.sources.warehouse import Warehouse
+from passata.streaming.runner import Pace
 
 log = logging.getLogger("passata")
 
@@ -50,7 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="print so many result rows")
         command.add_argument("--save-as", metavar="TABLE", help="also keep the result as the table results/TABLE")
-        _add_job_options(command, job)
+        for parameter in _options_of(job):
+            _add_option(command, parameter)
     return parser
 
 
@@ -61,6 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     name, input_dir, output_dir, master, shown, table = (
         options.pop(key) for key in ("job", "input", "output", "master", "show", "save_as")
     )
+    if "poll_seconds" in options:
+        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
     if table and not output_dir:
         parser.error("--save-as needs --output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -83,16 +87,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.kind is not parameter.KEYWORD_ONLY:
-            continue
-        default = _SCHEDULER_DEFAULTS.get(name, parameter.default)
-        if default is parameter.empty:
-            presence = {"required": True}
-        else:
-            presence = {"default": default, "help": f"default: {getattr(default, '__name__', default)}"}
-        command.add_argument(f"--{name.replace('_', '-')}", **presence, **_option_type(parameter.annotation))
+def _options_of(job: Callable) -> Iterator[inspect.Parameter]:
+    for parameter in inspect.signature(job).parameters.values():
+        if parameter.annotation is Pace:
+            yield from inspect.signature(Pace).parameters.values()
+        elif parameter.kind is parameter.KEYWORD_ONLY:
+            yield parameter
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    default = _SCHEDULER_DEFAULTS.get(parameter.name, parameter.default)
+    if default is parameter.empty:
+        presence = {"required": True}
+    else:
+        presence = {"default": default, "help": f"default: {getattr(default, '__name__', default)}"}
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", **presence, **_option_type(parameter.annotation))
 
 
 def _option_type(annotation: object) -> dict:

@@ -35,6 +35,10 @@ _CLOCK_12 = _whole(rf"((?:1[0-2]|0?[1-9]):[0-5]?\d){SPACE}++([AaPp][Mm])")
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _DAY_AND_TIME = _whole(rf"({_ISO_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d++)?)(?:Z|[+-]\d\d:\d\d)?")
 
+# Nearly all values have these shapes, which can be cast as they are at a fraction of the cost.
+_USUAL_NUMBER = r"^-?\d{1,12}(?:\.\d{1,20})?\z"
+_USUAL_INSTANT = rf"^{_ISO_DAY}T\d\d:\d\d:\d\dZ\z"
+
 
 def without_commas(text: Column) -> Column:
     """Drop thousands separators, as the lenient loaders do before they read a number."""
@@ -52,7 +56,7 @@ def parse_decimal(text: Column) -> Column:
     digits = trim(text)
     size = F.abs(digits.try_cast("double"))
     # Converting a value such as 1e-99999999, or one of a million digits, exactly would stall the task.
-    manageable = F.when(size < 1e-7, "0").when(size < 1e13, digits)
+    manageable = F.when(text.rlike(_USUAL_NUMBER), text).when(size < 1e-7, "0").when(size < 1e13, digits)
     return F.when(text.rlike(_NUMBER), manageable.try_cast(DECIMAL))
 
 
@@ -92,4 +96,5 @@ def parse_instant(text: Column) -> Column:
     minutes = zone.substr(2, 2).try_cast("int") * 60 + zone.substr(5, 2).try_cast("int")
     east = F.when(minutes < 24 * 60, minutes * F.when(zone.startswith("-"), -1).otherwise(1))
     offset = F.when(zone.rlike(r"^[+-]\d\d:"), east).otherwise(0)
-    return as_if_utc.try_cast("timestamp") - F.make_dt_interval(mins=offset)
+    in_general = as_if_utc.try_cast("timestamp") - F.make_dt_interval(mins=offset)
+    return F.when(text.rlike(_USUAL_INSTANT), text.try_cast("timestamp")).otherwise(in_general)

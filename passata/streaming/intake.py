@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from passata.operators import intake
 from passata.sinks.upserts import upsert_into
 from passata.sources.warehouse import Warehouse
-from passata.streaming.runner import FILES_PER_BATCH, drain, read_stream, settle
+from passata.streaming.runner import CATCH_UP, Pace, Runner
 
 _TOTALS = (
     "total_loads_received",
@@ -18,17 +18,18 @@ _TOTALS = (
 
 
 def stream_daily_intake_totals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``daily_intake_totals`` current as loads arrive; a late load corrects its day, however old.
 
     The running sums live in the state store. That needs no watermark, as it holds one row per day.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    totals = intake.daily_measures(read_stream(tables, "intake_facts", files_per_batch), *_TOTALS)
+    runner = Runner(tables, "daily_intake_totals", pace)
+    totals = intake.daily_measures(runner.read("intake_facts"), *_TOTALS)
 
     def apply(changed_days: DataFrame) -> None:
-        upsert_into(tables, "daily_intake_totals", settle(tables, changed_days), ["report_date"])
+        upsert_into(tables, "daily_intake_totals", runner.settle(changed_days), ["report_date"])
 
-    drain(tables, "daily_intake_totals", totals, apply, output_mode="update")
+    runner.run(totals, apply, output_mode="update")
     return tables.read("daily_intake_totals", like=totals)

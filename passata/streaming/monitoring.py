@@ -11,32 +11,34 @@ from passata.plans.monitoring import STATUS_TABLE
 from passata.sinks.upserts import insert_missing, upsert_into
 from passata.sources import details
 from passata.sources.warehouse import Warehouse
-from passata.streaming.runner import FILES_PER_BATCH, drain, read_stream, settle
+from passata.streaming.runner import CATCH_UP, Pace, Runner
 
 
 def stream_run_status(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append one row to ``run_status`` for every log that lands, so no run is missed between checks."""
     tables = Warehouse(spark, input_dir, output_dir)
-    statuses = run_logs.run_statuses(read_stream(tables, "run_log_files", files_per_batch))
+    runner = Runner(tables, "run_status", pace)
+    statuses = run_logs.run_statuses(runner.read("run_log_files"))
 
     def apply(batch: DataFrame) -> None:
-        insert_missing(tables, STATUS_TABLE, settle(tables, batch), ["file_path"])
+        insert_missing(tables, STATUS_TABLE, runner.settle(batch), ["file_path"])
 
-    drain(tables, "run_status", statuses, apply)
+    runner.run(statuses, apply)
     return tables.read(STATUS_TABLE, like=statuses)
 
 
 def stream_open_runs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Follow run events and return the runs that started but never finished.
 
     ``run_progress`` keeps finished runs too, so that a start which arrives late cannot reopen one.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    events = read_stream(tables, "run_events", files_per_batch).select(
+    runner = Runner(tables, "open_runs", pace)
+    events = runner.read("run_events").select(
         "event_id", "run_id", "process_name", "event_at_utc", "status"
     )
 
@@ -47,7 +49,7 @@ def stream_open_runs(
         return tables.read("process_successes", like=run_events.successes_of(events))
 
     def apply(batch: DataFrame) -> None:
-        arrived = settle(tables, batch)
+        arrived = runner.settle(batch)
         runs = run_events.progress_of(arrived).unionByName(having_key(progress(), arrived, "run_id"))
         succeeded = run_events.successes_of(arrived).unionByName(successes())
         tables.publish_together(
@@ -55,7 +57,7 @@ def stream_open_runs(
             lambda: tables.replace("process_successes", run_events.latest_successes(succeeded)),
         )
 
-    drain(tables, "open_runs", events, apply)
+    runner.run(events, apply)
     return run_events.open_runs(progress(), successes())
 
 
@@ -65,7 +67,7 @@ def stream_fetch_failures(
     output_dir: str | None = None,
     *,
     max_lateness: timedelta | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep ``hourly_fetch_failures`` current, so an outage shows before the overlap has passed over it.
 
@@ -73,7 +75,8 @@ def stream_fetch_failures(
     and its state freed, once details that much newer have landed; without it no hour ever closes.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    fetches = details.with_fault(details.parse_fetches(read_stream(tables, "submission_details", files_per_batch)))
+    runner = Runner(tables, "fetch_failures", pace)
+    fetches = details.with_fault(details.parse_fetches(runner.read("submission_details")))
     if max_lateness is not None:
         fetches = fetches.withWatermark("fetched_at_utc", f"{int(max_lateness.total_seconds())} seconds")
     reason = F.col("reason")
@@ -86,7 +89,7 @@ def stream_fetch_failures(
     hours = counts.select(F.col("window.start").alias("hour_start"), *counts.columns[1:])
 
     def apply(changed_hours: DataFrame) -> None:
-        upsert_into(tables, "hourly_fetch_failures", settle(tables, changed_hours), ["hour_start"])
+        upsert_into(tables, "hourly_fetch_failures", runner.settle(changed_hours), ["hour_start"])
 
-    drain(tables, "fetch_failures", hours, apply, output_mode="update")
+    runner.run(hours, apply, output_mode="update")
     return tables.read("hourly_fetch_failures", like=hours)

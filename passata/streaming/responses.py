@@ -12,7 +12,7 @@ from passata.sinks.upserts import insert_missing, upsert_into
 from passata.sources import details
 from passata.sources.details import FETCH_COLUMNS, FETCH_ORDER
 from passata.sources.warehouse import Warehouse
-from passata.streaming.runner import FILES_PER_BATCH, drain, newer_than, read_stream, settle
+from passata.streaming.runner import CATCH_UP, Pace, Runner, newer_than
 
 _RESPONSE_VERSION = (*FETCH_ORDER, "response_ordinal")
 _ANSWER_COLUMNS = ("label", "value_text", *TYPED_COLUMNS, "multi_key")
@@ -21,14 +21,16 @@ _STORED_COLUMNS = (*_LIVE_COLUMNS, "fetched_at_utc", "response_ordinal")
 
 
 def stream_response_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``live_responses`` at the latest fetched version of every response.
 
     Fetches that are unusable or name no form go to ``skipped_fetches``. A bad response costs only itself.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    checked = details.with_fault(_parsed_fetches(tables, files_per_batch), check_responses=False)
+    runner = Runner(tables, "response_merge", pace)
+    fetches = details.parse_fetches(runner.read("submission_details"))
+    checked = details.with_fault(fetches, check_responses=False)
     is_skipped = F.col("reason").isNotNull()
     # A skipped fetch passes through the flattening as one row with its body, so one parse serves both tables.
     routed = checked.withColumns(
@@ -46,15 +48,15 @@ def stream_response_merge(
         upsert_into(tables, "live_responses", newer, ["response_id"])
 
     def apply(batch: DataFrame) -> None:
-        rows = settle(tables, batch)
+        rows = runner.settle(batch)
         tables.publish_together(lambda: merge(rows), lambda: _set_aside(tables, "skipped_fetches", rows))
 
-    drain(tables, "response_merge", stream, apply)
+    runner.run(stream, apply)
     return live().select(*_LIVE_COLUMNS)
 
 
 def stream_response_reload(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Replace a submission's rows in ``staged_responses`` whenever a newer sound detail lands.
 
@@ -62,33 +64,31 @@ def stream_response_reload(
     fetch cannot bring back removed answers. Fetches that are not sound go to ``quarantined_fetches``.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    stream = details.with_fault(_parsed_fetches(tables, files_per_batch)).select(*FETCH_COLUMNS, "form_id", "reason")
+    runner = Runner(tables, "response_reload", pace)
+    fetches = details.parse_fetches(runner.read("submission_details"))
+    stream = details.with_fault(fetches).select(*FETCH_COLUMNS, "form_id", "reason")
     version = ["submission_id", *FETCH_ORDER]
 
     def applied() -> DataFrame:
         return tables.read("applied_fetches", like=stream.select(version))
 
     def apply(batch: DataFrame) -> None:
-        fetches = settle(tables, batch)
-        latest = keep_greatest(fetches.where(F.col("reason").isNull()), ["submission_id"], FETCH_ORDER)
+        arrived = runner.settle(batch)
+        latest = keep_greatest(arrived.where(F.col("reason").isNull()), ["submission_id"], FETCH_ORDER)
         newer = newer_than(latest.withColumnRenamed("body", "raw_json"), applied(), "submission_id", FETCH_ORDER)
         tables.publish_together(
             lambda: reload_responses(tables, newer),
             lambda: upsert_into(tables, "applied_fetches", newer.select(version), ["submission_id"]),
-            lambda: _set_aside(tables, "quarantined_fetches", fetches),
+            lambda: _set_aside(tables, "quarantined_fetches", arrived),
         )
 
-    drain(tables, "response_reload", stream, apply)
+    runner.run(stream, apply)
     return lookup(tables.read("staged_responses"), applied(), ["submission_id"]).select(
         *("submission_id", "response_id", "response_ordinal", "form_id", "label"),
         *("value_text", "value_numeric", "multi_key", "fetch_id"),
     )
 
 
-def _parsed_fetches(tables: Warehouse, files_per_batch: int) -> DataFrame:
-    return details.parse_fetches(read_stream(tables, "submission_details", files_per_batch))
-
-
 def _set_aside(tables: Warehouse, table: str, rows: DataFrame) -> None:
     faulty = rows.where(F.col("reason").isNotNull()).select(*FETCH_COLUMNS, "reason")
     insert_missing(tables, table, details.delivered_once(faulty), ["fetch_id"])

@@ -7,6 +7,7 @@ turns Spark's at-least-once delivery of micro-batches into exactly-once results.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,47 +18,61 @@ from passata.scratch import materialize, short_lived_scratch
 from passata.sources.schemas import TABLES
 from passata.sources.warehouse import Warehouse
 
-# A backlog is worked off in micro-batches of at most this many files.
-FILES_PER_BATCH = 1000
-
-
-def read_stream(tables: Warehouse, table: str, files_per_batch: int) -> DataFrame:
-    """The files that land in an input table, in its declared schema."""
-    if not tables.files.exists(tables.input_path(table)):
-        raise JobError(f"{tables.input_path(table)} does not exist")
-    reader = tables.spark.readStream.schema(TABLES[table])
-    # A stream needs a folder or a pattern; the braces make a pattern that fits a single file too.
-    # By default Spark would skip files a week older than the newest one.
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(
-        f"{tables.input_dir}/{{{table}.parquet}}"
-    )
-
-
-def drain(
-    tables: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame], object], output_mode: str = "append"
-) -> None:
-    """Apply all that has landed since the stream of this name last ran, then stop."""
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        with short_lived_scratch(tables.spark):
-            apply(batch)
-
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{tables.output_dir}/_checkpoints/{name}")
-        .foreachBatch(apply_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def settle(tables: Warehouse, batch: DataFrame) -> DataFrame:
-    """Write a micro-batch once and read it in the job's own session, which adapts plans to skew."""
-    return materialize(batch, tables.spark)
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream works through the files that land."""
+
+    files_per_batch: int = 1000
+    # Keep running and look for new files this often. Without it a stream stops once it has caught up.
+    poll_seconds: int | None = None
+
+
+CATCH_UP = Pace()
+
+
+@dataclass(frozen=True)
+class Runner:
+    """One named stream. It resumes from its checkpoint in the output folder."""
+
+    tables: Warehouse
+    name: str
+    pace: Pace
+
+    def read(self, table: str) -> DataFrame:
+        """The files that land in an input table, in its declared schema."""
+        tables = self.tables
+        if not tables.files.exists(tables.input_path(table)):
+            raise JobError(f"{tables.input_path(table)} does not exist")
+        # By default Spark would skip files a week older than the newest one.
+        reader = tables.spark.readStream.options(maxFilesPerTrigger=self.pace.files_per_batch, maxFileAge="36500d")
+        # A stream needs a folder or a pattern; the braces make a pattern that fits a single file too.
+        return reader.schema(TABLES[table]).parquet(f"{tables.input_dir}/{{{table}.parquet}}")
+
+    def run(self, stream: DataFrame, apply: Callable[[DataFrame], object], output_mode: str = "append") -> None:
+        """Apply each micro-batch, until the stream has caught up or is stopped."""
+
+        def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+            with short_lived_scratch(self.tables.spark):
+                apply(batch)
+
+        seconds = self.pace.poll_seconds
+        trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{self.tables.output_dir}/_checkpoints/{self.name}")
+            .foreachBatch(apply_batch)
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def settle(self, batch: DataFrame) -> DataFrame:
+        """Write a micro-batch once and read it in the job's own session, which adapts plans to skew."""
+        return materialize(batch, self.tables.spark)
 
 
 def newer_than(rows: DataFrame, applied: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

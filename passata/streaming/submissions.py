@@ -15,20 +15,21 @@ from passata.sources import details, pages
 from passata.sources.pages import PAGE_KEY, SIGHTING_ORDER
 from passata.sources.schemas import HEADER_COLUMNS
 from passata.sources.warehouse import Warehouse
-from passata.streaming.runner import FILES_PER_BATCH, drain, newer_than, read_stream, settle
+from passata.streaming.runner import CATCH_UP, Pace, Runner, newer_than
 
 _PAIR_COLUMNS = (*PAGE_KEY, "fetch_id", "submission_id", "listed_at_utc", "fetched_at_utc", "response_count")
 
 
 def stream_submission_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``staged_submissions`` at each submission's last sighting, in whatever order pages land.
 
     ``applied_sightings`` remembers which sighting a header came from, so a late page cannot undo it.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    matching = pages.matching_sightings(read_stream(tables, "submission_pages", files_per_batch))
+    runner = Runner(tables, "submission_upsert", pace)
+    matching = pages.matching_sightings(runner.read("submission_pages"))
     stream = submissions.with_creation_time(submissions.with_id(matching)).select(*HEADER_COLUMNS, *SIGHTING_ORDER)
     version = ["submission_id", *SIGHTING_ORDER]
 
@@ -36,7 +37,7 @@ def stream_submission_upsert(
         return tables.read("applied_sightings", like=stream.select(version))
 
     def apply(batch: DataFrame) -> None:
-        last = settle(tables, submissions.last_sightings(batch))
+        last = runner.settle(submissions.last_sightings(batch))
         newer = newer_than(last, applied(), "submission_id", SIGHTING_ORDER)
         headers = with_load_time(newer.select(*HEADER_COLUMNS))
         tables.publish_together(
@@ -44,26 +45,27 @@ def stream_submission_upsert(
             lambda: upsert_into(tables, "applied_sightings", newer.select(version), ["submission_id"]),
         )
 
-    drain(tables, "submission_upsert", stream, apply)
+    runner.run(stream, apply)
     seen = applied().select("submission_id", F.col("fetched_at_utc").alias("last_seen_at"))
     return tables.read("staged_submissions").select(*HEADER_COLUMNS).join(seen, "submission_id", "left")
 
 
 def stream_new_submissions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each submission that is not staged to ``new_submissions``, once, when it is first seen."""
     tables = Warehouse(spark, input_dir, output_dir)
-    matching = pages.matching_sightings(read_stream(tables, "submission_pages", files_per_batch))
+    runner = Runner(tables, "new_submissions", pace)
+    matching = pages.matching_sightings(runner.read("submission_pages"))
     stream = submissions.with_real_id(matching).select(*HEADER_COLUMNS, *SIGHTING_ORDER)
     columns = [*HEADER_COLUMNS, *PAGE_KEY]
 
     def apply(batch: DataFrame) -> None:
-        first = settle(tables, keep_least(batch, ["submission_id"], SIGHTING_ORDER).select(columns))
+        first = runner.settle(keep_least(batch, ["submission_id"], SIGHTING_ORDER).select(columns))
         unstaged = absent_from(first, tables.read("staged_submissions"), "submission_id")
         insert_missing(tables, "new_submissions", unstaged, ["submission_id"])
 
-    drain(tables, "new_submissions", stream, apply)
+    runner.run(stream, apply)
     return tables.read("new_submissions", like=stream.select(columns))
 
 
@@ -73,7 +75,7 @@ def stream_list_detail_match(
     output_dir: str | None = None,
     *,
     max_delay: timedelta = timedelta(hours=6),
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append to ``list_detail_pairs`` each list row with the details fetched up to ``max_delay`` later.
 
@@ -81,16 +83,17 @@ def stream_list_detail_match(
     its new fetches with the earlier list rows, so each pair is found once, whichever side is late.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    matching = pages.matching_sightings(read_stream(tables, "submission_pages", files_per_batch))
+    runner = Runner(tables, "list_detail_match", pace)
+    matching = pages.matching_sightings(runner.read("submission_pages"))
     listed = submissions.with_real_id(matching).select(
         *PAGE_KEY, "submission_id", F.col("fetched_at_utc").alias("listed_at_utc")
     )
-    fetched = details.usable_fetches(read_stream(tables, "submission_details", files_per_batch)).select(
+    fetched = details.usable_fetches(runner.read("submission_details")).select(
         "fetch_id", "submission_id", "fetched_at_utc", details.response_count().alias("response_count")
     )
 
     def apply(batch: DataFrame) -> None:
-        rows, is_fetch = settle(tables, batch.distinct()), F.col("fetch_id").isNotNull()
+        rows, is_fetch = runner.settle(batch.distinct()), F.col("fetch_id").isNotNull()
         list_rows, fetches = rows.where(~is_fetch).select(listed.columns), rows.where(is_fetch).select(fetched.columns)
         old_listed, old_fetched = tables.read("seen_list_rows", like=listed), tables.read("seen_fetches", like=fetched)
         with tables.atomically():
@@ -103,7 +106,7 @@ def stream_list_detail_match(
             tables.append("list_detail_pairs", pairs.unionByName(_pairs(old_listed, new_fetched, max_delay)))
 
     stream = listed.unionByName(fetched, allowMissingColumns=True).select(*_PAIR_COLUMNS)
-    drain(tables, "list_detail_match", stream, apply)
+    runner.run(stream, apply)
     return tables.read("list_detail_pairs", like=stream)
 
 

@@ -38,7 +38,9 @@ class Dataset:
             folder = Path(self.folder, f"{table}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
             schema = to_arrow_schema(StructType.fromDDL(TABLES[table]))
-            pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must not see a file before it is complete.
+            pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_unfinished")
+            (folder / "_unfinished").rename(folder / f"{uuid.uuid4().hex}.parquet")
         self._rows.cache_clear()
         return self
 

@@ -48,6 +48,13 @@ def test_a_failed_job_gives_a_failing_exit_status(spark, landing, output, job):
     assert main([job, "--input", landing.folder, "--output", output]) == 1
 
 
+def test_a_stream_takes_its_pace_from_the_options(spark, small, landing, output):
+    for piece in range(2):
+        landing.land(run_log_files=small["run_log_files"][piece::2])
+    assert main(["stream_run_status", "--input", landing.folder, "--output", output, "--files-per-batch", "1"]) == 0
+    assert len(Warehouse(spark, landing.folder, output).paths("run_status")) == 2
+
+
 def write_answer(path, body):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(body, encoding="utf-8")
