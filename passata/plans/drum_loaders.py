@@ -180,10 +180,11 @@ def drum_fill_full_reload(
     *,
     created_after: datetime = DEFAULT_START,
     created_until: datetime | None = None,
+    limit_per_form: int | None = None,
 ) -> DataFrame:
     """Reload all drum submissions of a time window, ignoring the watermark; return their forms' responses."""
-    tables = Warehouse(spark, input_dir, output_dir)
-    load = reload_window(tables, tables.read("submission_pages"), created_after, ReloadSettings(created_until))
+    tables, settings = Warehouse(spark, input_dir, output_dir), ReloadSettings(created_until, limit_per_form)
+    load = reload_window(tables, tables.read("submission_pages"), created_after, settings)
     return load.forms.filter(load.responses.table).select(
         *("response_id", "submission_id", "form_id", "field_type", "label", "value_text", *TYPED_COLUMNS),
         *("multi_key", "response_ordinal", (F.col(ACTION) == INSERT).alias("reloaded")),

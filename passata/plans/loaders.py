@@ -2,7 +2,8 @@
 
 They differ only in how they pick their batch; :mod:`passata.plans.merge_batch` does the rest.
 Those that start from the latest staged header publish all their tables at once, because headers
-published alone would move that start past responses which were never loaded.
+published alone would move that start past responses which were never loaded. For the same reason,
+give them a ``limit`` only in a trial without an output folder.
 """
 
 import contextlib
@@ -170,12 +171,13 @@ def window_backfill_load(
     form_ids: Sequence[int] | None = None,
     created_from: datetime = DEFAULT_START,
     created_until: datetime = BACKFILL_END,
+    limit: int | None = None,
     post_load: PostLoad | None = rebuild_intake_facts,
 ) -> DataFrame:
     """Load a closed time window without touching any watermark; return staging within the window."""
     in_window = F.col("created_at_utc").between(instant_literal(created_from), instant_literal(created_until))
-    tables = Warehouse(spark, input_dir, output_dir)
-    load = _load_all_listed(tables, "window_backfill_load", form_ids, in_window, MergeSettings(post_load=post_load))
+    tables, settings = Warehouse(spark, input_dir, output_dir), MergeSettings(limit=limit, post_load=post_load)
+    load = _load_all_listed(tables, "window_backfill_load", form_ids, in_window, settings)
     return load.headers.table.where(in_window).select(*HEADER_COLUMNS, ACTION)
 
 
