@@ -36,7 +36,7 @@ def number_style(metric: Column | str) -> Column:
 def alert_class(metric: Column | str, value: Column, per: Column | None = None) -> Column:
     """The alert of a figure, or null.
 
-    With a positive ``per`` the figure is ``value / per``; it is judged without dividing, so
+    With a positive ``per`` the figure is ``value / per``; it is compared without dividing, so
     decimals exactly at a limit stay exactly at it.
     """
     name = F.lower(metric)

@@ -35,11 +35,13 @@ def step_back(instant: Column | str, overlap: timedelta) -> Column:
     return F.timestamp_seconds(F.unix_seconds(instant) - int(overlap.total_seconds()))
 
 
+def given_instant(moment: datetime | None) -> datetime | None:
+    """A caller's datetime with a zone; one without is taken as UTC."""
+    return moment and moment.replace(tzinfo=moment.tzinfo or UTC)
+
+
 def instant_literal(moment: datetime | None) -> Column:
-    """A timestamp literal; a datetime without a zone is taken as UTC."""
-    if moment is not None and moment.tzinfo is None:
-        moment = moment.replace(tzinfo=UTC)
-    return F.lit(moment).cast("timestamp")
+    return F.lit(given_instant(moment)).cast("timestamp")
 
 
 def collected_instant(moment: datetime | None) -> datetime | None:

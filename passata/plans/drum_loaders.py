@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passata.functions.utc import collected_instant, instant_literal
+from passata.functions.utc import collected_instant, given_instant, instant_literal
 from passata.functions.variants import parse_document
 from passata.operators import paging, submissions
 from passata.operators.evaluation import single_row
@@ -101,6 +101,8 @@ def reload_from_watermark(
             f"{load.size} submissions, {load.errors} of them set aside",
             (load.latest_created_at or state.watermark) if settings.limit_per_form is None else None,
             load.earliest_failed_at if increment.hold_for_retries else None,
+            # A detail can claim a later time than its list row, and so than the batch's upper bound.
+            given_instant(settings.created_until),
         )
     return load, state
 
@@ -133,7 +135,7 @@ def drum_fill_incremental_load(
     """Reload new drum submissions; return each with what was done to it and the new watermark."""
     settings = ReloadSettings(created_until, limit_per_form, post_load)
     increment = Increment(overlap, listed_since, hold_for_retries)
-    load, _ = reload_from_watermark(Warehouse(spark, input_dir, output_dir), settings, increment)
+    load, state = reload_from_watermark(Warehouse(spark, input_dir, output_dir), settings, increment)
     return (
         load.batch.join(load.headers.changes.select("submission_id", ACTION), "submission_id", "left")
         .join(load.responses.replaced.groupBy("submission_id").count(), "submission_id", "left")
@@ -143,7 +145,7 @@ def drum_fill_incremental_load(
             F.coalesce(ACTION, F.lit(FAILED)).alias(ACTION),
             F.zeroifnull("count").alias("responses_deleted"),
             F.col("response_count").alias("responses_inserted"),
-            instant_literal(load.latest_created_at).alias("new_watermark"),
+            instant_literal(state.watermark_after).alias("new_watermark"),
         )
     )
 
@@ -169,7 +171,7 @@ def drum_fill_day_overlap_load(spark: SparkSession, input_dir: str, output_dir:
         created_after=instant_literal(state.start),
         **{name: F.lit(count).cast("bigint") for name, count in counts.items()},
         **{name: rows.agg(F.count("*")).scalar() for name, rows in responses.items()},
-        new_watermark=instant_literal(state.advance_to),
+        new_watermark=instant_literal(state.watermark_after),
     )
 
 

@@ -55,7 +55,7 @@ def load_from_watermark(
             load.latest_created_at if settings.limit is None else None,
             load.earliest_without_detail() if increment.hold_for_retries else None,
         )
-    return load
+    return replace(load, watermark=state.watermark_after)
 
 
 def intake_incremental_load(
@@ -82,7 +82,7 @@ def intake_incremental_load(
         load.headers.changes.select(*HEADER_COLUMNS, ACTION)
         .join(counts, "submission_id", "left")
         .fillna(0, ["responses_inserted", "responses_updated"])
-        .withColumn("new_watermark", instant_literal(load.latest_created_at))
+        .withColumn("new_watermark", instant_literal(load.watermark))
     )
 
 

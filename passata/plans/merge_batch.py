@@ -55,6 +55,8 @@ class Load:
     landed: DataFrame
     # The latest creation time in the sightings and the batch's details; None for an empty batch.
     latest_created_at: datetime | None
+    # The process's watermark afterwards, for the loaders that keep one.
+    watermark: datetime | None = None
 
     def earliest_without_detail(self) -> datetime | None:
         """The earliest creation time among the batch's submissions that had no usable detail."""

@@ -59,13 +59,17 @@ class Process:
         self._tables, self._name = tables, name
         own_row, stored = tables.read("process_control").where(F.col("process_name") == name), F.max(WATERMARK)
         self.watermark, self.start = map(collected_instant, own_row.agg(stored, load_start(stored, overlap)).first())
-        self.advance_to: datetime | None = None
+        self._advance_to: datetime | None = None
         self._message = ""
 
-    def finish(self, message: str, loaded_until: datetime | None, hold_at: datetime | None = None) -> None:
-        """Have a successful end move the watermark to ``loaded_until``, but not past ``hold_at``."""
+    @property
+    def watermark_after(self) -> datetime | None:
+        return self._advance_to or self.watermark
+
+    def finish(self, message: str, loaded_until: datetime | None, *holds: datetime | None) -> None:
+        """Have a successful end move the watermark to ``loaded_until``, but not past any of the holds."""
         self._message = message
-        self.advance_to = min(loaded_until, hold_at) if loaded_until and hold_at else loaded_until
+        self._advance_to = loaded_until and min(filter(None, (loaded_until, *holds)))
 
     def record_start(self) -> None:
         self._update(RUNNING, f"Loading what was created after {self.start:%Y-%m-%dT%H:%M:%SZ}")
@@ -74,7 +78,7 @@ class Process:
         if error:
             self._update(FAILED, describe(error))
         else:
-            self._update(SUCCESS, self._message, self.advance_to)
+            self._update(SUCCESS, self._message, self._advance_to)
 
     def _update(self, status: str, message: str, advance_to: datetime | None = None) -> None:
         outcome = single_row(

@@ -1,6 +1,7 @@
 """Loaders on a new installation, on empty batches, after failures and when run again."""
 
 import json
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
@@ -74,8 +75,9 @@ def test_a_second_run_changes_only_load_times(spark, landing, output, table, con
 @pytest.mark.parametrize(("job", "form"), WATERMARK_LOADERS)
 def test_a_held_watermark_lets_a_late_detail_in(spark, landing, output, table, control, job, form):
     land_three(landing, form)
-    job(spark, landing.folder, output, hold_for_retries=True)
+    held = rows_of(job(spark, landing.folder, output, hold_for_retries=True))
     assert control() == [("SUCCESS", utc(2026, 3, 2))]
+    assert {row["new_watermark"] for row in held} == {utc(2026, 3, 2)}
     landing.land(submission_details=[detail(9, submission(2, form), {20: "200"})])
     job(spark, landing.folder, output, hold_for_retries=True)
     assert control() == [("SUCCESS", utc(2026, 3, 3))]
@@ -103,6 +105,13 @@ def test_trials_load_the_first_submissions_and_leave_the_watermark(spark, landin
     assert control() == [("SUCCESS", None)] * 2
 
 
+def test_the_watermark_never_passes_the_upper_bound_of_its_batch(spark, landing, output, control):
+    land_three(landing, DRUM_FORM)
+    landing.land(submission_details=[detail(9, {**submission(1, DRUM_FORM), "created_at": "2026-03-30"}, {})])
+    drum_loaders.drum_fill_incremental_load(spark, landing.folder, output, created_until=datetime(2026, 3, 2))
+    assert control() == [("SUCCESS", utc(2026, 3, 2))]
+
+
 def test_a_failure_is_logged_and_keeps_the_watermark(spark, landing, output, table, control):
     def broken_step(tables, changed):
         raise OSError("disk full " * 1000)
