@@ -47,10 +47,18 @@ def one_edit_links(labels: DataFrame) -> DataFrame:
     prints = materialize(_fingerprints(labels))
     key = ["length", "masked", "fingerprint"]
     hubs = prints.where("can_lead").groupBy(*key).agg(F.min("node").alias("hub"))
-    pairs = lookup(prints, hubs, key, "inner").where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
+    pairs = (
+        lookup(prints, hubs, key, "inner")
+        .where(F.col("node") != F.col("hub"))
+        .groupBy("node", "hub")
+        .agg(F.min("position").alias("position"))
+    )
     texts = labels.select("node", "label")
     spelled = lookup(lookup(pairs, texts, ["node"], "inner"), texts.toDF("hub", "hub_label"), ["hub"], "inner")
-    return spelled.where(F.levenshtein("label", "hub_label", 1) == 1).select("node", "hub")
+
+    # Spark's levenshtein is quadratic in the length even with a threshold; here the edit's place is known.
+    shortened, hub_shortened = (F.overlay(text, F.lit(""), F.col("position") + 1, 1) for text in ("label", "hub_label"))
+    return spelled.where(shortened.isin(F.col("hub_label"), hub_shortened)).select("node", "hub")
 
 
 def _fingerprints(labels: DataFrame) -> DataFrame:
@@ -77,4 +85,4 @@ def _fingerprints(labels: DataFrame) -> DataFrame:
             length, position, whole ^ own, true,
             length - 1, -1, head ^ tail, false
         ) AS (length, masked, fingerprint, can_lead)"""
-    return parts.selectExpr("node", kinds).where(F.col("fingerprint").isNotNull())
+    return parts.selectExpr("node", "position", kinds).where(F.col("fingerprint").isNotNull())

@@ -86,7 +86,7 @@ def test_alias_groups_follow_long_chains_but_not_swaps(spark, landing):
     chain = ["b" * done + "a" * (40 - done) for done in range(41)]
     clique = [f"weight {chr(code)}" for code in range(0x4E00, 0x4E00 + 300)]
     swapped = ["net weight", "net wieght", "xabcdef", "abcdefx"]
-    long = ["🍅y" * 20_000, "🍅y" * 20_000 + "z", "🍅y" * 10_000 + "zz" + "🍅y" * 10_000]
+    long = ["🍅y" * 100_000, "🍅y" * 100_000 + "z", "🍅y" * 50_000 + "zz" + "🍅y" * 50_000]
     ids = {"response_id": 1, "submission_id": 1, "form_id": 1}
     landing.land(staged_responses=[{**ids, "label": label} for label in (*chain, *clique, *swapped, *long)])
     assert_rows(jobs.label_alias_groups(spark, landing.folder), alias_groups(landing))
