@@ -1,8 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import functools
-import tempfile
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,24 +8,15 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passata.errors import JobError
 from passata.filesystem import FileSystem
 
-_choosing_folder = threading.Lock()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    context = spark.sparkContext
-    with _choosing_folder:
-        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if configured:
-            return configured.rstrip("/")
-        if not context.master.startswith("local"):
-            raise JobError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="passata-"))
-        return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``, or else Spark's warehouse, which is shared too."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 @functools.cache
@@ -35,6 +24,12 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
     return FileSystem(spark).folder_until_exit(parent)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path that every executor can reach. What is written there goes when the application exits."""
+    folder = _block_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Free what the block materializes when it ends, not only when the application does."""
@@ -53,7 +48,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     only its own columns, and tells the optimizer the true size when it weighs a broadcast.
     """
     spark = spark or rows.sparkSession
-    folder = _block_folder.get() or _application_folder(spark, shared_folder(spark))
-    path = f"{folder}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
