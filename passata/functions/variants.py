@@ -8,14 +8,30 @@ _END_MARK = "end of document"
 # The JSON texts of the values that count as false.
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
+# VARIANT reads 12.0 as a decimal and prints it as 12, but prints the double 12.0e0 as 12.0. This
+# matches everything up to the next such number outside strings, if a double would print it plainly.
+_ZERO_FRACTION = r"\.0++(?=[\s,\]}])"
+_UP_TO_ZERO_FRACTION = rf'\G(?:[^".]++|"(?:[^"\\]++|\\.)*+"|(?!(?<!\d{{8}}){_ZERO_FRACTION})\.)*+{_ZERO_FRACTION}'
 
-def parse_document(text: Column) -> Column:
+# Strict JSON, without the limits on lengths that Spark's faster parser has.
+_UNLIMITED_PARSER = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+
+
+def parse_document(text: Column, any_length: bool = False) -> Column:
     """Parse JSON text for :func:`is_complete` and :func:`extract`.
 
     Spark stops reading after the first value, so ``404 Not Found`` would pass for a number. The
     text is therefore parsed inside an array that ends in a mark, which only valid JSON reaches.
+    Strings of over 20 million characters and numbers of over 1,000 digits need ``any_length``.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    marked = F.regexp_replace(marked, _UP_TO_ZERO_FRACTION, "$0e0")
+    return F.from_json(marked, "variant", _UNLIMITED_PARSER) if any_length else F.try_parse_json(marked)
 
 
 def is_complete(document: Column | str) -> Column:
@@ -49,7 +65,7 @@ def as_boolean(value: Column) -> Column:
 def as_text(value: Column) -> Column:
     """A string as it is, null for null, and compact JSON for everything else."""
     text = value.try_cast("string")
-    # VARIANT prints 12.0 as 12. A true integer this short would be a BIGINT.
+    # A long whole number with a fraction of zero is still a decimal. A true integer would be a BIGINT.
     lost_its_point = F.schema_of_variant(value).rlike(r"^DECIMAL\((?:\d|1[0-8]),0\)")
     return F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(text)
 

@@ -17,8 +17,18 @@ HEADER_KEYS = """
 
 def with_document(answers: DataFrame) -> DataFrame:
     """Add ``document``, the parsed body; null unless the status is 200 and the body valid JSON."""
-    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    parsed = answers.withColumn("document", variants.parse_document(body))
+    return with_parsed(answers, F.when(F.col("http_status") == HTTP_OK, F.col("body")))
+
+
+def with_parsed(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``document``, the parsed text; null unless it is valid JSON.
+
+    An object that repeats a key keeps the last value. Spark offers that only as a setting of the
+    session, which is therefore switched on here.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    document = F.coalesce(variants.parse_document(text), variants.parse_document(text, any_length=True))
+    parsed = rows.withColumn("document", document)
     return with_column_once(parsed, "document", F.when(variants.is_complete("document"), F.col("document")))
 
 
