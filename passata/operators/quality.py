@@ -12,11 +12,17 @@ from passata.operators.joins import having_key, lookup
 from passata.operators.pivot import labels_of
 from passata.operators.registry import DRUM_AREA, INTAKE_AREA, SHIFT_AREA, in_area
 
+_SHIFT_TOTALS = [*facts.SHIFT_REPORT_AMOUNTS.values(), facts.STOP_REASON]
+
+# The labels that each area's facts take outside repeat groups, and inside them.
 KNOWN_LABELS = {
-    INTAKE_AREA: labels_of(facts.INTAKE_FIELDS),
-    DRUM_AREA: labels_of(drums.SHIFT_FIELDS + drums.DRUM_FIELDS),
-    SHIFT_AREA: [*labels_of(facts.SHIFT_REPORT_FIELDS), *facts.SHIFT_REPORT_AMOUNTS.values(), facts.STOP_REASON],
+    (INTAKE_AREA, False): labels_of(facts.INTAKE_FIELDS),
+    (DRUM_AREA, False): labels_of(drums.SHIFT_FIELDS),
+    (DRUM_AREA, True): labels_of(drums.DRUM_FIELDS),
+    (SHIFT_AREA, False): [*labels_of(facts.SHIFT_REPORT_FIELDS), *_SHIFT_TOTALS],
+    (SHIFT_AREA, True): _SHIFT_TOTALS,
 }
+_AREAS = (INTAKE_AREA, DRUM_AREA, SHIFT_AREA)
 
 # A label may stand for a known one that is, case aside, at most one edit in this many characters away.
 _CHARACTERS_PER_EDIT = 6
@@ -69,18 +75,27 @@ def suspect_drums(stored: DataFrame, tolerance_kg: float) -> DataFrame:
 
 
 def unmapped_labels(responses: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per area with a fact layout, the trimmed labels outside it that have answers."""
-    label, area = F.col("label"), F.col("process_area")
-    answered = responses.where(~is_blank("value_text")).groupBy("form_id", trim_to_empty(label).alias("label")).count()
-    areas = in_area(registry, *KNOWN_LABELS).select("form_id", area).distinct()
-    is_known = F.coalesce(*(F.when(area == name, label.isin(known)) for name, known in KNOWN_LABELS.items()))
-    nearest = F.coalesce(*(F.when(area == name, _nearest(label, known)) for name, known in KNOWN_LABELS.items()))
+    """Per area with a fact layout, the trimmed labels whose answers it drops, inside and outside repeat groups.
+
+    A known label in the wrong place is its own ``likely_label``.
+    """
+    label, area, in_group = F.col("label"), F.col("process_area"), F.col("in_group")
+    place = trim_to_empty(label).alias("label"), (~is_blank("multi_key")).alias("in_group")
+    answered = responses.where(~is_blank("value_text")).groupBy("form_id", *place).count()
+    areas = in_area(registry, *_AREAS).select("form_id", area).distinct()
+
+    def taken(name: str, grouped: bool) -> Column:
+        return F.when((area == name) & (in_group == grouped), label.isin(KNOWN_LABELS[name, grouped]))
+
+    def nearest(name: str) -> Column:
+        return F.when(area == name, _nearest(label, KNOWN_LABELS[name, False] + KNOWN_LABELS.get((name, True), [])))
+
     return (
         lookup(answered, areas, ["form_id"], "inner")
-        .where(~is_known)
-        .groupBy(area, label)
+        .where(~F.coalesce(*(taken(*scope) for scope in KNOWN_LABELS), F.lit(False)))
+        .groupBy(area, label, in_group)
         .agg(F.count("*").alias("form_count"), F.sum("count").alias("ignored_answers"))
-        .withColumn("likely_label", nearest)
+        .withColumn("likely_label", F.coalesce(*map(nearest, _AREAS)))
     )
 
 

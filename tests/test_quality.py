@@ -51,19 +51,25 @@ def test_unmapped_labels(spark, landing):
         *[(3, "Seies Number", "S1"), (3, "Net Weight", "6"), (3, "Geoss Weight", "7")],
         *[(4, "Any", "8"), (5, "Any", "9")],
     ]
+    answers = [(*answer, " ") for answer in (*answers, (3, "Gross Weight", "250"))]
+    answers += [(form, label, "1", "2") for form, label in ((1, "Net Weight"), (3, "Start Date"), (3, "Gross Weight"))]
     areas = [(1, "Intake"), (1, "Intake"), (2, "Intake"), (3, "DrumFill"), (4, "Lab"), (4, None)]
+    ids = {"response_id": 1, "submission_id": 1}
     landing.land(
         form_registry=[{"form_id": form, "process_area": area} for form, area in areas],
         staged_responses=[
-            {"response_id": 1, "submission_id": 1, "form_id": form, "label": label, "value_text": text}
-            for form, label, text in answers
+            {**ids, "form_id": form, "label": label, "value_text": text, "multi_key": key}
+            for form, label, text, key in answers
         ],
     )
     assert {tuple(row.values()) for row in rows_of(jobs.unmapped_labels(spark, landing.folder))} == {
-        ("Intake", "net weight", 2, 3, "Net Weight"),
-        ("Intake", "Net Weigt", 1, 1, "Net Weight"),
-        ("Intake", "Weather", 1, 1, None),
-        ("Intake", "", 1, 1, None),
-        ("DrumFill", "Net Weight", 1, 1, None),
-        ("DrumFill", "Geoss Weight", 1, 1, "Gross Weight"),
+        ("Intake", "net weight", False, 2, 3, "Net Weight"),
+        ("Intake", "Net Weigt", False, 1, 1, "Net Weight"),
+        ("Intake", "Weather", False, 1, 1, None),
+        ("Intake", "", False, 1, 1, None),
+        ("Intake", "Net Weight", True, 1, 1, "Net Weight"),
+        ("DrumFill", "Net Weight", False, 1, 1, None),
+        ("DrumFill", "Geoss Weight", False, 1, 1, "Gross Weight"),
+        ("DrumFill", "Gross Weight", False, 1, 1, "Gross Weight"),
+        ("DrumFill", "Start Date", True, 1, 1, "Start Date"),
     }
