@@ -18,7 +18,6 @@ from passata.operators.intake import BRIX, NET, PH, PRICE, ROTTEN, ROTTEN_PCT, V
 _PLAUSIBLE = {NET: (0, 1e7), PRICE: (0, 1e4), ROTTEN_PCT: (-1e-9, 100), BRIX: (0, 100), PH: (0, 14)}
 # Two estimates of one amount disagree if one is more than this many times the other.
 _DISAGREEMENT = 3
-_MIN_REGRESSION_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -28,10 +27,12 @@ class LoadValueModel:
     medians: dict[str, float]
     weights: tuple[float, ...]
     intercept: float
+    # The loads behind the weights. Without any, the weights are 0 and the intercept is the median value.
+    regression_rows: int
 
     @classmethod
     def fit(cls, loads: DataFrame) -> "LoadValueModel":
-        """Learn from loads with a known value. From too few, learn only their median value."""
+        """Learn from loads with a known value, however few."""
         medians = _medians(loads, {**{name: _plausible(name) for name in _PLAUSIBLE}, VALUE: F.col(VALUE)})
         features = _features(medians)
         examples = loads.select(VALUE, *(feature.alias(name) for name, feature in features.items()))
@@ -39,11 +40,12 @@ class LoadValueModel:
         paid_share = F.try_divide(F.col(VALUE), F.col("list_value"))
         usual = _medians(examples, {"share": paid_share})["share"]
         credible = examples.where(paid_share.between(usual / _DISAGREEMENT, usual * _DISAGREEMENT))
-        if usual <= 0 or credible.count() < _MIN_REGRESSION_ROWS:
-            return cls(medians, (0.0,) * len(features), medians[VALUE])
+        rows = credible.count()
+        if not rows:
+            return cls(medians, (0.0,) * len(features), medians[VALUE], rows)
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(credible)
         fitted = LinearRegression(labelCol=VALUE, solver="normal", regParam=1e-6).fit(vectors)
-        return cls(medians, tuple(map(float, fitted.coefficients)), fitted.intercept)
+        return cls(medians, tuple(map(float, fitted.coefficients)), fitted.intercept, rows)
 
     def prediction(self) -> Column:
         """The estimated value: finite, not negative and never null."""

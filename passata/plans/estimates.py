@@ -25,7 +25,8 @@ def missing_load_value_model(
     loads, value = tables.read("intake_facts"), F.col(VALUE)
     is_training = (F.col("intake_date") < F.lit(train_before)) & value.isNotNull()
     training = loads.where(is_training)
-    prediction = LoadValueModel.fit(training).prediction().alias("predicted_value_usd")
+    model = LoadValueModel.fit(training)
+    prediction = model.prediction().alias("predicted_value_usd")
     others = loads.where(~is_training.eqNullSafe(True))
     estimates = tables.replace("load_value_estimates", others.select("submission_id", "intake_date", VALUE, prediction))
     _report(
@@ -35,6 +36,7 @@ def missing_load_value_model(
             F.count(VALUE).alias("held_out_rows"),
             F.avg(F.abs(value - F.col("predicted_value_usd"))).alias("mean_absolute_error"),
             F.avg(F.abs(value - F.col("training_mean"))).alias("error_of_training_mean"),
+            F.lit("regression" if model.regression_rows else "median").alias("method"),
         ),
     )
     return estimates

@@ -4,6 +4,8 @@ import math
 from datetime import date
 from statistics import fmean
 
+import pytest
+
 from passata.plans.estimates import field_type_inference, missing_load_value_model
 from passata.sources.warehouse import Warehouse
 from tests.support import assert_rows, rows_of, utc
@@ -32,7 +34,18 @@ def test_load_values_beat_the_training_mean(spark, history, output):
     baseline = fmean(abs(row[VALUE] - mean) for row in known)
     assert error < baseline / 4
     scores = {"held_out_rows": len(known), "mean_absolute_error": error, "error_of_training_mean": baseline}
-    assert_rows(Warehouse(spark, history.folder, output).read("load_value_errors"), [scores])
+    assert_rows(Warehouse(spark, history.folder, output).read("load_value_errors").drop("method"), [scores])
+
+
+@pytest.mark.parametrize(("weights", "method", "value"), [((100, 200, 400), "regression", 150), ((), "median", 0)])
+def test_a_few_loads_are_enough_for_a_regression(spark, landing, output, weights, method, value):
+    def load(weight, paid):
+        return {"intake_date": date(2026, 1, 1), "weighbridge_net_weight_kg": weight, "price_per_kg": 0.5, VALUE: paid}
+
+    landing.land(intake_facts=[*(load(weight, weight / 2) for weight in weights), load(300, None)])
+    (estimate,) = rows_of(missing_load_value_model(spark, landing.folder, output))
+    assert estimate["predicted_value_usd"] == pytest.approx(value, abs=0.01)
+    assert Warehouse(spark, landing.folder, output).read("load_value_errors").first().method == method
 
 
 def test_held_out_values_do_not_move_the_estimates(spark, small, landing):
