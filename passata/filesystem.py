@@ -42,15 +42,25 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in system.listStatus(location)]
 
+    def empty_files(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The URI and the modification time in milliseconds of each file of zero bytes under a folder."""
+        system, location = self._locate(folder)
+        entries = list(system.globStatus(location) or ())
+        while entries:
+            entry = entries.pop()
+            if entry.isDirectory():
+                entries.extend(system.listStatus(entry.getPath()))
+            elif not entry.getLen():
+                yield entry.getPath().toUri().toString(), entry.getModificationTime()
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         with closing(system.open(location)) as stream:
             return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
-    def create_text(self, path: str, text: str) -> None:
-        """Write a new file; an existing one is never overwritten."""
+    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
         system, location = self._locate(path)
-        with closing(system.create(location, False)) as stream:
+        with closing(system.create(location, overwrite)) as stream:
             stream.write(text.encode())
 
     def rename_if_absent(self, source: str, target: str) -> bool:

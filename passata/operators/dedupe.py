@@ -9,16 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SALTS = 256
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
+    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``."""
+
+    def first_rows(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return ranked.where(F.col(rank) <= count)
 
-    Spark prunes before the shuffle up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows.
-    """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= count)
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark does not prune so many rows before the shuffle, so each key is thinned in parts first.
+        rows = first_rows(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+    return first_rows(rows, *keys)
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

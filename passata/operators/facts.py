@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.functions import parsing
-from passata.functions.text import is_blank, trim_to_empty
+from passata.functions.text import is_blank, trim, trim_to_empty
 from passata.operators import pivot
 from passata.operators.dedupe import greatest_row
-from passata.operators.joins import lookup
+from passata.operators.joins import having_key, lookup
 from passata.operators.pivot import Field, pivot_fields
 from passata.operators.responses import TYPED_COLUMNS
 from passata.scratch import materialize
@@ -48,6 +48,8 @@ _STOP_FIELDS = (
     Field("stop_reason", STOP_REASON, pivot.text),
     Field("minutes", SHIFT_REPORT_AMOUNTS["downtime_minutes"], pivot.amount),
 )
+FIELD_KEY = ("submission_id", "multi_key", "label")
+
 _ANSWER_ORDER = ("response_id", "value_text")
 _FACT_HEADER = ("submission_id", "form_id", "submission_number", "submission_name", "created_at_utc")
 _MINUTES_PER_DAY = 1440
@@ -55,18 +57,20 @@ _MINUTES_PER_DAY = 1440
 
 def intake_facts(headers: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per delivered load, even if none of its fields was answered."""
-    fields = pivot_fields(responses.where(is_blank("multi_key")), ["submission_id"], INTAKE_FIELDS, _ANSWER_ORDER)
+    wanted = responses.where(is_blank("multi_key") & trim("label").isin(pivot.labels_of(INTAKE_FIELDS)))
+    own = having_key(wanted, headers, "submission_id", unique=True)
+    fields = pivot_fields(own, ["submission_id"], INTAKE_FIELDS, _ANSWER_ORDER)
     return headers.select(*_FACT_HEADER).join(fields, "submission_id", "left")
 
 
 def shift_reports(responses: DataFrame) -> DataFrame:
     """One row per submission that answers any field of a shift report.
 
-    Unreadable amounts count as 0. ``shift_minutes`` runs from start to end, past midnight if need be.
+    An amount is null without a readable answer. ``shift_minutes`` runs from start to end, even past midnight.
     """
     label, answer = F.col("label"), F.col("answer")
     totals = (
-        F.zeroifnull(F.sum(F.when(label == wanted, F.col("amount")))).cast("double").alias(name)
+        F.sum(F.when(label == wanted, F.col("amount"))).cast("double").alias(name)
         for name, wanted in SHIFT_REPORT_AMOUNTS.items()
     )
     reports = (
@@ -93,6 +97,7 @@ def daily_shift_totals(reports: DataFrame) -> DataFrame:
         reports.where(F.col("report_date").isNotNull())
         .groupBy("report_date")
         .agg(F.count("*").alias("shift_reports"), *(F.sum(name).alias(name) for name in SHIFT_REPORT_AMOUNTS))
+        .fillna(0, list(SHIFT_REPORT_AMOUNTS))
     )
 
 

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 1_000_000
+
+_ID_RANGES = 32
+# A span of ids that is already narrower than a row group is not worth cutting up.
+_NARROW_SPAN = 1 << 20
+
 
 def lookup(rows: DataFrame, by_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a side with few rows per key, such that a hot key of ``rows`` can be split.
@@ -29,23 +35,34 @@ def lacking_key(rows: DataFrame, others: DataFrame, *keys: str, unique: bool = F
 
 
 def absent_from(batch: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """:func:`lacking_key` for a small batch and a large table, each with one row per key.
-
-    The table is filtered by the batch's keys first, so that it need not be shuffled.
-    """
-    known = having_key(table, batch, *keys, unique=True)
-    return lacking_key(batch, known, *keys, unique=True).select(batch.columns)
+    """The rows of a written batch whose key a large table lacks. Both have one row per key."""
+    return batch.join(narrowed_to(table, batch, *keys), list(keys), "left_anti").select(batch.columns)
 
 
-def within_id_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a large table to the span of a batch's ids, as a predicate that reaches the scan.
+def narrowed_to(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """Cut a large table down to the keys of a written batch, as far as that goes without a shuffle.
 
-    Ids grow with time and batches are recent, so Parquet's statistics skip most of the history.
-    The placeholder id 0 would stretch the span over all of it and is let through apart.
+    If the first key is an id, ranges around the batch's ids reach the scan. Ids grow with time, so
+    Parquet's statistics skip most of the history, and a stray old id adds only a range of its own.
+    Batches of up to ``MAX_BROADCAST_KEYS`` rows then filter exactly; larger ones let other rows through.
     """
-    column = F.col(key)
-    low, high = batch.where(column != 0).agg(F.min(column), F.max(column)).first()
-    return table.where((column == 0) | column.between(F.lit(low), F.lit(high)))
+    is_id = dict(batch.dtypes)[keys[0]] == "bigint"
+    size, low, high = batch.agg(F.count(keys[0]), F.min(keys[0]), F.max(keys[0])).first()
+    if not size:
+        return table.limit(0)
+    if is_id:
+        ranges = _id_ranges(batch, keys[0], low, high) if high - low > _NARROW_SPAN else [(low, high)]
+        table = table.where(" OR ".join(f"({keys[0]} >= {first} AND {keys[0]} <= {last})" for first, last in ranges))
+    if size > MAX_BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi").select(table.columns)
+
+
+def _id_ranges(batch: DataFrame, key: str, low: int, high: int) -> list[tuple[int, int]]:
+    """The least and greatest id in each occupied one of ``_ID_RANGES`` equal parts of the span."""
+    part = F.floor((F.col(key).cast("double") - low) * (_ID_RANGES / (high - low + 1)))
+    parts = batch.dropna(subset=key).groupBy(part.alias("part")).agg(F.min(key), F.max(key)).collect()
+    return sorted((first, last) for _, first, last in parts)
 
 
 def _keys_of(rows: DataFrame, keys: Sequence[str], unique: bool) -> DataFrame:

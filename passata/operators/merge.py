@@ -4,10 +4,12 @@ Both are an anti join and a union. Unlike a full outer join, that leaves the lar
 is whenever the source's keys are few enough to broadcast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passata.operators.joins import having_key, lacking_key
+from passata.operators.joins import lacking_key
 
 ACTION = "merge_action"
 INSERT, UPDATE, KEPT = "INSERT", "UPDATE", "KEPT"
@@ -20,16 +22,17 @@ def upsert(target: DataFrame, source: DataFrame, scope: DataFrame) -> DataFrame:
     such a key give way to that row, which overwrites with nulls too. Columns that the source lacks
     keep their value on update and are null on insert.
     """
-    keys = scope.columns
     preserved = [name for name in target.columns if name not in source.columns]
-    matched = having_key(target.select(*keys, *preserved), scope, *keys, unique=True).dropDuplicates(keys)
-    changed = source.join(matched.withColumn(ACTION, F.lit(UPDATE)), keys, "left")
-    return _combine(target, scope, changed.fillna({ACTION: INSERT}))
+    return _combine(target, scope, _classified(source, target, scope.columns, preserved))
+
 
+def reload(target: DataFrame, source: DataFrame, scope: DataFrame, row_key: Sequence[str] = ()) -> DataFrame:
+    """The target with all rows of the distinct keys in ``scope`` replaced by the source, even by nothing.
 
-def reload(target: DataFrame, source: DataFrame, scope: DataFrame) -> DataFrame:
-    """The target with all rows of the distinct keys in ``scope`` replaced by the source, even by nothing."""
-    return _combine(target, scope, source.withColumn(ACTION, F.lit(INSERT)))
+    A source row is an update if the target had its ``row_key``. Without one, all are inserts.
+    """
+    changed = _classified(source, target, row_key) if row_key else source.withColumn(ACTION, F.lit(INSERT))
+    return _combine(target, scope, changed)
 
 
 def with_load_time(rows: DataFrame) -> DataFrame:
@@ -37,6 +40,12 @@ def with_load_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("loaded_at_utc", F.current_timestamp())
 
 
+def _classified(source: DataFrame, target: DataFrame, keys: Sequence[str], preserved: Sequence[str] = ()) -> DataFrame:
+    """Reducing the target to one row per key first leaves the join no hot key and no shuffle of its own."""
+    known = target.select(*keys, *preserved).dropDuplicates(list(keys)).withColumn(ACTION, F.lit(UPDATE))
+    return source.join(known, list(keys), "left").fillna({ACTION: INSERT})
+
+
 def _combine(target: DataFrame, scope: DataFrame, changed: DataFrame) -> DataFrame:
     columns = [*target.columns, ACTION]
     kept = lacking_key(target, scope, *scope.columns, unique=True).withColumn(ACTION, F.lit(KEPT))

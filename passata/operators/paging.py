@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.functions import variants
 from passata.operators.joins import lookup
-from passata.sources.pages import FALLBACK_ENVELOPES, PAGE_KEY
+from passata.sources.pages import FALLBACK_ENVELOPES, PAGE_KEY, SIGHTING_ORDER, page_entries
+from passata.sources.payloads import HTTP_OK
+from passata.sources.schemas import HEADER_COLUMNS
+
+_COUNTS = ("entry_count", "matching_count")
 
 
 @dataclass(frozen=True)
@@ -22,6 +26,10 @@ class PagingRule:
     no_match_pages: int | None = None
     fallback_envelopes: Sequence[str] = FALLBACK_ENVELOPES
 
+    def opens(self, envelope: str) -> Column:
+        """Whether the loader looks for entries under the envelope that this column names."""
+        return ~F.col(envelope).isin([name for name in FALLBACK_ENVELOPES if name not in self.fallback_envelopes])
+
 
 UNTIL_NO_MATCH = PagingRule(no_match_pages=2)
 UNTIL_SHORT_PAGE = PagingRule()
@@ -39,13 +47,36 @@ def page_profiles(entries: DataFrame) -> DataFrame:
     )
 
 
-def page_sizes(entries: DataFrame) -> DataFrame:
-    """What the paging rules need to know of each distinct page."""
-    return entries.groupBy(*PAGE_KEY, "failed").agg(
-        F.count("entry_position").alias("entry_count"), F.count_if("is_matching").alias("matching_count")
+def delivery_entries(pages: DataFrame) -> DataFrame:
+    """The narrow entries of every delivery of the pages, each delivery under a number of its own.
+
+    Repeats are weeded out by that number later, so no body is shuffled. Write the result before
+    using it twice, since the numbers are only fixed then.
+    """
+    entries = page_entries(pages.withColumn("delivery", F.monotonically_increasing_id()))
+    flags = ("envelope", "is_sighting", "is_matching", "has_status")
+    return entries.select("delivery", *SIGHTING_ORDER, *HEADER_COLUMNS, "requested_form_id", "http_status", *flags)
+
+
+def page_summaries(entries: DataFrame) -> DataFrame:
+    """All that loaders need to know of each distinct page without reading it again, and one ``delivery`` of it."""
+    deliveries = entries.groupBy(*PAGE_KEY, "requested_form_id", "http_status", "envelope")
+    # Each delivery has one row that is its first entry, or that stands for having none.
+    copies = F.count_if(F.coalesce("entry_position", F.lit(1)) == 1)
+    return deliveries.agg(
+        F.zeroifnull(F.max("entry_position")).cast("bigint").alias("entry_count"),
+        (F.count_if("is_matching") / copies).cast("bigint").alias("matching_count"),
+        F.max("created_at_utc").alias("latest_created_at"),
+        F.min("delivery").alias("delivery"),
     )
 
 
+def page_sizes(summaries: DataFrame, rule: PagingRule) -> DataFrame:
+    """Page summaries as a rule sees them: it finds no entries under an envelope that it does not try."""
+    counts = {name: F.when(rule.opens("envelope"), F.col(name)).otherwise(0) for name in _COUNTS}
+    return summaries.withColumns({"failed": F.col("envelope") == "failed", **counts})
+
+
 def listing_ends(sizes: DataFrame, rule: PagingRule) -> DataFrame:
     """Each listing's ``last_page`` and its ``stop_reason``. Listings without a page 1 give no row.
 
@@ -55,7 +86,7 @@ def listing_ends(sizes: DataFrame, rule: PagingRule) -> DataFrame:
     """
     reach = rule.no_match_pages or 1
     lag, matching = F.col("lag"), F.col("matching_count")
-    own_page = {name: F.max(F.when(lag == 0, F.col(name))) for name in ("failed", "entry_count", "matching_count")}
+    own_page = {name: F.max(F.when(lag == 0, F.col(name))) for name in ("failed", *_COUNTS)}
     slots = (
         sizes.where(F.col("page_no") >= 1)
         .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(reach))))
@@ -88,3 +119,19 @@ def with_cutoff(rows: DataFrame, ends: DataFrame) -> DataFrame:
         "stop_reason": F.when(page == last, F.col("stop_reason")),
     }
     return lookup(rows, ends, ["listing_id"]).withColumns(verdict).drop("last_page")
+
+
+def cut_listings(sizes: DataFrame, ends: DataFrame) -> DataFrame:
+    """The listings whose walk ends on a failed page or before a missing one, and what lies behind that."""
+    page, cut, status = F.col("page_no"), F.col("cut"), F.col("http_status")
+    walked = lookup(sizes, ends, ["listing_id"]).withColumn("cut", F.coalesce("last_page", F.lit(1)).cast("int"))
+    listings = walked.groupBy("listing_id", cut, "stop_reason").agg(
+        F.min_by("requested_form_id", page).alias("requested_form_id"),
+        F.max(F.when(page == cut, status)).alias("http_status"),
+        F.count_if(page > cut).alias("stranded_pages"),
+    )
+    failure = F.when(status == HTTP_OK, "bad_json").otherwise("http_error")
+    reason = F.when(F.col("stop_reason").isNull(), "missing_page").when(F.col("stop_reason") == "failed", failure)
+    return listings.where(reason.isNotNull()).select(
+        "listing_id", "requested_form_id", cut.alias("page_no"), reason.alias("reason"), status, "stranded_pages"
+    )

@@ -6,13 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.functions.variants import is_real
-from passata.operators import paging
 from passata.operators.dedupe import greatest_row, keep_greatest, top_per_key
-from passata.operators.joins import having_key
-from passata.operators.registry import FormSet
 from passata.operators.sequences import OrderedGroups
-from passata.scratch import materialize
-from passata.sources.pages import SIGHTING_ORDER, delivered_once, page_entries
+from passata.sources.pages import SIGHTING_ORDER
 from passata.sources.schemas import HEADER_COLUMNS
 
 DEFAULT_STATUS = "completed"
@@ -20,22 +16,6 @@ DEFAULT_STATUS = "completed"
 _HEADER_VALUES = HEADER_COLUMNS[1:]
 
 
-def requested_sightings(pages: DataFrame, forms: FormSet, rule: paging.PagingRule) -> DataFrame:
-    """The sightings on the pages that ask for one of ``forms``, up to the end of each listing.
-
-    Listings of other forms are dropped before any body is parsed. The rest are parsed once: the
-    narrow entries are written, and both the cutoff and the sightings come from that copy.
-    """
-    listings = _whole_listings(pages, forms)
-    entries = materialize(
-        page_entries(delivered_once(listings), rule.fallback_envelopes).select(
-            *SIGHTING_ORDER, *HEADER_COLUMNS, "requested_form_id", "failed", "is_sighting", "is_matching", "has_status"
-        )
-    )
-    reached = paging.with_cutoff(entries.where("is_sighting"), paging.listing_ends(paging.page_sizes(entries), rule))
-    return forms.filter(reached.where("kept"), "requested_form_id")
-
-
 def with_id(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("submission_id").isNotNull())
 
@@ -92,19 +72,8 @@ def with_batch_position(batch: DataFrame) -> DataFrame:
 
 def first_of_each_form(sightings: DataFrame, count: int) -> DataFrame:
     """The first ``count`` sightings of each form, numbered in ``form_rank``: the batch of a trial."""
-    return top_per_key(sightings, ["form_id"], SIGHTING_ORDER, count, "form_rank")
-
-
-def _whole_listings(pages: DataFrame, forms: FormSet) -> DataFrame:
-    """The pages that ask for the forms, and any others that the end of their listings depends on.
-
-    A listing asks for one form, so a filter in the scan normally does it. The join, which may
-    shuffle bodies, is only for listings whose pages disagree about that form.
-    """
-    requested = forms.filter(pages, "requested_form_id")
-    disagree = F.min("requested_form_id") < F.max("requested_form_id")
-    mixed = pages.groupBy("listing_id").agg(disagree.alias("disagree")).where("disagree")
-    return requested if mixed.isEmpty() else requested.unionByName(having_key(pages, mixed, "listing_id", unique=True))
+    headers = sightings.select(*HEADER_COLUMNS, *SIGHTING_ORDER)
+    return top_per_key(headers, ["form_id"], SIGHTING_ORDER, count, "form_rank")
 
 
 def _winning_headers(sightings: DataFrame, order: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -32,8 +32,6 @@ class Increment:
     """How far back an incremental load looks, and how far it moves the watermark."""
 
     overlap: timedelta = OVERLAP
-    # Ignore listings that began before this, so that a nightly load need not parse years of pages.
-    listed_since: datetime | None = None
     # Keep the watermark at the oldest submission whose detail failed, so the next load tries it again.
     # A detail that never arrives holds it for good; one load without this option moves on.
     hold_for_retries: bool = False
@@ -63,26 +61,23 @@ def with_missing_processes(control: DataFrame, registry: DataFrame) -> DataFrame
 
 
 def record_outcomes(control: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The control table after ``outcomes``: process_name, status, message and ``advance_to``.
+    """The new control row of each process in ``outcomes``: process_name, status, message, ``advance_to``.
 
-    A process without a row gets one. The watermark and the time of the last success move only
-    where ``advance_to`` is not null, so an empty or failed run leaves both alone.
+    The watermark and the time of the last success move only where ``advance_to`` is not null, so an
+    empty or failed run leaves both alone.
     """
-    now = F.current_timestamp()
-    reported, advanced = F.col("status").isNotNull(), F.col("advance_to").isNotNull()
-    updates = {
-        "last_successful_run_utc": (advanced, now),
-        WATERMARK: (advanced, F.col("advance_to")),
-        "last_status": (reported, F.col("status")),
-        "last_message": (reported, shorten("message", CONTROL_MESSAGE_LENGTH)),
-        "updated_at_utc": (reported, now),
-    }
-    # A full join would do, but Spark plans it as a nested loop when the outcome's name is a literal.
+    now, advance_to = F.current_timestamp(), F.col("advance_to")
+    # An outer join would do, but Spark plans it as a nested loop when the outcome's name is a literal.
     stacked = control.unionByName(outcomes, allowMissingColumns=True)
     paired = stacked.groupBy("process_name").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
-    return paired.select(
+    return paired.where(F.col("status").isNotNull()).select(
         "process_name",
-        *(F.when(applies, value).otherwise(F.col(name)).alias(name) for name, (applies, value) in updates.items()),
+        F.nvl2(advance_to, now, "last_successful_run_utc").alias("last_successful_run_utc"),
+        F.coalesce(advance_to, WATERMARK).alias(WATERMARK),
+        F.col("status").alias("last_status"),
+        shorten("message", CONTROL_MESSAGE_LENGTH).alias("last_message"),
+        # The new row must be the latest even if the clock that stamped the old one was ahead.
+        F.greatest(now, F.col("updated_at_utc") + timedelta(microseconds=1)).alias("updated_at_utc"),
     )
 
 

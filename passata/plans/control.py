@@ -23,7 +23,7 @@ def load_start_times(
     tables = Warehouse(spark, input_dir, output_dir)
     control = tables.read("process_control")
     complete = watermarks.with_missing_processes(control, tables.read("form_registry"))
-    tables.replace("process_control", complete.select(control.columns))
+    tables.append("process_control", complete.where("control_row_created").select(control.columns))
     return complete.select(
         "process_name",
         "control_row_created",
@@ -75,7 +75,7 @@ def watermark_advance(
             F.when(size > 0, latest).alias("advance_to"),
         )
     )
-    tables.replace("process_control", watermarks.record_outcomes(control, outcomes))
+    tables.append("process_control", watermarks.record_outcomes(control, outcomes))
     return outcomes.drop("message", "advance_to").withColumnRenamed("status", "last_status")
 
 
@@ -113,15 +113,14 @@ def daily_catch_up_runs(
     tables = Warehouse(spark, input_dir, output_dir)
     starts, requested = _starts_and_pages(tables, overlap)
     daily = materialize(watermarks.daily_sightings(pages.page_entries(requested), starts))
-    with tables.atomically():
-        runs = tables.replace("catch_up_runs", watermarks.catch_up_runs(daily, overlap))
-        taken = F.sum("submissions_taken")
-        outcomes = runs.groupBy("process_name").agg(
-            F.lit(SUCCESS).alias("status"),
-            F.format_string("%d submissions in %d daily runs", taken, F.count("*")).alias("message"),
-            F.when(taken > 0, F.max_by("watermark_after", "run_date")).alias("advance_to"),
-        )
-        tables.replace("process_control", watermarks.record_outcomes(tables.read("process_control"), outcomes))
+    runs = tables.replace("catch_up_runs", watermarks.catch_up_runs(daily, overlap))
+    taken = F.sum("submissions_taken")
+    outcomes = runs.groupBy("process_name").agg(
+        F.lit(SUCCESS).alias("status"),
+        F.format_string("%d submissions in %d daily runs", taken, F.count("*")).alias("message"),
+        F.when(taken > 0, F.max_by("watermark_after", "run_date")).alias("advance_to"),
+    )
+    tables.append("process_control", watermarks.record_outcomes(tables.read("process_control"), outcomes))
     return runs
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passata.functions.utc import collected_instant, given_instant, instant_literal
-from passata.functions.variants import parse_document
 from passata.operators import paging, submissions
 from passata.operators.evaluation import single_row
 from passata.operators.merge import ACTION, INSERT, UPDATE, with_load_time
@@ -22,11 +21,12 @@ from passata.operators.run_events import FAILED
 from passata.operators.watermarks import DAY_OVERLAP, DEFAULT_INCREMENT, DEFAULT_START, OVERLAP, Increment
 from passata.plans.fact_tables import PostLoad
 from passata.plans.forms import require_active_forms
+from passata.plans.listings import pages_listing_after, read_listings
 from passata.scratch import materialize
 from passata.sinks.bookkeeping import Process, recording
 from passata.sinks.upserts import Merged, reload_into, unchanged, upsert_into
-from passata.sources.details import current_details_of, response_elements, with_fault
-from passata.sources.pages import fetched_since
+from passata.sources.details import current_details_of, response_elements
+from passata.sources.payloads import with_parsed
 from passata.sources.schemas import WIDE_HEADER_COLUMNS
 from passata.sources.warehouse import Warehouse
 
@@ -45,31 +45,40 @@ class Reload:
     sightings: int
     size: int
     errors: int
+    warnings: list[str]
     # The latest creation time in the sightings and details, failed submissions included.
     latest_created_at: datetime | None
     earliest_failed_at: datetime | None
 
+    def counters(self) -> dict[str, int]:
+        """The load's summary."""
+        return {
+            "submissions_fetched": self.sightings,
+            "submissions_after_filter": self.size,
+            "submissions_inserted": self.headers.counts[INSERT],
+            "submissions_updated": self.headers.counts[UPDATE],
+            "submission_errors": self.errors,
+            "responses_deleted": self.responses.replaced.count(),
+            "responses_inserted": self.responses.counts[INSERT],
+        }
+
 
 @dataclass(frozen=True)
 class ReloadSettings:
-    """Optional limits on a drum batch, and what follows it."""
+    """An optional upper time bound on a drum batch, and what follows it."""
 
     created_until: datetime | None = None
-    # Load only the first so many sightings of each form, as a trial.
-    limit_per_form: int | None = None
     post_load: PostLoad | None = None
 
 
-def reload_window(tables: Warehouse, pages: DataFrame, created_after: datetime, settings: ReloadSettings) -> Reload:
+def reload_window(tables: Warehouse, created_after: datetime, settings: ReloadSettings) -> Reload:
     """Replace header and responses, together, of the listed drum submissions created in a time window."""
-    forms = require_active_forms(tables, DRUM_PROCESS, DRUM_AREA)
-    sightings = submissions.requested_sightings(pages, forms, paging.UNTIL_SHORT_PAGE)
+    forms, start = require_active_forms(tables, DRUM_PROCESS, DRUM_AREA), instant_literal(created_after)
+    listings = read_listings(tables, DRUM_PROCESS, forms, paging.UNTIL_SHORT_PAGE, pages_listing_after(start))
     created = F.col("created_at_utc")
-    taken = submissions.with_real_id(sightings).where(F.col("is_matching") & (created > instant_literal(created_after)))
+    taken = submissions.with_real_id(listings.sightings).where(F.col("is_matching") & (created > start))
     if settings.created_until is not None:
         taken = taken.where(created <= instant_literal(settings.created_until))
-    if settings.limit_per_form is not None:
-        taken = submissions.first_of_each_form(taken, settings.limit_per_form)
 
     batch = materialize(_with_details(materialize(submissions.last_seen(taken)), tables.read("submission_details")))
     sighted, size, errors, *times = batch.agg(
@@ -86,20 +95,20 @@ def reload_window(tables: Warehouse, pages: DataFrame, created_after: datetime,
     else:
         headers, responses = unchanged(tables, "staged_submissions"), unchanged(tables, "staged_responses")
     log.info("reloaded %d drum submissions and set %d aside", size - errors, errors)
-    return Reload(forms, batch, headers, responses, sighted, size, errors, *map(collected_instant, times))
+    times = map(collected_instant, times)
+    return Reload(forms, batch, headers, responses, sighted, size, errors, listings.warnings, *times)
 
 
 def reload_from_watermark(
     tables: Warehouse, settings: ReloadSettings, increment: Increment = DEFAULT_INCREMENT
 ) -> tuple[Reload, Process]:
-    """Reload what was created since the drum watermark, then move it, unless this is a trial."""
+    """Reload what was created since the drum watermark, then move it."""
     state = Process(tables, DRUM_PROCESS, increment.overlap)
     with recording(tables, state):
-        pages = fetched_since(tables.read("submission_pages"), increment.listed_since)
-        load = reload_window(tables, pages, state.start, settings)
+        load = reload_window(tables, state.start, settings)
         state.finish(
-            f"{load.size} submissions, {load.errors} of them set aside",
-            (load.latest_created_at or state.watermark) if settings.limit_per_form is None else None,
+            "; ".join([f"{load.size} submissions, {load.errors} of them set aside", *load.warnings]),
+            load.latest_created_at or state.watermark,
             load.earliest_failed_at if increment.hold_for_retries else None,
             # A detail can claim a later time than its list row, and so than the batch's upper bound.
             given_instant(settings.created_until),
@@ -109,8 +118,8 @@ def reload_from_watermark(
 
 def reload_responses(tables: Warehouse, sound: DataFrame) -> Merged:
     """Replace the staged responses of written, sound details by those in their ``raw_json``."""
-    parsed = sound.select("submission_id", "form_id", parse_document(F.col("raw_json")).alias("document"))
-    responses = with_load_time(strict_responses(parsed))
+    parsed = with_parsed(sound.select("submission_id", "form_id", "raw_json"), F.col("raw_json"))
+    responses = with_load_time(materialize(strict_responses(parsed)))
     return reload_into(tables, "staged_responses", responses, sound.select("submission_id"))
 
 
@@ -126,15 +135,13 @@ def drum_fill_incremental_load(
     output_dir: str | None = None,
     *,
     overlap: timedelta = OVERLAP,
-    listed_since: datetime | None = None,
     hold_for_retries: bool = False,
     created_until: datetime | None = None,
-    limit_per_form: int | None = None,
     post_load: PostLoad | None = None,
 ) -> DataFrame:
     """Reload new drum submissions; return each with what was done to it and the new watermark."""
-    settings = ReloadSettings(created_until, limit_per_form, post_load)
-    increment = Increment(overlap, listed_since, hold_for_retries)
+    settings = ReloadSettings(created_until, post_load)
+    increment = Increment(overlap, hold_for_retries)
     load, state = reload_from_watermark(Warehouse(spark, input_dir, output_dir), settings, increment)
     return (
         load.batch.join(load.headers.changes.select("submission_id", ACTION), "submission_id", "left")
@@ -154,23 +161,11 @@ def drum_fill_day_overlap_load(spark: SparkSession, input_dir: str, output_dir:
     """The drum load for unattended runs: a whole day of overlap, and one summary row as its result."""
     tables = Warehouse(spark, input_dir, output_dir)
     load, state = reload_from_watermark(tables, ReloadSettings(), Increment(DAY_OVERLAP))
-    counts = {
-        "submissions_fetched": load.sightings,
-        "submissions_after_filter": load.size,
-        "submissions_inserted": load.headers.counts[INSERT],
-        "submissions_updated": load.headers.counts[UPDATE],
-        "submission_errors": load.errors,
-    }
-    responses = {
-        "responses_deleted": load.responses.replaced,
-        "responses_inserted": load.responses.changes,
-        "response_rows_after": load.responses.table,
-    }
     return single_row(
         spark,
         created_after=instant_literal(state.start),
-        **{name: F.lit(count).cast("bigint") for name, count in counts.items()},
-        **{name: rows.agg(F.count("*")).scalar() for name, rows in responses.items()},
+        **{name: F.lit(count).cast("bigint") for name, count in load.counters().items()},
+        response_rows_after=load.responses.table.agg(F.count("*")).scalar(),
         new_watermark=instant_literal(state.watermark_after),
     )
 
@@ -182,11 +177,10 @@ def drum_fill_full_reload(
     *,
     created_after: datetime = DEFAULT_START,
     created_until: datetime | None = None,
-    limit_per_form: int | None = None,
 ) -> DataFrame:
     """Reload all drum submissions of a time window, ignoring the watermark; return their forms' responses."""
-    tables, settings = Warehouse(spark, input_dir, output_dir), ReloadSettings(created_until, limit_per_form)
-    load = reload_window(tables, tables.read("submission_pages"), created_after, settings)
+    tables, settings = Warehouse(spark, input_dir, output_dir), ReloadSettings(created_until)
+    load = reload_window(tables, created_after, settings)
     return load.forms.filter(load.responses.table).select(
         *("response_id", "submission_id", "form_id", "field_type", "label", "value_text", *TYPED_COLUMNS),
         *("multi_key", "response_ordinal", (F.col(ACTION) == INSERT).alias("reloaded")),
@@ -195,7 +189,7 @@ def drum_fill_full_reload(
 
 def _with_details(listed: DataFrame, details: DataFrame) -> DataFrame:
     responses = F.when(F.col("reason").isNull(), F.array_size(response_elements()))
-    checked = with_fault(current_details_of(details, listed)).select(
+    checked = current_details_of(details, listed.select("submission_id"), checked=True).select(
         *WIDE_HEADER_COLUMNS, "fetch_id", "reason", responses.cast("bigint").alias("response_count")
     )
     return (

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from passata.operators import drums, facts, registry
-from passata.operators.joins import having_key, lacking_key
+from passata.operators.joins import lacking_key, narrowed_to
 from passata.operators.merge import with_load_time
 from passata.operators.registry import DRUM_AREA, INTAKE_AREA, SHIFT_AREA, FormSet
 from passata.plans.forms import chosen_forms
@@ -22,22 +22,30 @@ PostLoad = Callable[[Warehouse, DataFrame], object]
 
 
 def staged_rows(tables: Warehouse, forms: FormSet, only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The staged headers and the staged responses of some forms."""
-    headers, responses = (_staged(tables, table, only) for table in ("staged_submissions", "staged_responses"))
-    return forms.filter(headers), forms.filter(responses)
+    """The staged headers of some forms, and those forms' responses narrowed to about the same ids."""
+    return forms.filter(_headers(tables, only)), forms.filter(_responses_around(tables, only))
+
+
+def built_intake_facts(tables: Warehouse, only: DataFrame | None = None) -> DataFrame:
+    """One written fact per staged intake submission, from its responses under whatever form."""
+    headers = chosen_forms(tables, INTAKE_AREA).filter(_headers(tables, only))
+    return materialize(facts.intake_facts(headers, _responses_around(tables, only)))
+
+
+def built_drums(tables: Warehouse, only: DataFrame | None = None, form_ids: Sequence[int] | None = None) -> DataFrame:
+    """One written row per staged drum, with a load time."""
+    forms = chosen_forms(tables, DRUM_AREA, form_ids)
+    return with_load_time(materialize(drums.drum_rows(*staged_rows(tables, forms, only))))
 
 
 def refresh_intake_facts(tables: Warehouse, only: DataFrame | None = None) -> Merged:
-    """Upsert one fact per staged intake submission, from its responses under whatever form."""
-    headers = chosen_forms(tables, INTAKE_AREA).filter(_staged(tables, "staged_submissions", only))
-    built = materialize(facts.intake_facts(headers, _staged(tables, "staged_responses", only)))
-    return upsert_into(tables, "intake_facts", built, ["submission_id"])
+    """Upsert one fact per staged intake submission."""
+    return upsert_into(tables, "intake_facts", built_intake_facts(tables, only), ["submission_id"])
 
 
 def refresh_drums(tables: Warehouse, only: DataFrame | None = None, form_ids: Sequence[int] | None = None) -> Merged:
     """Upsert one row per staged drum. A drum whose repeat group has gone stays."""
-    built = materialize(drums.drum_rows(*staged_rows(tables, chosen_forms(tables, DRUM_AREA, form_ids), only)))
-    return upsert_into(tables, "staged_drums", with_load_time(built), drums.DRUM_KEY)
+    return upsert_into(tables, "staged_drums", built_drums(tables, only, form_ids), drums.DRUM_KEY)
 
 
 def refresh_shift_facts(tables: Warehouse, only: DataFrame | None = None) -> Merged:
@@ -50,10 +58,10 @@ def refresh_field_facts(tables: Warehouse, only: DataFrame | None = None) -> Mer
     """Reload the latest answers of registered forms that have no fact table of their own."""
     forms = tables.read("form_registry")
     others = lacking_key(forms, registry.in_area(forms, INTAKE_AREA, DRUM_AREA, SHIFT_AREA), "form_id")
-    headers = FormSet.of(others).filter(_staged(tables, "staged_submissions", only))
-    scope = headers.select("submission_id")
-    built = facts.field_facts(headers, _staged(tables, "staged_responses", scope))
-    return reload_into(tables, "field_facts", built, scope)
+    headers = FormSet.of(others).filter(_headers(tables, only))
+    scope = materialize(headers.select("submission_id"))
+    built = facts.field_facts(headers, _responses_around(tables, scope))
+    return reload_into(tables, "field_facts", built, scope, facts.FIELD_KEY)
 
 
 def refresh_all_facts(tables: Warehouse, only: DataFrame | None = None) -> list[Merged]:
@@ -78,6 +86,12 @@ POST_LOAD_STEPS: dict[str, PostLoad | None] = {
 }
 
 
-def _staged(tables: Warehouse, table: str, only: DataFrame | None) -> DataFrame:
-    rows = tables.read(table)
-    return rows if only is None else having_key(rows, only, "submission_id", unique=True)
+def _headers(tables: Warehouse, only: DataFrame | None) -> DataFrame:
+    rows = tables.read("staged_submissions")
+    return rows if only is None else narrowed_to(rows, only, "submission_id").join(only, "submission_id", "left_semi")
+
+
+def _responses_around(tables: Warehouse, only: DataFrame | None) -> DataFrame:
+    """Responses of other submissions may be among these; facts are built only for headers."""
+    rows = tables.read("staged_responses")
+    return rows if only is None else narrowed_to(rows, only, "submission_id")

@@ -42,7 +42,8 @@ def list_page_profile(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 def page_cutoff(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether the intake loader reaches each list page, and why it stops where it does."""
-    sizes = materialize(paging.page_sizes(pages.page_entries(_distinct_pages(spark, input_dir, output_dir))))
+    entries = paging.delivery_entries(Warehouse(spark, input_dir, output_dir).read("submission_pages"))
+    sizes = materialize(paging.page_sizes(paging.page_summaries(entries), paging.UNTIL_NO_MATCH))
     return paging.with_cutoff(sizes, paging.listing_ends(sizes, paging.UNTIL_NO_MATCH)).select(
         *pages.PAGE_KEY, "entry_count", "matching_count", "kept", "stop_reason"
     )

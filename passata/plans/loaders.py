@@ -2,8 +2,7 @@
 
 They differ only in how they pick their batch; :mod:`passata.plans.merge_batch` does the rest.
 Those that start from the latest staged header publish all their tables at once, because headers
-published alone would move that start past responses which were never loaded. For the same reason,
-give them a ``limit`` only in a trial without an output folder.
+published alone would move that start past responses which were never loaded.
 """
 
 import contextlib
@@ -18,15 +17,15 @@ from passata.functions.utc import collected_instant, instant_literal, step_back
 from passata.operators import audits, paging, run_events, submissions, watermarks
 from passata.operators.joins import lookup
 from passata.operators.merge import ACTION, INSERT, UPDATE
-from passata.operators.registry import INTAKE_PROCESS, SHIFT_PROCESS
+from passata.operators.registry import INTAKE_PROCESS, SHIFT_PROCESS, FormSet
 from passata.operators.responses import PER_FORM_RULES, SHIFT_RULES
 from passata.operators.watermarks import DAY_OVERLAP, DEFAULT_INCREMENT, DEFAULT_START, OVERLAP, Increment
 from passata.plans.fact_tables import PostLoad, rebuild_intake_facts, refresh_all_facts
 from passata.plans.forms import chosen_forms, require_active_forms
+from passata.plans.listings import PageChoice, pages_listing_after, read_listings, with_later_pages
 from passata.plans.merge_batch import Load, MergeSettings, merge_batch
 from passata.scratch import materialize
 from passata.sinks.bookkeeping import Process, Run, recording
-from passata.sources.pages import fetched_since
 from passata.sources.schemas import HEADER_COLUMNS, RUN_COUNTERS
 from passata.sources.warehouse import Warehouse
 
@@ -39,20 +38,17 @@ SHIFT_SETTINGS = MergeSettings(SHIFT_RULES, audits.SHIFT_LIMITS)
 def load_from_watermark(
     tables: Warehouse, process: str, settings: MergeSettings, increment: Increment = DEFAULT_INCREMENT
 ) -> Load:
-    """Load what a process's active forms got since its watermark, then move the watermark.
-
-    A trial with a limit leaves the watermark alone, or the submissions it skipped would be lost.
-    """
+    """Load what a process's active forms got since its watermark, then move the watermark."""
     run, state = Run(tables, process), Process(tables, process, increment.overlap)
     with recording(tables, run, state):
-        forms = require_active_forms(tables, process)
-        pages = fetched_since(tables.read("submission_pages"), increment.listed_since)
-        sightings = submissions.requested_sightings(pages, forms, paging.UNTIL_NO_MATCH)
-        taken = sightings.where(F.col("is_matching") & (F.col("created_at_utc") > instant_literal(state.start)))
+        forms, start = require_active_forms(tables, process), instant_literal(state.start)
+        sightings = _sightings(tables, run, forms, paging.UNTIL_NO_MATCH, pages_listing_after(start))
+        taken = sightings.where(F.col("is_matching") & (F.col("created_at_utc") > start))
         load = merge_batch(tables, run, taken, settings)
+        loaded = "{submissions_after_filter} submissions, {responses_fetched} responses".format(**run.counters)
         state.finish(
-            "{submissions_after_filter} submissions, {responses_fetched} responses".format(**run.counters),
-            load.latest_created_at if settings.limit is None else None,
+            "; ".join([loaded, *run.warnings]),
+            load.latest_created_at,
             load.earliest_without_detail() if increment.hold_for_retries else None,
         )
     return replace(load, watermark=state.watermark_after)
@@ -65,14 +61,12 @@ def intake_incremental_load(
     *,
     process: str = INTAKE_PROCESS,
     overlap: timedelta = OVERLAP,
-    listed_since: datetime | None = None,
     hold_for_retries: bool = False,
-    limit: int | None = None,
     post_load: PostLoad | None = None,
 ) -> DataFrame:
     """Load new intake submissions; return each with what was done to it and the new watermark."""
-    settings = replace(INTAKE_SETTINGS, limit=limit, post_load=post_load)
-    increment = Increment(overlap, listed_since, hold_for_retries)
+    settings = replace(INTAKE_SETTINGS, post_load=post_load)
+    increment = Increment(overlap, hold_for_retries)
     load = load_from_watermark(Warehouse(spark, input_dir, output_dir), process, settings, increment)
     counts = load.responses.changes.groupBy("submission_id").agg(
         F.count_if(F.col(ACTION) == INSERT).alias("responses_inserted"),
@@ -93,14 +87,12 @@ def shift_report_incremental_load(
     *,
     process: str = SHIFT_PROCESS,
     overlap: timedelta = OVERLAP,
-    listed_since: datetime | None = None,
     hold_for_retries: bool = False,
-    limit: int | None = None,
     post_load: PostLoad | None = None,
 ) -> DataFrame:
     """Load new shift reports, whose dates put the month first; return the responses as written."""
-    settings = replace(SHIFT_SETTINGS, limit=limit, post_load=post_load)
-    increment = Increment(overlap, listed_since, hold_for_retries)
+    settings = replace(SHIFT_SETTINGS, post_load=post_load)
+    increment = Increment(overlap, hold_for_retries)
     load = load_from_watermark(Warehouse(spark, input_dir, output_dir), process, settings, increment)
     return load.responses.changes.drop("loaded_at_utc", "response_ordinal")
 
@@ -144,16 +136,16 @@ def global_watermark_load(
     *,
     form_ids: Sequence[int] | None = None,
     lookback: timedelta = DAY_OVERLAP,
-    limit: int | None = None,
     skip_formless: bool = True,
     post_load: PostLoad | None = rebuild_intake_facts,
 ) -> DataFrame:
     """Load all forms from one high-water mark, the latest creation time in staging."""
     tables = Warehouse(spark, input_dir, output_dir)
     (start,) = tables.read("staged_submissions").agg(step_back(F.max("created_at_utc"), lookback)).first()
-    wanted = F.col("created_at_utc") > instant_literal(collected_instant(start)) if start else F.lit(True)
-    settings = MergeSettings(skip_formless=skip_formless, limit=limit, post_load=post_load)
-    load = _load_all_listed(tables, "global_watermark_load", form_ids, wanted, settings)
+    start = instant_literal(collected_instant(start))
+    wanted = start.isNull() | (F.col("created_at_utc") > start)
+    settings = MergeSettings(skip_formless=skip_formless, post_load=post_load)
+    load = _load_all_listed(tables, "global_watermark_load", form_ids, start, wanted, settings)
     details = load.landed.groupBy("submission_id", "detail_form_id").agg(F.count_if("is_loaded").alias("fetched"))
     return load.headers.changes.join(details, "submission_id", "left").select(
         *HEADER_COLUMNS,
@@ -171,13 +163,13 @@ def window_backfill_load(
     form_ids: Sequence[int] | None = None,
     created_from: datetime = DEFAULT_START,
     created_until: datetime = BACKFILL_END,
-    limit: int | None = None,
     post_load: PostLoad | None = rebuild_intake_facts,
 ) -> DataFrame:
     """Load a closed time window without touching any watermark; return staging within the window."""
     in_window = F.col("created_at_utc").between(instant_literal(created_from), instant_literal(created_until))
-    tables, settings = Warehouse(spark, input_dir, output_dir), MergeSettings(limit=limit, post_load=post_load)
-    load = _load_all_listed(tables, "window_backfill_load", form_ids, in_window, settings)
+    tables, settings = Warehouse(spark, input_dir, output_dir), MergeSettings(post_load=post_load)
+    just_before = instant_literal(created_from - timedelta(microseconds=1))
+    load = _load_all_listed(tables, "window_backfill_load", form_ids, just_before, in_window, settings)
     return load.headers.table.where(in_window).select(*HEADER_COLUMNS, ACTION)
 
 
@@ -188,7 +180,6 @@ def per_form_watermark_load(
     *,
     form_ids: Sequence[int] | None = None,
     lookback: timedelta = DAY_OVERLAP,
-    limit: int | None = None,
     post_load: PostLoad | None = refresh_all_facts,
 ) -> DataFrame:
     """Load each form from its own high-water mark, so that a busy form cannot hide a quiet one."""
@@ -198,25 +189,42 @@ def per_form_watermark_load(
         forms = chosen_forms(tables, form_ids=form_ids)
         starts = watermarks.form_starts(forms.filter(tables.read("staged_submissions")), forms.rows, lookback)
         starts = materialize(starts.select("form_id", "created_after"))
-        pages = tables.read("submission_pages")
-        sightings = submissions.requested_sightings(pages, forms, paging.DATA_UNTIL_FEW_MATCHES)
+
+        def choose(pages: DataFrame) -> DataFrame:
+            dated = lookup(pages, starts.toDF("requested_form_id", "created_after"), ["requested_form_id"])
+            return pages_listing_after(F.col("created_after"))(dated)
+
+        sightings = _sightings(tables, run, forms, paging.DATA_UNTIL_FEW_MATCHES, choose)
         dated = lookup(submissions.with_creation_time(sightings.where("is_matching")), starts, ["form_id"])
         taken = dated.where(F.col("created_after").isNull() | (F.col("created_at_utc") > F.col("created_after")))
-        load = merge_batch(tables, run, taken, MergeSettings(PER_FORM_RULES, limit=limit, post_load=post_load))
+        load = merge_batch(tables, run, taken, MergeSettings(PER_FORM_RULES, post_load=post_load))
     counts = load.landed.where("is_loaded").groupBy("submission_id").count()
     return lookup(load.headers.changes.join(counts, "submission_id", "left"), starts, ["form_id"]).select(
         *HEADER_COLUMNS, "created_after", ACTION, F.zeroifnull("count").alias("responses_fetched")
     )
 
 
+def _sightings(tables: Warehouse, run: Run, forms: FormSet, rule: paging.PagingRule, choice: PageChoice) -> DataFrame:
+    listings = read_listings(tables, run.process, forms, rule, choice)
+    run.warnings += listings.warnings
+    return listings.sightings
+
+
 def _load_all_listed(
-    tables: Warehouse, process: str, form_ids: Sequence[int] | None, wanted: Column, settings: MergeSettings
+    tables: Warehouse,
+    process: str,
+    form_ids: Sequence[int] | None,
+    start: Column,
+    wanted: Column,
+    settings: MergeSettings,
 ) -> Load:
-    """Load whatever the forms' pages list, other forms included, and trust the list's form first."""
+    """Load the ``wanted`` last sightings, all created after ``start``, on the forms' pages.
+
+    Sightings of other forms count too, and the list's form is trusted before the detail's.
+    """
     run = Run(tables, process)
     with recording(tables, run), tables.atomically():
-        sightings = submissions.requested_sightings(
-            tables.read("submission_pages"), chosen_forms(tables, form_ids=form_ids), paging.DATA_UNTIL_SHORT_PAGE
-        )
+        forms, choice = chosen_forms(tables, form_ids=form_ids), with_later_pages(pages_listing_after(start))
+        sightings = _sightings(tables, run, forms, paging.DATA_UNTIL_SHORT_PAGE, choice)
         settings = replace(settings, choose_form=audits.list_form_first)
         return merge_batch(tables, run, submissions.with_defaults(sightings), settings, wanted)

@@ -1,13 +1,10 @@
-"""Housekeeping: get files into the landed tables, tables out of the warehouse, and files back in order."""
+"""Housekeeping: get files into the landed tables, and tables out of the warehouse."""
 
-from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from passata.errors import JobError
-from passata.operators.joins import lacking_key
 from passata.scratch import materialize
 from passata.sinks import exports
 from passata.sources.files import read_answer_files
@@ -47,38 +44,3 @@ def export_table(
     export = {"parquet": exports.export_parquet, "csv": exports.export_csv, "json": exports.export_json}[file_format]
     export(tables, table, tables.read(table))
     return tables.read(table)
-
-
-def compact_table(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, table: str, key: str | None = None
-) -> DataFrame:
-    """Rewrite a table as evenly sized files, in the order of ``key`` if one is given.
-
-    Every load adds files. Ordering them by submission id also gathers recent submissions, which are
-    the ones that get revised, so that later merges touch few files.
-    """
-    tables = Warehouse(spark, input_dir, output_dir)
-    rows = tables.read(table)
-    # The row's hash lets the rows of one very large key spread over several files.
-    return tables.replace(table, rows.orderBy(key, F.xxhash64(*rows.columns)) if key else rows.hint("rebalance"))
-
-
-def superseded_files(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    table: str,
-    min_age: timedelta = timedelta(days=7),
-) -> DataFrame:
-    """List the files of a table's earlier versions and failed writes, for a retention job to remove.
-
-    Files younger than ``min_age`` are left out, because a running job may be about to publish them.
-    A job that began before the table last changed may still be reading the others.
-    """
-    tables = Warehouse(spark, input_dir, output_dir)
-    file = F.col("_metadata.file_path").alias("path")
-    stored = spark.read.format("binaryFile").load(f"{tables.output_dir}/{table}", recursiveFileLookup=True)
-    old = stored.where(F.col("modificationTime") <= F.current_timestamp() - F.lit(min_age))
-    current = spark.read.format("binaryFile").load(tables.paths(table), recursiveFileLookup=True)
-    return lacking_key(old.select(file, F.col("length").alias("bytes")), current.select(file), "path", unique=True)

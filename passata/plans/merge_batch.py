@@ -37,8 +37,6 @@ class MergeSettings:
     choose_form: Callable[[str, str], Column] = audits.detail_form_first
     # Whether responses that end up without a form are left out; if not, they fail the run.
     skip_formless: bool = True
-    # Load only so many submissions, those sighted first, as a trial.
-    limit: int | None = None
     # Called once the headers are written and before any response is.
     after_headers: Callable[[], object] | None = None
     post_load: PostLoad | None = None
@@ -76,8 +74,6 @@ def merge_batch(
     spark = tables.spark
     seen = materialize(submissions.last_seen(sightings))
     batch = submissions.with_id(seen if wanted is None else seen.where(wanted))
-    if settings.limit is not None:
-        batch = materialize(batch.orderBy("first_sighting").limit(settings.limit))
     (fetched, latest_listed), size, flattened = concurrently(
         spark,
         seen.agg(F.sum("sighting_count"), F.max("latest_created_at")).first,
@@ -112,11 +108,7 @@ def merge_batch(
 
 def _landed_rows(details: DataFrame, batch: DataFrame, settings: MergeSettings) -> DataFrame:
     listed = batch.select("submission_id", F.col("form_id").alias("list_form_id"))
-    current = (
-        current_details_of(details, batch)
-        .withColumn("detail_form_id", F.col("form_id"))
-        .join(listed, "submission_id")
-    )
+    current = current_details_of(details, listed).withColumn("detail_form_id", F.col("form_id"))
     is_loaded = is_real("response_id")
     if settings.skip_formless:
         is_loaded &= F.col("form_id").isNotNull()

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +17,30 @@ from passata.operators.run_events import FAILED, SUCCESS
 from passata.operators.run_logs import NOT_RUN
 from passata.operators.watermarks import WATERMARK, Increment
 from passata.plans.drum_loaders import ReloadSettings, reload_from_watermark
-from passata.plans.fact_tables import PostLoad, refresh_all_facts
-from passata.plans.intake_reports import PINNED_REPORT_DATE
+from passata.plans.fact_tables import refresh_all_facts
 from passata.plans.loaders import INTAKE_SETTINGS, SHIFT_SETTINGS, load_from_watermark
 from passata.plans.manager_reports import write_factory_report
 from passata.plans.merge_batch import MergeSettings
 from passata.plans.monitoring import STATUS_TABLE
-from passata.sources.files import read_log_folder
+from passata.sinks.journal import Journal, figures_line, time_line
+from passata.sources.schemas import RUN_COUNTERS
 from passata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_JOURNAL_COLUMNS = (
+    ("step_no", "int"),
+    ("step_name", "string"),
+    *((name, "bigint") for name in (*RUN_COUNTERS, "responses_deleted", "submission_errors")),
+    ("watermark", "timestamp"),
+)
+
 
 @dataclass(frozen=True)
 class _Step:
     name: str
-    run: Callable[[], object]
+    # Returns the step's figures for the log.
+    run: Callable[[], dict[str, object]]
     process: str | None = None
 
 
@@ -41,61 +49,90 @@ def daily_factory_run(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    report_date: date | None = PINNED_REPORT_DATE,
-    listed_since: datetime | None = None,
+    report_date: date | None = None,
     hold_for_retries: bool = False,
     refresh_facts: bool = False,
     raise_on_failure: bool = False,
 ) -> DataFrame:
     """Run the intake, drum and shift loads and the report in order, stopping at the first failure.
 
-    Returns each step's status with the size of staging and the watermark after it. The log and its
-    status row are written whatever happens. Unexpected errors are then raised again; with
-    ``raise_on_failure`` so are expected ones, such as a loader without forms. With
+    Returns each step's status with the size of staging and the watermark after it. The log is stored
+    line by line, and its status row is written whatever happens. Unexpected errors are then raised
+    again; with ``raise_on_failure`` so are expected ones, such as a loader without forms. With
     ``refresh_facts`` each loader also rebuilds the facts of its submissions, so the report shows them.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    increment = Increment(listed_since=listed_since, hold_for_retries=hold_for_retries)
-    steps = _steps(tables, increment, refresh_all_facts if refresh_facts else None, report_date)
-    lines, outcomes, failure = [_time_line(run_logs.START_TIME_MARKER)], [], None
+    steps = _steps(tables, report_date, hold_for_retries, refresh_facts)
+    return _run(tables, steps, Journal(tables), raise_on_failure)
+
+
+def nightly_run_journal(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    report_date: date | None = None,
+    hold_for_retries: bool = False,
+    refresh_facts: bool = False,
+    raise_on_failure: bool = False,
+) -> DataFrame:
+    """Do the nightly run, and return the counters and watermark that its log shows for each finished loader."""
+    tables = Warehouse(spark, input_dir, output_dir)
+    journal = Journal(tables)
+    _run(tables, _steps(tables, report_date, hold_for_retries, refresh_facts), journal, raise_on_failure)
+    return journal.figures(_JOURNAL_COLUMNS).dropna(subset="submissions_fetched")
+
+
+def _steps(tables: Warehouse, report_date: date | None, hold_for_retries: bool, refresh_facts: bool) -> list[_Step]:
+    increment, post_load = Increment(hold_for_retries=hold_for_retries), refresh_all_facts if refresh_facts else None
+
+    def merge(process: str, settings: MergeSettings) -> dict[str, object]:
+        load = load_from_watermark(tables, process, replace(settings, post_load=post_load), increment)
+        return {**load.run.counters, "watermark": load.watermark}
+
+    def reload_drums() -> dict[str, object]:
+        load, state = reload_from_watermark(tables, ReloadSettings(post_load=post_load), increment)
+        counters = load.counters()
+        return {**counters, "responses_fetched": counters["responses_inserted"], "watermark": state.watermark_after}
+
+    def report() -> dict[str, object]:
+        write_factory_report(tables, report_date)
+        return {"sent": "no"}
+
+    return [
+        _Step("intake", partial(merge, INTAKE_PROCESS, INTAKE_SETTINGS), INTAKE_PROCESS),
+        _Step("drum_fill", reload_drums, DRUM_PROCESS),
+        _Step("shift_report", partial(merge, SHIFT_PROCESS, SHIFT_SETTINGS), SHIFT_PROCESS),
+        _Step("report", report),
+    ]
+
+
+def _run(tables: Warehouse, steps: list[_Step], journal: Journal, raise_on_failure: bool) -> DataFrame:
+    journal.write(time_line(run_logs.START_TIME_MARKER))
+    outcomes, failure = [], None
     for number, (step, markers) in enumerate(zip(steps, run_logs.STEPS, strict=True), start=1):
         status = NOT_RUN
         if failure is None:
-            failure = _attempt(step)
+            failure = _attempt(number, step, markers, journal)
             status = FAILED if failure else SUCCESS
-            verdict = describe(failure) if failure else f"{step.name} is written [marker: {markers.success_marker}]"
-            lines += [markers.start_marker, verdict]
         outcomes.append(_outcome(tables, number, step, status))
-    lines += [run_logs.FAILED_MARKER if failure else run_logs.COMPLETED_MARKER, _time_line(run_logs.END_TIME_MARKER)]
+    journal.write(run_logs.FAILED_MARKER if failure else run_logs.COMPLETED_MARKER, time_line(run_logs.END_TIME_MARKER))
 
-    _record_log(tables, lines)
+    tables.append(STATUS_TABLE, run_logs.run_statuses(journal.as_log_file()))
     if failure and (raise_on_failure or not isinstance(failure, JobError)):
         raise failure
     return reduce(DataFrame.unionByName, outcomes)
 
 
-def _steps(
-    tables: Warehouse, increment: Increment, post_load: PostLoad | None, report_date: date | None
-) -> list[_Step]:
-    def merging(name: str, process: str, settings: MergeSettings) -> _Step:
-        settings = replace(settings, post_load=post_load)
-        return _Step(name, partial(load_from_watermark, tables, process, settings, increment), process)
-
-    reload_drums = partial(reload_from_watermark, tables, ReloadSettings(post_load=post_load), increment)
-    return [
-        merging("intake", INTAKE_PROCESS, INTAKE_SETTINGS),
-        _Step("drum_fill", reload_drums, DRUM_PROCESS),
-        merging("shift_report", SHIFT_PROCESS, SHIFT_SETTINGS),
-        _Step("report", partial(write_factory_report, tables, report_date)),
-    ]
-
-
-def _attempt(step: _Step) -> Exception | None:
+def _attempt(number: int, step: _Step, markers: run_logs.Step, journal: Journal) -> Exception | None:
+    journal.write(markers.start_marker)
     try:
-        step.run()
+        figures = {"step_no": number, "step_name": step.name, **step.run()}
     except Exception as error:
         log.error("step %s failed: %s", step.name, describe(error))
+        journal.write(describe(error))
         return error
+    journal.write(f"{step.name} is written [marker: {markers.success_marker}]", figures_line(figures))
     return None
 
 
@@ -114,13 +151,3 @@ def _outcome(tables: Warehouse, number: int, step: _Step, status: str) -> DataFr
         step_status=F.lit(status),
         **{name: F.when(F.lit(status == SUCCESS), figure.scalar()) for name, figure in figures.items()},
     )
-
-
-def _time_line(marker: str) -> str:
-    return f"{marker}{datetime.now(UTC):%d/%m/%Y %H:%M:%S}"
-
-
-def _record_log(tables: Warehouse, lines: list[str]) -> None:
-    path = f"{tables.new_path('logs')}.log"
-    tables.files.create_text(path, "".join(f"{line}\n" for line in lines))
-    tables.append(STATUS_TABLE, run_logs.run_statuses(read_log_folder(tables.spark, path)))

@@ -2,8 +2,10 @@
 
 RUNNING is written before a load and the outcome after it, so the outcome always follows the data.
 A process that is killed leaves RUNNING and its old watermark, and can simply be run again.
+Both tables are only appended to, so processes never get in each other's way here.
 """
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -11,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from passata.concurrency import concurrently
 from passata.errors import describe
 from passata.functions.text import shorten
 from passata.functions.utc import collected_instant, instant_literal
@@ -22,32 +25,34 @@ from passata.sources.warehouse import Warehouse
 
 
 class Run:
-    """A load's two events in the run log, under a new run id. The loader fills in the counters."""
+    """A load's two events in the run log, under a new run id. The loader fills in counters and warnings."""
 
     def __init__(self, tables: Warehouse, process: str):
-        self._tables, self._process = tables, process
+        self._tables, self.process = tables, process
         highest = (F.zeroifnull(F.max(name)) for name in ("run_id", "event_id"))
         last_run, self._last_event = tables.read("run_events").agg(*highest).first()
-        self.run_id: int = last_run + 1
+        self.run_id = _new_id(last_run)
         self.counters = dict.fromkeys(RUN_COUNTERS, 0)
+        self.warnings: list[str] = []
 
     def record_start(self) -> None:
-        self._append(RUNNING, {}, None)
+        self._append(RUNNING, {}, "")
 
     def record_end(self, error: Exception | None) -> None:
-        self._append(FAILED if error else SUCCESS, self.counters, error and describe(error))
+        messages = [describe(error), *self.warnings] if error else self.warnings
+        self._append(FAILED if error else SUCCESS, self.counters, "; ".join(messages))
 
-    def _append(self, status: str, counters: dict[str, int], message: str | None) -> None:
-        self._last_event += 1
+    def _append(self, status: str, counters: dict[str, int], message: str) -> None:
+        self._last_event = _new_id(self._last_event)
         event = single_row(
             self._tables.spark,
             event_id=F.lit(self._last_event).cast("bigint"),
             run_id=F.lit(self.run_id).cast("bigint"),
-            process_name=F.lit(self._process),
+            process_name=F.lit(self.process),
             event_at_utc=F.current_timestamp(),
             status=F.lit(status),
             **{name: F.lit(counters.get(name)).cast("bigint") for name in RUN_COUNTERS},
-            error_message=shorten(F.lit(message or ""), ERROR_MESSAGE_LENGTH),
+            error_message=shorten(F.lit(message), ERROR_MESSAGE_LENGTH),
         )
         self._tables.append("run_events", event)
 
@@ -88,20 +93,25 @@ class Process:
             message=F.lit(message),
             advance_to=instant_literal(advance_to),
         )
-        self._tables.replace("process_control", record_outcomes(self._tables.read("process_control"), outcome))
+        self._tables.append("process_control", record_outcomes(self._tables.read("process_control"), outcome))
 
 
 @contextmanager
 def recording(tables: Warehouse, *records: Run | Process) -> Iterator[None]:
-    """Record the start and the end of the block. The run log and the control row change together."""
+    """Record the start and the end of the block."""
 
     def end(error: Exception | None) -> None:
-        tables.publish_together(*(partial(record.record_end, error) for record in records))
+        concurrently(tables.spark, *(partial(record.record_end, error) for record in records))
 
-    tables.publish_together(*(record.record_start for record in records))
+    concurrently(tables.spark, *(record.record_start for record in records))
     try:
         yield
     except Exception as error:
         end(error)
         raise
     end(None)
+
+
+def _new_id(highest: int) -> int:
+    """An id above all known ones. Being the microsecond, it also differs from those of concurrent runs."""
+    return max(highest + 1, time.time_ns() // 1000)

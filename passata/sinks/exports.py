@@ -1,4 +1,4 @@
-"""Copies of results in plain folders, for people and for tools that know nothing of snapshots."""
+"""Copies of results in plain folders, for people and for tools that do not know which write is current."""
 
 import logging
 

@@ -1,7 +1,8 @@
 """Merge batches into warehouse tables, rewriting only the files that hold a changed key.
 
-The cost of a merge is one scan of the table's key column plus the touched files, so a nightly
-batch does not copy years of history. The source is read several times: pass a written one.
+A merge scans the key column near the batch's ids and rewrites the touched files, so a nightly batch
+does not copy years of history. It writes them in key order, so that the next merge touches few too.
+The source is read several times: pass a written one.
 """
 
 import logging
@@ -16,15 +17,13 @@ from pyspark.sql import functions as F
 from passata.errors import JobError
 from passata.filesystem import decode_uri
 from passata.operators import merge
-from passata.operators.joins import absent_from, having_key, within_id_range
+from passata.operators.joins import absent_from, having_key, narrowed_to
 from passata.operators.merge import ACTION, INSERT, KEPT, UPDATE
+from passata.scratch import materialize
 from passata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Searching a table of so few files costs about as much as rewriting it.
-_REWRITE_WHOLE_UP_TO_FILES = 8
-
 
 @dataclass(frozen=True)
 class Merged:
@@ -73,22 +72,34 @@ def upsert_into(
     return _rewrite(tables, table, source, scope, lambda old: merge.upsert(old, source, scope))
 
 
-def reload_into(tables: Warehouse, table: str, source: DataFrame, scope: DataFrame) -> Merged:
-    """Replace all rows of the keys in ``scope``. Only ``scope`` is read more than once."""
-    return _rewrite(tables, table, source, scope, lambda old: merge.reload(old, source, scope))
+def reload_into(
+    tables: Warehouse, table: str, source: DataFrame, scope: DataFrame, row_key: Sequence[str] = ()
+) -> Merged:
+    """Replace all rows of the keys in ``scope``; see :func:`passata.operators.merge.reload`."""
+    return _rewrite(tables, table, source, scope, lambda old: merge.reload(old, source, scope, row_key))
 
 
 def insert_missing(tables: Warehouse, table: str, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose key the table lacks, and return them."""
-    return tables.append(table, absent_from(source, tables.read(table, like=source), *keys))
+    return append_any(tables, table, absent_from(source, tables.read(table, like=source), *keys))
+
+
+def append_any(tables: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Append rows and return them. No rows add no files to a table that exists."""
+    if not tables.paths(table):
+        return tables.append(table, rows)
+    rows = materialize(rows)
+    return rows if rows.isEmpty() else tables.append(table, rows)
 
 
 def _rewrite(
     tables: Warehouse, table: str, source: DataFrame, scope: DataFrame, change: Callable[[DataFrame], DataFrame]
 ) -> Merged:
-    touched, untouched = _split_files(tables.read(table, like=source), scope)
+    touched, untouched = _split_files(tables.scan(table, tables.paths(table), source, with_file=True), scope)
     old = tables.scan(table, touched, like=source)
-    rewritten = tables.write(table, change(old), keep=untouched, like=old)
+    # The row's hash lets the rows of one very large key spread over several files.
+    ordered = change(old).repartitionByRange(*scope.columns, F.xxhash64(*old.columns))
+    rewritten = tables.write(table, ordered.sortWithinPartitions(*scope.columns), keep=untouched, like=old)
     return Merged(table, rewritten, tables.scan(table, untouched, like=source), _in_scope(old, scope))
 
 
@@ -99,13 +110,10 @@ def _in_scope(rows: DataFrame, scope: DataFrame) -> DataFrame:
 def _split_files(target: DataFrame, scope: DataFrame) -> tuple[list[str], list[str]]:
     """The target's files that have to be rewritten for the keys in ``scope``, and the others."""
     files = {decode_uri(uri) for uri in target.inputFiles()}
-    if len(files) <= _REWRITE_WHOLE_UP_TO_FILES:
-        return sorted(files), []
-    leading_key, key_type = scope.dtypes[0]
-    if key_type == "bigint":
-        target = within_id_range(target, scope, leading_key)
-    located = target.select(*scope.columns, F.input_file_name().alias("file"))
-    hits = _in_scope(located, scope).select("file").distinct()
+    if not files:
+        return [], []
+    located = target.select(*scope.columns, "file")
+    hits = _in_scope(narrowed_to(located, scope, *scope.columns), scope).select("file").distinct()
     touched = {decode_uri(hit.file) for hit in hits.collect()}
     if not touched <= files:
         raise JobError(f"rows came from {min(touched - files)}, which is not among the table's files")

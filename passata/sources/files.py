@@ -1,13 +1,17 @@
 """Read loose files, as a scheduler or a collector leaves them, in the shape of the landed tables.
 
-Bytes that are not UTF-8 are replaced. Spark does not list files of zero bytes, so those give no row.
+Bytes that are not UTF-8 are replaced.
 """
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from passata.filesystem import FileSystem
 from passata.functions.text import empty_to_null
+from passata.operators.evaluation import single_row
 from passata.sources.payloads import HTTP_OK
 from passata.sources.schemas import SOURCE_TABLES
 
@@ -44,8 +48,16 @@ def read_answer_files(spark: SparkSession, folder: str, table: str) -> DataFrame
 
 def _read_texts(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(
+    texts = files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("modificationTime").alias("modified"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )
+    # Spark reads no row from a file of zero bytes, yet an empty log or answer is one that failed.
+    listed = FileSystem(spark).empty_files(folder)
+    empty = [(path, modified) for path, modified in listed if fnmatchcase(path.rpartition("/")[2], f"[!._]{pattern}")]
+    if not empty:
+        return texts
+    paths, times = (F.lit(list(column)) for column in zip(*empty, strict=True))
+    blanks = single_row(spark, files=F.arrays_zip(paths, times)).select(F.inline("files")).toDF("path", "modified")
+    return texts.union(blanks.select("path", F.timestamp_millis("modified"), F.lit("")))

@@ -3,15 +3,11 @@
 Apart from :func:`delivered_once`, the readers work row by row, so they serve streams as well.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.functions import variants
 from passata.functions.reuse import built_once
-from passata.functions.utc import instant_literal
 from passata.sources.payloads import HEADER_KEYS, HTTP_OK, explode_elements, header_columns, with_document
 
 PAGE_KEY = ("listing_id", "page_no")
@@ -26,20 +22,15 @@ def delivered_once(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(list(PAGE_KEY))
 
 
-def fetched_since(pages: DataFrame, moment: datetime | None) -> DataFrame:
-    """Skip older pages in the scan. A listing that began earlier loses its page 1, and so all of it."""
-    return pages if moment is None else pages.where(F.col("fetched_at_utc") >= instant_literal(moment))
-
-
 def failed_pages(pages: DataFrame) -> DataFrame:
     """The pages, unchanged, that did not answer 200 with valid JSON."""
     return with_document(pages).where(F.col("document").isNull()).drop("document")
 
 
-def page_entries(pages: DataFrame, fallback_envelopes: Sequence[str] = FALLBACK_ENVELOPES) -> DataFrame:
+def page_entries(pages: DataFrame) -> DataFrame:
     """One row per entry of a page, with its header; a page without entries gives one row of nulls."""
-    envelope, entries = _envelope_and_entries(tuple(fallback_envelopes))
-    parsed = with_document(pages).withColumns({"failed": F.col("document").isNull(), "envelope": envelope})
+    envelope, entries = _envelope_and_entries()
+    parsed = with_document(pages).withColumn("envelope", envelope)
     item = F.col("item")
     return (
         explode_elements(parsed, entries, "entry_position", HEADER_KEYS)
@@ -67,7 +58,7 @@ def matching_sightings(pages: DataFrame) -> DataFrame:
 
 
 @built_once
-def _envelope_and_entries(fallback_envelopes: tuple[str, ...]) -> tuple[Column, Column]:
+def _envelope_and_entries() -> tuple[Column, Column]:
     """The name of a parsed page's envelope and the array in it. A "data" key decides even if it is null."""
 
     def array_at(path: str) -> Column:
@@ -78,7 +69,7 @@ def _envelope_and_entries(fallback_envelopes: tuple[str, ...]) -> tuple[Column,
 
     envelope = F.when(F.col("document").isNull(), "failed").when(array_at("").isNotNull(), "array")
     envelope, enclosed = envelope.when(has(".data"), "data"), F.when(has(".data"), array_at(".data"))
-    for key in fallback_envelopes:
+    for key in FALLBACK_ENVELOPES:
         envelope = envelope.when(has(f".{key}[0]"), key)
         enclosed = enclosed.when(has(f".{key}[0]"), array_at(f".{key}"))
     return envelope.otherwise("none"), F.coalesce(array_at(""), array_at(".data"), enclosed)

@@ -36,6 +36,12 @@ SOURCE_TABLES = {
     "run_log_files": "file_path string, modified_at_utc timestamp, log_text string",
 }
 
+# Tables that others fill where they are kept at all. A missing one reads as empty.
+OPTIONAL_TABLES = {
+    "staff_roster": """
+        roster_id bigint, work_date date, shift_name string, worker_id bigint, station string, hours_worked double""",
+}
+
 # Tables that the jobs maintain. A new installation starts without them.
 MAINTAINED_TABLES = {
     "process_control": """
@@ -67,6 +73,16 @@ MAINTAINED_TABLES = {
         grower_name string, farm_name string, weighbridge_net_weight_kg double,
         rotten_damaged_weight_kg double, rotten_damaged_pct double, good_quality_brix double,
         good_quality_ph double, usd_total_value double, price_per_kg double""",
+    "page_summaries": """
+        listing_id bigint, page_no int, envelope string, entry_count bigint, matching_count bigint,
+        latest_created_at timestamp""",
+    "run_status": """
+        file_path string, log_file_name string, run_started_at timestamp, run_completed_at timestamp,
+        overall_status string, intake_status string, drum_fill_status string, shift_report_status string,
+        email_status string, total_runtime_minutes double, last_message string""",
 }
 
-TABLES = {**SOURCE_TABLES, **MAINTAINED_TABLES}
+# Maintained tables whose rows never change. A process's latest control row is the one that counts.
+APPEND_ONLY_TABLES = ("process_control", "run_events", "page_summaries", "run_status")
+
+TABLES = {**SOURCE_TABLES, **OPTIONAL_TABLES, **MAINTAINED_TABLES}

@@ -1,12 +1,12 @@
 """The tables a job works on: those of an input folder, overlaid by what jobs have written since.
 
-Parquet has no transactions, so jobs write beside the old files and then publish a small JSON
-snapshot that lists each table's current files. Nothing is overwritten or deleted. A job that
-dies leaves the last snapshot in force, and a DataFrame keeps reading the files it started with.
+Parquet has no transactions, so a job writes beside the old files and then publishes, with one rename,
+which write is current for each table. Nothing is overwritten or deleted, and a job that dies changes
+nothing. Tables that are only appended to need no publishing, so any number of jobs can add to them.
 
     input_dir/<table>.parquet             file or folder; only ever added to
-    output_dir/<table>/<time>-<id>/       Parquet files of one write
-    output_dir/_snapshots/<number>.json   the highest number is current
+    output_dir/<table>/<time>-<id>/       one write: its Parquet files, and a list of older ones it keeps
+    output_dir/_published/<number>.json   the highest number is current
 """
 
 import json
@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import cached_property, reduce
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +24,16 @@ from pyspark.sql import functions as F
 from passata.concurrency import concurrently
 from passata.errors import ConcurrentWriteError, JobError
 from passata.filesystem import FileSystem
-from passata.scratch import shared_folder
-from passata.sources.schemas import MAINTAINED_TABLES, SOURCE_TABLES, TABLES
+from passata.operators.dedupe import keep_greatest
+from passata.scratch import scratch_path
+from passata.sources.schemas import APPEND_ONLY_TABLES, SOURCE_TABLES, TABLES
 
 
 class Warehouse:
     """Reads and publishes tables by name, as they were when the job began plus its own changes.
 
-    Jobs may share an output folder; of two that change the same table at once, the later one fails.
-    Without ``output_dir`` a job is a trial: it writes to a new folder under ``spark.checkpoint.dir``.
+    Jobs may share an output folder; of two that rewrite the same table at once, the later one fails.
+    Without ``output_dir`` a job is a trial, whose writes go when the application exits.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
@@ -41,37 +42,33 @@ class Warehouse:
         self.input_dir = self.files.absolute(str(input_dir))
         if not self.files.exists(self.input_dir):
             raise JobError(f"the input folder {input_dir} does not exist")
-        self._output_dir = output_dir
-        self._trial_name = f"trial-{uuid.uuid4().hex}"
-        self._version, self._latest = self._read_latest_snapshot() if output_dir else (0, {})
-        self._published = dict(self._latest)
-        # What this job sees: the published tables plus the writes of an atomic block in progress.
-        self._tables = dict(self._published)
-        self._in_block = False
+        self.output_dir = self.files.absolute(str(output_dir or scratch_path(spark)))
+        self._published = self._last_publication()[1]
+        # The writes of an atomic block in progress; None outside one.
+        self._pending: dict[str, str] | None = None
         self._lock = threading.Lock()
 
-    @cached_property
-    def output_dir(self) -> str:
-        return self.files.absolute(str(self._output_dir or f"{shared_folder(self.spark)}/{self._trial_name}"))
-
     def input_path(self, table: str) -> str:
         return f"{self.input_dir}/{table}.parquet"
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """The table as this job sees it. One that no job has written yet is empty, shaped ``like``."""
-        return self.scan(table, self.paths(table), like)
+        rows = self.scan(table, self.paths(table), like)
+        return keep_greatest(rows, ["process_name"], ["updated_at_utc"]) if table == "process_control" else rows
 
     def paths(self, table: str) -> list[str]:
         """The files and folders that a table consists of."""
-        if table in self._tables:
-            return self._tables[table]["paths"]
-        given = self.input_path(table)
-        if table in SOURCE_TABLES or (table in MAINTAINED_TABLES and self.files.exists(given)):
-            return [given]
-        return []
-
-    def scan(self, table: str, paths: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-        """The rows in some of a table's files."""
+        if contents := self._contents(table):
+            return contents["paths"]
+        if table in SOURCE_TABLES:
+            return [self.input_path(table)]
+        places = {self.input_path(table): TABLES, f"{self.output_dir}/{table}": APPEND_ONLY_TABLES}
+        return [path for path, tables in places.items() if table in tables and self.files.exists(path)]
+
+    def scan(
+        self, table: str, paths: Sequence[str], like: DataFrame | None = None, with_file: bool = False
+    ) -> DataFrame:
+        """The rows in some of a table's files, optionally with the URI of each row's ``file``."""
         schema = self._schema(table, like)
         if not paths:
             return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
@@ -80,8 +77,10 @@ class Warehouse:
         given = [path for path in paths if path.startswith(f"{home}/")]
         written = [path for path in paths if not f"{path}/".startswith(f"{home}/")]
         # Single files of a partitioned input keep their partition columns through basePath.
-        groups = ((whole, {}), (given, {"basePath": home}), (written, {}))
+        groups = ((whole, {}), (given, {"basePath": home}), (written, {"recursiveFileLookup": True}))
         scans = (self.spark.read.schema(schema).options(**extra).parquet(*group) for group, extra in groups if group)
+        if with_file:
+            scans = (scan.withColumn("file", F.col("_metadata.file_path")) for scan in scans)
         return reduce(DataFrame.unionByName, scans)
 
     def new_path(self, name: str) -> str:
@@ -93,65 +92,70 @@ class Warehouse:
         folder = self.new_path(table)
         rows.write.parquet(folder)
         schema = TABLES.get(table) or _ddl(rows if like is None else like)
+        self.files.write_text(f"{folder}/_contents.json", json.dumps({"schema": schema, "paths": [*keep, folder]}))
         with self._lock, self.atomically():
-            self._tables[table] = {"schema": schema, "paths": [*keep, folder]}
+            self._pending[table] = folder
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         return self.write(table, rows, keep=[])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        return self.write(table, rows, keep=self.paths(table))
+        """Add rows. Those of an append-only table can be seen at once, even inside an atomic block."""
+        if table not in APPEND_ONLY_TABLES:
+            return self.write(table, rows, keep=self.paths(table))
+        folder = self.new_path(table)
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     @contextmanager
     def atomically(self) -> Iterator[None]:
         """Publish the block's writes together when the outermost block ends; none if it fails."""
-        if self._in_block:
+        if self._pending is not None:
             yield
             return
-        self._in_block = True
+        self._pending = {}
         try:
             yield
-            self._publish()
+            if self._pending:
+                self._publish(self._pending)
         finally:
-            self._in_block, self._tables = False, dict(self._published)
+            self._pending = None
 
     def publish_together(self, *writes: Callable[[], Any]) -> list[Any]:
         """Run writes to different tables side by side and atomically, and return their results."""
         with self.atomically():
             return concurrently(self.spark, *writes)
 
+    def _contents(self, table: str) -> dict | None:
+        """The schema and paths that the table's current write lists, if it has one."""
+        folder = (self._pending or {}).get(table) or self._published.get(table)
+        return folder and json.loads(self.files.read_text(f"{folder}/_contents.json"))
+
     def _schema(self, table: str, like: DataFrame | None) -> str:
         if table in TABLES:
             return TABLES[table]
-        if table in self._tables:
-            return self._tables[table]["schema"]
+        if contents := self._contents(table):
+            return contents["schema"]
         if like is None:
             raise JobError(f"no job has written the table {table} to {self.output_dir}")
         return _ddl(like)
 
-    def _snapshot_path(self, version: int) -> str:
-        return f"{self.output_dir}/_snapshots/{version:010d}.json"
-
-    def _read_latest_snapshot(self) -> tuple[int, dict[str, dict]]:
-        names = self.files.names_in(f"{self.output_dir}/_snapshots")
-        version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        return version, json.loads(self.files.read_text(self._snapshot_path(version))) if version else {}
-
-    def _publish(self) -> None:
-        changes = {table: entry for table, entry in self._tables.items() if entry != self._published.get(table)}
-        while True:
-            if clashes := [table for table in changes if self._latest.get(table) != self._published.get(table)]:
-                raise ConcurrentWriteError(f"another job has changed {', '.join(clashes)}; run this one again")
-            version, snapshot = self._version + 1, {**self._latest, **changes}
-            draft = f"{self.output_dir}/_snapshots/{uuid.uuid4().hex}.draft"
-            self.files.create_text(draft, json.dumps(snapshot, indent=1))
-            if self.files.rename_if_absent(draft, self._snapshot_path(version)):
-                self._version, self._latest, self._published = version, snapshot, dict(self._tables)
-                return
-            self._version, self._latest = self._read_latest_snapshot()
-            if self._version < version:
-                raise JobError(f"cannot rename {draft}")
+    def _last_publication(self) -> tuple[int, dict[str, str]]:
+        folder = f"{self.output_dir}/_published"
+        numbers = (name.removesuffix(".json") for name in self.files.names_in(folder) if name.endswith(".json"))
+        number = max(map(int, numbers), default=0)
+        return number, json.loads(self.files.read_text(f"{folder}/{number}.json")) if number else {}
+
+    def _publish(self, writes: dict[str, str]) -> None:
+        number, current = self._last_publication()
+        if clashes := [table for table in writes if current.get(table) != self._published.get(table)]:
+            raise ConcurrentWriteError(f"another job has changed {', '.join(clashes)}; run this one again")
+        draft = f"{self.output_dir}/_published/{uuid.uuid4().hex}.draft"
+        self.files.write_text(draft, json.dumps(current | writes, indent=1))
+        if not self.files.rename_if_absent(draft, f"{self.output_dir}/_published/{number + 1}.json"):
+            raise ConcurrentWriteError("another job published at the same moment; run this one again")
+        self._published = self._published | writes
 
 
 def _ddl(rows: DataFrame) -> str:

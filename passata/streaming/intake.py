@@ -23,6 +23,8 @@ def stream_daily_intake_totals(
     """Keep ``daily_intake_totals`` current as loads arrive; a late load corrects its day, however old.
 
     The running sums live in the state store. That needs no watermark, as it holds one row per day.
+    The stream follows the loads that land in the input folder. Facts that jobs rebuild replace earlier
+    rows, which a running sum cannot take back; ``intake_daily_summary`` covers those.
     """
     tables = Warehouse(spark, input_dir, output_dir)
     runner = Runner(tables, "daily_intake_totals", pace)

@@ -1,12 +1,10 @@
 """Streams that watch the nightly run, the loaders and the collector."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passata.operators import run_events, run_logs
-from passata.operators.joins import having_key
+from passata.operators.joins import having_key, narrowed_to
 from passata.plans.monitoring import STATUS_TABLE
 from passata.sinks.upserts import insert_missing, upsert_into
 from passata.sources import details
@@ -32,15 +30,13 @@ def stream_run_status(
 def stream_open_runs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Follow run events and return the runs that started but never finished.
+    """Follow run events, landed or written by the loaders, and return the runs that started but never finished.
 
     ``run_progress`` keeps finished runs too, so that a start which arrives late cannot reopen one.
     """
     tables = Warehouse(spark, input_dir, output_dir)
     runner = Runner(tables, "open_runs", pace)
-    events = runner.read("run_events").select(
-        "event_id", "run_id", "process_name", "event_at_utc", "status"
-    )
+    events = runner.read("run_events").select("event_id", "run_id", "process_name", "event_at_utc", "status")
 
     def progress() -> DataFrame:
         return tables.read("run_progress", like=run_events.progress_of(events))
@@ -50,7 +46,8 @@ def stream_open_runs(
 
     def apply(batch: DataFrame) -> None:
         arrived = runner.settle(batch)
-        runs = run_events.progress_of(arrived).unionByName(having_key(progress(), arrived, "run_id"))
+        earlier = having_key(narrowed_to(progress(), arrived, "run_id"), arrived, "run_id")
+        runs = run_events.progress_of(arrived).unionByName(earlier)
         succeeded = run_events.successes_of(arrived).unionByName(successes())
         tables.publish_together(
             lambda: upsert_into(tables, "run_progress", run_events.combine_progress(runs), ["run_id"], arrived),
@@ -62,34 +59,38 @@ def stream_open_runs(
 
 
 def stream_fetch_failures(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    max_lateness: timedelta | None = None,
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``hourly_fetch_failures`` current, so an outage shows before the overlap has passed over it.
 
-    Every delivered detail counts in the hour of its fetch. With ``max_lateness`` an hour is closed,
-    and its state freed, once details that much newer have landed; without it no hour ever closes.
+    A fetch counts in its own hour, however late it lands. ``counted_fetches`` remembers it, so that
+    it counts once however often it is delivered.
     """
     tables = Warehouse(spark, input_dir, output_dir)
     runner = Runner(tables, "fetch_failures", pace)
-    fetches = details.with_fault(details.parse_fetches(runner.read("submission_details")))
-    if max_lateness is not None:
-        fetches = fetches.withWatermark("fetched_at_utc", f"{int(max_lateness.total_seconds())} seconds")
-    reason = F.col("reason")
-    counts = fetches.groupBy(F.window("fetched_at_utc", "1 hour")).agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(reason == "http_error").alias("http_errors"),
-        F.count_if((reason != "http_error") & ~F.col("is_usable")).alias("unusable_bodies"),
-        F.count_if(reason.isNotNull() & F.col("is_usable")).alias("unsound_details"),
-    )
-    hours = counts.select(F.col("window.start").alias("hour_start"), *counts.columns[1:])
-
-    def apply(changed_hours: DataFrame) -> None:
-        upsert_into(tables, "hourly_fetch_failures", runner.settle(changed_hours), ["hour_start"])
-
-    runner.run(hours, apply, output_mode="update")
-    return tables.read("hourly_fetch_failures", like=hours)
+    reason, usable, seconds = F.col("reason"), F.col("is_usable"), F.unix_seconds("fetched_at_utc")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start")
+    checked = details.with_fault(details.parse_fetches(runner.read("submission_details")))
+    stream = checked.select("fetch_id", hour, reason, usable)
+
+    def counted(fetches: DataFrame) -> DataFrame:
+        return fetches.groupBy("hour_start").agg(
+            F.count("*").alias("fetches"),
+            F.count_if(reason == "http_error").alias("http_errors"),
+            F.count_if((reason != "http_error") & ~usable).alias("unusable_bodies"),
+            F.count_if(reason.isNotNull() & usable).alias("unsound_details"),
+        )
+
+    def hours() -> DataFrame:
+        return tables.read("hourly_fetch_failures", like=counted(stream))
+
+    def apply(batch: DataFrame) -> None:
+        arrived = runner.settle(details.delivered_once(batch))
+        with tables.atomically():
+            added = counted(insert_missing(tables, "counted_fetches", arrived, ["fetch_id"]))
+            both = added.unionByName(having_key(hours(), added, "hour_start", unique=True))
+            totals = both.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in added.columns[1:]))
+            upsert_into(tables, "hourly_fetch_failures", runner.settle(totals), ["hour_start"])
+
+    runner.run(stream, apply)
+    return hours()

@@ -43,7 +43,7 @@ def stream_response_merge(
 
     def merge(rows: DataFrame) -> None:
         responses = rows.where(is_real("response_id")).select(*_STORED_COLUMNS)
-        latest = keep_greatest(responses, ["response_id"], _RESPONSE_VERSION)
+        latest = runner.settle(keep_greatest(responses, ["response_id"], _RESPONSE_VERSION))
         newer = newer_than(latest, live(), "response_id", _RESPONSE_VERSION)
         upsert_into(tables, "live_responses", newer, ["response_id"])
 
@@ -74,7 +74,7 @@ def stream_response_reload(
 
     def apply(batch: DataFrame) -> None:
         arrived = runner.settle(batch)
-        latest = keep_greatest(arrived.where(F.col("reason").isNull()), ["submission_id"], FETCH_ORDER)
+        latest = runner.settle(keep_greatest(arrived.where(F.col("reason").isNull()), ["submission_id"], FETCH_ORDER))
         newer = newer_than(latest.withColumnRenamed("body", "raw_json"), applied(), "submission_id", FETCH_ORDER)
         tables.publish_together(
             lambda: reload_responses(tables, newer),

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passata.errors import JobError
-from passata.operators.joins import having_key
+from passata.operators.joins import narrowed_to
 from passata.scratch import materialize, short_lived_scratch
-from passata.sources.schemas import TABLES
+from passata.sources.schemas import APPEND_ONLY_TABLES, TABLES
 from passata.sources.warehouse import Warehouse
 
 
@@ -40,14 +40,17 @@ class Runner:
     pace: Pace
 
     def read(self, table: str) -> DataFrame:
-        """The files that land in an input table, in its declared schema."""
+        """The files that land in an input table, and those that jobs append to it, in its declared schema."""
         tables = self.tables
-        if not tables.files.exists(tables.input_path(table)):
-            raise JobError(f"{tables.input_path(table)} does not exist")
         # By default Spark would skip files a week older than the newest one.
         reader = tables.spark.readStream.options(maxFilesPerTrigger=self.pace.files_per_batch, maxFileAge="36500d")
         # A stream needs a folder or a pattern; the braces make a pattern that fits a single file too.
-        return reader.schema(TABLES[table]).parquet(f"{tables.input_dir}/{{{table}.parquet}}")
+        landed = reader.schema(TABLES[table]).parquet(f"{tables.input_dir}/{{{table}.parquet}}")
+        if table in APPEND_ONLY_TABLES:
+            return landed.unionByName(reader.parquet(f"{tables.output_dir}/{table}/*"))
+        if not tables.files.exists(tables.input_path(table)):
+            raise JobError(f"{tables.input_path(table)} does not exist")
+        return landed
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame], object], output_mode: str = "append") -> None:
         """Apply each micro-batch, until the stream has caught up or is stopped."""
@@ -76,7 +79,7 @@ class Runner:
 
 
 def newer_than(rows: DataFrame, applied: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The rows, one per key, that come later in ``order`` than what was applied for their key."""
-    versions = having_key(applied, rows, key, unique=True).select(key, F.struct(*order).alias("applied"))
+    """The written rows, one per key, that come later in ``order`` than what was applied for their key."""
+    versions = narrowed_to(applied, rows, key).select(key, F.struct(*order).alias("applied"))
     is_newer = F.col("applied").isNull() | (F.struct(*order) > F.col("applied"))
     return materialize(rows.join(versions, key, "left").where(is_newer).select(rows.columns))

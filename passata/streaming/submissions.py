@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passata.concurrency import concurrently
+from passata.functions.utc import collected_instant, instant_literal
 from passata.operators import submissions
 from passata.operators.dedupe import keep_least
 from passata.operators.joins import absent_from
 from passata.operators.merge import with_load_time
-from passata.sinks.upserts import insert_missing, upsert_into
+from passata.sinks.upserts import append_any, insert_missing, upsert_into
 from passata.sources import details, pages
 from passata.sources.pages import PAGE_KEY, SIGHTING_ORDER
 from passata.sources.schemas import HEADER_COLUMNS
@@ -62,7 +63,7 @@ def stream_new_submissions(
 
     def apply(batch: DataFrame) -> None:
         first = runner.settle(keep_least(batch, ["submission_id"], SIGHTING_ORDER).select(columns))
-        unstaged = absent_from(first, tables.read("staged_submissions"), "submission_id")
+        unstaged = runner.settle(absent_from(first, tables.read("staged_submissions"), "submission_id"))
         insert_missing(tables, "new_submissions", unstaged, ["submission_id"])
 
     runner.run(stream, apply)
@@ -79,8 +80,8 @@ def stream_list_detail_match(
 ) -> DataFrame:
     """Append to ``list_detail_pairs`` each list row with the details fetched up to ``max_delay`` later.
 
-    Both sides are kept in narrow tables. A micro-batch pairs its new list rows with all fetches and
-    its new fetches with the earlier list rows, so each pair is found once, whichever side is late.
+    Both sides are kept in narrow tables. A micro-batch pairs its new list rows with nearby fetches and
+    its new fetches with nearby earlier list rows, so each pair is found once, whichever side is late.
     """
     tables = Warehouse(spark, input_dir, output_dir)
     runner = Runner(tables, "list_detail_match", pace)
@@ -102,14 +103,25 @@ def stream_list_detail_match(
                 lambda: insert_missing(tables, "seen_list_rows", list_rows, [*PAGE_KEY, "submission_id"]),
                 lambda: insert_missing(tables, "seen_fetches", fetches, ["fetch_id"]),
             )
+            old_fetched = _near(old_fetched, "fetched_at_utc", new_listed.select("listed_at_utc"), max_delay)
+            old_listed = _near(old_listed, "listed_at_utc", new_fetched.select("fetched_at_utc"), max_delay)
             pairs = _pairs(new_listed, old_fetched.unionByName(new_fetched), max_delay)
-            tables.append("list_detail_pairs", pairs.unionByName(_pairs(old_listed, new_fetched, max_delay)))
+            append_any(tables, "list_detail_pairs", pairs.unionByName(_pairs(old_listed, new_fetched, max_delay)))
 
     stream = listed.unionByName(fetched, allowMissingColumns=True).select(*_PAIR_COLUMNS)
     runner.run(stream, apply)
     return tables.read("list_detail_pairs", like=stream)
 
 
+def _near(history: DataFrame, column: str, moments: DataFrame, distance: timedelta) -> DataFrame:
+    """The history within a distance of the moments' span, as a predicate that skips the other files."""
+    (moment,) = moments.columns
+    first, last = map(collected_instant, moments.agg(F.min(moment), F.max(moment)).first())
+    if first is None:
+        return history.limit(0)
+    return history.where(F.col(column).between(instant_literal(first - distance), instant_literal(last + distance)))
+
+
 def _pairs(listed: DataFrame, fetched: DataFrame, max_delay: timedelta) -> DataFrame:
     """Join on id and time slot, so a submission that is listed for months meets only nearby fetches."""
     width = max_delay // timedelta(microseconds=1)

@@ -22,7 +22,7 @@ def options_of(command):
 
 def test_options_take_the_types_of_the_job_parameters():
     intake = options_of("intake_incremental_load --overlap 1.5 --hold-for-retries --post-load changed_facts")
-    assert (intake["overlap"], intake["hold_for_retries"], intake["limit"]) == (timedelta(minutes=90), True, None)
+    assert (intake["overlap"], intake["hold_for_retries"]) == (timedelta(minutes=90), True)
     assert intake["post_load"] is refresh_all_facts
     backfill = options_of("window_backfill_load --form-ids 3 4 --created-until 2025-02-01T00:00:00Z --post-load none")
     assert (backfill["form_ids"], backfill["created_until"], backfill["post_load"]) == ([3, 4], utc(2025, 2, 1), None)
@@ -52,7 +52,7 @@ def test_a_stream_takes_its_pace_from_the_options(spark, small, landing, output)
     for piece in range(2):
         landing.land(run_log_files=small["run_log_files"][piece::2])
     assert main(["stream_run_status", "--input", landing.folder, "--output", output, "--files-per-batch", "1"]) == 0
-    assert len(Warehouse(spark, landing.folder, output).paths("run_status")) == 2
+    assert len(os.listdir(Path(output, "run_status"))) == 2
 
 
 def write_answer(path, body):
@@ -83,23 +83,7 @@ def test_a_misplaced_answer_file_lands_nothing(spark, landing, tmp_path):
     assert os.listdir(landing.folder) == []
 
 
-@pytest.mark.parametrize("key", [None, "submission_id"])
-def test_compacting_and_exporting_keep_every_row(spark, small, landing, output, key):
-    rows = small["staged_responses"]
-    for piece in range(10):
-        landing.land(staged_responses=rows[piece::10])
-    compacted = maintenance.compact_table(spark, landing.folder, output, table="staged_responses", key=key)
-    assert len(compacted.inputFiles()) < 10
-    maintenance.export_table(spark, landing.folder, output, table="staged_responses")
+def test_an_export_keeps_every_row(spark, small, output):
+    maintenance.export_table(spark, small.folder, output, table="staged_responses")
     (exported,) = Path(output, "exports", "staged_responses_parquet").iterdir()
-    assert_rows(spark.read.parquet(str(exported)), rows)
-
-
-def test_only_files_of_earlier_versions_are_superseded(spark, landing, output):
-    tables = Warehouse(spark, landing.folder, output)
-    earlier = tables.replace("numbers", spark.range(3)).inputFiles()
-    tables.replace("numbers", spark.range(0))
-    tables.append("numbers", spark.range(5))
-    listed = maintenance.superseded_files(spark, landing.folder, output, table="numbers", min_age=timedelta(0))
-    assert {Path(row.path).name for row in listed.collect()} == {Path(file).name for file in earlier}
-    assert maintenance.superseded_files(spark, landing.folder, output, table="numbers").isEmpty()
+    assert_rows(spark.read.parquet(str(exported)), small["staged_responses"])

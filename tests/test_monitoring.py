@@ -42,6 +42,12 @@ def test_logs_can_be_read_from_a_folder_of_text_files(spark, landing, tmp_path):
     (row,) = rows_of(jobs.latest_run_status_load(spark, landing.folder, log_dir=str(tmp_path / "logs")))
     assert (row["log_file_name"], row["overall_status"], row["total_runtime_minutes"]) == ("new.LOG", "SUCCESS", 15.5)
 
+    (tmp_path / "logs" / "site" / "empty.log").touch()
+    (tmp_path / "logs" / "empty.txt").touch()
+    (row,) = rows_of(jobs.latest_run_status_load(spark, landing.folder, log_dir=str(tmp_path / "logs")))
+    assert (row["log_file_name"], row["overall_status"]) == ("empty.log", "FAILED")
+    assert jobs.run_status_history(spark, landing.folder, log_dir=str(tmp_path / "logs")).count() == 3
+
 
 def test_run_step_sections(spark, data):
     expected = []

@@ -2,14 +2,20 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
+from passata.concurrency import concurrently
 from passata.errors import MissingKeyError, NoActiveFormsError
-from passata.plans import drum_loaders, loaders, merge_batch
+from passata.operators import paging
+from passata.operators.watermarks import OVERLAP
+from passata.plans import drum_loaders, loaders, merge_batch, nightly
 from passata.plans.fact_tables import refresh_all_facts
+from passata.plans.monitoring import latest_run_status_load
 from passata.plans.nightly import daily_factory_run
+from passata.sinks.bookkeeping import Process, Run, recording
 from passata.sources.warehouse import Warehouse
 from tests.support import assert_rows, rows_of, utc
 
@@ -29,9 +35,9 @@ def submission(number, form):
     return {"id": number, "form_id": form, "created_at": f"2026-03-{number:02}T00:00:00Z"}
 
 
-def page(listing, form, entries):
+def page(listing, form, entries, page_no=1):
     answer = {"fetched_at_utc": utc(2026, 4, listing), "http_status": 200, "body": json.dumps({"data": entries})}
-    return {"listing_id": listing, "page_no": 1, "requested_form_id": form, **answer}
+    return {"listing_id": listing, "page_no": page_no, "requested_form_id": form, **answer}
 
 
 def detail(fetch, header, weights):
@@ -87,22 +93,66 @@ def test_a_held_watermark_lets_a_late_detail_in(spark, landing, output, table, c
 @pytest.mark.parametrize(("job", "form"), WATERMARK_LOADERS)
 def test_an_empty_batch_keeps_the_watermark_and_writes_no_data(spark, landing, output, control, job, form):
     land_three(landing, form)
-    old = {"last_created_after_utc": utc(2026, 1, 1), "updated_at_utc": utc(2026, 1, 1)}
+    old = {"last_created_after_utc": utc(2026, 5, 1), "updated_at_utc": utc(2999, 1, 1)}
     landing.land(process_control=[{"process_name": REGISTRY[form - 1]["etl_process_name"], **old}])
-    assert job(spark, landing.folder, output, listed_since=utc(2026, 4, 2)).count() == 0
-    assert control() == [("SUCCESS", utc(2026, 1, 1))]
+    assert job(spark, landing.folder, output).count() == 0
+    assert control() == [("SUCCESS", utc(2026, 5, 1))]
     assert Warehouse(spark, landing.folder, output).paths("staged_submissions") == []
 
 
-def test_trials_load_the_first_submissions_and_leave_the_watermark(spark, landing, output, control):
+@pytest.mark.parametrize(
+    "job", [loaders.intake_incremental_load, loaders.global_watermark_load, loaders.per_form_watermark_load]
+)
+def test_old_pages_are_not_parsed_again_yet_a_late_page_is_loaded(spark, landing, output, table, monkeypatch, job):
+    def listed(numbers, day):
+        return [{**submission(day, INTAKE_FORM), "id": number} for number in numbers]
+
+    finished, first, last = (1, listed([300], 1), 1), (2, listed(range(100), 5), 1), (2, listed([200, 201], 9), 3)
+    pages = [page(listing, INTAKE_FORM, entries, number) for listing, entries, number in (finished, first, last)]
+    landing.land(form_registry=REGISTRY, submission_pages=pages, submission_details=[])
+    job(spark, landing.folder, output, post_load=None)
+    assert len(table("staged_submissions")) == 101
+    (finish,) = [event for event in table("run_events") if event["status"] == "SUCCESS"]
+    assert finish["error_message"] == "incomplete listings: 1"
+    cuts = table(f"incomplete_listings/{finish['process_name']}")
+    assert [tuple(cut.values()) for cut in cuts] == [(2, INTAKE_FORM, 2, "missing_page", None, 1)]
+
+    parsed, parse = [], paging.delivery_entries
+    monkeypatch.setattr(paging, "delivery_entries", lambda pages: parsed.extend(pages.collect()) or parse(pages))
+    landing.land(submission_pages=[page(2, INTAKE_FORM, listed(range(100, 200), 7), page_no=2)])
+    job(spark, landing.folder, output, post_load=None)
+    assert {row.listing_id for row in parsed} == {2}
+    assert len(table("staged_submissions")) == 203
+    assert table(f"incomplete_listings/{finish['process_name']}") == []
+
+
+def test_two_processes_record_their_state_at_once(spark, landing, output, table):
+    def start(name):
+        tables = Warehouse(spark, landing.folder, output)
+        return tables, Run(tables, name), Process(tables, name, OVERLAP)
+
+    def load(tables, run, state):
+        with recording(tables, run, state):
+            state.finish("done", utc(2026, 3, 1))
+
+    first, second = start("first"), start("second")
+    concurrently(spark, lambda: load(*first), lambda: load(*second))
+    assert sorted((row["process_name"], row["last_status"]) for row in table("process_control")) == [
+        ("first", "SUCCESS"),
+        ("second", "SUCCESS"),
+    ]
+    assert [len({event[name] for event in table("run_events")}) for name in ("run_id", "event_id")] == [2, 4]
+
+
+def test_a_killed_nightly_run_leaves_its_log_so_far(spark, landing, output):
     land_three(landing, INTAKE_FORM)
-    landing.land(submission_pages=[page(2, DRUM_FORM, [submission(number, DRUM_FORM) for number in (9, 6, 5, 4)])])
-    intake = loaders.intake_incremental_load(spark, landing.folder, output, limit=2)
-    drum = drum_loaders.drum_fill_incremental_load(
-        spark, landing.folder, output, limit_per_form=2, created_until=utc(2026, 3, 6)
-    )
-    assert [sorted(row.submission_id for row in result.collect()) for result in (intake, drum)] == [[1, 2], [5, 6]]
-    assert control() == [("SUCCESS", None)] * 2
+    with patch.object(nightly, "reload_from_watermark", side_effect=SystemExit), pytest.raises(SystemExit):
+        daily_factory_run(spark, landing.folder, output)
+    (log,) = Path(output, "logs").glob("*.log")
+    assert "submissions_inserted=3" in log.read_text()
+    (status,) = rows_of(latest_run_status_load(spark, landing.folder, output, log_dir=str(log.parent)))
+    outcomes = [value for name, value in status.items() if name.endswith("_status")]
+    assert outcomes == ["FAILED", "SUCCESS", "FAILED", "NOT RUN", "NOT RUN"] and status["run_started_at"]
 
 
 def test_the_watermark_never_passes_the_upper_bound_of_its_batch(spark, landing, output, control):

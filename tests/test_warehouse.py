@@ -13,7 +13,7 @@ from passata.concurrency import concurrently
 from passata.errors import ConcurrentWriteError, JobError
 from passata.filesystem import FileSystem
 from passata.operators import merge
-from passata.scratch import materialize, shared_folder, short_lived_scratch
+from passata.scratch import materialize, scratch_path, shared_folder, short_lived_scratch
 from passata.sinks.upserts import reload_into, upsert_into
 from passata.sources.warehouse import Warehouse
 from tests.brute_force import loads
@@ -130,7 +130,11 @@ def test_short_lived_scratch_frees_only_its_own_results(spark):
     assert lasting.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(JobError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_checkpoint_folder_the_warehouse_folder_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///tables/"}, sparkContext=context)
+    assert shared_folder(session) == "hdfs:///tables"
+
+
+def test_a_trial_writes_to_the_folder_that_goes_with_the_application(spark, landing):
+    assert Path(Warehouse(spark, landing.folder).output_dir).parent.name == Path(scratch_path(spark)).parent.name
