@@ -17,8 +17,8 @@ from passata.streaming.runner import Pace
 
 log = logging.getLogger("passata")
 
-# A scheduled run reports on yesterday, and its exit status has to show a failed step.
-_SCHEDULER_DEFAULTS = {"report_date": None, "raise_on_failure": True}
+# A scheduled run's exit status has to show a failed step.
+_SCHEDULER_DEFAULTS = {"raise_on_failure": True}
 
 
 def hours(text: str) -> timedelta:

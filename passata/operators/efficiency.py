@@ -1,47 +1,58 @@
 """Daily totals and metrics for the plant's productivity, efficiency and throughput.
 
-A rate counts only the reports that give both of its terms. Otherwise a shift without times would
-add fruit but no hours, and a drum form without names paste but no people.
+A rate counts only the reports, shifts or forms that give both of its terms. Otherwise a shift without
+times would add fruit but no hours, and one without a roster paste but no people.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passata.functions.text import is_blank
+from passata.functions.text import is_blank, trim_to_null
 from passata.operators.kpis import Metric
 
 PLANT_METRICS = (
     Metric("Throughput", "Shifts Reported", "shifts_reported", "shifts"),
     Metric("Throughput", "Fruit Processed", "fruit_processed", "fruit"),
     Metric("Throughput", "Running Hours", "running_hours", "running_minutes", per="60"),
-    Metric("Throughput", "Throughput", "fruit_per_running_hour", "60 * timed_fruit", per="running_minutes"),
+    Metric("Throughput", "Throughput", "fruit_per_running_hour", "60 * timed_fruit", per="minutes_with_fruit"),
     Metric("Efficiency", "Downtime", "downtime_minutes", "downtime"),
     Metric("Efficiency", "Line Efficiency", "pct_running", "100 * running_minutes", per="shift_minutes"),
-    Metric("Efficiency", "Intake Efficiency", "pct_good_fruit_processed", "100 * fruit", per="net - rotten"),
-    Metric("Efficiency", "Yield Ratio", "paste_per_fruit", "reported_paste", per="fruit"),
+    Metric("Efficiency", "Yield Ratio", "paste_per_fruit", "paste_with_fruit", per="fruit_with_paste"),
     Metric("Efficiency", "Broken Bins", "broken_bins", "bins"),
+    Metric("Productivity", "Hours Worked", "hours_worked", "hours"),
+    Metric("Productivity", "Labour Productivity", "paste_per_hour_worked", "rostered_paste", per="hours_with_paste"),
     Metric("Productivity", "Filler Shifts", "filler_shifts", "fillers"),
-    Metric("Productivity", "Labour Productivity", "paste_per_filler_shift", "crewed_paste", per="fillers"),
-    Metric("Productivity", "Drums per Filler Shift", "drums_per_filler_shift", "crewed_drums", per="fillers"),
+    Metric("Productivity", "Paste per Filler Shift", "paste_per_filler", "crewed_paste", per="fillers_with_paste"),
+    Metric("Productivity", "Drums per Filler Shift", "drums_per_filler", "crewed_drums", per="fillers"),
 )
 
 
 def shift_days(reports: DataFrame) -> DataFrame:
     """Daily totals of shift reports. A shift runs for its length less its downtime, but never below 0."""
-    length, downtime = F.col("shift_minutes"), F.greatest("downtime_minutes", F.lit(0))
-    timed = length > 0
+    length, fruit, paste = F.col("shift_minutes"), F.col("fruit_processed"), F.col("paste_produced")
+    running = F.when(length > 0, F.greatest(length - F.greatest("downtime_minutes", F.lit(0)), F.lit(0)))
     return reports.groupBy(F.col("report_date").alias("day")).agg(
         F.count("*").alias("shifts"),
-        F.sum("fruit_processed").alias("fruit"),
-        F.sum("paste_produced").alias("reported_paste"),
+        F.sum(fruit).alias("fruit"),
         F.sum("broken_bins").alias("bins"),
         F.sum("downtime_minutes").alias("downtime"),
         F.sum(length).alias("shift_minutes"),
-        F.sum(F.when(timed, F.greatest(length - downtime, F.lit(0)))).alias("running_minutes"),
-        F.sum(F.when(timed, F.col("fruit_processed"))).alias("timed_fruit"),
+        F.sum(running).alias("running_minutes"),
+        *_paired_sums(timed_fruit=fruit, minutes_with_fruit=running),
+        *_paired_sums(paste_with_fruit=paste, fruit_with_paste=fruit),
     )
 
 
+def labour_days(reports: DataFrame, roster: DataFrame) -> DataFrame:
+    """Daily hours worked and reported paste. They meet by date and by shift name, trimmed and without case."""
+    shift = F.lower(trim_to_null("shift_name")).alias("shift")
+    produced = reports.groupBy(F.col("report_date").alias("day"), shift).agg(F.sum("paste_produced").alias("paste"))
+    entries = roster.where(F.col("hours_worked") > 0).dropDuplicates(["roster_id"])
+    worked = entries.groupBy(F.col("work_date").alias("day"), shift).agg(F.sum("hours_worked").alias("hours"))
+    paired = _paired_sums(rostered_paste=F.col("paste"), hours_with_paste=F.col("hours"))
+    return worked.join(produced, ["day", "shift"], "left").groupBy("day").agg(F.sum("hours").alias("hours"), *paired)
+
+
 def crew_days(drums: DataFrame) -> DataFrame:
     """Daily totals of the drum forms that name their fillers, which they list with commas between."""
     crew = F.size(F.filter(F.split("drum_fillers", ","), lambda name: ~is_blank(name)))
@@ -53,6 +64,12 @@ def crew_days(drums: DataFrame) -> DataFrame:
         .agg(
             F.sum("fillers").alias("fillers"),
             F.sum("drums").alias("crewed_drums"),
-            F.sum("paste").alias("crewed_paste"),
+            *_paired_sums(crewed_paste=F.col("paste"), fillers_with_paste=F.col("fillers")),
         )
     )
+
+
+def _paired_sums(**terms: Column) -> list[Column]:
+    """The sums of two terms over the rows that have both."""
+    first, second = terms.values()
+    return [F.sum(F.when(first.isNotNull() & second.isNotNull(), term)).alias(name) for name, term in terms.items()]

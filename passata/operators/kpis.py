@@ -82,6 +82,14 @@ def drum_days(drums: DataFrame, amount_type: str = "double") -> DataFrame:
     )
 
 
+def inexact_amounts(loads: DataFrame, drums: DataFrame) -> DataFrame:
+    """The amounts too large to be summed as ``EXACT``, which can only be typing errors, with their ``day``."""
+    of_loads = loads.unpivot(["submission_id", "intake_date"], [NET, ROTTEN, VALUE, BRIX], "measure", "amount")
+    of_drums = drums.unpivot(["submission_id", "start_date"], ["content_weight"], "measure", "amount")
+    amounts = of_loads.union(of_drums).withColumnRenamed("intake_date", "day")
+    return amounts.where(F.col("amount").isNotNull() & F.col("amount").try_cast(EXACT).isNull())
+
+
 def combine_days(*sources: DataFrame) -> DataFrame:
     """Stack the daily totals of several sources, leaving out what has no date."""
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
@@ -116,6 +124,29 @@ def period_history(days: DataFrame, metrics: Sequence[Metric], year_start_month:
     )
 
 
+def reconciled_days(days: DataFrame, year_start_month: int = 1) -> DataFrame:
+    """Per day, the fruit and paste by deliveries and drums against those by shift reports.
+
+    The gaps are also summed over the production year, in which what is carried over evens out.
+    """
+    fruit, paste = F.col("net") - F.col("rotten"), F.col("paste")
+    gaps = {"fruit_gap": fruit - F.col("fruit_processed"), "paste_gap": F.col("paste_produced") - paste}
+    so_far = Window.partitionBy(period_starts(F.col("day"), year_start_month)["YTD"]).orderBy("day")
+    daily = days.groupBy("day").agg(*_sums(days))
+    return daily.select(
+        F.col("day").alias("report_date"),
+        F.col("loads").alias("load_count"),
+        F.col("drums").alias("drums_filled"),
+        "shift_reports",
+        fruit.alias("fruit_accepted_kg"),
+        F.col("fruit_processed").alias("fruit_processed_kg"),
+        F.col("paste_produced").alias("paste_reported_kg"),
+        paste.alias("paste_drummed_kg"),
+        *(gap.alias(f"{name}_kg") for name, gap in gaps.items()),
+        *(F.sum(gap).over(so_far).alias(f"{name}_ytd_kg") for name, gap in gaps.items()),
+    )
+
+
 def metric_cells(totals: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """One row per metric and period with its ``metric_value``, and the two terms it came from."""
     lines = (

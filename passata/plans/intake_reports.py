@@ -10,10 +10,6 @@ from passata.operators import intake
 from passata.scratch import materialize
 from passata.sources.warehouse import Warehouse
 
-# The day that reports describe when they are called from Python without one. Pass None for
-# yesterday, which is also what the command line uses.
-PINNED_REPORT_DATE = date(2026, 3, 14)
-
 
 def resolve_report_date(report_date: date | None) -> date:
     """The given day, or else yesterday in UTC: the last day that is complete."""
@@ -21,7 +17,7 @@ def resolve_report_date(report_date: date | None) -> date:
 
 
 def daily_intake_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, report_date: date | None = PINNED_REPORT_DATE
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, report_date: date | None = None
 ) -> DataFrame:
     """Write one day's summary, quality breakdown, exception counts and exception list.
 

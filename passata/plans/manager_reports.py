@@ -1,5 +1,6 @@
 """The manager's report: figures for the day and for the week, month and production year to date."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,12 @@ from passata.operators.evaluation import single_row
 from passata.operators.kpis import FACTORY_METRICS
 from passata.operators.registry import SHIFT_AREA
 from passata.plans.forms import chosen_forms
-from passata.plans.intake_reports import PINNED_REPORT_DATE, resolve_report_date
+from passata.plans.intake_reports import resolve_report_date
+from passata.scratch import materialize
 from passata.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _HEADER_DATES = {
     "Day": "report_date",
     "WTD": "week_start_date",
@@ -22,14 +26,23 @@ _HEADER_DATES = {
 
 
 def write_factory_report(tables: Warehouse, report_date: date | None = None, year_start_month: int = 1) -> DataFrame:
-    """Write the header, the cells and the ordered lines of the report, by default yesterday's."""
-    header, cells = _header_and_cells(tables, resolve_report_date(report_date), year_start_month)
+    """Write the header, the cells and the ordered lines of the report, by default yesterday's.
+
+    Amounts of 1e18 or more cannot be summed exactly. They are left out and listed in ``factory_report_omissions``.
+    """
+    day = resolve_report_date(report_date)
+    header, cells = _header_and_cells(tables, day, year_start_month)
+    in_report = F.col("day").between(F.least(*kpis.period_starts(F.lit(day), year_start_month).values()), day)
+    omissions = kpis.inexact_amounts(tables.read("intake_facts"), tables.read("staged_drums")).where(in_report)
     with tables.atomically():
-        _, written_cells = tables.publish_together(
+        _, written_cells, omitted = tables.publish_together(
             lambda: tables.replace("factory_report_header", header),
             lambda: tables.replace("factory_report_cells", cells),
+            lambda: tables.replace("factory_report_omissions", omissions).count(),
         )
         tables.replace("factory_report_lines", kpis.report_lines(written_cells, FACTORY_METRICS))
+    if omitted:
+        log.warning("%d amounts are too large for the report; see factory_report_omissions", omitted)
     return written_cells
 
 
@@ -45,7 +58,7 @@ def factory_kpi_report(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    report_date: date | None = PINNED_REPORT_DATE,
+    report_date: date | None = None,
     year_start_month: int = 1,
 ) -> DataFrame:
     """Write the manager's report and return its cells, formatted and flagged. Nothing is sent."""
@@ -57,7 +70,7 @@ def kpi_period_matrix(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    report_date: date | None = PINNED_REPORT_DATE,
+    report_date: date | None = None,
     year_start_month: int = 1,
 ) -> DataFrame:
     """The report's nine figures as plain numbers, one column per period."""
@@ -71,21 +84,30 @@ def plant_efficiency_kpis(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    report_date: date | None = PINNED_REPORT_DATE,
+    report_date: date | None = None,
     year_start_month: int = 1,
 ) -> DataFrame:
-    """Throughput, efficiency and labour productivity from shift reports, drums and deliveries."""
+    """Throughput, efficiency and labour productivity from shift reports, drums and the staff roster."""
     tables = Warehouse(spark, input_dir, output_dir)
-    shift_responses = chosen_forms(tables, SHIFT_AREA).filter(tables.read("staged_responses"))
+    reports = materialize(_shift_reports(tables))
     days = kpis.combine_days(
-        efficiency.shift_days(facts.shift_reports(shift_responses)),
+        efficiency.shift_days(reports),
+        efficiency.labour_days(reports, tables.read("staff_roster")),
         efficiency.crew_days(tables.read("staged_drums")),
-        kpis.intake_days(tables.read("intake_facts")),
     )
     totals = kpis.period_totals(days, resolve_report_date(report_date), year_start_month)
     return kpis.period_matrix(kpis.metric_cells(totals, efficiency.PLANT_METRICS))
 
 
+def production_reconciliation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, year_start_month: int = 1
+) -> DataFrame:
+    """Per day, fruit accepted against fruit processed, and paste reported against paste weighed into drums."""
+    tables = Warehouse(spark, input_dir, output_dir)
+    reported = facts.daily_shift_totals(_shift_reports(tables)).withColumnRenamed("report_date", "day")
+    return kpis.reconciled_days(kpis.combine_days(_factory_days(tables), reported), year_start_month)
+
+
 def kpi_daily_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, year_start_month: int = 1
 ) -> DataFrame:
@@ -122,6 +144,10 @@ def _header_and_cells(tables: Warehouse, day: date, year_start_month: int) -> tu
     return header, cells
 
 
+def _shift_reports(tables: Warehouse) -> DataFrame:
+    return facts.shift_reports(chosen_forms(tables, SHIFT_AREA).filter(tables.read("staged_responses")))
+
+
 def _factory_days(tables: Warehouse, amount_type: str = "double") -> DataFrame:
     return kpis.combine_days(
         kpis.intake_days(tables.read("intake_facts"), amount_type),

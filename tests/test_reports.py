@@ -1,11 +1,12 @@
 """The intake report and the manager's report, against exact arithmetic."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 
+from passata import examples
 from passata.plans import intake_reports, manager_reports
 from passata.sources.warehouse import Warehouse
 from tests.brute_force import pivots
@@ -126,7 +127,7 @@ def test_daily_intake_report(spark, data, output):
         "rotten_damaged_pct": ratio(100 * rotten, net),
         "exception_loads": len(exceptions),
     }
-    assert_rows(intake_reports.daily_intake_report(spark, data.folder, output), [expected])
+    assert_rows(intake_reports.daily_intake_report(spark, data.folder, output, report_date=DAY), [expected])
     tables = Warehouse(spark, data.folder, output)
     for part in ("summary", "quality", "exception_counts"):
         assert_rows(tables.read(f"intake_report_{part}"), [expected])
@@ -165,7 +166,8 @@ def test_kpi_period_matrix(spark, data, day, month):
 
 
 def test_factory_kpi_report(spark, data, output):
-    assert_rows(manager_reports.factory_kpi_report(spark, data.folder, output), factory_cells(data, DAY))
+    cells = manager_reports.factory_kpi_report(spark, data.folder, output, report_date=DAY)
+    assert_rows(cells, factory_cells(data, DAY))
     report = manager_reports.read_factory_report(Warehouse(spark, data.folder, output))
     (header,), lines = rows_of(report["header"]), rows_of(report["lines"])
     assert list(header.values()) == ["2026-03-14", "2026-03-09", "2026-03-01", "2026-01-01"]
@@ -189,47 +191,82 @@ def test_the_report_is_exact_at_halves_and_at_limits(spark, landing):
         ],
         staged_drums=[{"submission_id": 1, "multi_key": "1", "form_id": 1, "start_date": DAY, "content_weight": 0.06}],
     )
-    cells = rows_of(manager_reports.factory_kpi_report(spark, landing.folder).where("period_name = 'Day'"))
+    cells = rows_of(examples.factory_kpi_report(spark, landing.folder).where("period_name = 'Day'"))
     texts = {cell["metric"]: cell["cell_text"] for cell in cells}
     assert (texts["Total Value"], texts["Average Brix"], texts["% Good"]) == ("$1,234", "2.68", "90.00")
     assert {cell["alert_class"] for cell in cells} == {""}
 
 
-def test_plant_efficiency_kpis(spark, data):
-    def minutes(report):
-        if not (report["start_time"] and report["end_time"]):
-            return 0
-        start, end = (datetime.strptime(report[name], "%H:%M:%S") for name in ("start_time", "end_time"))
-        return Fraction((end - start).seconds, 60)
-
-    def crew(drum):
-        return sum(bool(v.trim(name)) for name in (drum["drum_fillers"] or "").split(","))
-
-    reports, cells = pivots.shift_reports(data), []
-    for period, start in period_starts(DAY).items():
-        shifts = within(reports, "report_date", start, DAY)
-        loads = within(data["intake_facts"], "intake_date", start, DAY)
-        drums = [drum for drum in within(data["staged_drums"], "start_date", start, DAY) if crew(drum)]
-        fillers = sum(max(map(crew, form)) for form in v.groups(drums, "start_date", "submission_id").values())
-        timed, fruit = [shift for shift in shifts if minutes(shift)], total(shifts, "fruit_processed")
-        running = sum(max(minutes(shift) - max(Fraction(shift["downtime_minutes"]), 0), 0) for shift in timed)
-        figures = {
-            "Shifts Reported": len(shifts),
-            "Fruit Processed": fruit,
-            "Running Hours": ratio(running, 60),
-            "Throughput": ratio(60 * total(timed, "fruit_processed"), running),
-            "Downtime": total(shifts, "downtime_minutes"),
-            "Line Efficiency": ratio(100 * running, sum(map(minutes, timed))),
-            "Intake Efficiency": ratio(100 * fruit, total(loads, NET) - total(loads, ROTTEN)),
-            "Yield Ratio": ratio(total(shifts, "paste_produced"), fruit),
-            "Broken Bins": total(shifts, "broken_bins"),
-            "Filler Shifts": fillers,
-            "Labour Productivity": ratio(total(drums, "content_weight"), fillers),
-            "Drums per Filler Shift": ratio(len(drums), fillers),
-        }
-        cells += [{"metric": metric, "period_name": period, "metric_value": value} for metric, value in figures.items()]
-    result = manager_reports.plant_efficiency_kpis(spark, data.folder)
-    assert_rows(result.drop("row_no", "section_name"), as_matrix(cells))
+def test_an_amount_too_large_for_the_report_is_listed(spark, landing, output):
+    landing.land(intake_facts=[{"submission_id": 1, "intake_date": DAY, NET: 1e18, ROTTEN: 9e17}])
+    manager_reports.factory_kpi_report(spark, landing.folder, output, report_date=DAY)
+    assert Warehouse(spark, landing.folder, output).read("factory_report_omissions").collect() == [(1, DAY, NET, 1e18)]
+
+
+def test_plant_rates_count_only_what_gives_both_terms(spark, landing):
+    labels = ("Shift", "Start Time", "End Time", "Downtime Minutes", "Fruit Processed", "Paste Produced", "Broken Bins")
+    reports = [
+        ("Day", "6:00", "14:00", "60", "7,000", "1400", "2"),
+        (" day", "22:00", "2:00", None, None, "600", None),
+        ("Night", None, None, "30", "3000", "lost", "1"),
+    ]
+    answers = [
+        {"response_id": 1, "submission_id": number, "form_id": 5, "label": label, "value_text": text}
+        for number, texts in enumerate(reports)
+        for label, text in (("Report Date", str(DAY)), *zip(labels, texts, strict=True))
+    ]
+    hours = [(1, "DAY ", 8.0), (1, "DAY ", 8.0), (2, "Day", 2.0), (3, "Day", -4.0), (4, "Night", 6.0), (5, None, 1.0)]
+    drums = [(1, "Ana, Bo", 200.0), (1, "Ana, Bo", 100.0), (2, "Cy", None), (3, None, 999.0)]
+    landing.land(
+        form_registry=[{"form_id": 5, "process_area": "ShiftReport"}],
+        staged_responses=answers,
+        staff_roster=[{"roster_id": n, "work_date": DAY, "shift_name": s, "hours_worked": h} for n, s, h in hours],
+        staged_drums=[
+            {"submission_id": number, "start_date": DAY, "drum_fillers": names, "content_weight": weight}
+            for number, names, weight in drums
+        ],
+    )
+    assert dict(examples.plant_efficiency_kpis(spark, landing.folder).select("metric", "day_value").collect()) == {
+        "Shifts Reported": 3,
+        "Fruit Processed": 10_000,
+        "Running Hours": 7 + 4,
+        "Throughput": 7000 / 7,
+        "Downtime": 90,
+        "Line Efficiency": 100 * 11 / 12,
+        "Yield Ratio": 1400 / 7000,
+        "Broken Bins": 3,
+        "Hours Worked": 17,
+        "Labour Productivity": 2000 / 10,
+        "Filler Shifts": 3,
+        "Paste per Filler Shift": 300 / 2,
+        "Drums per Filler Shift": 1,
+    }
+
+
+@pytest.mark.parametrize("month", [1, 3])
+def test_production_reconciliation(spark, data, month):
+    loads, drums = v.groups(data["intake_facts"], "intake_date"), v.groups(data["staged_drums"], "start_date")
+    reports, days = v.groups(pivots.shift_reports(data), "report_date"), []
+    for day in sorted({*loads, *drums, *reports} - {None}):
+        accepted, drummed = total(loads[day], NET) - total(loads[day], ROTTEN), total(drums[day], "content_weight")
+        processed, reported = total(reports[day], "fruit_processed"), total(reports[day], "paste_produced")
+        days.append(
+            {
+                "report_date": day,
+                "load_count": len(loads[day]),
+                "drums_filled": len(drums[day]),
+                "shift_reports": len(reports[day]),
+                "fruit_accepted_kg": accepted,
+                "fruit_processed_kg": processed,
+                "paste_reported_kg": reported,
+                "paste_drummed_kg": drummed,
+                "fruit_gap_kg": accepted - processed,
+                "paste_gap_kg": reported - drummed,
+            }
+        )
+        year = within(days, "report_date", period_starts(day, month)["YTD"], day)
+        days[-1] |= {f"{gap}_ytd_kg": sum(row[f"{gap}_kg"] for row in year) for gap in ("fruit_gap", "paste_gap")}
+    assert_rows(manager_reports.production_reconciliation(spark, data.folder, year_start_month=month), days)
 
 
 def report_cells(data):

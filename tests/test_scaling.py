@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from passata.operators import crawls, responses
+from passata import examples
+from passata.operators import crawls, joins, responses
 from passata.operators.components import connected_components
-from passata.operators.dedupe import keep_greatest
-from passata.operators.joins import having_key, lookup
+from passata.operators.dedupe import keep_greatest, top_per_key
+from passata.operators.joins import having_key, lookup, narrowed_to
 from passata.operators.registry import FormSet
 from passata.operators.sequences import OrderedGroups
-from passata.plans import facts, landing, manager_reports, nightly
+from passata.plans import fact_tables, facts, landing, nightly
 from passata.scratch import materialize
+from passata.sinks.upserts import upsert_into
 from passata.sources import details
 from passata.sources.warehouse import Warehouse
 from tests.support import assert_rows, rows_of
@@ -114,17 +116,53 @@ def test_filters_and_columns_reach_the_scans(spark, small):
     pivot = plan_of(facts.drum_group_pivot(spark, small.folder))
     assert len(re.findall(r"PushedFilters: .*In\(form_id", pivot)) == 2
     assert "value_json" not in pivot and "raw_json" not in pivot
-    matrix = plan_of(manager_reports.kpi_period_matrix(spark, small.folder))
+    matrix = plan_of(examples.kpi_period_matrix(spark, small.folder))
     assert "GreaterThanOrEqual(intake_date,2026-01-01)" in matrix
     batch = spark.range(5, 9).toDF("submission_id")
     fetches = plan_of(details.current_details_of(Warehouse(spark, small.folder).read("submission_details"), batch))
     assert "GreaterThanOrEqual(submission_id,5)" in fetches and "EqualTo(http_status,200)" in fetches
 
 
+def test_a_stray_old_id_adds_a_range_of_its_own_to_a_refresh(spark, small):
+    tables, only = Warehouse(spark, small.folder), spark.range(10**9, 10**9 + 5).union(spark.range(7, 8))
+    forms = FormSet.of(tables.read("form_registry"))
+    for rows in fact_tables.staged_rows(tables, forms, only.toDF("submission_id")):
+        pushed = re.search("PushedFilters: .*", plan_of(rows))[0]
+        assert re.findall(r"OrEqual\(submission_id,(\d+)\)", pushed) == ["7", "7", "1000000000", "1000000004"]
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_its_payloads_once(spark, small, skewed, monkeypatch):
+    fetches = Warehouse(spark, small.folder).read("submission_details")
+    batch = materialize(fetches.select("submission_id").distinct().where("submission_id % 2 = 0"))
+    expected = rows_of(details.current_details_of(fetches, batch).select("submission_id", "raw_json"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    assert narrowed_to(fetches, batch, "submission_id").count() > fetches.join(batch, "submission_id").count()
+    current = details.current_details_of(fetches, batch, checked=True).select("submission_id", "raw_json")
+    assert_rows(current, expected)
+    plan = executed_plan_of(current)
+    assert plan.count("Exchange") == 2 and re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_a_small_merge_after_a_large_one_rewrites_one_file(spark, skewed, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    tables = Warehouse(spark, str(tmp_path))
+    tables.replace("numbers", skewed)
+    upsert_into(tables, "numbers", skewed.where("id % 2 = 0"), ["id"])
+    files = set(tables.read("numbers").inputFiles())
+    upsert_into(tables, "numbers", skewed.where("id >= 119900"), ["id"])
+    assert len(files) == 8 and len(files - set(tables.read("numbers").inputFiles())) == 1
+    assert tables.read("numbers").count() == 120_000
+
+
+def test_many_first_rows_of_a_hot_key_are_thinned_before_they_meet(skewed):
+    first = top_per_key(skewed, ["key"], ["id"], 1500, "rank").where("key = 0").orderBy("rank")
+    assert first.select("id").collect() == skewed.where("key = 0").orderBy("id").select("id").take(1500)
+
+
 @pytest.mark.parametrize("job", [landing.trial_batch_cap, landing.flatten_responses, landing.flatten_drum_responses])
 def test_each_body_is_parsed_once(spark, small, job):
     plan = plan_of(job(spark, small.folder))
-    assert len(re.findall(r"parseJson\(concat\(\[, (?:CASE WHEN \(http_status|body)", plan)) == 1
+    assert len(re.findall(r"parseJson\(regexp_replace\(concat\(\[, (?:CASE WHEN \(http_status|body)", plan)) == 1
 
 
 def test_no_step_of_the_nightly_run_compares_all_pairs_or_calls_python(spark, small, monkeypatch):
