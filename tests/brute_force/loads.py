@@ -25,6 +25,11 @@ def changes(merged):
     return [row for row in merged if row["merge_action"] != "KEPT"]
 
 
+def rerun(merged):
+    """What merging the same source once more reports."""
+    return [row | {"merge_action": row["merge_action"].replace("INSERT", "UPDATE")} for row in merged]
+
+
 def reload(responses, details):
     touched = {detail["submission_id"] for detail in details}
     kept = [{**row, "reloaded": False, "fetch_id": None} for row in responses if row["submission_id"] not in touched]

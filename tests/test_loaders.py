@@ -3,16 +3,21 @@
 from collections import Counter
 
 from passata.plans import drum_loaders, loaders
-from passata.plans.nightly import daily_factory_run
-from passata.sources.schemas import TABLES
+from passata.plans.listings import incomplete_listings
+from passata.plans.nightly import daily_factory_run, nightly_run_journal
+from passata.plans.revisions import revised_submission_sync
 from passata.sources.warehouse import Warehouse
+from passata.streaming.monitoring import stream_open_runs
 from tests.brute_force import loads, payloads, pivots
 from tests.brute_force import values as v
 from tests.support import assert_rows, rows_of, utc
 
+NEVER = utc(9999, 1, 1)
+LOADER_TABLES = ("submission_pages", "submission_details", "form_registry", "process_control", "intake_facts")
+
 
 def after_load(data, load):
-    return {**{table: data[table] for table in TABLES}, **load}
+    return {**{table: data[table] for table in LOADER_TABLES}, **load}
 
 
 def actions_in(rows):
@@ -45,6 +50,14 @@ def test_intake_incremental_load(spark, data, output):
     tables = Warehouse(spark, data.folder, output)
     assert_staged(tables, load)
     assert_watermark(tables, "intake_etl", load["watermark"])
+    limits = {"field_type": 100, "label": 500, "export_label": 500, "multi_key": 200}
+    overlong = [
+        {**row, "field_name": name, "field_length": len(row[name])}
+        for row in load["fetched"]
+        for name, limit in limits.items()
+        if len(row[name] or "") > limit
+    ]
+    assert_rows(tables.read("overlong_fields").select("response_id", "field_name", "field_length"), overlong)
 
 
 def test_shift_report_incremental_load(spark, data, output):
@@ -54,13 +67,9 @@ def test_shift_report_incremental_load(spark, data, output):
     assert_watermark(Warehouse(spark, data.folder, output), "shift_report_etl", load["watermark"])
 
 
-def test_intake_run_metrics(spark, data, output):
-    load = loads.watermark_load(data, "intake_etl")
+def merge_counters(load):
     headers, responses = actions_in(load["staged_submissions"]), actions_in(load["staged_responses"])
-    expected = {
-        "run_id": max(event["run_id"] for event in data["run_events"]) + 1,
-        "process_name": "intake_etl",
-        "status": "SUCCESS",
+    return {
         "submissions_fetched": len(load["taken"]),
         "submissions_after_filter": headers["INSERT"] + headers["UPDATE"],
         "responses_fetched": len(load["fetched"]),
@@ -69,7 +78,28 @@ def test_intake_run_metrics(spark, data, output):
         "responses_inserted": responses["INSERT"],
         "responses_updated": responses["UPDATE"],
     }
-    assert_rows(loaders.intake_run_metrics(spark, data.folder, output), [expected])
+
+
+def drum_counters(load):
+    actions = actions_in(load["outcomes"])
+    return {
+        "submissions_fetched": len(load["taken"]),
+        "submissions_after_filter": actions.total(),
+        "submissions_inserted": actions["INSERT"],
+        "submissions_updated": actions["UPDATE"],
+        "submission_errors": actions["FAILED"],
+        "responses_deleted": sum(outcome["responses_deleted"] for outcome in load["outcomes"]),
+        "responses_inserted": sum(outcome["responses_inserted"] for outcome in load["outcomes"]),
+    }
+
+
+def test_intake_run_metrics(spark, data, output):
+    load = loads.watermark_load(data, "intake_etl")
+    expected = {"process_name": "intake_etl", "status": "SUCCESS", **merge_counters(load)}
+    result = loaders.intake_run_metrics(spark, data.folder, output)
+    expected["run_id"] = result.first().run_id
+    assert expected["run_id"] > max(event["run_id"] for event in data["run_events"])
+    assert_rows(result, [expected])
     events = Warehouse(spark, data.folder, output).read("run_events").select("run_id", "status")
     assert_rows(events, [*data["run_events"], {**expected, "status": "RUNNING"}, expected])
 
@@ -90,8 +120,10 @@ def test_intake_load_restart(spark, data, output):
     assert_staged(tables, load)
     assert_watermark(tables, "intake_etl", load["watermark"])
     last_run = max(event["run_id"] for event in data["run_events"])
-    events = sorted((row["run_id"] - last_run, row["status"]) for row in rows_of(tables.read("run_events")))
-    assert events[-3:] == [(1, "RUNNING"), (2, "RUNNING"), (2, "SUCCESS")]
+    runs = v.groups(rows_of(tables.read("run_events").where(f"run_id > {last_run}").orderBy("event_id")), "run_id")
+    assert [[event["status"] for event in run] for run in runs.values()] == [["RUNNING"], ["RUNNING", "SUCCESS"]]
+    stopped = stream_open_runs(spark, data.folder, output).where(f"run_id > {last_run}")
+    assert stopped.select("run_id", "superseded").collect() == [(min(runs), True)]
 
 
 def test_global_watermark_load(spark, data, output):
@@ -124,6 +156,9 @@ def test_window_backfill_load(spark, data, output):
     tables = Warehouse(spark, data.folder, output)
     assert_staged(tables, load)
     assert_rows(tables.read("process_control"), data["process_control"])
+    again = loaders.window_backfill_load(spark, data.folder, output)
+    assert_rows(again, loads.rerun(expected))
+    assert_staged(Warehouse(spark, data.folder, output), load)
 
 
 def test_per_form_watermark_load(spark, data, output):
@@ -156,16 +191,9 @@ def test_drum_fill_incremental_load(spark, data, output):
 def test_drum_fill_day_overlap_load(spark, data):
     start = loads.start(data, "drum_fill_etl", hours=24)
     load = loads.drum_load(data, start)
-    actions = actions_in(load["outcomes"])
     expected = {
+        **drum_counters(load),
         "created_after": start,
-        "submissions_fetched": len(load["taken"]),
-        "submissions_after_filter": actions.total(),
-        "submissions_inserted": actions["INSERT"],
-        "submissions_updated": actions["UPDATE"],
-        "submission_errors": actions["FAILED"],
-        "responses_deleted": sum(outcome["responses_deleted"] for outcome in load["outcomes"]),
-        "responses_inserted": sum(outcome["responses_inserted"] for outcome in load["outcomes"]),
         "response_rows_after": len(load["staged_responses"]),
         "new_watermark": load["watermark"] or loads.watermark(data, "drum_fill_etl"),
     }
@@ -178,10 +206,14 @@ def test_drum_fill_full_reload(spark, data):
     assert_rows(drum_loaders.drum_fill_full_reload(spark, data.folder), expected)
 
 
-def test_daily_factory_run(spark, data, output):
+def nightly_loads(data):
     intake = after_load(data, loads.watermark_load(data, "intake_etl"))
     drum = after_load(intake, loads.drum_load(intake, loads.start(data, "drum_fill_etl")))
-    shift = after_load(drum, loads.watermark_load(drum, "shift_report_etl", dates=v.MONTH_FIRST))
+    return intake, drum, after_load(drum, loads.watermark_load(drum, "shift_report_etl", dates=v.MONTH_FIRST))
+
+
+def test_daily_factory_run(spark, data, output):
+    intake, drum, shift = nightly_loads(data)
     states = {"intake": intake, "drum_fill": drum, "shift_report": shift, "report": {**shift, "watermark": None}}
     expected = [
         {
@@ -200,3 +232,82 @@ def test_daily_factory_run(spark, data, output):
     (status,) = rows_of(tables.read("run_status"))
     assert {value for name, value in status.items() if name.endswith("_status")} == {"SUCCESS"}
     assert tables.read("factory_report_cells").count() == 36
+
+
+def test_nightly_run_journal(spark, data):
+    intake, drum, shift = nightly_loads(data)
+    merging, reloading = {"responses_deleted": None, "submission_errors": None}, drum_counters(drum)
+    reloading |= {"responses_fetched": reloading["responses_inserted"], "responses_updated": None}
+    steps = (
+        ("intake", intake, merge_counters(intake) | merging),
+        ("drum_fill", drum, reloading),
+        ("shift_report", shift, merge_counters(shift) | merging),
+    )
+    expected = []
+    for number, (name, load, counters) in enumerate(steps, start=1):
+        watermark = load["watermark"] or loads.watermark(data, f"{name}_etl")
+        expected.append({"step_no": number, "step_name": name, "watermark": watermark, **counters})
+    assert_rows(nightly_run_journal(spark, data.folder), expected)
+
+
+def test_incomplete_listings(spark, data):
+    def matching_ids(pages):
+        return {row["submission_id"] for page in pages for row in page["sightings"] if row["is_matching"]} - {None, 0}
+
+    walked, expected = payloads.cutoff(payloads.pages(data)), []
+    safe = matching_ids(page for page in walked if page["kept"])
+    safe |= {header["submission_id"] for header in data["staged_submissions"]}
+    for pages in v.groups(sorted(walked, key=v.by("page_no")), "listing_id").values():
+        last = [{"page_no": 0, "stop_reason": None}, *(page for page in pages if page["kept"])][-1]
+        if last["stop_reason"] is None:
+            cut = {"page_no": last["page_no"] + 1, "reason": "missing_page", "http_status": None}
+        elif last["stop_reason"] == "failed":
+            reason = "bad_json" if last["http_status"] == 200 else "http_error"
+            cut = {"page_no": last["page_no"], "reason": reason, "http_status": last["http_status"]}
+        else:
+            continue
+        behind = [page for page in pages if page["page_no"] > cut["page_no"]]
+        stranded = {"stranded_pages": len(behind), "stranded_submissions": len(matching_ids(behind) - safe)}
+        expected.append({**pages[0], **cut, **stranded})
+    assert_rows(incomplete_listings(spark, data.folder), expected)
+
+
+def test_revised_submission_sync(spark, data, output):
+    loaded = {header["submission_id"]: header["loaded_at_utc"] or utc(1, 1, 2) for header in data["staged_submissions"]}
+    batch = [row for row in payloads.sound(data) if row["fetched_at_utc"] > loaded.get(row["submission_id"], NEVER)]
+    ids = {detail["submission_id"] for detail in batch}
+    drum_forms, shift_forms = (loads.forms(data, process_area=area) for area in ("DrumFill", "ShiftReport"))
+
+    def responses_of(detail):
+        dates = v.MONTH_FIRST if detail["form_id"] in shift_forms else v.DAY_FIRST
+        return payloads.strict([detail]) if detail["form_id"] in drum_forms else payloads.lenient([detail], dates)
+
+    new = {"staged_submissions": batch, "staged_responses": [row for detail in batch for row in responses_of(detail)]}
+    new["intake_facts"] = pivots.intake_facts({**new, "form_registry": data["form_registry"]})
+    drum_headers = (detail for detail in batch if detail["form_id"] in drum_forms)
+    new["staged_drums"] = list(pivots.drums(drum_headers, new["staged_responses"]))
+    before, after = ({table: v.groups(side[table], "submission_id") for table in new} for side in (data, new))
+
+    def changes(number):
+        old, built = ({drum["multi_key"] for drum in side["staged_drums"][number]} for side in (before, after))
+        weights = [drum["content_weight"] for drum in after["staged_drums"][number]]
+        weights = [weight for weight in weights if weight is not None]
+        return {
+            "responses_deleted": len(before["staged_responses"][number]),
+            "responses_inserted": len(after["staged_responses"][number]),
+            "facts_deleted": len(before["intake_facts"][number]),
+            "drums_inserted": len(built - old),
+            "drums_updated": len(built & old),
+            "drums_deleted": len(old - built),
+            "net_weight_kg": next((fact["weighbridge_net_weight_kg"] for fact in after["intake_facts"][number]), None),
+            "content_weight_kg": sum(weights) if weights else None,
+        }
+
+    result = revised_submission_sync(spark, data.folder, output)
+    assert_rows(result, [{**detail, **changes(detail["submission_id"])} for detail in batch])
+    assert revised_submission_sync(spark, data.folder, output).isEmpty()
+    tables = Warehouse(spark, data.folder, output)
+    for table, rows in new.items():
+        others = [row for row in data[table] if row["submission_id"] not in ids]
+        assert_rows(tables.read(table).drop("loaded_at_utc"), others + rows, ["value_json"])
+    assert_rows(tables.read("process_control"), data["process_control"])
