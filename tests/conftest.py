@@ -1,8 +1,12 @@
+import configparser
+import functools
 import os
+import sys
 from pathlib import Path
 
 import pytest
 
+from passata.jobs import all_jobs
 from passata.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import Dataset
@@ -16,15 +20,41 @@ def pytest_addoption(parser):
     )
 
 
+def pytest_configure(config):
+    """Hold every result of a job to its promised columns, which comparing rows alone would not do."""
+    promised = configparser.ConfigParser()
+    promised.read(Path(__file__).with_name("result_columns.ini"))
+    for name, job in all_jobs().items():
+        if name in promised["jobs"]:
+            setattr(sys.modules[job.__module__], name, returning(" ".join(promised["jobs"][name].split()), job))
+
+
+def returning(columns, job):
+    @functools.wraps(job)
+    def checked_job(*arguments, **options):
+        result = job(*arguments, **options)
+        assert ", ".join(map(" ".join, result.dtypes)) == columns
+        return result
+
+    return checked_job
+
+
 def pytest_generate_tests(metafunc):
     if "data" in metafunc.fixturenames:
         names = metafunc.config.getoption("--datasets").split(",")
         metafunc.parametrize("data", names, indirect=True, scope="session")
 
 
+def given_dataset(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Dataset(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -41,7 +71,7 @@ def data(request, spark, tmp_path_factory):
     """Each dataset named by ``--datasets``."""
     kind, _, seed = request.param.partition("-")
     if kind != "awkward":
-        return Dataset(Path(os.environ["TEST_DATA_DIR"], request.param))
+        return given_dataset(request.param)
     dataset, tables = Dataset(tmp_path_factory.mktemp("awkward")), awkward_tables(int(seed))
     # With a few rows in files of their own, a merge rewrites some files and must keep the others.
     for name in ("staged_submissions", "staged_responses", "staged_drums", "intake_facts"):
@@ -53,13 +83,13 @@ def data(request, spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def small():
     """The smallest of the given datasets."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def history():
     """A given dataset with enough rows to learn from."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_dataset("sf0.01")
 
 
 @pytest.fixture

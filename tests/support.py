@@ -47,9 +47,8 @@ class Dataset:
     def query(self, sql: str) -> list[dict]:
         with duckdb.connect() as connection:
             connection.execute("SET TimeZone = 'UTC'")
-            for table in TABLES:
-                if Path(self.folder, f"{table}.parquet").exists():
-                    connection.register(table, pq.read_table(f"{self.folder}/{table}.parquet"))
+            for table in Path(self.folder).glob("*.parquet"):
+                connection.register(table.stem, pq.read_table(table))
             return pa.table(connection.sql(sql)).to_pylist()
 
 

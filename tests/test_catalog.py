@@ -92,15 +92,22 @@ def test_form_catalog_export(spark, data, output):
         records += rows
     assert records == [["" if form[name] is None else str(form[name]) for name in columns] for form in expected]
 
+    tables = Warehouse(spark, data.folder, output)
+    assert_rows(tables.read("catalog_keyword_matches"), (form for form in expected if form["keywords"]))
+    assert_rows(tables.read("catalog_recent_forms"), recent_forms(data))
 
-def test_recent_forms_top20(spark, data):
+
+def recent_forms(data):
     newest_first = sorted(exported_forms(data), key=lambda form: form["updated_at"] or "", reverse=True)
-    expected = [
+    return [
         {**form, "recency_rank": rank}
         for forms in v.groups(newest_first, "crawl_id").values()
         for rank, form in enumerate(forms[:20], start=1)
     ]
-    assert_rows(jobs.recent_forms_top20(spark, data.folder), expected)
+
+
+def test_recent_forms_top20(spark, data):
+    assert_rows(jobs.recent_forms_top20(spark, data.folder), recent_forms(data))
 
 
 def test_form_keyword_filter(spark, data):

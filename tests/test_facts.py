@@ -28,9 +28,10 @@ def test_drum_group_pivot(spark, data):
     assert_rows(jobs.drum_group_pivot(spark, data.folder), staged_drums(data))
 
 
-def test_drum_table_build(spark, data):
+def test_drum_table_build(spark, data, output):
     expected = loads.upsert(data["staged_drums"], staged_drums(data), "submission_id", "multi_key")
-    assert_rows(jobs.drum_table_build(spark, data.folder), expected)
+    for rows in (expected, loads.rerun(expected)):
+        assert_rows(jobs.drum_table_build(spark, data.folder, output), rows)
 
 
 def test_drum_table_build_for_one_form(spark, small):
@@ -90,6 +91,9 @@ def test_stage_to_fact_refresh(spark, data, output):
     tables = Warehouse(spark, data.folder, output)
     assert_rows(tables.read("shift_facts").select("submission_id", *unanswered), shifts)
     assert_rows(tables.read("field_facts").select("submission_id", "multi_key", "label", "value_text"), fields)
+    again = rows_of(jobs.stage_to_fact_refresh(spark, data.folder, output))
+    assert {(row["fact_table"], row["form_id"]): row["rows_updated"] for row in again} == written
+    assert not any(row["rows_inserted"] for row in again)
 
 
 def test_downtime_by_reason(spark, data):

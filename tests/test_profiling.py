@@ -1,13 +1,17 @@
 """Profiles against brute force, and sketches against their error bounds."""
 
 import bisect
+import random
 from collections import Counter
+from datetime import timedelta
 from os.path import commonprefix
 
+import pytest
+
 from passata.plans import profiling as jobs
 from tests.brute_force import payloads
 from tests.brute_force import values as v
-from tests.support import assert_rows, rows_of
+from tests.support import Dataset, assert_rows, rows_of, utc
 
 
 def by_field(data, *more):
@@ -15,7 +19,7 @@ def by_field(data, *more):
     return v.groups(trimmed, "form_id", "label", *more)
 
 
-def test_payload_structure_profile(spark, data):
+def test_payload_structure_profile(spark, data, output):
     expected = []
     for detail in payloads.current(data).values():
         responses, sections = list(detail["responses"].values()), v.array(detail["item"].get("repeatable_sections"))
@@ -33,7 +37,9 @@ def test_payload_structure_profile(spark, data):
                 "first_section_responses": len(v.array(section.get("responses"))),
             }
         )
-    assert_rows(jobs.payload_structure_profile(spark, data.folder), expected)
+    result = jobs.payload_structure_profile(spark, data.folder, output)
+    assert_rows(result, expected)
+    assert_rows(spark.read.json(f"{output}/exports/payload_structure_json/*", result.schema), expected)
 
 
 def test_date_order_conflicts(spark, data):
@@ -92,6 +98,25 @@ def test_alias_groups_follow_long_chains_but_not_swaps(spark, landing):
     assert_rows(jobs.label_alias_groups(spark, landing.folder), alias_groups(landing))
 
 
+@pytest.fixture(scope="module")
+def large_groups(tmp_path_factory):
+    """Groups of 100,000 made-up values, in which the sketches have to approximate."""
+    chance, start = random.Random(1), utc(2026, 3, 1)
+    values = list(enumerate(round(chance.lognormvariate(8, 2), 1) for _ in range(100_000)))
+    header = {"form_id": 1, "created_at_utc": start}
+    return Dataset(tmp_path_factory.mktemp("large")).land(
+        staged_responses=[{"form_id": 1, "submission_id": n // 2, "value_text": str(x)} for n, x in values],
+        staged_submissions=[{**header, "loaded_at_utc": start + timedelta(seconds=x)} for _, x in values],
+        intake_facts=[{"intake_date": start.date(), "weighbridge_net_weight_kg": x} for _, x in values],
+    )
+
+
+def test_sketches_keep_their_bounds_in_large_groups(spark, large_groups):
+    test_approx_field_cardinality(spark, large_groups)
+    test_approx_load_delay_quantiles(spark, large_groups)
+    test_approx_intake_quantiles(spark, large_groups)
+
+
 def test_approx_field_cardinality(spark, data):
     fields, estimates = by_field(data), rows_of(jobs.approx_field_cardinality(spark, data.folder))
     assert len(estimates) == len(fields)

@@ -6,10 +6,11 @@ from tests.brute_force import values as v
 from tests.support import assert_rows
 
 
-def test_submission_merge(spark, data):
+def test_submission_merge(spark, data, output):
     source = payloads.last_of_each(row for row in payloads.matching(data) if row["created_at_utc"])
     expected = loads.upsert(data["staged_submissions"], source.values(), "submission_id")
-    assert_rows(jobs.submission_merge(spark, data.folder), expected)
+    for rows in (expected, loads.rerun(expected)):
+        assert_rows(jobs.submission_merge(spark, data.folder, output), rows)
 
 
 def test_wide_header_upsert(spark, data):
@@ -17,14 +18,17 @@ def test_wide_header_upsert(spark, data):
     assert_rows(jobs.wide_header_upsert(spark, data.folder), expected)
 
 
-def test_response_merge(spark, data):
+def test_response_merge(spark, data, output):
     source = loads.winners(row for row in payloads.lenient(payloads.current(data).values()) if row["form_id"])
-    assert_rows(jobs.response_merge(spark, data.folder), loads.upsert(data["staged_responses"], source, "response_id"))
+    expected = loads.upsert(data["staged_responses"], source, "response_id")
+    for rows in (expected, loads.rerun(expected)):
+        assert_rows(jobs.response_merge(spark, data.folder, output), rows)
 
 
-def test_response_delete_reload(spark, data):
+def test_response_delete_reload(spark, data, output):
     expected = loads.reload(data["staged_responses"], payloads.sound(data))
-    assert_rows(jobs.response_delete_reload(spark, data.folder), expected)
+    for _ in range(2):
+        assert_rows(jobs.response_delete_reload(spark, data.folder, output), expected)
 
 
 def test_revised_response_changes(spark, data):
