@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.llm.arrays import from_lists, run_offsets, to_lists
-from passata.llm.frames import spread
 
 OFFERS = "bucket long, block long, keys array<long>, owners array<long>"
 _REPLIES = "block long, keys array<long>"
@@ -73,9 +72,9 @@ class Census:
 
 
 def block_count(rows: DataFrame, text: Column) -> int:
-    """Enough blocks for each to hold about ``BLOCK_BYTES`` of the texts at most."""
+    """Enough blocks to keep all cores busy, and for each to hold about ``BLOCK_BYTES`` at most."""
     size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(spread(rows.sparkSession), math.ceil(size / BLOCK_BYTES))
+    return max(4 * rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BLOCK_BYTES))
 
 
 class _KeyGroups(NamedTuple):
