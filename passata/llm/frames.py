@@ -13,6 +13,7 @@ from passata.operators.joins import lookup
 from passata.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BITMAP_WORDS = 1 << 21
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -52,6 +53,18 @@ def without(rows: DataFrame, unwanted: DataFrame, keys: Mapping[str, Column]) ->
     return lookup(keyed, unwanted.select(*keys).toDF(*spare), spare, "left_anti").drop(*spare)
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Before a join on an integer key, drop rows that cannot match, so that they are not shuffled.
+
+    The filter is a bitmap of the wanted keys modulo its fixed size, so its broadcast is bounded. It
+    never drops a match, and lets more rows through as the keys come to fill it.
+    """
+    word, bits = spare_names(rows, "word", "bits")
+    place, bit = F.pmod(F.shiftright(key, 6), F.lit(_BITMAP_WORDS)), F.expr(f"shiftleft(1L, int({key} & 63))")
+    bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    return rows.join(F.broadcast(bitmap), (place == F.col(word)) & (bit.bitwiseAND(F.col(bits)) != 0), "left_semi")
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     [spare] = spare_names(rows, "record")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from passata.llm.alignment import within_edits
 from passata.llm.arrays import list_sums, to_lists
 from passata.llm.census import OFFERS, Census, Claims, block_count
-from passata.llm.frames import attach, store, valid_text, without
+from passata.llm.frames import attach, probably_among, store, valid_text, without
 from passata.llm.order_minhash import Shingles, order_sketches
 from passata.llm.words import chunks
 from passata.operators.components import connected_components
@@ -88,15 +88,15 @@ def _duplicates(docs: DataFrame, likeness: Likeness, id_column: str, text_column
     )
     copies = lookup(sketched, originals.select("digest", F.col("node").alias("original")), ["digest"])
     members = store(_shared_buckets(originals))
-    texts = store(having_key(texts, members, "node"))
 
-    families = connected_components(_links_to_centres(members, texts, likeness))
+    seated = store(_seated(*_centres_and_followers(members), texts, likeness))
+    families = connected_components(_aligned_links(seated, likeness))
     members = lookup(members, families, ["node"]).withColumn("component", F.coalesce("component", "node"))
     members = store(_divided_buckets(members))
-    reaching = store(_able_to_reach_out(members, texts, likeness))
+    reaching = store(_able_to_reach_out(members, seated.select("node", "text"), likeness))
     members = store(_divided_buckets(having_key(members, reaching, "node")))
     strays = members.where(F.col("component") != F.col("main_component"))
-    bridges = _aligned_links(strays, members, reaching, likeness)
+    bridges = _aligned_links(_seated(strays, members, reaching, likeness), likeness)
 
     links = copies.select("node", "original").union(families).union(bridges)
     return connected_components(links).toDF("node", "class_id")
@@ -127,14 +127,14 @@ def _most_central(*columns: str) -> Column:
     return F.max(F.struct("centrality", "node", *columns))
 
 
-def _links_to_centres(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Align each text once with each centre of its buckets; all that follow a centre form one bucket."""
+def _centres_and_followers(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge the buckets that have the same centre, so that a text meets each of its centres once."""
     centres = members.groupBy("bucket").agg(_most_central("size").alias("centre"))
     followers = lookup(members, centres, ["bucket"]).where(F.col("node") != F.col("centre.node"))
     followers = store(followers.select("centre", "node", "size").distinct())
     seat = F.col("centre.node").alias("bucket"), "node", F.col("node").alias("component"), "size"
     leaders = followers.select("centre", "centre.node", "centre.size").distinct()
-    return _aligned_links(leaders.select(*seat), followers.select(*seat), texts, likeness)
+    return leaders.select(*seat), followers.select(*seat)
 
 
 def _divided_buckets(members: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _able_to_reach_out(members: DataFrame, texts: DataFrame, likeness: Likeness)
 
     A shingle that no other component has costs an edit against any of their texts.
     """
-    texts = store(texts.join(members.select("node", "component").distinct(), "node"))
+    texts = store(probably_among(texts, members, "node").join(members.select("node", "component").distinct(), "node"))
     census = Census(block_count(texts, F.col("text")))
 
     def blocks():
@@ -174,18 +174,30 @@ def _able_to_reach_out(members: DataFrame, texts: DataFrame, likeness: Likeness)
     return blocks().cogroup(replies.groupBy("block")).applyInArrow(keep, "node long, text string")
 
 
-def _aligned_links(probes: DataFrame, members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between components, enough to join each probe with all similar members of its bucket.
+def _seated(probes: DataFrame, members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The texts of probes and members, each with its ``seats``: the buckets and sides it is compared in.
 
-    Both sides of a bucket are cut into slabs of about ``tile_shingles``; a tile is one slab of each.
+    Both sides of a bucket are cut into slabs of about ``tile_shingles``: ``rows`` and ``columns`` many.
     """
-    columns = "bucket", "node", "component", "size"
+    columns, probe = ("bucket", "node", "component", "size"), F.col("probe")
     seats = probes.select(*columns, F.lit(True).alias("probe")).union(members.select(*columns, F.lit(False)))
-    probe = F.col("probe")
 
     def slab_count(side: Column) -> Column:
         return F.ceil(F.sum(F.when(side, F.col("size"))) / likeness.tile_shingles)
 
+    counts = seats.groupBy("bucket").agg(slab_count(probe).alias("rows"), slab_count(~probe).alias("columns"))
+    # A text has two seats per sketch at most.
+    seat_lists = F.collect_list(F.struct("bucket", "probe", "component", "rows", "columns")).alias("seats")
+    by_node = lookup(seats, counts, ["bucket"]).groupBy("node").agg(seat_lists)
+    return probably_among(texts, seats, "node").join(by_node, "node")
+
+
+def _aligned_links(seated: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links between components, enough to join each probe with all similar members of its bucket.
+
+    A task sees one tile at a time: a slab of a bucket's probes and a slab of its members.
+    """
+
     def slabs(count: str, own_side: Column) -> Column:
         own = F.array(F.pmod(F.xxhash64("node"), count))
         return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
@@ -194,11 +206,10 @@ def _aligned_links(probes: DataFrame, members: DataFrame, texts: DataFrame, like
         links = np.array(list(_tile_links(tile, likeness)), np.int64).reshape(-1, 2)
         return pa.table({"one": links[:, 0], "other": links[:, 1]})
 
-    counts = seats.groupBy("bucket").agg(slab_count(probe).alias("rows"), slab_count(~probe).alias("columns"))
     tiles = (
-        lookup(lookup(seats, counts, ["bucket"]), texts, ["node"], "inner")
-        .withColumn("row", slabs("rows", probe))
-        .withColumn("column", slabs("columns", ~probe))
+        seated.select("node", "text", F.inline("seats"))
+        .withColumn("row", slabs("rows", F.col("probe")))
+        .withColumn("column", slabs("columns", ~F.col("probe")))
         .select("bucket", "row", "column", "probe", "component", "text")
     )
     return tiles.groupBy("bucket", "row", "column").applyInArrow(link, "one long, other long")
