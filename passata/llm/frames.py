@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from passata.errors import JobError
-from passata.operators.joins import lookup
+from passata.operators.joins import MAX_BROADCAST_KEYS, lookup
 from passata.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -53,6 +53,14 @@ def without(rows: DataFrame, unwanted: DataFrame, keys: Mapping[str, Column]) ->
     return lookup(keyed, unwanted.select(*keys).toDF(*spare), spare, "left_anti").drop(*spare)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark rows of a few fixed-width columns for broadcast if a count shows that to be safe.
+
+    Spark's own threshold looks at this side alone, not at the texts that a shuffle would move.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Before a join on an integer key, drop rows that cannot match, so that they are not shuffled.
 

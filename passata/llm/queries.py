@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from passata.llm import toxicity
 from passata.llm.decontamination import contamination_report
-from passata.llm.frames import attach, collect_at_most, store
+from passata.llm.frames import attach, broadcast_if_few, collect_at_most, probably_among, store
 from passata.llm.language_id import identify_language, learn_languages
 from passata.llm.mixing import Recipe, mix_sources
 from passata.llm.near_duplicates import near_duplicate_classes
@@ -37,8 +37,9 @@ def standard_recipe(docs: DataFrame) -> Recipe:
 
 def learn_toxic_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
     """Learn from the labelled documents, except the third that is held out for evaluation."""
-    training = docs.select("doc_id", "text").where(~_in_fold(1, of=3))
-    return toxicity.learn_lexicon(training.join(labels.select("doc_id", "toxic"), "doc_id"))
+    training = labels.where(~_in_fold(1, of=3)).select("doc_id", "toxic")
+    texts = probably_among(docs.select("doc_id", "text"), training, "doc_id")
+    return toxicity.learn_lexicon(texts.join(broadcast_if_few(training), "doc_id"))
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
