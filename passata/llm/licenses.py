@@ -49,8 +49,8 @@ def scan_licenses(
     passages = files.select(file.alias("file"), F.explode_outer(evidence).alias("text")).dropna(subset="text")
     passages = store(passages.withColumn("passage", F.unhex(F.sha2("text", 256))))
 
-    # Notices repeat a great deal, so each distinct one is compared once.
-    matches = _closest_templates(passages.select("passage", "text").distinct(), templates, threshold)
+    # Each distinct passage is compared once. Partitioned by passage now, its terms need no shuffle.
+    matches = _closest_templates(passages.dropDuplicates(["passage"]), templates, threshold)
     verdict = F.struct(
         (-F.coalesce("similarity", F.lit(0.0))).alias("rank"),
         F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"),
@@ -132,11 +132,11 @@ def _closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
     # The postings come from an argument of the scan and do not grow with the files.
     postings = F.broadcast(store(_template_postings(passages.sparkSession, templates)))
     terms = _term_frequencies(passages, "passage").join(postings, "term", "left")
-    terms = terms.withColumn("weight", F.col("frequency") * F.coalesce("idf", _idf(F.lit(0), templates)))
-    norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = terms.select("passage", "weight", F.inline("uses")).groupBy("passage", "template", "license")
-    products = products.agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9).alias("product"))
-    best = products.groupBy("passage").agg(F.min(F.struct(-F.col("product"), "license", "product")).alias("best"))
-    similarity = F.round(F.col("best.product") / F.col("norm"), 6).alias("similarity")
-    closest = best.join(norms, "passage").select("passage", "best.license", similarity)
-    return closest.where(F.col("similarity") >= threshold)
+    weight = F.col("frequency") * F.coalesce("idf", _idf(F.lit(0), templates))
+    shared = F.collect_list(F.when(F.col("uses").isNotNull(), F.struct(weight.alias("weight"), "uses")))
+    vectors = terms.groupBy("passage").agg(F.sqrt(F.sum(weight**2)).alias("norm"), shared.alias("shared"))
+    products = vectors.select("passage", "norm", F.inline("shared")).select("*", F.inline("uses"))
+    cosine = F.round(F.sum(F.col("weight") * F.col("unit_weight") / F.col("norm")), 6).alias("similarity")
+    close = products.groupBy("passage", "template", "license").agg(cosine).where(F.col("similarity") >= threshold)
+    best = F.min(F.struct(-F.col("similarity"), "license", "similarity")).alias("best")
+    return close.groupBy("passage").agg(best).select("passage", "best.license", "best.similarity")
