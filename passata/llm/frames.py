@@ -47,10 +47,10 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column]) -> Dat
 
 
 def without(rows: DataFrame, unwanted: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-    """The rows whose key is not in ``unwanted``, with ``keys`` as in :func:`attach`."""
+    """The rows whose key is not among the stored rows of ``unwanted``, with ``keys`` as in :func:`attach`."""
     spare = spare_names(rows, *keys)
     keyed = rows.withColumns(dict(zip(spare, keys.values(), strict=True)))
-    return lookup(keyed, unwanted.select(*keys).toDF(*spare), spare, "left_anti").drop(*spare)
+    return lookup(keyed, broadcast_if_few(unwanted.select(*keys).toDF(*spare)), spare, "left_anti").drop(*spare)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
