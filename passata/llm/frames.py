@@ -1,6 +1,8 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,19 +14,30 @@ from passata.errors import JobError
 from passata.operators.joins import MAX_BROADCAST_KEYS, lookup
 from passata.scratch import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BITMAP_WORDS = 1 << 21
 
+_WHILE_STORING = {
+    # Nothing can need the shuffle files of a written result again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark sizes its batches and buffers for narrow rows, not for whole documents.
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "parquet.read.allocation.size": str(256 << 10),
+}
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and free their shuffle files, which nothing can need again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+
+def store(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder and return a scan of them.
+
+    ``_WHILE_STORING`` and any further ``settings`` hold in the session for the time of the write.
+    """
+    session = rows.sparkSession.conf
+    with ExitStack() as undo:
+        for name, value in {**_WHILE_STORING, **(settings or {})}.items():
+            before = session.get(name, None)
+            undo.callback(partial(session.unset, name) if before is None else partial(session.set, name, before))
+            session.set(name, value)
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def spare_names(rows: DataFrame, *names: str) -> list[str]:

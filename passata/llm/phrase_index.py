@@ -21,7 +21,6 @@ from passata.llm.arrays import bounded_slices, from_lists, merged_spans, offsets
 from passata.llm.frames import store, valid_text
 from passata.llm.words import NOT_ALPHANUMERIC, Words, chunks, utf8
 
-SEGMENT_BYTES = 8 << 20
 QUERY_BLOCK_BYTES = 8 << 20
 
 # Each document has a row under this term, which is no word. Its positions are the document's bounds.
@@ -30,6 +29,17 @@ _INDEX = "segment long, term string, positions array<int>, doc_id long, text_has
 _MATCHES = "doc_id long, text_hash long, query_id string, start long, stop long"
 _WORKING_SET = 1 << 19
 
+_LAYOUT = {
+    # The text of one segment.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Sorted terms and positions never repeat, so they are stored as differences and not by dictionary.
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    # Small pages and row groups keep the buffers of writers and readers small.
+    "parquet.page.size": str(64 << 10),
+    "parquet.block.size": str(8 << 20),
+}
+
 
 @dataclass(frozen=True)
 class PhraseIndex:
@@ -49,7 +59,7 @@ class PhraseIndex:
             F.xxhash64(text_column).alias("text_hash"),
             valid_text(text_column).alias("text"),
         )
-        return cls(store(texts.mapInArrow(_segments, _INDEX)))
+        return cls(store(texts.mapInArrow(_segments, _INDEX), _LAYOUT))
 
     def documents(self) -> DataFrame:
         """The ``doc_id``, ``text_hash`` and ``n_words`` of every indexed row."""
@@ -89,18 +99,28 @@ def _words(texts: pa.Array | pa.ChunkedArray) -> Words:
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segments = (batch[part] for batch in batches for part in chunks(batch["text"], SEGMENT_BYTES))
-    for number, docs in enumerate(segments, TaskContext.get().partitionId() << 32):
-        words = _words(docs["text"])
-        terms, codes = words.vocabulary()
-        positions = np.sort(codes << 32 | np.arange(len(codes))).astype(np.int32)
-        bounds = np.repeat(words.offsets, 2)[1:-1].astype(np.int32)
+    """Rows of ``_INDEX``. Each batch of documents becomes one segment."""
+    for number, docs in enumerate(batches, TaskContext.get().partitionId() << 32):
+        terms, positions, offsets = _postings(docs["text"])
+        bounds = to_lists(np.repeat(offsets, 2)[1:-1].astype(np.int32), 2 * np.arange(len(docs) + 1))
         nothing = pa.nulls(len(terms), pa.int64())
-        postings = terms, to_lists(positions, offsets_of(np.bincount(codes))), nothing, nothing
-        documents = pa.repeat(_DOCUMENT, len(docs)), to_lists(bounds, 2 * np.arange(len(docs) + 1)), *docs.columns[:2]
-        for columns in (postings, documents):
+        documents = pa.repeat(_DOCUMENT, len(docs)), bounds, docs["doc_id"], docs["text_hash"]
+        for columns in ((terms, positions, nothing, nothing), documents):
             names = ["segment", "term", "positions", "doc_id", "text_hash"]
-            yield pa.record_batch([np.full(len(columns[0]), number), *columns], names)
+            yield from pa.table([np.full(len(columns[0]), number), *columns], names).to_batches(10_000)
+
+
+def _postings(texts: pa.Array) -> tuple[pa.Array, pa.ListArray, np.ndarray]:
+    """The sorted terms, the positions of each among the texts' words, and where each text's words begin."""
+    strings, counts = [], []
+    for words in (_words(texts[part]) for part in chunks(texts)):
+        strings.append(words.strings())
+        counts.append(words.counts)
+    encoded = pa.concat_arrays(strings).dictionary_encode()
+    order = np.asarray(pc.sort_indices(encoded.dictionary))
+    terms, codes = encoded.dictionary.take(order), np.argsort(order)[np.asarray(encoded.indices)]
+    positions = np.sort(codes << 32 | np.arange(len(codes))).astype(np.int32)
+    return terms, to_lists(positions, offsets_of(np.bincount(codes))), offsets_of(np.concatenate(counts))
 
 
 @dataclass(frozen=True)

@@ -55,12 +55,15 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(self.data, self.starts, self.stops)
 
-    def vocabulary(self) -> tuple[pa.Array, np.ndarray]:
-        """The distinct words, and for every word its number among them."""
+    def strings(self) -> pa.Array:
         offsets, letters = offsets_of(self.stops - self.starts), self.data.translate(None, self.separators)
         words = pa.LargeStringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
-        encoded = words.dictionary_encode()
-        return encoded.dictionary.cast(pa.string()), np.asarray(encoded.indices, np.int64)
+        return words.cast(pa.string())
+
+    def vocabulary(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and for every word its number among them."""
+        encoded = self.strings().dictionary_encode()
+        return encoded.dictionary, np.asarray(encoded.indices, np.int64)
 
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
