@@ -81,7 +81,7 @@ def incomplete_listings(spark: SparkSession, input_dir: str, output_dir: str | N
     """Write ``incomplete_listings/all``: the listings that a failed or missing page cut short.
 
     ``stranded_submissions`` counts those listed behind the cut that are neither staged nor listed on
-    any page that counts. No load will take them until the collector fetches the page again.
+    any page that counts. No load will take them until the collector lists them again.
     """
     tables, rule = Warehouse(spark, input_dir, output_dir), paging.UNTIL_NO_MATCH
     entries = materialize(paging.delivery_entries(tables.read("submission_pages")))

@@ -41,13 +41,13 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, path: str | None = None) -> DataFrame:
     """Write ``rows`` once and return a scan of the copy, in ``spark`` or else their own session.
 
     Like a checkpoint this cuts the lineage. Being Parquet, the copy also lets each later use read
     only its own columns, and tells the optimizer the true size when it weighs a broadcast.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
