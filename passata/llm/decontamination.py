@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passata.llm.frames import attach, without
+from passata.llm.frames import attach, store_only_result, without
 from passata.llm.phrase_index import PhraseIndex
 
 WINDOW = 10
@@ -44,10 +44,14 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that :func:`contamination_report` finds clean."""
-    matches = _matches(PhraseIndex.build(docs, id_column, text_column), benchmark, window, slop)
+    """The rows that :func:`contamination_report` finds clean. The index is freed once it has been searched."""
+
+    def contaminated() -> DataFrame:
+        matches = _matches(PhraseIndex.build(docs, id_column, text_column), benchmark, window, slop)
+        return matches.select(_document().alias("document")).distinct()
+
     own = F.struct(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_hash"))
-    return without(docs, matches.select(_document().alias("document")).distinct(), {"document": own})
+    return without(docs, store_only_result(docs.sparkSession, contaminated), {"document": own})
 
 
 def _matches(index: PhraseIndex, benchmark: DataFrame, window: int, slop: int) -> DataFrame:

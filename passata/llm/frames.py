@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from passata.errors import JobError
 from passata.operators.joins import MAX_BROADCAST_KEYS, lookup
-from passata.scratch import materialize
+from passata.scratch import materialize, scratch_path, short_lived_scratch
 
 _BITMAP_WORDS = 1 << 21
 
@@ -26,7 +26,7 @@ _WHILE_STORING = {
 }
 
 
-def store(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+def store(rows: DataFrame, settings: Mapping[str, str] | None = None, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and return a scan of them.
 
     ``_WHILE_STORING`` and any further ``settings`` hold in the session for the time of the write.
@@ -37,7 +37,14 @@ def store(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFra
             before = session.get(name, None)
             undo.callback(partial(session.unset, name) if before is None else partial(session.set, name, before))
             session.set(name, value)
-        return materialize(rows)
+        return materialize(rows, path=path)
+
+
+def store_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and free all that it stored on the way."""
+    path = scratch_path(spark)
+    with short_lived_scratch(spark):
+        return store(build(), path=path)
 
 
 def spare_names(rows: DataFrame, *names: str) -> list[str]:

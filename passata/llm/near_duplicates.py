@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from passata.llm.alignment import within_edits
 from passata.llm.arrays import list_sums, to_lists
 from passata.llm.census import OFFERS, Census, Claims, block_count
-from passata.llm.frames import attach, probably_among, store, valid_text, without
+from passata.llm.frames import attach, probably_among, store, store_only_result, valid_text, without
 from passata.llm.order_minhash import Shingles, order_sketches
 from passata.llm.words import chunks
 from passata.operators.components import connected_components
@@ -80,6 +80,10 @@ def _duplicates(docs: DataFrame, likeness: Likeness, id_column: str, text_column
     texts = docs.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("node"), valid_text(text_column).alias("text")
     )
+    return store_only_result(docs.sparkSession, lambda: _components(texts, likeness).toDF("node", "class_id"))
+
+
+def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
     sketched = store(_sketched(texts, likeness))
     originals = store(
         sketched.groupBy("digest").agg(
@@ -98,8 +102,7 @@ def _duplicates(docs: DataFrame, likeness: Likeness, id_column: str, text_column
     strays = members.where(F.col("component") != F.col("main_component"))
     bridges = _aligned_links(_seated(strays, members, reaching, likeness), likeness)
 
-    links = copies.select("node", "original").union(families).union(bridges)
-    return connected_components(links).toDF("node", "class_id")
+    return connected_components(copies.select("node", "original").union(families).union(bridges))
 
 
 def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:
