@@ -4,10 +4,12 @@ Every stage takes the documents that the one before it kept. Its result is writt
 the cluster's shared folder and read again, so a lost executor costs a few tasks and no earlier stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from passata.llm.decontamination import drop_contaminated
-from passata.llm.frames import store
+from passata.llm.frames import store_only_result
 from passata.llm.mixing import mix_sources
 from passata.llm.near_duplicates import drop_near_duplicates
 from passata.llm.queries import SHARDS, learn_toxic_lexicon, read_table, standard_recipe
@@ -53,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table. Other columns pass through; no documents give no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_only_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
