@@ -60,7 +60,9 @@ class PivotIndex:
         count, width, squared_radius = rows.agg(F.count("*"), F.max(F.size("vector")), F.max("squared")).first()
         width, squared_radius = width or 1, squared_radius or 0.0
         annulus_rows = max(1, annulus_values // max(width, 64))
-        sample = rows.orderBy(F.xxhash64("id", "vector")).limit(annulus_rows).toArrow()["vector"]
+        draw = F.xxhash64("id", "vector")
+        drawn = rows.where(F.pmod(draw, F.lit(max(count, 1))) < annulus_rows).distinct()
+        sample = drawn.orderBy(draw).limit(annulus_rows).toArrow()["vector"]
         pivots = _centres(_lifted(sample, width, squared_radius), min(max_pivots, math.isqrt(count) // 4 + 1))
 
         @F.arrow_udf("pivot int, distance double")
