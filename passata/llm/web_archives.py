@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from passata.llm.arrays import bounded_slices
-from passata.llm.frames import store
+from passata.llm.frames import broadcast_if_few, store
 from passata.llm.warc import GZIP, REVISIT_PROFILE, decode_record, encode_record, http_head, index_line, index_target
 from passata.llm.words import CHUNK_BYTES, chunks
 from passata.llm.zip_directory import STORED, ArchiveError, Member, member_blocks, members, read_range
@@ -75,7 +75,7 @@ def write_archives(
     shareable = rows.where(F.octet_length("payload") >= packaging.min_revisit_bytes).groupBy("digest")
     firsts = shareable.agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages")).where(F.col("pages") > 1)
     is_revisit = F.col("page_id") > F.col("first_id")
-    planned = lookup(rows, store(firsts), ["digest"]).select(
+    planned = lookup(rows, broadcast_if_few(store(firsts)), ["digest"]).select(
         "page_id",
         "url",
         "digest",
