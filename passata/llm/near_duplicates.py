@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents: Order MinHash proposes, banded alignment decides.
 
-Texts that agree on a sketch share a bucket. The classes are the connected components of all similar
-pairs that share a bucket, but a bucket's pairs are never listed:
+Texts that agree on a sketch share a bucket. Classes are connected components of similar texts. Every
+similar pair that shares a bucket ends in one class, but a bucket's pairs are never listed:
 
 1. Copies with the same words collapse into one node.
 2. Each member of a bucket is aligned with the bucket's most central one. That joins a family of near
@@ -9,7 +9,8 @@ pairs that share a bucket, but a bucket's pairs are never listed:
 3. Where a bucket still holds several components, a text can only reach another one if enough of its
    shingles occur outside its own. Counting them rules out texts that merely share boilerplate.
 4. The few that remain outside their bucket's main component are compared with the whole bucket, in
-   tiles of bounded size that return only the links that join components.
+   tiles of bounded size that return only the links that join components. Only this step can be
+   quadratic, in a large family whose members narrowly miss each other.
 """
 
 import hashlib
@@ -93,15 +94,16 @@ def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
     copies = lookup(sketched, originals.select("digest", F.col("node").alias("original")), ["digest"])
     members = store(_shared_buckets(originals))
 
-    seated = store(_seated(*_centres_and_followers(members), texts, likeness))
+    circles = store(_merged_by_centre(members.withColumn("component", F.col("node"))))
+    seated = store(_seated(circles.where("in_main"), circles.where(~F.col("in_main")), texts, likeness))
     families = connected_components(_aligned_links(seated, likeness))
+
     members = lookup(members, families, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    members = store(_divided_buckets(members))
+    members = store(_divided_buckets(members).drop("centre"))
     reaching = store(_able_to_reach_out(members, seated.select("node", "text"), likeness))
-    members = store(_divided_buckets(having_key(members, reaching, "node")))
-    strays = members.where(F.col("component") != F.col("main_component"))
-    bridges = _aligned_links(_seated(strays, members, reaching, likeness), likeness)
 
+    circles = store(_merged_by_centre(having_key(members, reaching, "node")))
+    bridges = _aligned_links(_seated(circles.where(~F.col("in_main")), circles, reaching, likeness), likeness)
     return connected_components(copies.select("node", "original").union(families).union(bridges))
 
 
@@ -126,27 +128,23 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return lookup(members, shared, ["bucket"], "inner").select("bucket", "node", "size", centrality.alias("centrality"))
 
 
-def _most_central(*columns: str) -> Column:
-    return F.max(F.struct("centrality", "node", *columns))
-
-
-def _centres_and_followers(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge the buckets that have the same centre, so that a text meets each of its centres once."""
-    centres = members.groupBy("bucket").agg(_most_central("size").alias("centre"))
-    followers = lookup(members, centres, ["bucket"]).where(F.col("node") != F.col("centre.node"))
-    followers = store(followers.select("centre", "node", "size").distinct())
-    seat = F.col("centre.node").alias("bucket"), "node", F.col("node").alias("component"), "size"
-    leaders = followers.select("centre", "centre.node", "centre.size").distinct()
-    return leaders.select(*seat), followers.select(*seat)
-
-
 def _divided_buckets(members: DataFrame) -> DataFrame:
-    """Memberships in buckets of several components, with the ``main_component`` of each bucket."""
+    """Memberships in buckets of several components, with the most central member as each one's ``centre``."""
     buckets = members.groupBy("bucket").agg(
-        _most_central("component")["component"].alias("main_component"),
+        F.max(F.struct("centrality", "node", "component")).alias("centre"),
         (F.min("component") != F.max("component")).alias("divided"),
     )
-    return lookup(members.drop("main_component"), buckets.where("divided").drop("divided"), ["bucket"], "inner")
+    return lookup(members, buckets.where("divided").drop("divided"), ["bucket"], "inner")
+
+
+def _merged_by_centre(members: DataFrame) -> DataFrame:
+    """Unite the divided buckets that have the same centre, so that a family meets once, not once per sketch.
+
+    ``in_main`` marks the members of the centre's component.
+    """
+    in_main = (F.col("component") == F.col("centre.component")).alias("in_main")
+    bucket = F.col("centre.node").alias("bucket")
+    return _divided_buckets(members).select(bucket, "node", "component", "size", in_main).distinct()
 
 
 def _able_to_reach_out(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
