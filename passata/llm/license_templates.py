@@ -87,8 +87,43 @@ _STANDARD_WORDINGS = {
     ),
 }
 
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+    "particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any "
+    "direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, "
+    "procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however "
+    "caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence or "
+    "otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+
+# The disclaimers that follow the grant in the full texts of the short licences.
+_DISCLAIMERS = {
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+    "MIT": (
+        'The Software is provided "as is", without warranty of any kind, express or implied, including but not '
+        "limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no "
+        "event shall the authors or copyright holders be liable for any claim, damages or other liability, whether "
+        "in an action of contract, tort or otherwise, arising from, out of or in connection with the Software or "
+        "the use or other dealings in the Software."
+    ),
+}
+
+# The titles of the licences whose full texts run to many pages.
+_TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+}
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *((spdx, phrasing.format(name)) for spdx, names in _NAMES.items() for name in names for phrasing in _PHRASINGS),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *_STANDARD_WORDINGS.items(),
+    *((spdx, f"{_STANDARD_WORDINGS[spdx]} {disclaimer}") for spdx, disclaimer in _DISCLAIMERS.items()),
+    *_TITLES.items(),
 )

@@ -20,8 +20,9 @@ UNRECOGNISED = "NOASSERTION"
 # A sentence that holds one of these, in any case, is part of its file's notice.
 CUES = ("licen", "rights reserved", "public domain", "permission", "redistribut", "warrant", "released under", "cc by")
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w-]+(\.\d+)*)?(\.(txt|md|rst|(?-i:[A-Z]{3,})))?$"
 _SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
+_PARAGRAPH_END = r"\n\s*\n"
 
 
 def scan_licenses(
@@ -36,32 +37,27 @@ def scan_licenses(
 
     ``templates`` pairs licences with wordings. A file's notice is all its sentences with one of the
     ``cues``, wherever in the text they stand; licence files, known by name, are also compared whole.
-    The closest template at or above ``threshold`` gives the file's own licence. A file without one
-    inherits from the licence file of the nearest folder above it; one that matches no template
-    passes on ``NOASSERTION``. Ties go to the first licence by name, then to the first path.
+    The closest template at or above ``threshold`` gives the file's own licence. Failing that, so does
+    a paragraph of a licence file that comes halfway from there to 1, as the title of a long licence does.
+
+    A file without a licence of its own inherits from the licence file of the nearest folder above it;
+    one that matches no template passes on ``NOASSERTION``. Ties go to the first licence by name, then
+    to the first path.
 
     A null or empty text has no notice. A null path inherits nothing. All four columns are null for
     a file without any licence. Rows with the same path are each judged on their own text.
     """
     path, text = F.col(path_column), F.col(text_column)
     file = F.struct(path.alias("path"), F.xxhash64(text).alias("text_hash"))
-    evidence = F.array(_notice(text, cues), F.when(path.rlike(_LICENSE_FILE), F.coalesce(text, F.lit(""))))
-    passages = files.select(file.alias("file"), F.explode_outer(evidence).alias("text")).dropna(subset="text")
+    evidence = _passages(text, path.rlike(_LICENSE_FILE), cues)
+    passages = files.select(file.alias("file"), F.inline_outer(evidence)).dropna(subset="text")
     passages = store(passages.withColumn("passage", F.unhex(F.sha2("text", 256))))
 
     # Each distinct passage is compared once. Partitioned by passage now, its terms need no shuffle.
     matches = _closest_templates(passages.dropDuplicates(["passage"]), templates, threshold)
-    verdict = F.struct(
-        (-F.coalesce("similarity", F.lit(0.0))).alias("rank"),
-        F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"),
-        F.col("file.path").alias("license_path"),
-        "similarity",
-    )
-    is_license_file = F.col("file.path").rlike(_LICENSE_FILE)
-    judged = lookup(passages, matches, ["passage"]).where(F.col("license").isNotNull() | is_license_file)
-    verdicts = store(judged.groupBy("file").agg(F.min(verdict).alias("verdict")))
-    declared = verdicts.where(is_license_file).groupBy(_folder(F.col("file.path")).alias("ancestor"))
-    declared = declared.agg(F.min("verdict").alias("verdict"))
+    verdicts = store(_own_verdicts(lookup(passages, matches, ["passage"]), (1 + threshold) / 2))
+    declaring = verdicts.where(F.col("file.path").rlike(_LICENSE_FILE))
+    declared = declaring.groupBy(_folder(F.col("file.path")).alias("ancestor")).agg(F.min("verdict").alias("verdict"))
     handed_down = _nearest_ancestors(files.select(_folder(path).alias("folder")).distinct(), declared)
 
     own, above = spare_names(files, "own", "above")
@@ -73,8 +69,8 @@ def scan_licenses(
     return with_fields(rows, F.struct(*fields, inherited)).drop(own, above)
 
 
-def _notice(text: Column, cues: Sequence[str]) -> Column:
-    """The sentences with a cue, or null. Only texts and lines that hold one are split any further."""
+def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
+    """What to compare of a file, each a ``text`` and whether it ``is_paragraph``. Some texts are null."""
 
     def has_cue(passage: Column) -> Column:
         def holds_any(lowered: Column) -> Column:
@@ -83,9 +79,29 @@ def _notice(text: Column, cues: Sequence[str]) -> Column:
         # As the argument of a lambda, the passage is lower-cased once for all cues.
         return F.exists(F.array(F.lower(passage)), holds_any)
 
+    def tagged(passages: Column, is_paragraph: bool) -> Column:
+        return F.transform(passages, lambda one: F.struct(one.alias("text"), F.lit(is_paragraph).alias("is_paragraph")))
+
+    # Only the texts, and then the lines, that hold a cue are split any further.
     lines = F.filter(F.split(text, "[\r\n]"), has_cue)
     sentences = F.filter(F.flatten(F.transform(lines, lambda line: F.split(line, _SENTENCE_END))), has_cue)
-    return F.when(has_cue(text), F.array_join(sentences, " "))
+    notice = F.when(has_cue(text), F.array_join(sentences, " "))
+    whole = F.when(is_license_file, F.coalesce(text, F.lit("")))
+    paragraphs = F.coalesce(F.filter(F.split(whole, _PARAGRAPH_END), has_cue), F.array())
+    return F.concat(tagged(F.array(notice, whole), False), tagged(paragraphs, True))
+
+
+def _own_verdicts(passages: DataFrame, paragraph_threshold: float) -> DataFrame:
+    """The best ``verdict`` of each licence file and each other ``file`` with a match. Lesser verdicts are better."""
+    similarity = F.when(~F.col("is_paragraph") | (F.col("similarity") >= paragraph_threshold), F.col("similarity"))
+    verdict = F.struct(
+        F.struct(similarity.isNull(), "is_paragraph", -similarity).alias("rank"),
+        F.nvl2(similarity, "license", F.lit(UNRECOGNISED)).alias("license"),
+        F.col("file.path").alias("license_path"),
+        similarity.alias("similarity"),
+    )
+    telling = passages.where(similarity.isNotNull() | F.col("file.path").rlike(_LICENSE_FILE))
+    return telling.groupBy("file").agg(F.min(verdict).alias("verdict"))
 
 
 def _folder(path: Column) -> Column:

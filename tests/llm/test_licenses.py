@@ -20,6 +20,9 @@ GPL_HEADER = """\
 print("hello")
 """
 
+LONG_TITLE = "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007"
+LONG_TERMS = "\n\n".join(f"Made-up clause{n} on the warranty of matter{n}." for n in range(300))
+
 # Path and text; then the expected licence, and the licence file that it is inherited from.
 TREE = [
     ("a/LICENSE", f"Copyright (c) 2020 Someone\n\n{MIT_GRANT}", "MIT", None),
@@ -37,6 +40,7 @@ TREE = [
     ("c/LICENSE-MIT", "Released under the MIT License.", "MIT", None),
     ("c/LICENSE-ISC", "Released under the ISC License.", "ISC", None),
     ("c/tie.py", "", "ISC", "c/LICENSE-ISC"),
+    ("e/LICENSE.LGPL", f"{LONG_TITLE}\n\n{LONG_TERMS}", "LGPL-3.0", None),
     ("d.rs", "// SPDX-License-Identifier: MPL-2.0\nfn main() {}", "MPL-2.0", None),
     (None, "All rights reserved.", "LicenseRef-Proprietary", None),
     (None, None, None, None),
