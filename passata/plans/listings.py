@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passata.concurrency import concurrently
 from passata.operators import paging, submissions
 from passata.operators.joins import having_key, lacking_key, lookup, narrowed_to
 from passata.operators.registry import FormSet
@@ -70,11 +71,16 @@ def read_listings(
     sizes = paging.page_sizes(parsed.unionByName(unread, allowMissingColumns=True), rule)
     ends = paging.listing_ends(sizes, rule)
     incomplete = forms.filter(paging.cut_listings(sizes, ends), "requested_form_id")
-    if count := tables.replace(f"incomplete_listings/{process}", incomplete).count():
-        log.warning("%d listings end on a failed or missing page; see incomplete_listings/%s", count, process)
     kept = forms.filter(paging.with_cutoff(parsed, ends), "requested_form_id").where("kept")
+    count, deliveries = concurrently(
+        tables.spark,
+        lambda: tables.replace(f"incomplete_listings/{process}", incomplete).count(),
+        lambda: materialize(kept.select("delivery")),
+    )
+    if count:
+        log.warning("%d listings end on a failed or missing page; see incomplete_listings/%s", count, process)
     sightings = entries.where(F.col("is_sighting") & rule.opens("envelope"))
-    return Listings(sightings.join(kept.select("delivery"), "delivery", "left_semi"), count)
+    return Listings(sightings.join(deliveries, "delivery", "left_semi"), count)
 
 
 def incomplete_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
