@@ -51,7 +51,8 @@ def scan_licenses(
     file = F.struct(path.alias("path"), F.xxhash64(text).alias("text_hash"))
     evidence = _passages(text, path.rlike(_LICENSE_FILE), cues)
     passages = files.select(file.alias("file"), F.inline_outer(evidence)).dropna(subset="text")
-    passages = store(passages.withColumn("passage", F.unhex(F.sha2("text", 256))))
+    # Few files have a passage, so without rebalancing every task of the scan would write a tiny file.
+    passages = store(passages.withColumn("passage", F.unhex(F.sha2("text", 256))).hint("rebalance"))
 
     # Each distinct passage is compared once. Partitioned by passage now, its terms need no shuffle.
     matches = _closest_templates(passages.dropDuplicates(["passage"]), templates, threshold)
