@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from passata.llm.frames import attach, spare_names, store, with_fields
 from passata.llm.license_templates import TEMPLATES
+from passata.operators.evaluation import with_column_once
 from passata.operators.joins import lookup
 
 UNRECOGNISED = "NOASSERTION"
@@ -88,7 +89,7 @@ def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Col
     sentences = F.filter(F.flatten(F.transform(lines, lambda line: F.split(line, _SENTENCE_END))), has_cue)
     notice = F.when(has_cue(text), F.array_join(sentences, " "))
     whole = F.when(is_license_file, F.coalesce(text, F.lit("")))
-    paragraphs = F.coalesce(F.filter(F.split(whole, _PARAGRAPH_END), has_cue), F.array())
+    paragraphs = F.coalesce(F.filter(F.array_remove(F.split(whole, _PARAGRAPH_END), whole), has_cue), F.array())
     return F.concat(tagged(F.array(notice, whole), False), tagged(paragraphs, True))
 
 
@@ -118,12 +119,24 @@ def _nearest_ancestors(folders: DataFrame, declared: DataFrame) -> DataFrame:
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """One row per text and distinct word or word pair, with its damped ``frequency``."""
+    """One row per text and distinct word or word pair, with its damped ``frequency``.
+
+    ``squares`` is the sum of the text's squared frequencies. Terms are counted within the row, as
+    runs of a sorted array, so no aggregation has to hold them.
+    """
     spelling = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
     words = texts.select(*keys, F.regexp_extract_all(spelling, F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"))
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
-    terms = words.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
+    terms = words.select(*keys, F.sort_array(F.concat("words", F.array_compact(pairs))).alias("terms"))
+    ends = F.transform("terms", lambda term, at: F.when(~term.eqNullSafe(F.get("terms", at + 1)), at))
+
+    def run(end: Column, number: Column) -> Column:
+        length = end - F.coalesce(F.get("ends", number - 1), F.lit(-1))
+        return F.struct(F.get("terms", end).alias("term"), (1 + F.log(length)).alias("frequency"))
+
+    vectors = with_column_once(terms.withColumn("ends", F.array_compact(ends)), "vector", F.transform("ends", run))
+    squares = F.aggregate("vector.frequency", F.lit(0.0), lambda total, frequency: total + frequency * frequency)
+    return vectors.withColumn("squares", squares).select(*keys, "squares", F.inline("vector"))
 
 
 def _idf(licenses_with_term: Column, templates: Sequence[tuple[str, str]]) -> Column:
@@ -148,11 +161,12 @@ def _closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
     """The ``license`` and ``similarity`` of each passage's closest template, if that is close enough."""
     # The postings come from an argument of the scan and do not grow with the files.
     postings = F.broadcast(store(_template_postings(passages.sparkSession, templates)))
-    terms = _term_frequencies(passages, "passage").join(postings, "term", "left")
-    weight = F.col("frequency") * F.coalesce("idf", _idf(F.lit(0), templates))
-    shared = F.collect_list(F.when(F.col("uses").isNotNull(), F.struct(weight.alias("weight"), "uses")))
-    vectors = terms.groupBy("passage").agg(F.sqrt(F.sum(weight**2)).alias("norm"), shared.alias("shared"))
-    products = vectors.select("passage", "norm", F.inline("shared")).select("*", F.inline("uses"))
+    shared = _term_frequencies(passages, "passage").join(postings, "term")
+    # Every term that no template has weighs the same, so the norm needs only the shared ones.
+    weight, rarest = F.col("frequency") * F.col("idf"), _idf(F.lit(0), templates)
+    excess = F.sum((F.col("frequency") * rarest) ** 2 - weight**2).over(Window.partitionBy("passage"))
+    weighted = shared.withColumns({"weight": weight, "norm": F.sqrt(F.col("squares") * rarest**2 - excess)})
+    products = weighted.select("passage", "weight", "norm", F.inline("uses"))
     cosine = F.round(F.sum(F.col("weight") * F.col("unit_weight") / F.col("norm")), 6).alias("similarity")
     close = products.groupBy("passage", "template", "license").agg(cosine).where(F.col("similarity") >= threshold)
     best = F.min(F.struct(-F.col("similarity"), "license", "similarity")).alias("best")

@@ -41,6 +41,8 @@ TREE = [
     ("c/LICENSE-ISC", "Released under the ISC License.", "ISC", None),
     ("c/tie.py", "", "ISC", "c/LICENSE-ISC"),
     ("e/LICENSE.LGPL", f"{LONG_TITLE}\n\n{LONG_TERMS}", "LGPL-3.0", None),
+    ("f/LICENSE", " ".join(f"word{number}" for number in range(100_000)), "NOASSERTION", None),
+    ("g/LICENSE", None, "NOASSERTION", None),
     ("d.rs", "// SPDX-License-Identifier: MPL-2.0\nfn main() {}", "MPL-2.0", None),
     (None, "All rights reserved.", "LicenseRef-Proprietary", None),
     (None, None, None, None),
