@@ -16,14 +16,20 @@ from passata.scratch import materialize, scratch_path, short_lived_scratch
 
 _BITMAP_WORDS = 1 << 21
 
-_WHILE_STORING = {
-    # Nothing can need the shuffle files of a written result again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Spark sizes its batches and buffers for narrow rows, not for whole documents.
-    "spark.sql.parquet.columnarReaderBatchSize": "64",
+# Spark sizes its batches and buffers for narrow rows. These sizes suit whole documents.
+_WIDE_ROWS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "parquet.read.allocation.size": str(256 << 10),
 }
+# Nothing can need the shuffle files of a written result again.
+_WHILE_STORING = {**_WIDE_ROWS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def size_batches_for_documents(spark: SparkSession) -> None:
+    """Have the session read few rows at a time from now on, unless it was given sizes of its own."""
+    for name, value in _WIDE_ROWS.items():
+        spark.conf.set(name, spark.conf.get(name, None) or value)
 
 
 def store(rows: DataFrame, settings: Mapping[str, str] | None = None, path: str | None = None) -> DataFrame:

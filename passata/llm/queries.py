@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from passata.llm import toxicity
 from passata.llm.decontamination import contamination_report
-from passata.llm.frames import attach, broadcast_if_few, collect_at_most, probably_among, store
+from passata.llm.frames import (
+    attach,
+    broadcast_if_few,
+    collect_at_most,
+    probably_among,
+    size_batches_for_documents,
+    store,
+)
 from passata.llm.language_id import identify_language, learn_languages
 from passata.llm.mixing import Recipe, mix_sources
 from passata.llm.near_duplicates import near_duplicate_classes
@@ -25,6 +32,8 @@ SHARDS = 16
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the corpus tables. This also sizes the session's batches for their wide rows."""
+    size_batches_for_documents(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
