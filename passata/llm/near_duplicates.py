@@ -85,6 +85,7 @@ def _duplicates(docs: DataFrame, likeness: Likeness, id_column: str, text_column
 
 
 def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The four steps that the module describes, one to a paragraph."""
     sketched = store(_sketched(texts, likeness))
     originals = store(
         sketched.groupBy("digest").agg(
@@ -204,6 +205,8 @@ def _aligned_links(seated: DataFrame, likeness: Likeness) -> DataFrame:
         return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     def link(tile: pa.Table) -> pa.Table:
+        # Which links are needed depends on the order of the rows, and a retried task must give the same ones.
+        tile = tile.sort_by([(name, "ascending") for name in ("component", "probe", "text")])
         links = np.array(list(_tile_links(tile, likeness)), np.int64).reshape(-1, 2)
         return pa.table({"one": links[:, 0], "other": links[:, 1]})
 
