@@ -124,8 +124,3 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFra
     schema = StructType.fromDDL(ddl)
     records = pa.array(list(rows), pa.struct(to_arrow_schema(schema)))
     return spark.createDataFrame(pa.Table.from_struct_array(records), schema)
-
-
-def spread(spark: SparkSession) -> int:
-    """How many groups it takes to load all shuffle partitions about evenly."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from passata.llm.frames import spare_names, spread, store, with_fields
+from passata.llm.frames import spare_names, store, with_fields
+
+# Enough for a single group to load all shuffle partitions about evenly.
+_SLICES_PER_PARTITION = 4
 
 
 class Lineup:
@@ -13,13 +16,13 @@ class Lineup:
 
     The draw is a 64-bit hash. Its leading bits cut every group into slices of even size, and windows
     run only inside a slice or over one row per slice, so a group may be of any size. Rows with equal
-    draws must be interchangeable. Promising ``even_groups`` of like size saves slices.
+    draws must be interchangeable.
     """
 
-    def __init__(self, rows: DataFrame, group: Column, amount: Column, draw: Column, even_groups: int = 1):
+    def __init__(self, rows: DataFrame, group: Column, amount: Column, draw: Column):
         self._names = spare_names(rows, "group", "slice", "amount", "draw", "before", "plan")
         self._group, self._slice, self._amount, self._draw, self._before, self._plan = self._names
-        bits = (spread(rows.sparkSession) // even_groups + 1).bit_length()
+        bits = (_SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
         rows = rows.withColumns({self._group: group, self._amount: amount, self._draw: draw})
         self._rows = rows.withColumn(self._slice, F.shiftright(self._draw, 64 - bits))
         self._slices = store(self._rows.groupBy(self._group, self._slice).agg(F.sum(self._amount).alias(self._amount)))

@@ -87,7 +87,7 @@ def assign_shards(
         raise ValueError("there must be at least one shard, and the slack must not be negative")
     ring = Ring.of(shards, virtual_nodes, seed)
     position = F.xxhash64(F.lit(seed), id_column)
-    lineup = Lineup(docs, ring.arc_of(position), F.lit(1), F.xxhash64(position, text_column), virtual_nodes)
+    lineup = Lineup(docs, ring.arc_of(position), F.lit(1), F.xxhash64(position, text_column))
     counts = dict(lineup.totals().collect())
     plans = ring.walk(counts, _capacities(sum(counts.values()), shards, slack))
 
