@@ -20,7 +20,9 @@ from passata.scratch import materialize
 from passata.sinks.upserts import upsert_into
 from passata.sources import details
 from passata.sources.warehouse import Warehouse
-from tests.support import assert_rows, rows_of
+from passata.streaming.runner import Pace
+from passata.streaming.submissions import stream_list_detail_match, stream_submission_upsert
+from tests.support import Dataset, assert_rows, rows_of
 
 # Thresholds low enough that a few megabytes behave like terabytes.
 AS_IF_HUGE = {
@@ -165,17 +167,39 @@ def test_each_body_is_parsed_once(spark, small, job):
     assert len(re.findall(r"parseJson\(regexp_replace\(concat\(\[, (?:CASE WHEN \(http_status|body)", plan)) == 1
 
 
-def test_no_step_of_the_nightly_run_compares_all_pairs_or_calls_python(spark, small, monkeypatch):
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of every DataFrame that is written while the test runs."""
     plans, writer = [], type(spark.range(1)).write
 
     def recording_writer(frame):
-        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        plans.append(spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted"))
         return writer.fget(frame)
 
     monkeypatch.setattr(type(spark.range(1)), "write", property(recording_writer))
-    plans.append(plan_of(nightly.daily_factory_run(spark, small.folder, refresh_facts=True)))
-    assert len(plans) > 30
-    assert re.findall(r"NestedLoopJoin|CartesianProduct|EvalPython", "".join(plans)) == []
+    return plans
+
+
+def test_no_step_of_the_nightly_run_compares_all_pairs_or_calls_python(spark, small, written_plans):
+    written_plans.append(plan_of(nightly.daily_factory_run(spark, small.folder, refresh_facts=True)))
+    assert len(written_plans) > 30
+    assert re.findall(r"NestedLoopJoin|CartesianProduct|EvalPython", "".join(written_plans)) == []
+
+
+@pytest.mark.parametrize(
+    ("stream", "state", "bounded"),
+    [
+        (stream_submission_upsert, "applied_sightings", {"submission_id"}),
+        (stream_list_detail_match, "seen_", {"listing_id", "fetch_id", "listed_at_utc", "fetched_at_utc"}),
+    ],
+)
+def test_a_micro_batch_reads_only_the_state_near_it(spark, small, tmp_path, written_plans, stream, state, bounded):
+    landed = Dataset(tmp_path / "in")
+    for piece in range(2):
+        landed.land(**{table: small[table][piece::2] for table in ("submission_pages", "submission_details")})
+    stream(spark, landed.folder, str(tmp_path / "out"), pace=Pace(files_per_batch=1))
+    filters = re.findall(rf"Location: .*/out/{state}.*\nPushedFilters: (.*)", "".join(written_plans))
+    assert set(re.findall(r"GreaterThanOrEqual\((\w+)", "".join(filters))) == bounded
 
 
 def test_flattening_stays_below_the_size_that_the_jvm_compiles(spark, small):

@@ -14,7 +14,7 @@ from passata.errors import ConcurrentWriteError, JobError
 from passata.filesystem import FileSystem
 from passata.operators import merge
 from passata.scratch import materialize, scratch_path, shared_folder, short_lived_scratch
-from passata.sinks.upserts import reload_into, upsert_into
+from passata.sinks.upserts import insert_missing, reload_into, upsert_into
 from passata.sources.warehouse import Warehouse
 from tests.brute_force import loads
 from tests.support import Dataset, assert_rows
@@ -74,6 +74,12 @@ def test_a_reload_empties_a_key_that_has_no_new_rows(spark, landing, output):
     assert (merged.replaced.count(), [row.submission_id for row in merged.table.collect()]) == (2, [2])
 
 
+def test_inserting_nothing_new_adds_no_files(spark, landing, output):
+    tables = Warehouse(spark, landing.folder, output)
+    added = [insert_missing(tables, "numbers", spark.range(size), ["id"]).count() for size in (3, 2, 5)]
+    assert (added, len(tables.paths("numbers"))) == ([3, 0, 2], 2)
+
+
 def test_a_block_that_fails_publishes_nothing(spark, landing, output):
     landing.land(staged_submissions=[{"submission_id": 1, "status": "old"}])
     tables = Warehouse(spark, landing.folder, output)
