@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from passata.llm.frames import spare_names, store, with_fields
 
 # Enough for a single group to load all shuffle partitions about evenly.
 _SLICES_PER_PARTITION = 4
+# So few rows are no burden to one task, whatever their share of all rows.
+_FEW_ROWS = 1000
 
 
 class Lineup:
@@ -16,16 +20,20 @@ class Lineup:
 
     The draw is a 64-bit hash. Its leading bits cut every group into slices of even size, and windows
     run only inside a slice or over one row per slice, so a group may be of any size. Rows with equal
-    draws must be interchangeable.
+    draws must be interchangeable; if they are more than a partition's share, they get slices of their own.
     """
 
     def __init__(self, rows: DataFrame, group: Column, amount: Column, draw: Column):
         self._names = spare_names(rows, "group", "slice", "amount", "draw", "before", "plan")
         self._group, self._slice, self._amount, self._draw, self._before, self._plan = self._names
-        bits = (_SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bits = (_SLICES_PER_PARTITION * partitions).bit_length()
         rows = rows.withColumns({self._group: group, self._amount: amount, self._draw: draw})
         self._rows = rows.withColumn(self._slice, F.shiftright(self._draw, 64 - bits))
-        self._slices = store(self._rows.groupBy(self._group, self._slice).agg(F.sum(self._amount).alias(self._amount)))
+        self._slices = self._measured_slices()
+        if crowded := self._crowded_draws(partitions):
+            self._rows = self._dealt_out(np.sort(crowded), 1 << bits)
+            self._slices = self._measured_slices()
 
     def totals(self) -> DataFrame:
         """The ``total`` amount of each ``group``."""
@@ -46,6 +54,33 @@ class Lineup:
         record = outcome(F.col(self._plan), F.col(self._before), F.col(self._amount))
         return with_fields(rows, record).drop(*self._names)
 
+    def _measured_slices(self) -> DataFrame:
+        measures = F.sum(self._amount).alias(self._amount), F.count("*").alias("rows")
+        return store(self._rows.groupBy(self._group, self._slice).agg(*measures))
+
+    def _crowded_draws(self, partitions: int) -> list[int]:
+        """The draws with more than a partition's share of the rows, and so fewer than ``partitions``."""
+        total, largest = self._slices.agg(F.zeroifnull(F.sum("rows")), F.zeroifnull(F.max("rows"))).first()
+        share = max(total / partitions, _FEW_ROWS)
+        if largest <= share:
+            return []
+        return [draw for draw, _ in self._rows.groupBy(self._draw).count().where(F.col("count") > share).collect()]
+
+    def _dealt_out(self, crowded: np.ndarray, parts: int) -> DataFrame:
+        """The rows in finer slices that keep their order: cut at each crowded draw, which gets ``parts`` many."""
+
+        @F.arrow_udf("long")
+        def cuts_passed(draws: pa.Array) -> pa.Array:
+            return pa.array(sum(np.searchsorted(crowded, np.asarray(draws), side) for side in ("left", "right")))
+
+        # There is a cut on either side of a crowded draw, so its rows have passed an odd number of them.
+        finer = F.struct(self._slice, cuts_passed(self._draw).alias("cuts"), F.lit(0).cast("long").alias("part"))
+        rows, own = self._rows.withColumn(self._slice, finer), F.col(self._slice)
+        dealt = own.withField("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts)))
+        # Nothing tells equal rows apart, so the deal is written down for retried tasks to find it unchanged.
+        crowd = store(rows.where(own["cuts"] % 2 == 1).withColumn(self._slice, dealt))
+        return rows.where(own["cuts"] % 2 == 0).union(crowd)
+
 
 def stretch_at(plan: Column, position: Column) -> Column:
     """The element of a plan whose half-open range from ``start`` to ``stop`` holds the position, or null."""

@@ -55,6 +55,13 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     assert sorted(row.doc_id for row in again.collect()) == sorted(row["doc_id"] for row in chosen if row["copies"])
 
 
+def test_a_target_is_met_when_most_of_a_source_is_one_repeated_row(spark):
+    rows = [(0, "x y", "a")] * 3000 + [(number, "x y", "ab"[number % 2]) for number in range(1, 3001)]
+    docs = documents(spark, rows, "doc_id long, text string, source string")
+    corpus = mix_sources(docs, Recipe({"a": 1, "b": 1}, budget_share=0.8)).corpus()
+    assert dict(corpus.groupBy("source").count().collect()) == {"a": 2400, "b": 2400}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "empty"), (3, "w " * 200_000, "long"), (4, "not wanted", "other")]
     rows += [(None, "x y", None), (5, "x y", "a")] * 50
