@@ -19,7 +19,17 @@ from passata.operators.joins import lookup
 UNRECOGNISED = "NOASSERTION"
 
 # A sentence that holds one of these, in any case, is part of its file's notice.
-CUES = ("licen", "rights reserved", "public domain", "permission", "redistribut", "warrant", "released under", "cc by")
+CUES = (
+    "licen",
+    "rights reserved",
+    "public domain",
+    "permission",
+    "redistribut",
+    "warrant",
+    "released under",
+    "cc by",
+    "cc0 1.0",
+)
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w-]+(\.\d+)*)?(\.(txt|md|rst|(?-i:[A-Z]{3,})))?$"
 _SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"

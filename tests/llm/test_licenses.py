@@ -43,6 +43,10 @@ TREE = [
     ("e/LICENSE.LGPL", f"{LONG_TITLE}\n\n{LONG_TERMS}", "LGPL-3.0", None),
     ("f/LICENSE", " ".join(f"word{number}" for number in range(100_000)), "NOASSERTION", None),
     ("g/LICENSE", None, "NOASSERTION", None),
+    ("h/COPYING", f"GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n{LONG_TERMS}", "LGPL-2.0", None),
+    ("i/COPYING", f"GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n{LONG_TERMS}", "GPL-2.0", None),
+    ("j/LICENSE", f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{LONG_TERMS}", "CC0-1.0", None),
+    ("j/vector.hpp", "// Distributed under the Boost Software License, Version 1.0.", "BSL-1.0", None),
     ("d.rs", "// SPDX-License-Identifier: MPL-2.0\nfn main() {}", "MPL-2.0", None),
     (None, "All rights reserved.", "LicenseRef-Proprietary", None),
     (None, None, None, None),
