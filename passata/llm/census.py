@@ -71,9 +71,9 @@ class Census:
         return owners > keys.least[keys.numbers] if self.smaller_only else keys.mixed[keys.numbers]
 
 
-def block_count(rows: DataFrame, text: Column) -> int:
+def block_count(rows: DataFrame, row_bytes: Column) -> int:
     """Enough blocks to keep all cores busy, and for each to hold about ``BLOCK_BYTES`` at most."""
-    size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return max(4 * rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BLOCK_BYTES))
 
 

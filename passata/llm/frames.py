@@ -79,6 +79,12 @@ def without(rows: DataFrame, unwanted: DataFrame, keys: Mapping[str, Column]) ->
     return lookup(keyed, broadcast_if_few(unwanted.select(*keys).toDF(*spare)), spare, "left_anti").drop(*spare)
 
 
+def split_by_key(rows: DataFrame, chosen: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is among the distinct ones of ``chosen``, and the others; the key comes first."""
+    keys = broadcast_if_few(store(chosen.select(key)))
+    return lookup(rows, keys, [key], "left_semi"), lookup(rows, keys, [key], "left_anti")
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Mark rows of a few fixed-width columns for broadcast if a count shows that to be safe.
 

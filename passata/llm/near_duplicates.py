@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from passata.llm.alignment import within_edits
 from passata.llm.arrays import list_sums, to_lists
 from passata.llm.census import OFFERS, Census, Claims, block_count
-from passata.llm.frames import attach, probably_among, store, store_only_result, valid_text, without
+from passata.llm.frames import attach, probably_among, split_by_key, store, store_only_result, valid_text, without
 from passata.llm.order_minhash import Shingles, order_sketches
 from passata.llm.words import chunks
 from passata.operators.components import connected_components
@@ -87,6 +87,7 @@ def _duplicates(docs: DataFrame, likeness: Likeness, id_column: str, text_column
 def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The four steps that the module describes, one to a paragraph."""
     sketched = store(_sketched(texts, likeness))
+    texts = _without_repeats(texts, sketched)
     originals = store(
         sketched.groupBy("digest").agg(
             F.min("node").alias("node"), F.first("size").alias("size"), F.first("buckets").alias("buckets")
@@ -121,6 +122,15 @@ def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return texts.mapInArrow(sketch, "node long, digest binary, size long, buckets array<long>")
 
 
+def _without_repeats(texts: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The distinct texts of each node, as all its rows meet in one tile. Only repeated ids are shuffled."""
+    repeats = sketched.groupBy("node").count().where(F.col("count") > 1)
+    if repeats.isEmpty():
+        return texts
+    repeated, others = split_by_key(texts, repeats, "node")
+    return others.union(store(repeated.distinct()))
+
+
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """Memberships in buckets of several texts. A text's ``centrality`` adds up its buckets' sizes."""
     members = originals.select(F.explode("buckets").alias("bucket"), "node", "size")
@@ -154,7 +164,7 @@ def _able_to_reach_out(members: DataFrame, texts: DataFrame, likeness: Likeness)
     A shingle that no other component has costs an edit against any of their texts.
     """
     texts = store(probably_among(texts, members, "node").join(members.select("node", "component").distinct(), "node"))
-    census = Census(block_count(texts, F.col("text")))
+    census = Census(block_count(texts, F.octet_length("text")))
 
     def blocks():
         return texts.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(census.buckets))).groupBy("block")

@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from passata.llm.arrays import list_sums, merged_spans, ragged, ranges, to_lists
-from passata.llm.census import OFFERS, Census, Claims, block_count
-from passata.llm.frames import spare_names, with_fields
+from passata.llm.census import BLOCK_BYTES, OFFERS, Census, Claims, block_count
+from passata.llm.frames import spare_names, split_by_key, store, with_fields
 from passata.llm.words import Words, sequence_hashes, utf8
+from passata.operators.joins import lookup
 
 _RESULT = "n_words long, n_removed long, removed array<struct<start: long, stop: long>>, kept_text string"
 _SECOND_BASE = 0xD1342543DE82EF95
+# What a row takes in a block besides its text, so that rows without text fill blocks too.
+_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -56,15 +59,38 @@ def remove_repeated_passages(
     the remaining words keep their spacing.
 
     A null text has no words and stays null. A row without id is kept whole and cuts nothing from
-    others. Rows with the same id never cut each other, so repeated rows get the same result. Texts
-    of any length are read whole.
+    others. Rows with the same id never cut each other, so repeated rows get the same result; a row
+    that repeats so often as to overfill a block is cut once for all. Texts of any length are read whole.
     """
     if window < cover.period:
         raise ValueError("the window must be at least as long as the cover's period")
+    key, result = spare_names(docs, "key", "result")
+    keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash")))
+    size, copies = F.col("size"), F.col("count")
+    row_bytes = F.zeroifnull(F.octet_length(text_column)).cast("long") + _ROW_BYTES
+    repeats = store(keyed.groupBy(key, row_bytes.alias("size")).count())
+    overfills = (copies > 1) & (copies * size > BLOCK_BYTES)
+    count = block_count(repeats, F.when(overfills, size).otherwise(copies * size))
+
+    def with_result(rows: DataFrame) -> DataFrame:
+        return _cut_in_blocks(rows, count, window, cover, id_column, text_column).toDF(*rows.columns, result)
+
+    crowds = repeats.where(overfills)
+    if crowds.isEmpty():
+        return with_fields(with_result(docs), F.col(result)).drop(result)
+    crowded, others = split_by_key(keyed, crowds, key)
+    once, others = split_by_key(store(with_result(others.union(crowded.dropDuplicates([key])))), crowds, key)
+    done = others.union(lookup(crowded, once.select(key, result), [key]))
+    return with_fields(done, F.col(result)).drop(key, result)
+
+
+def _cut_in_blocks(
+    docs: DataFrame, count: int, window: int, cover: DifferenceCover, id_column: str, text_column: str
+) -> DataFrame:
+    """The columns of ``docs`` under other names, and then a struct of ``_RESULT``."""
     names = [f"column_{number}" for number in range(len(docs.columns))]
     id_name, text_name = (names[docs.columns.index(column)] for column in (id_column, text_column))
     rows = docs.toDF(*names)
-    count = block_count(rows, F.col(text_name))
     anchor_census, window_census = Census(count), Census(count, smaller_only=True)
 
     def blocks():
@@ -94,9 +120,7 @@ def remove_repeated_passages(
     earlier = window_census.replies(blocks().cogroup(shared.groupBy("block")).applyInArrow(offer_windows, OFFERS))
     replies = shared.withColumn("of_anchors", F.lit(True)).union(earlier.withColumn("of_anchors", F.lit(False)))
     schema = StructType([*rows.schema, StructField("result", StructType.fromDDL(_RESULT))])
-    [result] = spare_names(docs, "result")
-    done = blocks().cogroup(replies.groupBy("block")).applyInArrow(cut, schema).toDF(*docs.columns, result)
-    return with_fields(done, F.col(result)).drop(result)
+    return blocks().cogroup(replies.groupBy("block")).applyInArrow(cut, schema)
 
 
 class _Block:

@@ -98,3 +98,12 @@ def test_the_key_bitmap_keeps_every_match_and_little_else(spark):
     wanted = [-(2**63), -65, 63, 64, 2**63 - 1, 2**40 + 1]
     rows, others = (documents(spark, zip(values), "node long") for values in (keys, wanted))
     assert {row.node for row in probably_among(rows, others, "node").collect()} == {*wanted, -1, 0, 1}
+
+
+def test_rows_that_repeat_many_thousand_times_are_aligned_once(spark):
+    writer = Writer(9)
+    text = writer.text(100)
+    distinct = documents(spark, [(1, text), (2, f"{text} more"), (3, writer.text(100))])
+    docs = distinct.selectExpr("*", "explode(sequence(1, 20000)) AS copy")
+    classes = near_duplicate_classes(docs).groupBy("doc_id", "class_id").count()
+    assert sorted(classes.collect()) == [(1, 1, 20_000), (2, 1, 20_000), (3, 3, 20_000)]

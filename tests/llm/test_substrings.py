@@ -1,7 +1,11 @@
 """Repeated passages, against comparing every window of every document."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from passata.llm.frames import store
 from passata.llm.substrings import DifferenceCover, remove_repeated_passages
 from tests.llm.support import Writer, assert_clashing_columns_kept, documents, with_clashing_columns
 from tests.support import rows_of
@@ -60,6 +64,24 @@ def test_odd_rows(spark):
     assert [row["kept_text"] for row in result if row["doc_id"] == 6] == ["Start.\n\nEnd\xa0here."]
 
 
+def test_rows_that_repeat_beyond_a_block_are_cut_alike_and_stay_spread_over_tasks(spark):
+    writer = Writer(4)
+    first, second = writer.text(400), writer.text(400)
+    rows = [(1, first), (2, f"{first} {second}"), (3, second), (None, first), (None, None)]
+    times = [1, 2_000, 2, 3_000, 70_000]
+    numbered = documents(spark, ((*row, n) for row, n in zip(rows, times)), "doc_id long, text string, times int")
+    repeated = numbered.select("doc_id", "text", F.explode(F.sequence(F.lit(1), "times")).alias("copy"))
+    result = remove_repeated_passages(with_clashing_columns(store(repeated.repartition(8))))
+    result = store(result.withColumn("task", F.spark_partition_id()))
+    shared = [f"`{name}`" for name in result.columns if name not in ("copy", "task")]
+    counts = F.count("*").alias("rows"), F.count_distinct("copy").alias("copies")
+    distinct = rows_of(result.groupBy(*shared).agg(*counts))
+    assert_as_brute_force(distinct, rows, 50)
+    assert_clashing_columns_kept(distinct)
+    assert Counter((row["rows"], row["copies"]) for row in distinct) == Counter(zip(times, times))
+    assert result.where("doc_id = 2").select("task").distinct().count() > 1
+
+
 def test_residues_that_miss_a_difference_are_refused():
     with pytest.raises(ValueError, match="no difference cover"):
         DifferenceCover(7, (0, 1, 2))
