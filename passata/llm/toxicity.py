@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passata.errors import JobError
 from passata.llm.arrays import from_lists, run_offsets, summed
-from passata.llm.frames import store, valid_text
+from passata.llm.frames import collect_at_most, store, valid_text
 from passata.llm.lexicon import Matcher, folded_words, plain
 from passata.llm.words import Words, chunks
 
@@ -67,25 +68,32 @@ def learn_lexicon(
     label_column: str = "toxic",
     text_column: str = "text",
     exceptions: Sequence[str] = HARMLESS_PHRASES,
-    max_entries: int = 2_000,
+    max_entries: int = 500_000,
     max_examples: int = 50_000,
+    max_matches: int = 20_000_000,
 ) -> Lexicon:
     """Learn a lexicon from texts labelled 1 if toxic and 0 if not. Rows without a label are ignored.
 
-    Words and stems are counted over all examples, and the ``max_entries`` most tied to the label
-    become candidates. A logistic regression on a seeded sample of at most ``max_examples`` rows
-    then weighs them, leaving out those that only keep bad company. Without examples of both kinds
-    the lexicon is empty and finds no text toxic.
+    Copies of a text with the same label are one example. Words and stems are counted over all
+    examples, and every one that is tied to the label becomes a candidate. A logistic regression on
+    a seeded sample of at most ``max_examples`` then weighs them, leaving out those that only keep bad
+    company. Without examples of both kinds the lexicon is empty and finds no text toxic.
+
+    The regression runs in memory, so the job fails if there are more than ``max_entries`` candidates,
+    or more than ``max_matches`` pairs of a sampled text and a candidate in it.
     """
     labelled = examples.where(F.col(label_column).isNotNull())
-    labelled = store(labelled.select(valid_text(text_column).alias("text"), (F.col(label_column) == 1).alias("toxic")))
+    labelled = labelled.select(valid_text(text_column).alias("text"), (F.col(label_column) == 1).alias("toxic"))
+    labelled = store(labelled.distinct())
     total, toxic = labelled.agg(F.count("*"), F.count_if("toxic")).first()
     entries = _candidates(labelled, toxic / total, max_entries) if 0 < toxic < total else []
     if not entries:
         return Lexicon({}, exceptions=exceptions)
     sample = labelled.withColumn("draw", F.xxhash64("text")).where(F.pmod("draw", F.lit(total)) < max_examples)
-    features = _features(sample, entries, exceptions).orderBy("draw", "toxic").limit(max_examples).toArrow()
-    weights, bias = _fit_weights(features, len(entries))
+    features = store(_features(sample, entries, exceptions))
+    if (features.agg(F.sum(F.size("entries"))).first()[0] or 0) > max_matches:
+        raise JobError(f"there are more than {max_matches} matches of lexicon candidates in the sample")
+    weights, bias = _fit_weights(features.orderBy("draw", "toxic").limit(max_examples).toArrow(), len(entries))
     return Lexicon({entry: float(weight) for entry, weight in zip(entries, weights) if weight > 0}, bias, exceptions)
 
 
@@ -127,7 +135,9 @@ def _candidates(labelled: DataFrame, toxic_share: float, limit: int) -> list[str
     counts = counts.groupBy("entry").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
     telling = (toxic / toxic_share >= _LEAST_LIFT * clean / (1 - toxic_share)) & (evidence >= _LEAST_EVIDENCE)
-    return [row.entry for row in counts.where(telling).orderBy(evidence.desc(), "entry").limit(limit).collect()]
+    candidates = counts.where(telling).select("entry", evidence.alias("evidence"))
+    found = collect_at_most(candidates, limit, "lexicon candidates")
+    return [row.entry for row in sorted(found, key=lambda row: (-row.evidence, row.entry))]
 
 
 def _texts_per_entry(labelled: pa.RecordBatch) -> Iterator[pa.Table]:

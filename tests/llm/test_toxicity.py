@@ -4,9 +4,11 @@ The "abusive" words here are made up for the tests.
 """
 
 import math
+from itertools import product
 
 import pytest
 
+from passata.errors import JobError
 from passata.llm.lexicon import Matcher, plain
 from passata.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.support import Writer, assert_clashing_columns_kept, documents, with_clashing_columns
@@ -62,3 +64,31 @@ def test_learning_finds_the_abuse_and_not_the_company_it_keeps(spark):
 def test_without_both_labels_nothing_is_learnt(spark, labels):
     examples = documents(spark, [("slorpit", label) for label in labels], "text string, toxic int")
     assert learn_lexicon(examples).weights == {}
+
+
+def labelled_texts(spark, more=()):
+    """Made-up texts, of which the toxic ones say "slorpit", and ``more`` rows."""
+    writer = Writer(2)
+    rows = [(writer.text(40, 300) + " slorpit" * 3 * toxic, toxic) for toxic in [0] * 300 + [1] * 12]
+    return documents(spark, [*rows, *more], "text string, toxic int")
+
+
+# A made-up long text of 2,401 different words.
+RANT = " ".join(map("".join, product("bcdfghk", repeat=4)))
+
+
+def test_entries_with_more_evidence_do_not_crowd_out_the_abuse(spark):
+    lexicon = learn_lexicon(labelled_texts(spark, [(f"{RANT} {number}", 1) for number in range(30)]))
+    probes = documents(spark, enumerate(["slorpit " * 3, "fine"]))
+    assert [row.text for row in drop_toxic(probes, lexicon).collect()] == ["fine"]
+
+
+def test_copies_of_a_labelled_text_count_once(spark):
+    once, often = (learn_lexicon(labelled_texts(spark, [(RANT, 1)] * copies), max_examples=200) for copies in (1, 50))
+    assert once.weights and often == once
+
+
+@pytest.mark.parametrize("bound", ["max_entries", "max_matches"])
+def test_learning_fails_beyond_its_memory_bounds(spark, bound):
+    with pytest.raises(JobError, match="more than 1 "):
+        learn_lexicon(labelled_texts(spark), **{bound: 1})
