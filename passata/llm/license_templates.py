@@ -1,5 +1,7 @@
 """The licence wordings that a scan recognises unless it is given others."""
 
+PROPRIETARY = "LicenseRef-Proprietary"
+
 # SPDX identifiers, and the names by which notices call each licence.
 _NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3"),
@@ -78,7 +80,7 @@ _STANDARD_WORDINGS = {
     "LGPL-2.0": _GNU_HEADER.format("GNU Library General Public License", "2"),
     "LGPL-2.1": _GNU_HEADER.format("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": _GNU_HEADER.format("GNU Lesser General Public License", "3"),
-    "LicenseRef-Proprietary": "All rights reserved.",
+    PROPRIETARY: "All rights reserved.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction, including '

@@ -6,19 +6,20 @@ compared by cosine through a join on the term. Everything here is built-in DataF
 
 import functools
 import operator
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from passata.llm.frames import attach, spare_names, store, with_fields
-from passata.llm.license_templates import TEMPLATES
+from passata.llm.license_templates import PROPRIETARY, TEMPLATES
 from passata.operators.evaluation import with_column_once
 from passata.operators.joins import lookup
 
 UNRECOGNISED = "NOASSERTION"
 
-# A sentence that holds one of these, in any case, is part of its file's notice.
+# One of these, in any case, shows where a file may have a notice.
 CUES = (
     "licen",
     "rights reserved",
@@ -34,6 +35,16 @@ CUES = (
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w-]+(\.\d+)*)?(\.(txt|md|rst|(?-i:[A-Z]{3,})))?$"
 _SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
 _PARAGRAPH_END = r"\n\s*\n"
+_WORD_GAP = r"\s[\s#/*;%-]*+"
+
+_BREAK = "\x1e"
+_LINE_COMMENT = "#|//|--|;|%"
+_COMMENT_START = rf"^\s*+({_LINE_COMMENT}|/\*|<!--)"
+# The last of the lines that begin with the same comment sign, or the last other line before such lines.
+_LINE_BEFORE_EDGE = (
+    rf"(?m)^\h*+(?:({_LINE_COMMENT}).*+\n(?!\h*+\1)|(?!{_LINE_COMMENT}).*+\n(?=\h*+(?:{_LINE_COMMENT})))"
+)
+_BLOCK_EDGE = rf"""{_BREAK}|(?=/\*|<!--)|\*/|-->|"{{3}}|'{{3}}"""
 
 
 def scan_licenses(
@@ -46,10 +57,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``license``, the cosine ``similarity`` of its evidence, its ``license_path`` and ``inherited``.
 
-    ``templates`` pairs licences with wordings. A file's notice is all its sentences with one of the
-    ``cues``, wherever in the text they stand; licence files, known by name, are also compared whole.
+    ``templates`` pairs licences with wordings. Licence files, known by name, are compared whole. In
+    other files the ``cues`` find the headers, wherever they stand, and the comment and the run of
+    paragraphs around each cue are compared whole. So are all sentences with a cue, taken together.
     The closest template at or above ``threshold`` gives the file's own licence. Failing that, so does
-    a paragraph of a licence file that comes halfway from there to 1, as the title of a long licence does.
+    an excerpt that comes halfway from there to 1: a paragraph of a licence file, such as its title, or
+    a sentence of another file. In a header, "All rights reserved" yields to any licence that is found.
 
     A file without a licence of its own inherits from the licence file of the nearest folder above it;
     one that matches no template passes on ``NOASSERTION``. Ties go to the first licence by name, then
@@ -82,38 +95,89 @@ def scan_licenses(
 
 
 def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
-    """What to compare of a file, each a ``text`` and whether it ``is_paragraph``. Some texts are null."""
+    """What to compare of a file, each a ``text`` and whether it ``is_excerpt``. Some texts are null."""
 
     def has_cue(passage: Column) -> Column:
-        def holds_any(lowered: Column) -> Column:
-            return functools.reduce(operator.or_, (lowered.contains(cue.lower()) for cue in cues))
+        def holds(lowered: Column, cue: str) -> Column:
+            first, *rest = words = cue.lower().split(" ")
+            wrapped = _WORD_GAP.join(map(re.escape, words))
+            return lowered.contains(first) & lowered.rlike(wrapped) if rest else lowered.contains(first)
+
+        return _let(F.lower(passage), lambda low: functools.reduce(operator.or_, (holds(low, cue) for cue in cues)))
+
+    def tagged(passages: Column, is_excerpt: bool) -> Column:
+        return F.transform(passages, lambda one: F.struct(one.alias("text"), F.lit(is_excerpt).alias("is_excerpt")))
+
+    def sentences_of(parts: Column) -> Column:
+        sentences = F.transform(F.filter(parts, has_cue), lambda part: F.split(part, _SENTENCE_END))
+        return F.filter(F.flatten(sentences), has_cue)
 
-        # As the argument of a lambda, the passage is lower-cased once for all cues.
-        return F.exists(F.array(F.lower(passage)), holds_any)
+    def headers_in(blocks: Column) -> Column:
+        def around_cues(paragraphs: Column) -> Column:
+            comments = F.filter(blocks, lambda block: block.rlike(_COMMENT_START))
+            runs = _let(F.transform(paragraphs, has_cue), lambda cued: _runs(paragraphs, cued))
+            headers = tagged(F.filter(F.concat(comments, runs), has_cue), False)
+            return _let(
+                sentences_of(paragraphs),
+                lambda found: F.concat(headers, tagged(F.array(F.array_join(found, " ")), False), tagged(found, True)),
+            )
 
-    def tagged(passages: Column, is_paragraph: bool) -> Column:
-        return F.transform(passages, lambda one: F.struct(one.alias("text"), F.lit(is_paragraph).alias("is_paragraph")))
+        return _let(F.flatten(F.transform(blocks, _unwrapped_paragraphs)), around_cues)
 
-    # Only the texts, and then the lines, that hold a cue are split any further.
-    lines = F.filter(F.split(text, "[\r\n]"), has_cue)
-    sentences = F.filter(F.flatten(F.transform(lines, lambda line: F.split(line, _SENTENCE_END))), has_cue)
-    notice = F.when(has_cue(text), F.array_join(sentences, " "))
     whole = F.when(is_license_file, F.coalesce(text, F.lit("")))
-    paragraphs = F.coalesce(F.filter(F.array_remove(F.split(whole, _PARAGRAPH_END), whole), has_cue), F.array())
-    return F.concat(tagged(F.array(notice, whole), False), tagged(paragraphs, True))
+    paragraphs = tagged(F.filter(F.array_remove(F.split(text, _PARAGRAPH_END), text), has_cue), True)
+    parts = F.when(is_license_file, paragraphs).otherwise(_let(_blocks(text), headers_in))
+    # A tag or a footer ends with its line, without a full stop.
+    notice = tagged(F.array(F.array_join(sentences_of(F.split(text, "[\r\n]")), " ")), False)
+    # Only the texts that hold a cue are split at all.
+    cued = F.when(has_cue(text), F.concat(notice, parts)).otherwise(F.array())
+    return F.concat(tagged(F.array(whole), False), cued)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As the argument of a lambda, the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(text: Column) -> Column:
+    """The text split wherever a comment or a docstring begins or ends. Comments on successive lines are one."""
+    lines = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), r"\*/\h*+\n\h*+/\*", "\n")
+    return F.split(F.regexp_replace(lines, _LINE_BEFORE_EDGE, f"$0{_BREAK}"), _BLOCK_EDGE)
+
+
+def _unwrapped_paragraphs(block: Column) -> Column:
+    """The paragraphs of a block, each on one line, without the comment signs and bullets that led its lines."""
+    paragraphs = F.split(F.regexp_replace(block, r"(?m)^[^\p{L}\p{N}\n]++", ""), _PARAGRAPH_END)
+    return F.array_remove(F.transform(paragraphs, lambda one: F.trim(F.replace(one, F.lit("\n"), F.lit(" ")))), "")
+
+
+def _runs(paragraphs: Column, cued: Column) -> Column:
+    """As one text, each run that ``cued`` paragraphs form alone or with those before them, after them, or both."""
+
+    def joined(steps: Sequence[int]) -> Column:
+        def kept(paragraph: Column, at: Column) -> Column:
+            near_cue = functools.reduce(operator.or_, (F.get(cued, at + step) for step in steps))
+            return F.when(near_cue, paragraph).otherwise(_BREAK)
+
+        return F.split(F.array_join(F.transform(paragraphs, kept), " "), f" ?{_BREAK} ?")
+
+    return F.array_distinct(F.concat(*map(joined, ((0,), (0, 1), (-1, 0), (-1, 0, 1)))))
 
 
-def _own_verdicts(passages: DataFrame, paragraph_threshold: float) -> DataFrame:
+def _own_verdicts(passages: DataFrame, excerpt_threshold: float) -> DataFrame:
     """The best ``verdict`` of each licence file and each other ``file`` with a match. Lesser verdicts are better."""
-    similarity = F.when(~F.col("is_paragraph") | (F.col("similarity") >= paragraph_threshold), F.col("similarity"))
+    is_license_file = F.col("file.path").rlike(_LICENSE_FILE).eqNullSafe(True)
+    # Headers reserve all rights before they grant some, so that sentence alone proves nothing.
+    only_reserves = F.col("license").eqNullSafe(PROPRIETARY) & ~is_license_file
+    convincing = (F.col("similarity") >= excerpt_threshold) & ~only_reserves
+    similarity = F.when(~F.col("is_excerpt") | convincing, F.col("similarity"))
     verdict = F.struct(
-        F.struct(similarity.isNull(), "is_paragraph", -similarity).alias("rank"),
+        F.struct(similarity.isNull(), only_reserves, "is_excerpt", -similarity).alias("rank"),
         F.nvl2(similarity, "license", F.lit(UNRECOGNISED)).alias("license"),
         F.col("file.path").alias("license_path"),
         similarity.alias("similarity"),
     )
-    telling = passages.where(similarity.isNotNull() | F.col("file.path").rlike(_LICENSE_FILE))
-    return telling.groupBy("file").agg(F.min(verdict).alias("verdict"))
+    return passages.where(similarity.isNotNull() | is_license_file).groupBy("file").agg(F.min(verdict).alias("verdict"))
 
 
 def _folder(path: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -83,3 +84,39 @@ def test_similarities_are_tf_idf_cosines(spark):
         own = unit_vector(row["text"])
         cosine, name = max((sum(own[t] * w for t, w in unit_vector(text).items()), name) for name, text in templates)
         assert (row["license"], row["similarity"]) == (name, pytest.approx(cosine, abs=1e-6))
+
+
+def wrapped(paragraphs, lead, width=60):
+    return textwrap.indent("\n\n".join(textwrap.fill(one, width) for one in paragraphs), lead, lambda line: True)
+
+
+def test_wrapped_headers_are_compared_whole(spark):
+    # The owner, the code and the prose around the licences are made up for the test.
+    code, prose = "\n".join(f"value{n} = call{n}()" for n in range(300)), " ".join(f"Word{n}." for n in range(300))
+    rows = [("LICENSE", "Released under the ISC License.", "ISC")]
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT", "Unlicense"):
+        header = ["All rights reserved.", "Written by Someone.", *re.split(r"(?<=\.) ", dict(TEMPLATES)[name])]
+        texts = [
+            f"{code}\n{wrapped(header, '# ')}\n{code}",
+            f"/*\n{wrapped(header, ' * ')}\n */\n{code}".replace("\n", "\r\n"),
+            f'"""{prose}\n\n{wrapped(header, "")}\n"""\n{code}',
+            "\n".join(f"/* {line} */" for line in wrapped(header, "").splitlines()),
+            "\n\n".join(wrapped([paragraph], "// ") for paragraph in header),
+        ]
+        rows += [(f"{name}/{number}.src", text, name) for number, text in enumerate(texts)]
+    for row in rows_of(scan_licenses(documents(spark, rows, "path string, text string, expected string"))):
+        assert (row["license"], row["inherited"]) == (row["expected"], False), row["path"]
+        assert row["similarity"] > 0.85, row["path"]
+
+
+def test_sentences_are_read_across_lines_and_reserved_rights_yield(spark):
+    # All notices are made up for the test.
+    asides = " ".join(f"Door{n} needs permission{n}." for n in range(50))
+    rows = [
+        ("LICENSE", "Released under the ISC License.", "ISC"),
+        ("split_cue.py", "# CC\n# BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("crowded.txt", f"All rights reserved. {asides} Released under the\nMIT License.", "MIT"),
+        ("pointer.go", "// All rights reserved.\n// Use is governed by a license kept in the top folder.", "ISC"),
+    ]
+    for row in rows_of(scan_licenses(documents(spark, rows, "path string, text string, expected string"))):
+        assert row["license"] == row["expected"], row["path"]
