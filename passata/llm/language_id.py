@@ -4,17 +4,17 @@ The method is from Jauhiainen et al., "HeLI, a Word-Based Backoff Method for Lan
 (2016). A feature is a whole word (order 0) or an n-gram of a word with a space on either side.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passata.llm.arrays import ragged, ranges, run_offsets, summed
-from passata.llm.frames import store, valid_text, with_fields
+from passata.llm.arrays import offsets_of, ragged, ranges, run_offsets, summed, to_lists
+from passata.llm.frames import attach, store, valid_text, with_fields
 from passata.llm.words import NOT_ALPHABETIC, Words, chunks, combine, span_hashes, utf8
 from passata.operators.joins import lookup
 
@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 
 _WHOLE_WORD = 0
 _BACKOFF = (_WHOLE_WORD, 5, 4, 3, 2, 1)
-# A language that lacks a feature is scored as if it had it at this share of the least kept frequency.
+# A language that lacks a feature is scored as if it had it at this share of the least frequency.
 _UNSEEN_SHARE = 0.1
 
 
@@ -31,6 +31,8 @@ class LanguageModel:
     """Sorted feature keys. Entries ``offsets[i]:offsets[i + 1]`` say which languages have key ``i``.
 
     An entry's gain is the feature's log frequency in its language, less that of an unseen feature.
+    If the entries do not all fit, ``table`` has the ``gains`` of every ``key`` by language, and
+    ``complete`` tells which of the keys held here have all their entries.
     """
 
     languages: tuple[str, ...]
@@ -38,6 +40,14 @@ class LanguageModel:
     offsets: np.ndarray
     entry_languages: np.ndarray
     entry_gains: np.ndarray
+    complete: np.ndarray
+    table: DataFrame | None
+
+    def holds(self, words: pa.Array) -> np.ndarray:
+        """Which words are held as whole words, with all their languages."""
+        _, keys = _features(words, _WHOLE_WORD)
+        places = np.searchsorted(self.keys, keys) % len(self.keys)
+        return (self.keys[places] == keys) & self.complete[places]
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """Per word and language, the mean gain of its known features of the first order that has any."""
@@ -65,8 +75,9 @@ def learn_languages(
 ) -> LanguageModel:
     """Count words and n-grams over all examples. Rows without a language are ignored.
 
-    The model keeps the features with at least ``min_frequency`` among those of their language and
-    order. It goes to every executor, so it holds the ``max_entries`` most frequent at most.
+    The model keeps every feature. At most ``max_entries`` go to every executor, frequent words first;
+    the others are joined from a table in the shared folder, which lasts as long as the application.
+    An unseen feature counts as a tenth of ``min_frequency``, or of the least frequency if that is lower.
     """
     texts = examples.where(F.col(language_column).isNotNull()).select(
         F.col(language_column).cast("string").alias("language"), valid_text(text_column).alias("text")
@@ -78,21 +89,28 @@ def learn_languages(
     )
     features = store(features.groupBy("language", "order", "key").agg(total))
     totals = features.groupBy("language", "order").agg(F.sum("count").alias("total"))
+    frequency = (F.col("count") / F.col("total")).alias("frequency")
+    features = lookup(features, totals, ["language", "order"]).select("language", "order", "key", frequency)
+    names, least, count = features.agg(F.collect_set("language"), F.min("frequency"), F.count("*")).first()
+    languages, unseen = tuple(sorted(names)), _UNSEEN_SHARE * min(min_frequency, least or 1)
+    gain = F.log(F.col("frequency") / unseen)
+    gains = F.array(*(F.max(F.when(F.col("language") == name, gain).otherwise(0)) for name in languages))
+    table = store(features.groupBy("order", "key").agg(gains.cast("array<float>").alias("gains")))
+
+    peak, size = F.array_max("gains").alias("peak"), F.size(F.filter("gains", lambda one: one > 0)).alias("size")
     entries = (
-        lookup(features, totals, ["language", "order"])
-        .select("key", "language", (F.col("count") / F.col("total")).alias("frequency"))
-        .where(F.col("frequency") >= min_frequency)
-        .orderBy(F.desc("frequency"), "key", "language")
+        table.where((F.col("order") == _WHOLE_WORD) | F.lit(count <= max_entries))
+        .select("key", peak, size, F.posexplode("gains").alias("language", "gain"))
+        .where(F.col("gain") > 0)
+        .orderBy(F.desc("peak"), "key", "language")
         .limit(max_entries)
         .toArrow()
         .sort_by("key")
     )
-    languages = pc.unique(entries["language"]).sort()
-    keys = np.asarray(entries["key"])
-    offsets = run_offsets(keys)
-    gains = np.log(np.asarray(entries["frequency"]) / (_UNSEEN_SHARE * min_frequency)).astype(np.float32)
-    numbers = np.asarray(pc.index_in(entries["language"], languages))
-    return LanguageModel(tuple(languages.to_pylist()), keys[offsets[:-1]], offsets.astype(np.int32), numbers, gains)
+    keys, numbers, gains, sizes = (np.asarray(entries[name]) for name in ("key", "language", "gain", "size"))
+    offsets = run_offsets(keys).astype(np.int32)
+    keys, complete = keys[offsets[:-1]], sizes[offsets[:-1]] == np.diff(offsets)
+    return LanguageModel(languages, keys, offsets, numbers, gains, complete, table if count > max_entries else None)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -101,6 +119,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
     A text that is null or has no letter is ``und`` with confidence 0, as is every text under a model
     that has learnt nothing. Ties, such as texts in an unknown script, go to the first language by name.
     """
+    if model.table is not None:
+        text = F.coalesce(valid_text(text_column), F.lit(""))
+        digest = F.unhex(F.sha2(text, 256))
+        texts = docs.select(digest.alias("digest"), text.alias("text"))
+        return attach(docs, _identified_by_join(texts, model), {"digest": digest})
 
     @F.arrow_udf("language string, confidence double")
     def identify(texts: pa.Array) -> pa.Array:
@@ -123,6 +146,67 @@ def _identified(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), confidence], ["language", "confidence"])
 
 
+def _identified_by_join(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``language`` and ``confidence`` of each ``digest``, with the words not held scored from the table."""
+    held = replace(model, table=None)
+
+    @F.arrow_udf("gains array<double>, missing array<string>, words long, lettered boolean")
+    def score_held(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_held_scores(texts[part], held) for part in chunks(texts)])
+
+    scored = with_fields(texts, score_held("text")).drop("text")
+    scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
+    missing = scored.select("row", F.explode("missing").alias("word")).withColumn("id", F.xxhash64("word"))
+    words = store(missing.select("id", "word").distinct())
+    seen = store(_table_scores(words, model, _BACKOFF[:1]))
+    unseen = store(_table_scores(lookup(words, seen, ["id"], "left_anti"), model, _BACKOFF[1:]))
+    added = lookup(missing, seen.union(unseen), ["id"], "inner").groupBy("row").agg(_by_language(F.sum, model))
+    sums = F.coalesce(F.zip_with("gains", "added", lambda own, more: own + more), "gains")
+    scored = lookup(scored.drop("missing"), added.toDF("row", "added"), ["row"]).withColumn("sums", sums)
+
+    best, damping = F.array_max("sums"), F.sqrt(F.greatest("words", F.lit(1)))
+    name = F.get(F.lit(list(model.languages)), F.array_position("sums", best).cast("int") - 1)
+    odds = F.aggregate("sums", F.lit(0.0), lambda total, one: total + F.exp((one - best) / damping))
+    language = F.when(F.col("lettered"), name).otherwise(UNDETERMINED).alias("language")
+    confidence = F.when(F.col("lettered"), 1 / odds).otherwise(0.0).alias("confidence")
+    return store(scored.select("digest", language, confidence).dropDuplicates(["digest"]))
+
+
+def _held_scores(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
+    """Per text, the summed ``gains`` of the words that the model holds, and the ``missing`` words."""
+    words = _words(texts)
+    (vocabulary, codes), rows = words.vocabulary(), words.text_numbers()
+    held, scores = model.holds(vocabulary), np.zeros((len(vocabulary), len(model.languages)))
+    scores[held] = model.word_scores(vocabulary.filter(held))
+    sums = np.stack([np.bincount(rows, gains[codes], len(texts)) for gains in scores.T], axis=1, dtype=float)
+    missing = np.flatnonzero(~held[codes])
+    fields = {
+        "gains": to_lists(sums.ravel(), np.arange(len(texts) + 1) * len(model.languages)),
+        "missing": to_lists(vocabulary.take(codes[missing]), np.searchsorted(missing, words.offsets)),
+        "words": words.counts,
+        "lettered": pc.match_substring_regex(texts, r"\pL").fill_null(False),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _table_scores(words: DataFrame, model: LanguageModel, orders: Sequence[int]) -> DataFrame:
+    """Per ``id`` of a word, the mean ``gains`` of its known features of the first of ``orders`` that has any."""
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step, order in enumerate(orders):
+                owners, keys = _features(batch["word"], order)
+                yield pa.record_batch({"id": batch["id"].take(owners), "step": np.full(len(keys), step), "key": keys})
+
+    known = lookup(words.mapInArrow(features, "id long, step long, key long"), model.table, ["key"], "inner")
+    means = known.groupBy("id", "step").agg(_by_language(F.avg, model).cast("array<float>").alias("gains"))
+    return means.groupBy("id").agg(F.min_by("gains", "step").alias("gains"))
+
+
+def _by_language(aggregate: Callable[[Column], Column], model: LanguageModel) -> Column:
+    return F.array(*(aggregate(F.col("gains")[number]) for number in range(len(model.languages))))
+
+
 def _words(texts: pa.Array) -> Words:
     """Runs of letters and their marks, in lower case."""
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM]", " ")
