@@ -4,8 +4,10 @@ The method is from Jauhiainen et al., "HeLI, a Word-Based Backoff Method for Lan
 (2016). A feature is a whole word (order 0) or an n-gram of a word with a space on either side.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passata.llm.arrays import offsets_of, ragged, ranges, run_offsets, summed, to_lists
-from passata.llm.frames import attach, store, valid_text, with_fields
+from passata.llm.frames import attach, store, store_only_result, valid_text, with_fields
 from passata.llm.words import NOT_ALPHABETIC, Words, chunks, combine, span_hashes, utf8
 from passata.operators.joins import lookup
 
@@ -43,25 +45,26 @@ class LanguageModel:
     complete: np.ndarray
     table: DataFrame | None
 
-    def holds(self, words: pa.Array) -> np.ndarray:
-        """Which words are held as whole words, with all their languages."""
-        _, keys = _features(words, _WHOLE_WORD)
-        places = np.searchsorted(self.keys, keys) % len(self.keys)
-        return (self.keys[places] == keys) & self.complete[places]
+    def held_gains(self, words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Of each word's features of this order: the summed gains and number of those held, and the others' keys."""
+        owners, keys = _features(words, order)
+        places = np.searchsorted(self.keys, keys)
+        held = places < len(self.keys)
+        held[held] = (self.keys[places[held]] == keys[held]) & self.complete[places[held]]
+        others = to_lists(keys[~held], offsets_of(np.bincount(owners[~held], minlength=len(words))))
+        owners, firsts, lasts = owners[held], self.offsets[places[held]], self.offsets[places[held] + 1]
+        entries, sums = ranges(firsts, lasts), np.zeros((len(words), len(self.languages)))
+        cells = np.repeat(owners, lasts - firsts) * len(self.languages) + self.entry_languages[entries]
+        np.add.at(sums.reshape(-1), cells, self.entry_gains[entries].astype(float))
+        return sums, np.bincount(owners, minlength=len(words)), others
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """Per word and language, the mean gain of its known features of the first order that has any."""
         scores = np.zeros((len(words), len(self.languages)))
         waiting = np.arange(len(words))
         for order in _BACKOFF:
-            owners, keys = _features(words.take(waiting), order)
-            places = np.searchsorted(self.keys, keys) % len(self.keys)
-            known = self.keys[places] == keys
-            owners, firsts, lasts = owners[known], self.offsets[places[known]], self.offsets[places[known] + 1]
-            found = np.bincount(owners, minlength=len(waiting))
-            owners, entries = np.repeat(owners, lasts - firsts), ranges(firsts, lasts)
-            cells = waiting[owners] * len(self.languages) + self.entry_languages[entries]
-            np.add.at(scores.reshape(-1), cells, self.entry_gains[entries] / found[owners])
+            sums, found, _ = self.held_gains(words.take(waiting), order)
+            scores[waiting] = sums / np.maximum(found, 1)[:, None]
             waiting = waiting[found == 0]
         return scores
 
@@ -75,8 +78,9 @@ def learn_languages(
 ) -> LanguageModel:
     """Count words and n-grams over all examples. Rows without a language are ignored.
 
-    The model keeps every feature. At most ``max_entries`` go to every executor, frequent words first;
-    the others are joined from a table in the shared folder, which lasts as long as the application.
+    The model keeps every feature. At most ``max_entries`` go to every executor: all if they fit, or
+    else the words and n-grams that reach ``min_frequency`` in some language, the most common first.
+    The others are joined from a table in the shared folder, which lasts as long as the application.
     An unseen feature counts as a tenth of ``min_frequency``, or of the least frequency if that is lower.
     """
     texts = examples.where(F.col(language_column).isNotNull()).select(
@@ -90,19 +94,21 @@ def learn_languages(
     features = store(features.groupBy("language", "order", "key").agg(total))
     totals = features.groupBy("language", "order").agg(F.sum("count").alias("total"))
     frequency = (F.col("count") / F.col("total")).alias("frequency")
-    features = lookup(features, totals, ["language", "order"]).select("language", "order", "key", frequency)
+    features = lookup(features, totals, ["language", "order"]).select(*features.columns, frequency)
     names, least, count = features.agg(F.collect_set("language"), F.min("frequency"), F.count("*")).first()
     languages, unseen = tuple(sorted(names)), _UNSEEN_SHARE * min(min_frequency, least or 1)
     gain = F.log(F.col("frequency") / unseen)
     gains = F.array(*(F.max(F.when(F.col("language") == name, gain).otherwise(0)) for name in languages))
-    table = store(features.groupBy("order", "key").agg(gains.cast("array<float>").alias("gains")))
+    table = store(features.groupBy("order", "key").agg(gains.cast("array<float>").alias("gains"), total))
 
-    peak, size = F.array_max("gains").alias("peak"), F.size(F.filter("gains", lambda one: one > 0)).alias("size")
+    # However large the corpus, only so many features can be frequent, which bounds what one task has to rank.
+    frequent = F.array_max("gains") >= math.log(min_frequency / unseen)
+    size = F.size(F.filter("gains", lambda one: one > 0)).alias("size")
     entries = (
-        table.where((F.col("order") == _WHOLE_WORD) | F.lit(count <= max_entries))
-        .select("key", peak, size, F.posexplode("gains").alias("language", "gain"))
+        table.where(frequent | F.lit(count <= max_entries))
+        .select("key", "count", size, F.posexplode("gains").alias("language", "gain"))
         .where(F.col("gain") > 0)
-        .orderBy(F.desc("peak"), "key", "language")
+        .orderBy(F.desc("count"), "key", "language")
         .limit(max_entries)
         .toArrow()
         .sort_by("key")
@@ -123,7 +129,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
         text = F.coalesce(valid_text(text_column), F.lit(""))
         digest = F.unhex(F.sha2(text, 256))
         texts = docs.select(digest.alias("digest"), text.alias("text"))
-        return attach(docs, _identified_by_join(texts, model), {"digest": digest})
+        identified = store_only_result(docs.sparkSession, partial(_identified_by_join, texts, model))
+        return attach(docs, identified, {"digest": digest})
 
     @F.arrow_udf("language string, confidence double")
     def identify(texts: pa.Array) -> pa.Array:
@@ -150,17 +157,16 @@ def _identified_by_join(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """The ``language`` and ``confidence`` of each ``digest``, with the words not held scored from the table."""
     held = replace(model, table=None)
 
-    @F.arrow_udf("gains array<double>, missing array<string>, words long, lettered boolean")
+    @F.arrow_udf("gains array<double>, missing array<struct<word string, count long>>, words long, lettered boolean")
     def score_held(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_held_scores(texts[part], held) for part in chunks(texts)])
 
     scored = with_fields(texts, score_held("text")).drop("text")
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
-    missing = scored.select("row", F.explode("missing").alias("word")).withColumn("id", F.xxhash64("word"))
-    words = store(missing.select("id", "word").distinct())
-    seen = store(_table_scores(words, model, _BACKOFF[:1]))
-    unseen = store(_table_scores(lookup(words, seen, ["id"], "left_anti"), model, _BACKOFF[1:]))
-    added = lookup(missing, seen.union(unseen), ["id"], "inner").groupBy("row").agg(_by_language(F.sum, model))
+    missing = scored.select("row", F.inline("missing"))
+    scores = _table_scores(missing.select("word").distinct(), model)
+    added = lookup(missing.select("row", "count", F.xxhash64("word").alias("id")), scores, ["id"], "inner")
+    added = added.groupBy("row").agg(_by_language(lambda gain: F.sum(gain * F.col("count")), model))
     sums = F.coalesce(F.zip_with("gains", "added", lambda own, more: own + more), "gains")
     scored = lookup(scored.drop("missing"), added.toDF("row", "added"), ["row"]).withColumn("sums", sums)
 
@@ -169,42 +175,71 @@ def _identified_by_join(texts: DataFrame, model: LanguageModel) -> DataFrame:
     odds = F.aggregate("sums", F.lit(0.0), lambda total, one: total + F.exp((one - best) / damping))
     language = F.when(F.col("lettered"), name).otherwise(UNDETERMINED).alias("language")
     confidence = F.when(F.col("lettered"), 1 / odds).otherwise(0.0).alias("confidence")
-    return store(scored.select("digest", language, confidence).dropDuplicates(["digest"]))
+    return scored.select("digest", language, confidence).dropDuplicates(["digest"])
 
 
 def _held_scores(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
-    """Per text, the summed ``gains`` of the words that the model holds, and the ``missing`` words."""
+    """Per text, the summed ``gains`` of the words that the model holds, and each ``missing`` word with its count."""
     words = _words(texts)
     (vocabulary, codes), rows = words.vocabulary(), words.text_numbers()
-    held, scores = model.holds(vocabulary), np.zeros((len(vocabulary), len(model.languages)))
-    scores[held] = model.word_scores(vocabulary.filter(held))
+    scores, found, _ = model.held_gains(vocabulary, _WHOLE_WORD)
     sums = np.stack([np.bincount(rows, gains[codes], len(texts)) for gains in scores.T], axis=1, dtype=float)
-    missing = np.flatnonzero(~held[codes])
+    missing = np.flatnonzero((found == 0)[codes])
+    cells, counts = np.unique(rows[missing] * len(vocabulary) + codes[missing], return_counts=True)
+    rows, codes = np.divmod(cells, len(vocabulary))
+    counted = pa.StructArray.from_arrays([vocabulary.take(codes), counts], ["word", "count"])
     fields = {
-        "gains": to_lists(sums.ravel(), np.arange(len(texts) + 1) * len(model.languages)),
-        "missing": to_lists(vocabulary.take(codes[missing]), np.searchsorted(missing, words.offsets)),
+        "gains": _row_lists(sums),
+        "missing": to_lists(counted, offsets_of(np.bincount(rows, minlength=len(texts)))),
         "words": words.counts,
         "lettered": pc.match_substring_regex(texts, r"\pL").fill_null(False),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _table_scores(words: DataFrame, model: LanguageModel, orders: Sequence[int]) -> DataFrame:
-    """Per ``id`` of a word, the mean ``gains`` of its known features of the first of ``orders`` that has any."""
+def _table_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``gains`` of distinct words, by their hash as ``id``. A word without any known feature has no row."""
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for step, order in enumerate(orders):
-                owners, keys = _features(batch["word"], order)
-                yield pa.record_batch({"id": batch["id"].take(owners), "step": np.full(len(keys), step), "key": keys})
+    @F.arrow_udf("long")
+    def word_key(words: pa.Array) -> pa.Array:
+        return pa.array(_features(words, _WHOLE_WORD)[1])
 
-    known = lookup(words.mapInArrow(features, "id long, step long, key long"), model.table, ["key"], "inner")
-    means = known.groupBy("id", "step").agg(_by_language(F.avg, model).cast("array<float>").alias("gains"))
-    return means.groupBy("id").agg(F.min_by("gains", "step").alias("gains"))
+    known = model.table.where(F.col("order") == _WHOLE_WORD).select("key", "gains")
+    words, seen = lookup(words.withColumn("key", word_key("word")), known, ["key"]), F.col("gains").isNotNull()
+    words = store(words.select(F.xxhash64("word").alias("id"), "gains", F.when(~seen, F.col("word")).alias("word")))
+    return words.where(seen).drop("word").union(store(_backoff_scores(words.where(~seen).drop("gains"), model)))
+
+
+def _backoff_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per ``id`` of an unseen word, the mean ``gains`` of its known n-grams of the first order that has any.
+
+    Only the n-grams that are not held are joined, and none shorter than the word's longest held one.
+    """
+    held = replace(model, table=None)
+
+    def score_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for waiting in batches:
+            for order in _BACKOFF[1:]:
+                sums, found, missing = held.held_gains(waiting["word"], order)
+                columns = [waiting["id"], np.full(len(found), order), found, _row_lists(sums), missing]
+                yield pa.record_batch(columns, ["id", "order", "found", "gains", "missing"])
+                waiting = waiting.filter(found == 0)
+
+    steps = words.mapInArrow(score_held, "id long, order long, found long, gains array<double>, missing array<long>")
+    steps, known = store(steps), model.table.where(F.col("order") != _WHOLE_WORD).select("key", "gains")
+    joined = lookup(steps.select("id", "order", F.explode("missing").alias("key")), known, ["key"], "inner")
+    parts = steps.where(F.col("found") > 0).drop("missing").union(joined.select("id", "order", F.lit(1), "gains"))
+    mean = _by_language(lambda gain: F.sum(gain) / F.sum("found"), model).cast("array<float>")
+    means = parts.groupBy("id", "order").agg(mean.alias("gains"))
+    return means.groupBy("id").agg(F.max_by("gains", "order").alias("gains"))
 
 
 def _by_language(aggregate: Callable[[Column], Column], model: LanguageModel) -> Column:
-    return F.array(*(aggregate(F.col("gains")[number]) for number in range(len(model.languages))))
+    return F.array(*(aggregate(F.col("gains")[number].cast("double")) for number in range(len(model.languages))))
+
+
+def _row_lists(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def _words(texts: pa.Array) -> Words:
