daily_factory_run: stop rereading staging around each merge

Symptom: Each merge read staging again to tell updates from inserts and to count them, and the summary recounted it for every loader.
Evidence: On the small input the staging merges and the summary made up 3,632,058 of the run's 3,851,254 rows read, in 73 scans and 112 stages.
Fix: Keep the rows that the file search finds and merge against them, count while writing, and count staging once and add each later loader's change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1923 -> 1947 s, shuffle 6.25 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.37 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 344 -> 302 MB; at 6 GB of input CPU 8202 -> 6144 s, shuffle 63.22 -> 43.49 GB, spill 0.74 -> 1.07 GB, read 27.57 -> 28.70 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 1183 -> 940 MB; with hot keys, at 1 GB of input CPU 2068 -> 2002 s, shuffle 6.62 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.67 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 344 -> 302 MB.

@@ -1,6 +1,6 @@
 """Small helpers for evaluating columns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def observing(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, and aggregates that Spark gathers while it writes them, which saves reading them again.
+
+    Write the rows as they are returned: only in a job's last stage does a retried task count once.
+    """
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in figures.items())), observation
+
+
 def single_row(spark: SparkSession, **columns: Column) -> DataFrame:
     """A row of expressions. Unlike ``createDataFrame`` this starts no Python worker."""
     return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in columns.items()))

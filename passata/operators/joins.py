@@ -1,6 +1,8 @@
 """Joins for large tables in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,26 @@ _ID_RANGES = 32
 _NARROW_SPAN = 1 << 20
 
 
+@dataclass(frozen=True)
+class KeyBounds:
+    """How many keys a batch has and, if they are ids, ranges around them. One serves any number of tables."""
+
+    size: int
+    ranges: Sequence[tuple[int, int]] = ()
+
+    @classmethod
+    def of(cls, batch: DataFrame, key: str) -> Self:
+        """Measure a written batch."""
+        size, low, high = batch.agg(F.count(key), F.min(key), F.max(key)).first()
+        if not size or dict(batch.dtypes)[key] != "bigint":
+            return cls(size)
+        return cls(size, _id_ranges(batch, key, low, high) if high - low > _NARROW_SPAN else [(low, high)])
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= MAX_BROADCAST_KEYS
+
+
 def lookup(rows: DataFrame, by_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a side with few rows per key, such that a hot key of ``rows`` can be split.
 
@@ -39,21 +61,20 @@ def absent_from(batch: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return batch.join(narrowed_to(table, batch, *keys), list(keys), "left_anti").select(batch.columns)
 
 
-def narrowed_to(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+def narrowed_to(table: DataFrame, batch: DataFrame, *keys: str, bounds: KeyBounds | None = None) -> DataFrame:
     """Cut a large table down to the keys of a written batch, as far as that goes without a shuffle.
 
     If the first key is an id, ranges around the batch's ids reach the scan. Ids grow with time, so
     Parquet's statistics skip most of the history, and a stray old id adds only a range of its own.
     Batches of up to ``MAX_BROADCAST_KEYS`` rows then filter exactly; larger ones let other rows through.
     """
-    is_id = dict(batch.dtypes)[keys[0]] == "bigint"
-    size, low, high = batch.agg(F.count(keys[0]), F.min(keys[0]), F.max(keys[0])).first()
-    if not size:
+    key = keys[0]
+    bounds = bounds or KeyBounds.of(batch, key)
+    if not bounds.size:
         return table.limit(0)
-    if is_id:
-        ranges = _id_ranges(batch, keys[0], low, high) if high - low > _NARROW_SPAN else [(low, high)]
-        table = table.where(" OR ".join(f"({keys[0]} >= {first} AND {keys[0]} <= {last})" for first, last in ranges))
-    if size > MAX_BROADCAST_KEYS:
+    if bounds.ranges:
+        table = table.where(" OR ".join(f"({key} >= {first} AND {key} <= {last})" for first, last in bounds.ranges))
+    if not bounds.fits_broadcast:
         return table
     return table.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi").select(table.columns)
 

@@ -15,23 +15,37 @@ ACTION = "merge_action"
 INSERT, UPDATE, KEPT = "INSERT", "UPDATE", "KEPT"
 
 
-def upsert(target: DataFrame, source: DataFrame, scope: DataFrame) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, scope: DataFrame, matched: DataFrame | None = None) -> DataFrame:
     """The target after merging a source, with each row's ``merge_action``.
 
     ``scope`` holds the key columns of the source, which has one row per key. All target rows of
     such a key give way to that row, which overwrites with nulls too. Columns that the source lacks
     keep their value on update and are null on insert.
+
+    A caller that has already found those target rows can pass them as ``matched``, with their keys
+    and the columns that the source lacks. The target is then read only once.
     """
+    keys, known = scope.columns, target
+    if matched is not None:
+        scope, known = matched.select(*keys).distinct(), matched
     preserved = [name for name in target.columns if name not in source.columns]
-    return _combine(target, scope, _classified(source, target, scope.columns, preserved))
+    return _combine(target, scope, _classified(source, known, keys, preserved))
 
 
-def reload(target: DataFrame, source: DataFrame, scope: DataFrame, row_key: Sequence[str] = ()) -> DataFrame:
+def reload(
+    target: DataFrame,
+    source: DataFrame,
+    scope: DataFrame,
+    row_key: Sequence[str] = (),
+    matched: DataFrame | None = None,
+) -> DataFrame:
     """The target with all rows of the distinct keys in ``scope`` replaced by the source, even by nothing.
 
     A source row is an update if the target had its ``row_key``. Without one, all are inserts.
+    Given ``matched``, the target's rows in ``scope``, the row keys are looked up there.
     """
-    changed = _classified(source, target, row_key) if row_key else source.withColumn(ACTION, F.lit(INSERT))
+    known = target if matched is None else matched
+    changed = _classified(source, known, row_key) if row_key else source.withColumn(ACTION, F.lit(INSERT))
     return _combine(target, scope, changed)
 
 

@@ -58,7 +58,7 @@ class Reload:
             "submissions_inserted": self.headers.counts[INSERT],
             "submissions_updated": self.headers.counts[UPDATE],
             "submission_errors": self.errors,
-            "responses_deleted": self.responses.replaced.count(),
+            "responses_deleted": self.responses.replaced_count,
             "responses_inserted": self.responses.counts[INSERT],
         }
 

@@ -2,20 +2,21 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passata.errors import JobError, describe
+from passata.functions.utc import instant_literal
 from passata.operators import run_logs
 from passata.operators.evaluation import single_row
 from passata.operators.registry import DRUM_PROCESS, INTAKE_PROCESS, SHIFT_PROCESS
 from passata.operators.run_events import FAILED, SUCCESS
 from passata.operators.run_logs import NOT_RUN
-from passata.operators.watermarks import WATERMARK, Increment
+from passata.operators.watermarks import Increment
 from passata.plans.drum_loaders import ReloadSettings, reload_from_watermark
 from passata.plans.fact_tables import refresh_all_facts
 from passata.plans.loaders import INTAKE_SETTINGS, SHIFT_SETTINGS, load_from_watermark
@@ -23,6 +24,7 @@ from passata.plans.manager_reports import write_factory_report
 from passata.plans.merge_batch import MergeSettings
 from passata.plans.monitoring import STATUS_TABLE
 from passata.sinks.journal import Journal, figures_line, time_line
+from passata.sinks.upserts import Merged
 from passata.sources.schemas import RUN_COUNTERS
 from passata.sources.warehouse import Warehouse
 
@@ -36,12 +38,20 @@ _JOURNAL_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class _Outcome:
+    status: str
+    # The step's figures for the log.
+    figures: dict[str, object] = field(default_factory=dict)
+    # What a loader did to each staging table, by the result column that gives the table's size.
+    merges: dict[str, Merged] = field(default_factory=dict)
+    error: Exception | None = None
+
+
 @dataclass(frozen=True)
 class _Step:
     name: str
-    # Returns the step's figures for the log.
-    run: Callable[[], dict[str, object]]
-    process: str | None = None
+    run: Callable[[], _Outcome]
 
 
 def daily_factory_run(
@@ -63,7 +73,7 @@ def daily_factory_run(
     """
     tables = Warehouse(spark, input_dir, output_dir)
     steps = _steps(tables, report_date, hold_for_retries, refresh_facts)
-    return _run(tables, steps, Journal(tables), raise_on_failure)
+    return _summary(spark, steps, _run(tables, steps, Journal(tables), raise_on_failure))
 
 
 def nightly_run_journal(
@@ -86,68 +96,80 @@ def nightly_run_journal(
 def _steps(tables: Warehouse, report_date: date | None, hold_for_retries: bool, refresh_facts: bool) -> list[_Step]:
     increment, post_load = Increment(hold_for_retries=hold_for_retries), refresh_all_facts if refresh_facts else None
 
-    def merge(process: str, settings: MergeSettings) -> dict[str, object]:
+    def merge(process: str, settings: MergeSettings) -> _Outcome:
         load = load_from_watermark(tables, process, replace(settings, post_load=post_load), increment)
-        return {**load.run.counters, "watermark": load.watermark}
+        return _loaded(load.headers, load.responses, **load.run.counters, watermark=load.watermark)
 
-    def reload_drums() -> dict[str, object]:
+    def reload_drums() -> _Outcome:
         load, state = reload_from_watermark(tables, ReloadSettings(post_load=post_load), increment)
         counters = load.counters()
-        return {**counters, "responses_fetched": counters["responses_inserted"], "watermark": state.watermark_after}
+        counters["responses_fetched"] = counters["responses_inserted"]
+        return _loaded(load.headers, load.responses, **counters, watermark=state.watermark_after)
 
-    def report() -> dict[str, object]:
+    def report() -> _Outcome:
         write_factory_report(tables, report_date)
-        return {"sent": "no"}
+        return _Outcome(SUCCESS, {"sent": "no"})
 
     return [
-        _Step("intake", partial(merge, INTAKE_PROCESS, INTAKE_SETTINGS), INTAKE_PROCESS),
-        _Step("drum_fill", reload_drums, DRUM_PROCESS),
-        _Step("shift_report", partial(merge, SHIFT_PROCESS, SHIFT_SETTINGS), SHIFT_PROCESS),
+        _Step("intake", partial(merge, INTAKE_PROCESS, INTAKE_SETTINGS)),
+        _Step("drum_fill", reload_drums),
+        _Step("shift_report", partial(merge, SHIFT_PROCESS, SHIFT_SETTINGS)),
         _Step("report", report),
     ]
 
 
-def _run(tables: Warehouse, steps: list[_Step], journal: Journal, raise_on_failure: bool) -> DataFrame:
+def _loaded(headers: Merged, responses: Merged, **figures: object) -> _Outcome:
+    return _Outcome(SUCCESS, figures, {"submission_rows": headers, "response_rows": responses})
+
+
+def _run(tables: Warehouse, steps: list[_Step], journal: Journal, raise_on_failure: bool) -> list[_Outcome]:
     journal.write(time_line(run_logs.START_TIME_MARKER))
     outcomes, failure = [], None
     for number, (step, markers) in enumerate(zip(steps, run_logs.STEPS, strict=True), start=1):
-        status = NOT_RUN
-        if failure is None:
-            failure = _attempt(number, step, markers, journal)
-            status = FAILED if failure else SUCCESS
-        outcomes.append(_outcome(tables, number, step, status))
+        outcome = _Outcome(NOT_RUN) if failure else _attempt(number, step, markers, journal)
+        failure = failure or outcome.error
+        outcomes.append(outcome)
     journal.write(run_logs.FAILED_MARKER if failure else run_logs.COMPLETED_MARKER, time_line(run_logs.END_TIME_MARKER))
 
     tables.append(STATUS_TABLE, run_logs.run_statuses(journal.as_log_file()))
     if failure and (raise_on_failure or not isinstance(failure, JobError)):
         raise failure
-    return reduce(DataFrame.unionByName, outcomes)
+    return outcomes
 
 
-def _attempt(number: int, step: _Step, markers: run_logs.Step, journal: Journal) -> Exception | None:
+def _attempt(number: int, step: _Step, markers: run_logs.Step, journal: Journal) -> _Outcome:
     journal.write(markers.start_marker)
     try:
-        figures = {"step_no": number, "step_name": step.name, **step.run()}
+        outcome = step.run()
     except Exception as error:
         log.error("step %s failed: %s", step.name, describe(error))
         journal.write(describe(error))
-        return error
+        return _Outcome(FAILED, error=error)
+    figures = {"step_no": number, "step_name": step.name, **outcome.figures}
     journal.write(f"{step.name} is written [marker: {markers.success_marker}]", figures_line(figures))
-    return None
+    return outcome
+
 
+def _summary(spark: SparkSession, steps: list[_Step], outcomes: list[_Outcome]) -> DataFrame:
+    """One row per step. Staging is counted once, after the first loader; later ones add what they changed."""
+    rows, sizes = [], dict.fromkeys(("submission_rows", "response_rows"))
+    for number, (step, outcome) in enumerate(zip(steps, outcomes, strict=True), start=1):
+        for name, merged in outcome.merges.items():
+            size = sizes[name]
+            sizes[name] = merged.table.agg(F.count("*")).scalar() if size is None else size + merged.growth
+        rows.append(_outcome(spark, number, step, outcome, sizes))
+    return reduce(DataFrame.unionByName, rows)
 
-def _outcome(tables: Warehouse, number: int, step: _Step, status: str) -> DataFrame:
-    """A step's row. It is evaluated later, but on the files that the tables consist of now."""
-    control = tables.read("process_control").where(F.col("process_name") == F.lit(step.process))
-    figures = {
-        "submission_rows": tables.read("staged_submissions").agg(F.count("*")),
-        "response_rows": tables.read("staged_responses").agg(F.count("*")),
-        "watermark": control.agg(F.max(WATERMARK)),
-    }
+
+def _outcome(
+    spark: SparkSession, number: int, step: _Step, outcome: _Outcome, sizes: dict[str, Column | None]
+) -> DataFrame:
+    """A step's row. It is evaluated later, but on the files that staging consisted of during the run."""
     return single_row(
-        tables.spark,
+        spark,
         step_no=F.lit(number),
         step_name=F.lit(step.name),
-        step_status=F.lit(status),
-        **{name: F.when(F.lit(status == SUCCESS), figure.scalar()) for name, figure in figures.items()},
+        step_status=F.lit(outcome.status),
+        **{name: F.when(F.lit(outcome.status == SUCCESS), size).cast("bigint") for name, size in sizes.items()},
+        watermark=instant_literal(outcome.figures.get("watermark")),
     )

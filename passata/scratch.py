@@ -5,10 +5,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from passata.filesystem import FileSystem
+from passata.operators.evaluation import observing
 
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
@@ -51,3 +53,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, path: str |
     path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with_figures(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, with aggregates over the rows that are gathered on the way."""
+    observed, observation = observing(rows, **figures)
+    return materialize(observed), observation.get

@@ -2,14 +2,14 @@
 
 A merge scans the key column near the batch's ids and rewrites the touched files, so a nightly batch
 does not copy years of history. It writes them in key order, so that the next merge touches few too.
-The source is read several times: pass a written one.
+What that scan finds also tells updates from inserts. The source is read several times: pass a written one.
 """
 
 import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from passata.errors import JobError
 from passata.filesystem import decode_uri
 from passata.operators import merge
-from passata.operators.joins import absent_from, having_key, narrowed_to
+from passata.operators.evaluation import observing
+from passata.operators.joins import KeyBounds, absent_from, having_key, narrowed_to
 from passata.operators.merge import ACTION, INSERT, KEPT, UPDATE
 from passata.scratch import materialize
 from passata.sources.warehouse import Warehouse
@@ -33,6 +34,11 @@ class Merged:
     rewritten: DataFrame
     untouched: DataFrame
     replaced: DataFrame
+    # A written copy of the replaced rows, cut down to their keys and the columns that the merge needed.
+    matched: DataFrame
+    replaced_count: int
+    # The number of changed rows by action.
+    counts: Counter
 
     @property
     def changes(self) -> DataFrame:
@@ -44,10 +50,10 @@ class Merged:
         """The whole table afterwards, with each row's ``merge_action``."""
         return self.rewritten.unionByName(self.untouched.withColumn(ACTION, F.lit(KEPT)))
 
-    @cached_property
-    def counts(self) -> Counter:
-        """The number of changed rows by action."""
-        return Counter(dict(self.changes.groupBy(ACTION).count().collect()))
+    @property
+    def growth(self) -> int:
+        """How many more rows the table has than before."""
+        return self.counts.total() - self.replaced_count
 
     def report(self) -> "Merged":
         """Log the counts of inserts and updates."""
@@ -55,10 +61,21 @@ class Merged:
         return self
 
 
+@dataclass(frozen=True)
+class _Split:
+    """A table's files by whether they hold any of a batch's keys, and the rows that have those keys."""
+
+    touched: list[str]
+    untouched: list[str]
+    matched: DataFrame
+    matched_count: int
+
+
 def unchanged(tables: Warehouse, table: str) -> Merged:
     """The outcome of not merging anything."""
     rows = tables.read(table)
-    return Merged(table, rows.limit(0).withColumn(ACTION, F.lit(KEPT)), rows, rows.limit(0))
+    nothing = rows.limit(0)
+    return Merged(table, nothing.withColumn(ACTION, F.lit(KEPT)), rows, nothing, nothing, 0, Counter())
 
 
 def upsert_into(
@@ -69,14 +86,19 @@ def upsert_into(
     Given ``source_keys``, cheaper rows that hold just the same keys, the source is read only once.
     """
     scope = source.select(*keys) if source_keys is None else source_keys.select(*keys).distinct()
-    return _rewrite(tables, table, source, scope, lambda old: merge.upsert(old, source, scope))
+    target = _with_files(tables, table, source)
+    preserved = [name for name in target.drop("file").columns if name not in source.columns]
+    bounds = None if source_keys is None else KeyBounds.of(source_keys, keys[0])
+    split = _split_files(target, scope, preserved, bounds)
+    return _rewrite(tables, table, source, scope, split, merge.upsert)
 
 
 def reload_into(
     tables: Warehouse, table: str, source: DataFrame, scope: DataFrame, row_key: Sequence[str] = ()
 ) -> Merged:
     """Replace all rows of the keys in ``scope``; see :func:`passata.operators.merge.reload`."""
-    return _rewrite(tables, table, source, scope, lambda old: merge.reload(old, source, scope, row_key))
+    split = _split_files(_with_files(tables, table, source), scope, row_key)
+    return _rewrite(tables, table, source, scope, split, partial(merge.reload, row_key=row_key))
 
 
 def insert_missing(tables: Warehouse, table: str, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,29 +114,40 @@ def append_any(tables: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     return rows if rows.isEmpty() else tables.append(table, rows)
 
 
+def _with_files(tables: Warehouse, table: str, source: DataFrame) -> DataFrame:
+    return tables.scan(table, tables.paths(table), like=source, with_file=True)
+
+
 def _rewrite(
-    tables: Warehouse, table: str, source: DataFrame, scope: DataFrame, change: Callable[[DataFrame], DataFrame]
+    tables: Warehouse, table: str, source: DataFrame, scope: DataFrame, split: _Split, change: Callable[..., DataFrame]
 ) -> Merged:
-    touched, untouched = _split_files(tables.scan(table, tables.paths(table), source, with_file=True), scope)
-    old = tables.scan(table, touched, like=source)
+    old = tables.scan(table, split.touched, like=source)
+    merged = change(old, source, scope, matched=split.matched)
     # The row's hash lets the rows of one very large key spread over several files.
-    ordered = change(old).repartitionByRange(*scope.columns, F.xxhash64(*old.columns))
-    rewritten = tables.write(table, ordered.sortWithinPartitions(*scope.columns), keep=untouched, like=old)
-    return Merged(table, rewritten, tables.scan(table, untouched, like=source), _in_scope(old, scope))
+    ordered = merged.repartitionByRange(*scope.columns, F.xxhash64(*old.columns)).sortWithinPartitions(*scope.columns)
+    counted, actions = observing(ordered, **{name: F.count_if(F.col(ACTION) == name) for name in (INSERT, UPDATE)})
+    rewritten = tables.write(table, counted, keep=split.untouched, like=old)
+    untouched = tables.scan(table, split.untouched, like=source)
+    counts = Counter({action: count for action, count in actions.get.items() if count})
+    return Merged(table, rewritten, untouched, _in_scope(old, scope), split.matched, split.matched_count, counts)
 
 
 def _in_scope(rows: DataFrame, scope: DataFrame) -> DataFrame:
     return having_key(rows, scope, *scope.columns, unique=True)
 
 
-def _split_files(target: DataFrame, scope: DataFrame) -> tuple[list[str], list[str]]:
-    """The target's files that have to be rewritten for the keys in ``scope``, and the others."""
-    files = {decode_uri(uri) for uri in target.inputFiles()}
+def _split_files(target: DataFrame, scope: DataFrame, needed: Sequence[str], bounds: KeyBounds | None = None) -> _Split:
+    """Find the target's rows of the keys in ``scope``, and write their keys and ``needed`` columns."""
+    keys, columns = scope.columns, list(dict.fromkeys([*scope.columns, *needed]))
+    files, nothing = {decode_uri(uri) for uri in target.inputFiles()}, target.select(columns).limit(0)
     if not files:
-        return [], []
-    located = target.select(*scope.columns, "file")
-    hits = _in_scope(narrowed_to(located, scope, *scope.columns), scope).select("file").distinct()
-    touched = {decode_uri(hit.file) for hit in hits.collect()}
+        return _Split([], [], nothing, 0)
+    bounds = bounds or KeyBounds.of(scope, keys[0])
+    near = narrowed_to(target.select(*columns, "file"), scope, *keys, bounds=bounds)
+    hits = near if bounds.fits_broadcast else _in_scope(near, scope)
+    hits, found = observing(hits, files=F.collect_set("file"), rows=F.count("*"))
+    matched = materialize(hits.select(columns))
+    touched = set(map(decode_uri, found.get["files"]))
     if not touched <= files:
         raise JobError(f"rows came from {min(touched - files)}, which is not among the table's files")
-    return sorted(touched), sorted(files - touched)
+    return _Split(sorted(touched), sorted(files - touched), matched if touched else nothing, found.get["rows"])

@@ -102,3 +102,21 @@ def landing(spark, tmp_path):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plan of every DataFrame that is written, collected or counted while the test runs."""
+    recorded, frame_type = [], type(spark.range(1))
+
+    def recording(action):
+        def recorded_action(frame):
+            recorded.append(spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted"))
+            return action(frame)
+
+        return recorded_action
+
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+    return recorded

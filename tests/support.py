@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -56,6 +57,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def scans_of(folder: str, plans: Iterable[str]) -> int:
+    """How often the plans scan files whose path holds ``folder``."""
+    return len(re.findall(rf"Location: .*/{folder}", "".join(plans)))
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[dict], as_json: Iterable[str] = ()) -> None:
     """Compare in any order on the DataFrame's columns: floats nearly, ``as_json`` columns parsed."""
     columns = actual.columns
