@@ -1,74 +1,94 @@
 """Refresh the drum and fact tables from staging, alone or as the last step of a load.
 
-Every refresh takes ``only``: distinct submission ids to rebuild. Without it, it rebuilds them all.
+Every refresh takes ``only``: distinct submission ids to rebuild, or their :class:`Staged` rows if those
+have been picked already. Without it, it rebuilds them all.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from passata.operators import drums, facts, registry
-from passata.operators.joins import lacking_key, narrowed_to
+from passata.operators.joins import KeyBounds, lacking_key, narrowed_to
 from passata.operators.merge import with_load_time
 from passata.operators.registry import DRUM_AREA, INTAKE_AREA, SHIFT_AREA, FormSet
+from passata.operators.responses import TYPED_COLUMNS
 from passata.plans.forms import chosen_forms
 from passata.scratch import materialize
 from passata.sinks.upserts import Merged, reload_into, upsert_into
+from passata.sources.schemas import HEADER_COLUMNS
 from passata.sources.warehouse import Warehouse
 
 # A step that a loader runs on the tables it has written, given the ids of the submissions it changed.
 PostLoad = Callable[[Warehouse, DataFrame], object]
 
+_ANSWER_COLUMNS = (*facts.FIELD_KEY, "form_id", "response_id", "field_type", "value_text", *TYPED_COLUMNS)
 
-def staged_rows(tables: Warehouse, forms: FormSet, only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+
+@dataclass(frozen=True)
+class Staged:
+    """The staged headers of some submissions, and responses among which are all of theirs."""
+
+    headers: DataFrame
+    responses: DataFrame
+
+
+Selection = DataFrame | Staged | None
+
+
+def staged_rows(tables: Warehouse, forms: FormSet, only: Selection = None) -> tuple[DataFrame, DataFrame]:
     """The staged headers of some forms, and those forms' responses narrowed to about the same ids."""
-    return forms.filter(_headers(tables, only)), forms.filter(_responses_around(tables, only))
+    staged = _staged(tables, only)
+    return forms.filter(staged.headers), forms.filter(staged.responses)
 
 
-def built_intake_facts(tables: Warehouse, only: DataFrame | None = None) -> DataFrame:
+def built_intake_facts(tables: Warehouse, only: Selection = None) -> DataFrame:
     """One written fact per staged intake submission, from its responses under whatever form."""
-    headers = chosen_forms(tables, INTAKE_AREA).filter(_headers(tables, only))
-    return materialize(facts.intake_facts(headers, _responses_around(tables, only)))
+    staged = _staged(tables, only)
+    headers = chosen_forms(tables, INTAKE_AREA).filter(staged.headers)
+    return materialize(facts.intake_facts(headers, staged.responses))
 
 
-def built_drums(tables: Warehouse, only: DataFrame | None = None, form_ids: Sequence[int] | None = None) -> DataFrame:
+def built_drums(tables: Warehouse, only: Selection = None, form_ids: Sequence[int] | None = None) -> DataFrame:
     """One written row per staged drum, with a load time."""
     forms = chosen_forms(tables, DRUM_AREA, form_ids)
     return with_load_time(materialize(drums.drum_rows(*staged_rows(tables, forms, only))))
 
 
-def refresh_intake_facts(tables: Warehouse, only: DataFrame | None = None) -> Merged:
+def refresh_intake_facts(tables: Warehouse, only: Selection = None) -> Merged:
     """Upsert one fact per staged intake submission."""
     return upsert_into(tables, "intake_facts", built_intake_facts(tables, only), ["submission_id"])
 
 
-def refresh_drums(tables: Warehouse, only: DataFrame | None = None, form_ids: Sequence[int] | None = None) -> Merged:
+def refresh_drums(tables: Warehouse, only: Selection = None, form_ids: Sequence[int] | None = None) -> Merged:
     """Upsert one row per staged drum. A drum whose repeat group has gone stays."""
     return upsert_into(tables, "staged_drums", built_drums(tables, only, form_ids), drums.DRUM_KEY)
 
 
-def refresh_shift_facts(tables: Warehouse, only: DataFrame | None = None) -> Merged:
+def refresh_shift_facts(tables: Warehouse, only: Selection = None) -> Merged:
     """Upsert one fact per staged shift or manager's report."""
     built = materialize(facts.shift_facts(*staged_rows(tables, chosen_forms(tables, SHIFT_AREA), only)))
     return upsert_into(tables, "shift_facts", built, ["submission_id"])
 
 
-def refresh_field_facts(tables: Warehouse, only: DataFrame | None = None) -> Merged:
+def refresh_field_facts(tables: Warehouse, only: Selection = None) -> Merged:
     """Reload the latest answers of registered forms that have no fact table of their own."""
     forms = tables.read("form_registry")
     others = lacking_key(forms, registry.in_area(forms, INTAKE_AREA, DRUM_AREA, SHIFT_AREA), "form_id")
-    headers = FormSet.of(others).filter(_headers(tables, only))
+    staged = _staged(tables, only)
+    headers = FormSet.of(others).filter(staged.headers)
     scope = materialize(headers.select("submission_id"))
-    built = facts.field_facts(headers, _responses_around(tables, scope))
+    built = facts.field_facts(headers, narrowed_to(staged.responses, scope, "submission_id"))
     return reload_into(tables, "field_facts", built, scope, facts.FIELD_KEY)
 
 
 def refresh_all_facts(tables: Warehouse, only: DataFrame | None = None) -> list[Merged]:
     """Refresh every fact table, so that readers see all of them change at once."""
     steps = (refresh_intake_facts, refresh_drums, refresh_shift_facts, refresh_field_facts)
-    only = None if only is None else materialize(only)
-    return tables.publish_together(*(partial(step, tables, only) for step in steps))
+    staged = None if only is None else _staged(tables, materialize(only), shared=True)
+    return tables.publish_together(*(partial(step, tables, staged) for step in steps))
 
 
 def rebuild_intake_facts(tables: Warehouse, _changed: DataFrame) -> Merged:
@@ -86,12 +106,27 @@ POST_LOAD_STEPS: dict[str, PostLoad | None] = {
 }
 
 
-def _headers(tables: Warehouse, only: DataFrame | None) -> DataFrame:
-    rows = tables.read("staged_submissions")
-    return rows if only is None else narrowed_to(rows, only, "submission_id").join(only, "submission_id", "left_semi")
+def _staged(tables: Warehouse, only: Selection, shared: bool = False) -> Staged:
+    """The rows to build from. Those ``shared`` by several refreshes are copied out of staging once.
+
+    Too many ids to broadcast do not single out their responses, so a copy would spare no reading.
+    """
+    if isinstance(only, Staged):
+        return only
+    if only is None:
+        return Staged(tables.read("staged_submissions"), tables.read("staged_responses"))
+    bounds = KeyBounds.of(only, "submission_id")
+    headers, responses = _headers(tables, only, bounds), _responses_around(tables, only, bounds)
+    if shared and bounds.fits_broadcast:
+        return Staged(materialize(headers.select(*HEADER_COLUMNS)), materialize(responses.select(*_ANSWER_COLUMNS)))
+    return Staged(headers, responses)
+
+
+def _headers(tables: Warehouse, only: DataFrame, bounds: KeyBounds) -> DataFrame:
+    rows = narrowed_to(tables.read("staged_submissions"), only, "submission_id", bounds=bounds)
+    return rows if bounds.fits_broadcast else rows.join(only, "submission_id", "left_semi")
 
 
-def _responses_around(tables: Warehouse, only: DataFrame | None) -> DataFrame:
+def _responses_around(tables: Warehouse, only: DataFrame, bounds: KeyBounds) -> DataFrame:
     """Responses of other submissions may be among these; facts are built only for headers."""
-    rows = tables.read("staged_responses")
-    return rows if only is None else narrowed_to(rows, only, "submission_id")
+    return narrowed_to(tables.read("staged_responses"), only, "submission_id", bounds=bounds)

@@ -100,7 +100,7 @@ def merge_batch(
         )
         if settings.post_load:
             # A response that moved to another submission has changed its former one too.
-            changed = batch.select("submission_id").union(responses.replaced.select("submission_id"))
+            changed = batch.select("submission_id").union(responses.matched.select("submission_id"))
             settings.post_load(tables, changed.distinct())
     times = [collected_instant(moment) for moment in (latest_listed, latest_detailed) if moment]
     return Load(run, headers, responses, landed, max(times, default=None))
@@ -141,7 +141,9 @@ def _check_responses(run: Run, landed: DataFrame) -> datetime | None:
 
 def _merge_responses(tables: Warehouse, run: Run, responses: DataFrame) -> Merged:
     source = with_load_time(winning_responses(responses))
-    merged = upsert_into(tables, "staged_responses", source, ["response_id"], source_keys=responses).report()
+    merged = upsert_into(
+        tables, "staged_responses", source, ["response_id"], source_keys=responses, remember=["submission_id"]
+    ).report()
     run.counters.update(responses_inserted=merged.counts[INSERT], responses_updated=merged.counts[UPDATE])
     return merged
 
