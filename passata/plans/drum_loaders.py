nightly_run_journal: work out each loader's figures once

Symptom: Every loader worked out its listing ends twice and read its batch again for each counter and for each table that it narrowed.
Evidence: In daily_factory_run on the small input, which does the same run, listing ends, batches and counters took 108 stages and 60 scans and read 165,277 rows.
Fix: Write the listing ends once, skip the search for unread pages on a first load, share the batch's id ranges, and gather counters while writing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1959 -> 1926 s, shuffle 6.25 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 5.37 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 344 -> 302 MB; at 6 GB of input CPU 9878 -> 7625 s, shuffle 63.29 -> 43.49 GB, spill 0.64 -> 1.34 GB, read 27.56 -> 28.70 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 1183 -> 940 MB; with hot keys, at 1 GB of input CPU 2782 -> 2144 s, shuffle 6.67 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 5.67 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 344 -> 302 MB.

@@ -22,7 +22,7 @@ from passata.operators.watermarks import DAY_OVERLAP, DEFAULT_INCREMENT, DEFAULT
 from passata.plans.fact_tables import PostLoad
 from passata.plans.forms import require_active_forms
 from passata.plans.listings import pages_listing_after, read_listings
-from passata.scratch import materialize
+from passata.scratch import materialize, materialize_with_figures
 from passata.sinks.bookkeeping import Process, recording
 from passata.sinks.upserts import Merged, reload_into, unchanged, upsert_into
 from passata.sources.details import current_details_of, response_elements
@@ -80,14 +80,15 @@ def reload_window(tables: Warehouse, created_after: datetime, settings: ReloadSe
     if settings.created_until is not None:
         taken = taken.where(created <= instant_literal(settings.created_until))
 
-    batch = materialize(_with_details(materialize(submissions.last_seen(taken)), tables.read("submission_details")))
-    sighted, size, errors, *times = batch.agg(
-        F.zeroifnull(F.sum("sighting_count")),
-        F.count("*"),
-        F.count("reason"),
-        F.max(F.greatest("latest_created_at", created)),
-        F.min(F.when(F.col("reason").isNotNull(), F.col("latest_created_at"))),
-    ).first()
+    batch, figures = materialize_with_figures(
+        _with_details(materialize(submissions.last_seen(taken)), tables.read("submission_details")),
+        sighted=F.zeroifnull(F.sum("sighting_count")),
+        size=F.count("*"),
+        errors=F.count("reason"),
+        latest=F.max(F.greatest("latest_created_at", created)),
+        earliest_failed=F.min(F.when(F.col("reason").isNotNull(), F.col("latest_created_at"))),
+    )
+    sighted, size, errors = figures["sighted"], figures["size"], figures["errors"]
     if size:
         headers, responses = _write(tables, batch)
         if settings.post_load:
@@ -95,7 +96,7 @@ def reload_window(tables: Warehouse, created_after: datetime, settings: ReloadSe
     else:
         headers, responses = unchanged(tables, "staged_submissions"), unchanged(tables, "staged_responses")
     log.info("reloaded %d drum submissions and set %d aside", size - errors, errors)
-    times = map(collected_instant, times)
+    times = map(collected_instant, (figures["latest"], figures["earliest_failed"]))
     return Reload(forms, batch, headers, responses, sighted, size, errors, listings.warnings, *times)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from passata.concurrency import concurrently
 from passata.operators import paging, submissions
+from passata.operators.evaluation import observing
 from passata.operators.joins import having_key, lacking_key, lookup, narrowed_to
 from passata.operators.registry import FormSet
 from passata.scratch import materialize
@@ -59,25 +60,29 @@ def read_listings(
 ) -> Listings:
     """Read the pages that ask for ``forms``, and write ``incomplete_listings/<process>``."""
     pages = _whole_listings(tables.read("submission_pages"), forms)
-    known = pages.select(*PAGE_KEY, "requested_form_id", "http_status", "fetched_at_utc").dropDuplicates(list(PAGE_KEY))
-    known = known.join(tables.read("page_summaries").dropDuplicates(list(PAGE_KEY)), list(PAGE_KEY), "left")
+    known = None
     if tables.paths("page_summaries"):
-        known = materialize(known)
+        key = list(PAGE_KEY)
+        known = pages.select(*key, "requested_form_id", "http_status", "fetched_at_utc").dropDuplicates(key)
+        known = materialize(known.join(tables.read("page_summaries").dropDuplicates(key), key, "left"))
         pages = narrowed_to(pages, materialize(choice(known)), *PAGE_KEY)
     entries = materialize(paging.delivery_entries(pages))
-    parsed = tables.append("page_summaries", paging.page_summaries(entries))
-    unread = known.where(F.col("envelope").isNotNull()).join(parsed, list(PAGE_KEY), "left_anti")
+    summaries = parsed = tables.append("page_summaries", paging.page_summaries(entries))
+    if known is not None:
+        unread = known.where(F.col("envelope").isNotNull()).join(parsed, list(PAGE_KEY), "left_anti")
+        summaries = parsed.unionByName(unread, allowMissingColumns=True)
 
-    sizes = paging.page_sizes(parsed.unionByName(unread, allowMissingColumns=True), rule)
-    ends = paging.listing_ends(sizes, rule)
+    sizes = paging.page_sizes(summaries, rule)
+    ends = materialize(paging.listing_ends(sizes, rule))
     incomplete = forms.filter(paging.cut_listings(sizes, ends), "requested_form_id")
+    incomplete, written = observing(incomplete, rows=F.count("*"))
     kept = forms.filter(paging.with_cutoff(parsed, ends), "requested_form_id").where("kept")
-    count, deliveries = concurrently(
+    _, deliveries = concurrently(
         tables.spark,
-        lambda: tables.replace(f"incomplete_listings/{process}", incomplete).count(),
+        lambda: tables.replace(f"incomplete_listings/{process}", incomplete),
         lambda: materialize(kept.select("delivery")),
     )
-    if count:
+    if count := written.get["rows"]:
         log.warning("%d listings end on a failed or missing page; see incomplete_listings/%s", count, process)
     sightings = entries.where(F.col("is_sighting") & rule.opens("envelope"))
     return Listings(sightings.join(deliveries, "delivery", "left_semi"), count)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from passata.errors import MissingKeyError
 from passata.functions.utc import collected_instant
 from passata.functions.variants import is_real
 from passata.operators import audits, submissions
-from passata.operators.joins import lacking_key
+from passata.operators.evaluation import observing
+from passata.operators.joins import KeyBounds, lacking_key
 from passata.operators.merge import INSERT, UPDATE, with_load_time
 from passata.operators.responses import INTAKE_RULES, RESPONSE_COLUMNS, LenientRules, lenient_rows, winning_responses
 from passata.plans.fact_tables import PostLoad
-from passata.scratch import materialize
+from passata.scratch import materialize_with_figures
 from passata.sinks.bookkeeping import Run
 from passata.sinks.upserts import Merged, unchanged, upsert_into
 from passata.sources.details import current_details_of
@@ -72,25 +74,27 @@ def merge_batch(
     by the staged headers would not repeat it, and has to call this within ``tables.atomically()``.
     """
     spark = tables.spark
-    seen = materialize(submissions.last_seen(sightings))
-    batch = submissions.with_id(seen if wanted is None else seen.where(wanted))
-    (fetched, latest_listed), size, flattened = concurrently(
-        spark,
-        seen.agg(F.sum("sighting_count"), F.max("latest_created_at")).first,
-        batch.count,
-        lambda: _landed_rows(tables.read("submission_details"), batch, settings),
+    seen, listed = materialize_with_figures(
+        submissions.last_seen(sightings), sightings=F.sum("sighting_count"), latest=F.max("latest_created_at")
     )
-    run.counters.update(submissions_fetched=fetched or 0, submissions_after_filter=size)
-    if not size:
+    batch = submissions.with_id(seen if wanted is None else seen.where(wanted))
+    bounds = KeyBounds.of(batch, "submission_id")
+    flattened = _landed_rows(tables.read("submission_details"), batch, bounds, settings)
+    run.counters.update(submissions_fetched=listed["sightings"] or 0, submissions_after_filter=bounds.size)
+    if not bounds.size:
         log.info("no new submissions")
         headers, responses = unchanged(tables, "staged_submissions"), unchanged(tables, "staged_responses")
         return Load(run, headers, responses, flattened.limit(0), latest_created_at=None)
 
-    headers, landed = concurrently(spark, lambda: _merge_headers(tables, run, batch), lambda: materialize(flattened))
+    headers, (landed, detailed) = concurrently(
+        spark,
+        lambda: _merge_headers(tables, run, batch, bounds),
+        lambda: materialize_with_figures(flattened, **_response_figures()),
+    )
     if settings.after_headers:
         settings.after_headers()
 
-    latest_detailed = _check_responses(run, landed)
+    latest_detailed = _check_responses(run, detailed)
     loaded = landed.where("is_loaded").select(*RESPONSE_COLUMNS)
     with tables.atomically():
         responses, _ = concurrently(
@@ -102,13 +106,13 @@ def merge_batch(
             # A response that moved to another submission has changed its former one too.
             changed = batch.select("submission_id").union(responses.matched.select("submission_id"))
             settings.post_load(tables, changed.distinct())
-    times = [collected_instant(moment) for moment in (latest_listed, latest_detailed) if moment]
+    times = [collected_instant(moment) for moment in (listed["latest"], latest_detailed) if moment]
     return Load(run, headers, responses, landed, max(times, default=None))
 
 
-def _landed_rows(details: DataFrame, batch: DataFrame, settings: MergeSettings) -> DataFrame:
+def _landed_rows(details: DataFrame, batch: DataFrame, bounds: KeyBounds, settings: MergeSettings) -> DataFrame:
     listed = batch.select("submission_id", F.col("form_id").alias("list_form_id"))
-    current = current_details_of(details, listed).withColumn("detail_form_id", F.col("form_id"))
+    current = current_details_of(details, listed, bounds=bounds).withColumn("detail_form_id", F.col("form_id"))
     is_loaded = is_real("response_id")
     if settings.skip_formless:
         is_loaded &= F.col("form_id").isNotNull()
@@ -119,24 +123,30 @@ def _landed_rows(details: DataFrame, batch: DataFrame, settings: MergeSettings)
     )
 
 
-def _merge_headers(tables: Warehouse, run: Run, batch: DataFrame) -> Merged:
+def _merge_headers(tables: Warehouse, run: Run, batch: DataFrame, bounds: KeyBounds) -> Merged:
     source = with_load_time(batch.select(*HEADER_COLUMNS))
-    merged = upsert_into(tables, "staged_submissions", source, ["submission_id"]).report()
+    merged = upsert_into(tables, "staged_submissions", source, ["submission_id"], bounds=bounds).report()
     run.counters.update(submissions_inserted=merged.counts[INSERT], submissions_updated=merged.counts[UPDATE])
     return merged
 
 
-def _check_responses(run: Run, landed: DataFrame) -> datetime | None:
-    """Count the responses, refuse those without a form, and return the details' latest creation time."""
+def _response_figures() -> dict[str, Column]:
+    """The aggregates over landed rows that :func:`_check_responses` needs."""
     formless = F.col("is_loaded") & F.col("form_id").isNull()
-    sample = F.min(F.when(formless, F.to_json(F.struct("submission_id", "response_id", "label"))))
-    count, bad, example, latest = landed.agg(
-        F.count_if("is_loaded"), F.count_if(formless), sample, F.max("created_at_utc")
-    ).first()
-    run.counters.update(responses_fetched=count)
-    if bad:
-        raise MissingKeyError(f"{bad} responses have no form, such as {example}")
-    return latest
+    return {
+        "loaded": F.count_if("is_loaded"),
+        "formless": F.count_if(formless),
+        "example": F.min(F.when(formless, F.to_json(F.struct("submission_id", "response_id", "label")))),
+        "latest": F.max("created_at_utc"),
+    }
+
+
+def _check_responses(run: Run, figures: Mapping[str, Any]) -> datetime | None:
+    """Count the responses, refuse those without a form, and return the details' latest creation time."""
+    run.counters.update(responses_fetched=figures["loaded"])
+    if figures["formless"]:
+        raise MissingKeyError(f"{figures['formless']} responses have no form, such as {figures['example']}")
+    return figures["latest"]
 
 
 def _merge_responses(tables: Warehouse, run: Run, responses: DataFrame) -> Merged:
@@ -151,5 +161,7 @@ def _merge_responses(tables: Warehouse, run: Run, responses: DataFrame) -> Merge
 def _report_overlong(tables: Warehouse, run: Run, responses: DataFrame, limits: Mapping[str, int]) -> None:
     """List the fields that a narrower database would cut. They are staged whole."""
     findings = audits.overlong_fields(responses, limits).withColumn("run_id", F.lit(run.run_id).cast("bigint"))
-    if count := tables.append("overlong_fields", findings).count():
+    findings, written = observing(findings, rows=F.count("*"))
+    tables.append("overlong_fields", findings)
+    if count := written.get["rows"]:
         log.warning("fields over their length limits: %d; see run %d in overlong_fields", count, run.run_id)

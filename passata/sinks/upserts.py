@@ -86,16 +86,19 @@ def upsert_into(
     source_keys: DataFrame | None = None,
     *,
     remember: Sequence[str] = (),
+    bounds: KeyBounds | None = None,
 ) -> Merged:
     """Upsert a source with one row per key; see :func:`passata.operators.merge.upsert`.
 
     Given ``source_keys``, cheaper rows that hold just the same keys, the source is read only once.
-    The old values of the columns to ``remember`` are in the outcome's ``matched``.
+    The old values of the columns to ``remember`` are in the outcome's ``matched``. A caller that
+    has measured the source's first key can pass its ``bounds``.
     """
     scope = source.select(*keys) if source_keys is None else source_keys.select(*keys).distinct()
     target = _with_files(tables, table, source)
     preserved = [name for name in target.drop("file").columns if name not in source.columns]
-    bounds = None if source_keys is None else KeyBounds.of(source_keys, keys[0])
+    if bounds is None and source_keys is not None:
+        bounds = KeyBounds.of(source_keys, keys[0])
     split = _split_files(target, scope, [*preserved, *remember], bounds)
     return _rewrite(tables, table, source, scope, split, merge.upsert)
 

@@ -13,7 +13,7 @@ from passata.functions.parsing import parse_instant
 from passata.functions.reuse import built_once
 from passata.operators.dedupe import keep_greatest
 from passata.operators.evaluation import with_column_once
-from passata.operators.joins import narrowed_to
+from passata.operators.joins import KeyBounds, narrowed_to
 from passata.sources.payloads import HEADER_KEYS, HTTP_OK, header_columns, with_document
 
 FETCH_ORDER = ("fetched_at_utc", "fetch_id")
@@ -54,13 +54,15 @@ def current_details(details: DataFrame) -> DataFrame:
     return keep_greatest(usable_fetches(details), ["submission_id"], FETCH_ORDER)
 
 
-def current_details_of(details: DataFrame, batch: DataFrame, checked: bool = False) -> DataFrame:
+def current_details_of(
+    details: DataFrame, batch: DataFrame, checked: bool = False, bounds: KeyBounds | None = None
+) -> DataFrame:
     """The current details of a written batch of distinct submissions, with the batch's columns.
 
     Fetches are narrowed in the scan, parsed, ``checked`` by :func:`with_fault` if asked, and reduced
     to one per submission before their only shuffle, whose partitioning the join reuses.
     """
-    fetches = usable_fetches(narrowed_to(details, batch, "submission_id"))
+    fetches = usable_fetches(narrowed_to(details, batch, "submission_id", bounds=bounds))
     latest = keep_greatest(with_fault(fetches) if checked else fetches, ["submission_id"], FETCH_ORDER)
     return latest.join(batch, "submission_id")
 
